@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from bankgauge.functions.numeric import percent_change, varies
+from bankgauge.functions.windows import so_far
 
 TRADING_DAYS_PER_YEAR = 252
 RISK_FREE_RATE = 0.02
@@ -43,8 +44,3 @@ def price_path(start: Column, daily_return: Column, days: WindowSpec) -> Column:
     factor = 1.0 + F.coalesce(daily_return, F.lit(0.0))
     is_first = F.row_number().over(days) == 1
     return F.product(F.when(is_first, start).otherwise(factor)).over(so_far(days))
-
-
-def so_far(ordered: WindowSpec) -> WindowSpec:
-    """The frame from a window's first row to the current one."""
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

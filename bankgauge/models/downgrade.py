@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankgauge.functions.periods import quarter_number
-from bankgauge.functions.returns import so_far
 from bankgauge.functions.scales import OVERALL_RATING
+from bankgauge.functions.windows import bank_quarters, so_far
 from bankgauge.models.logistic import LogisticModel, probability
 from bankgauge.operators.cleaning import STATEMENT_KEY
-from bankgauge.operators.financials import bank_quarters
 from bankgauge.operators.scorecard import rating_step, with_score
 from bankgauge.sources.warehouse import Warehouse
 
@@ -76,7 +75,7 @@ class DowngradeModel:
 
 
 def evaluate(scored: DataFrame, training: DataFrame) -> DataFrame:
-    """One row: the model's mean squared error against that of each rating's past downgrade share."""
+    """One row: the model's mean squared error, and that of each rating's past downgrade share."""
     shares = training.groupBy("overall_rating").agg(F.avg("downgraded").alias("share"))
 
     def squared_error(predicted: Column) -> Column:

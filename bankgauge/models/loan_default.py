@@ -29,6 +29,9 @@ FEWEST_LOANS_PER_TERM = 50
 # A lender starts as if it had shown this many defaults, exactly as expected.
 PRIOR_DEFAULTS = 6.0
 
+# Rates are measured from a typical one, which keeps the two rate features nearly uncorrelated.
+TYPICAL_RATE_PCT = 8.0
+
 LONG_TERM_YEARS = (10, 30)
 ROC_STEPS_PER_LOG_ODDS = 1_000
 
@@ -134,9 +137,10 @@ def _common_categories(cells: DataFrame) -> list[str]:
 
 
 def _features(category_terms: Iterable[str]) -> dict[str, Column]:
+    log_rate = F.log(F.col("rate") / TYPICAL_RATE_PCT)
     features = {
-        "rate": F.col("rate"),
-        "log_rate": F.log("rate"),
+        "log_rate": log_rate,
+        "log_rate_squared": log_rate * log_rate,
         "size": F.col("size"),
         "is_long": F.col("is_long"),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankgauge.functions import periods
-from bankgauge.operators.financials import bank_quarters
+from bankgauge.functions.windows import bank_quarters
 
 LAST_TRADING_DAY = dt.date(2024, 12, 31)
 REPORTING_QUARTER = (2024, 4)
@@ -67,7 +67,9 @@ def price_calendar(
     day, close = F.col("day"), F.col("close_price")
     first = periods.weekday_date(F.when(close.isNull(), day + 1).otherwise(day))
     last = periods.weekday_date(F.col("next_day") - 1)
-    days = calendar_spine(_listed_days(prices, banks, last_day), first, last, "weekday", "trade_date")
+    days = calendar_spine(
+        _listed_days(prices, banks, last_day), first, last, "weekday", "trade_date"
+    )
     age = F.when(close.isNotNull(), periods.weekday_number(F.col("trade_date")) - day)
     return days.select("bank", "trade_date", close, age.cast("int").alias("weekdays_stale"))
 

@@ -110,7 +110,8 @@ def complete_statements(raw_financials: DataFrame) -> DataFrame:
 
 def current_statements(statements: DataFrame) -> DataFrame:
     """The last version of each bank's quarter, clamped and assessed, with its filing details."""
-    return assess_statements(clamp_figures(latest_version(statements, STATEMENT_KEY, STATEMENT_ORDER)))
+    latest = latest_version(statements, STATEMENT_KEY, STATEMENT_ORDER)
+    return assess_statements(clamp_figures(latest))
 
 
 def clamp_figures(statements: DataFrame) -> DataFrame:

@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankgauge.functions.numeric import percent, steady_sum
-from bankgauge.functions.returns import so_far
+from bankgauge.functions.windows import earlier, grouped_by, so_far, throughout
 from bankgauge.operators.credit import loan_totals, with_bank
+from bankgauge.operators.joins import broadcast_if_small
 from bankgauge.operators.ordering import with_running_totals
 from bankgauge.operators.quantiles import grouped_quantiles
 
 SIZE_QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 
-SIZE_CLASSES_PER_DOUBLING = 4
-
 # Half the book, less what rounding can take from a sum: exactly half must count as half.
 HALF = 0.5 * (1 - 1e-14)
 
@@ -23,7 +22,7 @@ def largest_exposures(loans: DataFrame, count: int = 10) -> DataFrame:
     Spark applies the rank limit in every map task, before the shuffle.
     """
     owned = with_bank(loans)
-    largest_first = Window.partitionBy("bank").orderBy(F.desc("amount"), "loan_id")
+    largest_first = grouped_by("bank").orderBy(F.desc("amount"), "loan_id")
     ranked = owned.withColumn("exposure_rank", F.row_number().over(largest_first))
     books = loan_totals(owned, "bank").select("bank", "total_amount")
     return (
@@ -70,13 +69,12 @@ def exposure_concentration(loans: DataFrame) -> DataFrame:
 def loans_for_half(loans: DataFrame) -> DataFrame:
     """Per bank, exactly how many of its largest loans it takes to reach half its book.
 
-    A histogram finds the size class in which the half-way mark falls. Only the distinct amounts of
-    that class are then put in order, in slices.
+    A histogram finds the size class, a power of two, in which the half-way mark falls. Only the
+    distinct amounts of that class are then put in order, in slices.
     """
-    size_class = F.floor(F.log2("amount") * SIZE_CLASSES_PER_DOUBLING)
-    sized = loans.select("bank", "amount", size_class.alias("size_class"))
+    sized = loans.select("bank", "amount", F.floor(F.log2("amount")).alias("size_class"))
     candidates = (
-        sized.join(_half_way_classes(sized), ["bank", "size_class"])
+        sized.join(broadcast_if_small(_half_way_classes(sized)), ["bank", "size_class"])
         .groupBy("bank", "amount", "larger_loans", "shortfall")
         .agg(F.count("*").alias("loans"))
         .withColumn("subtotal", F.col("amount") * F.col("loans"))
@@ -84,7 +82,9 @@ def loans_for_half(loans: DataFrame) -> DataFrame:
     walked = with_running_totals(candidates, ["bank"], [F.desc("amount")], ["loans", "subtotal"])
     still_short = F.col("shortfall") - (F.col("running_subtotal") - F.col("subtotal"))
     taken = F.least(F.col("loans"), F.greatest(F.ceil(still_short / F.col("amount")), F.lit(0)))
-    return walked.groupBy("bank").agg((F.max("larger_loans") + F.sum(taken)).alias("loans_for_half"))
+    return walked.groupBy("bank").agg(
+        (F.max("larger_loans") + F.sum(taken)).alias("loans_for_half")
+    )
 
 
 def _half_way_classes(sized: DataFrame) -> DataFrame:
@@ -96,13 +96,11 @@ def _half_way_classes(sized: DataFrame) -> DataFrame:
         F.count("*").alias("loans"), steady_sum(F.col("amount")).alias("subtotal")
     )
     largest_first = Window.partitionBy("bank").orderBy(F.desc("size_class"))
-    whole_book = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def above(name: str) -> Column:
-        earlier = largest_first.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
+        return F.coalesce(F.sum(name).over(earlier(largest_first)), F.lit(0))
 
-    half = F.sum("subtotal").over(whole_book) * HALF
+    half = F.sum("subtotal").over(throughout(largest_first)) * HALF
     marked = histogram.select(
         "bank",
         "size_class",

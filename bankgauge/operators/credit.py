@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bankgauge.functions import scales
 from bankgauge.functions.numeric import percent, round_half_even, steady_sum
 from bankgauge.functions.periods import period_label
-from bankgauge.functions.returns import so_far
+from bankgauge.functions.windows import so_far
 from bankgauge.operators.financials import newest_quarter
 
 MILLION = 1e6

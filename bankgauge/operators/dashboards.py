@@ -117,7 +117,9 @@ def drill_down(
     """
     leaves = loan_totals(loans.where(_selected(selections or {})), *levels)
     grouped_levels = len(levels) - add_up(F.grouping(level).cast("int") for level in levels)
-    nodes = checkpointed(leaves.rollup(*levels).agg(grouped_levels.alias("drill_depth"), *_resums()))
+    nodes = checkpointed(
+        leaves.rollup(*levels).agg(grouped_levels.alias("drill_depth"), *_resums())
+    )
     depth = F.col("drill_depth")
 
     def path_to(length: Column) -> Column:
@@ -157,7 +159,9 @@ def _charts(totals: DataFrame, charts: Sequence[str], selections: Selections) ->
 
 
 def _selected(selections: Selections) -> Column:
-    return all_of([F.lit(True), *(F.col(name).isin(*values) for name, values in selections.items())])
+    return all_of(
+        [F.lit(True), *(F.col(name).isin(*values) for name, values in selections.items())]
+    )
 
 
 def _resums() -> list[Column]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bankgauge.functions import scales
 from bankgauge.functions.numeric import add_up, percent
 from bankgauge.functions.periods import month_number, week_start
-from bankgauge.functions.returns import so_far
 from bankgauge.functions.scales import LOAN_STATUSES
+from bankgauge.functions.windows import so_far
 from bankgauge.operators.credit import MILLION, with_bank
 from bankgauge.operators.versions import latest_version
 
@@ -110,8 +110,8 @@ def project_statuses(moves: DataFrame, months: int = PROJECTED_MONTHS) -> DataFr
     the bank's row, so all months take one pass.
     """
     statuses = range(len(LOAN_STATUSES))
-    origin, target = F.col("from_status"), F.col("to_status")
-    rates = F.array(*[F.sum(F.when(target == to, F.col("roll_rate")).otherwise(0.0)) for to in statuses])
+    origin, target, roll_rate = F.col("from_status"), F.col("to_status"), F.col("roll_rate")
+    rates = F.array(*[F.sum(F.when(target == to, roll_rate).otherwise(0.0)) for to in statuses])
     keeps_loans = F.array(*[(origin == to).cast("double") for to in statuses])
     by_origin = (
         _with_roll_rate(moves.repartition("bank"))
@@ -175,7 +175,7 @@ def delinquent_loan_counts(notices: DataFrame) -> DataFrame:
 
 
 def npa_reports(notices: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each notice that reports a bank's loan as non-performing, once, with week, bank and amount."""
+    """Each notice that reports a loan as non-performing, once, with week, bank and amount."""
     reports = notices_of(notices, scales.NPA_STATUSES).select(
         "update_id", "loan_id", week_start(F.col("effective_date")).alias("week_start")
     )

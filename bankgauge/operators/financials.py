@@ -1,11 +1,12 @@
 """Growth, efficiency and capital measures from the quarterly statements."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from bankgauge.functions import scales
 from bankgauge.functions.numeric import add_up, percent_change, round_half_even
 from bankgauge.functions.periods import period_label, quarter_number_of
+from bankgauge.functions.windows import bank_quarters
 from bankgauge.operators.cleaning import (
     STATEMENT_FIGURES,
     STATEMENT_KEY,
@@ -25,11 +26,6 @@ HEADLINE_COLUMNS = (
 )
 
 
-def bank_quarters(*further_keys: str) -> WindowSpec:
-    """Each bank's rows by quarter, optionally split by further columns."""
-    return Window.partitionBy("bank", *further_keys).orderBy("year", "quarter")
-
-
 def financial_kpis(
     financials: DataFrame, capital_floor_pct: float = scales.CAPITAL_FLOOR_PCT
 ) -> DataFrame:

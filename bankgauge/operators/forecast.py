@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from bankgauge.functions import scales
 from bankgauge.functions.numeric import round_half_even, zero_if_tiny
 from bankgauge.functions.periods import period_label, quarter_number, quarter_of, year_of
-from bankgauge.functions.returns import so_far
 from bankgauge.functions.trend import COEFFICIENTS, moments, trend_at, with_coefficients
-from bankgauge.operators.financials import bank_quarters, newest_quarter
+from bankgauge.functions.windows import bank_quarters, so_far
+from bankgauge.operators.financials import newest_quarter
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,9 @@ def forecast(
     )
     target = F.col("last_quarter_number") + step
     band = F.abs(value) * BAND_PER_QUARTER * step
-    labels = F.create_map(*[F.lit(text) for metric in metrics for text in (metric.name, metric.label)])
+    labels = F.create_map(
+        *[F.lit(text) for metric in metrics for text in (metric.name, metric.label)]
+    )
     return projected.select(
         "bank",
         "metric",
@@ -136,9 +138,10 @@ def backtest(
     """
     in_time = Window.partitionBy("bank", "metric").orderBy("t")
     sums = moments(F.col("t"), F.col("actual"), lambda term: F.sum(term).over(so_far(in_time)))
+    quarter = F.col("quarter_number")
     outcomes = [
         F.struct(
-            (F.lead("quarter_number", ahead).over(in_time) - F.col("quarter_number")).alias("horizon"),
+            (F.lead(quarter, ahead).over(in_time) - quarter).alias("horizon"),
             F.lead("actual", ahead).over(in_time).alias("outcome"),
         )
         for ahead in range(1, horizon + 1)
@@ -206,7 +209,9 @@ def forecast_by_bank(forecasts: DataFrame, periods: Sequence[str]) -> DataFrame:
         .pivot("period", list(periods))
         .agg(F.max(reported_value(F.col("forecast_value"))))
     )
-    cells = [F.col(period).alias(f"forecast_{period.lower().replace('-', '_')}") for period in periods]
+    cells = [
+        F.col(period).alias(f"forecast_{period.lower().replace('-', '_')}") for period in periods
+    ]
     return matrix.select("bank", "metric", *cells, "confidence")
 
 

@@ -1,11 +1,12 @@
 """Rolling volatility, moving averages and the signals that follow from them."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankgauge.functions import scales
 from bankgauge.functions.numeric import round_half_even
-from bankgauge.functions.returns import annualised, so_far
+from bankgauge.functions.returns import annualised
+from bankgauge.functions.windows import bank_days, so_far, throughout
 from bankgauge.operators.cleaning import QUOTE_ORDER, latest_quotes
 from bankgauge.operators.rolling import with_trailing_deviation, with_trailing_means
 
@@ -15,11 +16,6 @@ MOVING_AVERAGE_ROWS = {"ma_50": 50, "ma_200": 200}
 LONGEST_WINDOW = max(VOLATILITY_ROWS, *MOVING_AVERAGE_ROWS.values())
 
 
-def bank_days(*further_keys: str) -> WindowSpec:
-    """Each bank's rows by date, optionally split by further columns."""
-    return Window.partitionBy("bank", *further_keys).orderBy("trade_date")
-
-
 def with_volatility(quotes: DataFrame) -> DataFrame:
     """Add annualised ``volatility_30d`` and its ``risk_flag`` to one quote per bank and day."""
     volatility = F.col("volatility_30d")
@@ -53,7 +49,7 @@ def around_changes(merged: DataFrame, window_rows: int) -> DataFrame:
     reach = window_rows - 1
     position = F.col("_position")
     changed_at = F.when(F.col("is_changed"), position)
-    whole_history = bank_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_history = throughout(bank_days())
     marked = merged.withColumn("_position", F.row_number().over(bank_days())).withColumns(
         {
             "_from": F.min(changed_at).over(whole_history) - reach,

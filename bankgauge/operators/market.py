@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from bankgauge.functions import returns
 from bankgauge.functions.numeric import percent_change, round_half_even, varies
 from bankgauge.functions.periods import period_label, quarter_number, utc_date
+from bankgauge.functions.windows import bank_days, so_far
 from bankgauge.operators.cleaning import STATEMENT_ORDER, clamp_figures, is_positive
 from bankgauge.operators.credit import exposure_mn, loan_totals
-from bankgauge.operators.indicators import bank_days, with_spells
+from bankgauge.operators.indicators import with_spells
 from bankgauge.operators.quantiles import grouped_quantiles
 
 TAIL_QUANTILES = {"p01_return": 0.01, "p05_return": 0.05, "p50_return": 0.5}
@@ -17,7 +18,9 @@ TAIL_QUANTILES = {"p01_return": 0.01, "p05_return": 0.05, "p50_return": 0.5}
 SUMMATION_NOISE = 1e-15
 
 
-def stock_performance(prices: DataFrame, risk_free_rate: float = returns.RISK_FREE_RATE) -> DataFrame:
+def stock_performance(
+    prices: DataFrame, risk_free_rate: float = returns.RISK_FREE_RATE
+) -> DataFrame:
     """Per bank and year: Sharpe ratio, compounded return, deepest drawdown and mean volatility.
 
     Returns are taken as quoted, never derived from closes. Peaks start afresh every year.
@@ -26,7 +29,9 @@ def stock_performance(prices: DataFrame, risk_free_rate: float = returns.RISK_FR
     peaked = prices.withColumn("peak", returns.running_peak(close, bank_days("year")))
     deepest = F.min(returns.drawdown_pct(close, F.col("peak")))
     return peaked.groupBy("bank", "year").agg(
-        round_half_even(returns.sharpe_ratio(daily_return, risk_free_rate), 3).alias("sharpe_ratio"),
+        round_half_even(returns.sharpe_ratio(daily_return, risk_free_rate), 3).alias(
+            "sharpe_ratio"
+        ),
         round_half_even(returns.compound_return_pct(daily_return), 2).alias("annual_return_pct"),
         round_half_even(deepest, 2).alias("max_drawdown_pct"),
         round_half_even(F.avg("volatility_30d") * 100.0, 2).alias("avg_volatility_pct"),
@@ -119,7 +124,7 @@ def with_known_financials(prices: DataFrame, statements: DataFrame) -> DataFrame
     )
     is_price = F.col("arrived").isNull()
     arrivals_first = Window.partitionBy("bank").orderBy("trade_date", is_price)
-    informed = timeline.withColumn("known", F.max("arrived").over(returns.so_far(arrivals_first)))
+    informed = timeline.withColumn("known", F.max("arrived").over(so_far(arrivals_first)))
     return informed.where(is_price).select(
         "bank",
         "trade_date",
@@ -130,7 +135,9 @@ def with_known_financials(prices: DataFrame, statements: DataFrame) -> DataFrame
     )
 
 
-def beside_fundamentals(performance: DataFrame, financials: DataFrame, loans: DataFrame) -> DataFrame:
+def beside_fundamentals(
+    performance: DataFrame, financials: DataFrame, loans: DataFrame
+) -> DataFrame:
     """Each bank's year on the market beside that year's reported results and new lending."""
     reported = financials.groupBy("bank", "year").agg(
         F.count("*").alias("filed_quarters"),

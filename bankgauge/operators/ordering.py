@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankgauge.functions.windows import earlier, so_far
 from bankgauge.session import checkpointed
 
 
@@ -46,21 +47,19 @@ def with_running_totals(
     )
     of_key = Window.partitionBy(*keys)
     across = of_key.orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = parts.select(
         "_slice",
         *keys,
         F.count("*").over(of_key).alias("_parts"),
-        *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals],
+        *[F.sum(name).over(earlier(across)).alias(f"_before_{name}") for name in totals],
         *[F.lead(name).over(across).alias(f"_after_{name}") for name in ahead],
     )
     # Only a slice's first and last key can reach into another: at most two rows per slice.
     joined = sliced.join(F.broadcast(carried.where(F.col("_parts") > 1)), ["_slice", *keys], "left")
     within = Window.partitionBy("_slice", *keys).orderBy("_place")
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def running(name: str) -> Column:
-        total = F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
+        total = F.sum(name).over(so_far(within)) + F.coalesce(f"_before_{name}", F.lit(0))
         return total.alias(f"running_{name}")
 
     def following(name: str) -> Column:

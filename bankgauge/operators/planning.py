@@ -59,7 +59,9 @@ def plan_vs_actual(plan: DataFrame, financials: DataFrame) -> DataFrame:
         ]
 
     planned = plan.select(*PLAN_COLUMNS, "year", "quarter", *figures("planned"))
-    matched = planned.join(financials.select(*STATEMENT_KEY, *figures("actual")), list(STATEMENT_KEY))
+    matched = planned.join(
+        financials.select(*STATEMENT_KEY, *figures("actual")), list(STATEMENT_KEY)
+    )
     totals = ("planned_revenue_bn", "actual_revenue_bn", "planned_income_bn", "actual_income_bn")
     yearly = matched.groupBy(*PLAN_COLUMNS, "year").agg(
         F.count("*").alias("matched_quarters"),

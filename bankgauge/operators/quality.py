@@ -1,7 +1,6 @@
 """What the load drops, repairs or can't match, and how much data each bank is left with."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +8,7 @@ from pyspark.sql import functions as F
 from bankgauge.functions.numeric import finite
 from bankgauge.functions.scales import LOAN_STATUSES
 from bankgauge.operators import cleaning
-
-
-def combine(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames, matched by column name. Absent columns are null."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+from bankgauge.operators.joins import combine
 
 
 def quality_audit(

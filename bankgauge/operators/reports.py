@@ -94,7 +94,9 @@ def executive_summary(scorecard: DataFrame) -> DataFrame:
     return summary.withColumn("status_colour", STATUS_COLOUR(F.col("status")))
 
 
-def _indicator(metric: str, value: Column, text: Column, benchmark: Column, status: Column) -> Column:
+def _indicator(
+    metric: str, value: Column, text: Column, benchmark: Column, status: Column
+) -> Column:
     return F.struct(
         F.lit(metric).alias("metric"),
         value.cast("double").alias("metric_value"),
@@ -115,7 +117,8 @@ def _status(value: Column, benchmark: float, reached: str, short: str) -> Column
 def observations(scorecard: DataFrame) -> DataFrame:
     """The facts behind the report's commentary: a row per finding and bank, with its evidence."""
     rating, score = F.col("overall_rating"), F.col("overall_health_score")
-    npa, capital, costs = F.col("npa_ratio_pct"), F.col("capital_ratio_pct"), F.col("cost_to_income")
+    npa, capital = F.col("npa_ratio_pct"), F.col("capital_ratio_pct")
+    costs = F.col("cost_to_income")
     banks = checkpointed(scorecard.select("bank", rating, score, npa, capital, costs))
     findings = {
         "rated_strong": F.when(rating == "Strong", score.cast("double")),
@@ -226,7 +229,9 @@ def loan_book_table(loan_kpis: DataFrame) -> DataFrame:
 
 def figure_cells(section: str, table: DataFrame) -> DataFrame:
     """A per-bank report table as one row of text for each of its figures in ``CELL_FORMATS``."""
-    texts = {name: CELL_FORMATS[name](F.col(name)) for name in table.columns if name in CELL_FORMATS}
+    texts = {
+        name: CELL_FORMATS[name](F.col(name)) for name in table.columns if name in CELL_FORMATS
+    }
     return text_cells(section, table.withColumns(texts), "bank", list(texts))
 
 

@@ -50,7 +50,8 @@ def with_trailing_deviation(
         mean = newest + add_up(block - newest for block in older) / count
         offsets = [F.col(block) - F.col("_mean") for block in names]
         squares = F.col("_squares") + add_up(offset * offset for offset in offsets) * covered
-        merged = merged.withColumns(lagged).withColumn("_mean", mean).withColumn("_squares", squares)
+        merged = merged.withColumns(lagged).withColumn("_mean", mean)
+        merged = merged.withColumn("_squares", squares)
         covered *= count
     deviation = F.sqrt(F.try_divide(F.col("_squares"), F.lit(length - 1)))
     return merged.select(*rows.columns, deviation.alias(name))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bankgauge.functions import returns
 from bankgauge.functions.numeric import round_half_even
+from bankgauge.functions.windows import bank_days, earlier
 from bankgauge.operators.cleaning import (
     STATEMENT_KEY,
     assess_statements,
@@ -14,7 +15,6 @@ from bankgauge.operators.cleaning import (
     is_complete,
 )
 from bankgauge.operators.financials import newest_quarter
-from bankgauge.operators.indicators import bank_days
 from bankgauge.operators.scorecard import rating_step, with_score
 
 # A shock is added to a market metric and multiplies a statement metric.
@@ -36,10 +36,11 @@ def validate_scenarios(shocks: DataFrame) -> DataFrame:
         .when(end < start, "reversed")
     )
     by_start = Window.partitionBy("scenario", "shocked_metric", "defect").orderBy(start, "shock_id")
-    covered_until = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    covered_until = F.max(end).over(earlier(by_start))
     overlaps = (covered_until >= start) | (F.lead(start).over(by_start) <= end)
     finding = F.coalesce("defect", F.when(overlaps, "overlap").otherwise("ok"))
-    judged = shocks.repartition("scenario").withColumn("defect", defect).withColumn("finding", finding)
+    checked = shocks.repartition("scenario").withColumn("defect", defect)
+    judged = checked.withColumn("finding", finding)
     accepted = F.every(F.col("finding") == "ok").over(Window.partitionBy("scenario"))
     return judged.select(*shocks.columns, "finding", accepted.alias("scenario_accepted"))
 
@@ -141,7 +142,7 @@ def stressed_performance(repriced: DataFrame) -> DataFrame:
 
 
 def shock_statements(financials: DataFrame, shocks: DataFrame) -> DataFrame:
-    """Every statement under every scenario, clamped and assessed again, marked if ``is_shocked``."""
+    """Every statement under every scenario, clamped and assessed again, with ``is_shocked``."""
     factors = {metric: F.col(f"{metric}_shock") for metric in STATEMENT_METRICS}
     scaled = {
         metric: F.coalesce(round_half_even(F.col(metric) * factor, 3), F.col(metric))

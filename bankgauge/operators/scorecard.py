@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from bankgauge.functions import scales
 from bankgauge.functions.numeric import add_up, percent, steady_mean, steady_sum
 from bankgauge.functions.periods import period_label, quarter_number
+from bankgauge.functions.windows import bank_quarters
 from bankgauge.operators.cleaning import STATEMENT_KEY
-from bankgauge.operators.financials import bank_quarters
 from bankgauge.operators.forecast import NPA_RATIO, forecast_quarter_number, metric_forecast
 from bankgauge.operators.ordering import with_position
 from bankgauge.operators.versions import last_known

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankgauge.functions.windows import grouped_by
+
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
@@ -13,9 +15,9 @@ def latest_version(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     Spark runs this as a group limit on both sides of the shuffle, so each map task sends one row
     per key however many copies that key has. Unlike ``max_by`` on a struct, it also lets unused
-    columns be pruned. Leading with a hash spares the sorts from comparing long bank names.
+    columns be pruned.
     """
-    newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, order))
+    newest_first = grouped_by(*keys).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_age", F.row_number().over(newest_first))
     return ranked.where(F.col("_age") == 1).drop("_age")
 
@@ -39,13 +41,10 @@ def merge_versions(
     changed since the first build, so it doesn't depend on how deliveries were cut or repeated.
     ``is_changed`` tells whether this merge changed it.
 
-    The rows come back partitioned by the first key, so that windows over it need no new shuffle.
+    Two sides that are partitioned alike by one of the keys are merged without a shuffle.
     """
-    both = (
-        stored.select(*offered.columns, F.col("merge_action").alias("_stored_action"))
-        .unionByName(offered, allowMissingColumns=True)
-        .repartition(keys[0])
-    )
+    before = stored.select(*offered.columns, F.col("merge_action").alias("_stored_action"))
+    both = offered.unionByName(before, allowMissingColumns=True)
     is_stored = F.col("_stored_action").isNotNull()
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order), is_stored.desc())
     ranked = both.withColumns(

@@ -26,7 +26,9 @@ def csv_ingest_financials(
     return ingest(lines, csv_lines.FINANCIALS, Warehouse(spark, output_dir))
 
 
-def csv_ingest_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_ingest_loans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse the delivered loan files into typed rows, and quarantine what can't be read."""
     lines = read_input(spark, data_dir, "csv_lines")
     return ingest(lines, csv_lines.LOANS, Warehouse(spark, output_dir))
@@ -62,6 +64,5 @@ def ingest(lines: DataFrame, feed: csv_lines.Feed, warehouse: Warehouse) -> Data
         (f"accepted_{feed.name}", csv_lines.ACCEPTED, record_columns),
         (f"quarantined_{feed.name}", csv_lines.REJECTED, csv_lines.QUARANTINE_COLUMNS),
     ):
-        selection = f"SELECT {', '.join(columns)} FROM {warehouse.sql_name(name)}"
-        warehouse.publish_view(view, f"{selection} WHERE outcome = '{outcome}'")
+        warehouse.publish_view(view, name, columns, f"WHERE outcome = '{outcome}'")
     return stored.where(F.col("outcome") == csv_lines.ACCEPTED).select(*record_columns)

@@ -41,7 +41,9 @@ def forecast_by_period(
     width = len(banks) if banks else COMPARED_BANKS
     names = banks or forecast.largest_banks(source.financials, width)
     columns = dict(zip_longest([f"bank_{place}" for place in range(1, width + 1)], names))
-    legend = F.create_map(*[F.lit(text).cast("string") for pair in columns.items() for text in pair])
+    legend = F.create_map(
+        *[F.lit(text).cast("string") for pair in columns.items() for text in pair]
+    )
     Warehouse(spark, output_dir).replace(
         "forecast_matrix_columns",
         spark.range(0, 1, numPartitions=1).select(F.explode(legend).alias("column_name", "bank")),

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankgauge.operators.quality import combine, table_totals
+from bankgauge.operators.joins import combine
+from bankgauge.operators.quality import table_totals
 from bankgauge.plans import forecasting, kpis, loading, reporting, validation
 from bankgauge.plans.lineage import Lineage
 from bankgauge.sources.inputs import check_inputs, input_path
@@ -101,7 +102,7 @@ class FullRun:
         return []
 
     def inventory(self) -> DataFrame:
-        """Per stored table: its stage, rows and banks as read back, and the attempt that wrote it."""
+        """Per stored table: its stage, its rows and banks, and the attempt that wrote it."""
         run_log = RunLog(self.warehouse)
         return combine(
             table_totals(self.warehouse.table(name)).select(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankgauge.operators.financials import HEADLINE_COLUMNS
-from bankgauge.operators.quality import combine, table_totals
+from bankgauge.operators.joins import combine
+from bankgauge.operators.quality import table_totals
 from bankgauge.plans.lineage import Lineage
 from bankgauge.session import run_together
 from bankgauge.sources.csv_files import read_csv, write_csv, write_csv_by_key
@@ -26,7 +27,9 @@ CONTROL_COLUMNS = {
 }
 
 
-def price_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the price history with its rolling indicators; export it whole and per ticker."""
     warehouse = Warehouse(spark, output_dir)
     history = warehouse.replace("price_history", Lineage(spark, data_dir).price_history)
@@ -44,7 +47,9 @@ def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return Warehouse(spark, output_dir).replace("stock_prices", prices, csv_copy=True)
 
 
-def clean_financials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_financials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one complete, clamped statement per bank and quarter as quarterly_financials."""
     financials = Lineage(spark, data_dir).financials
     return Warehouse(spark, output_dir).replace("quarterly_financials", financials, csv_copy=True)
@@ -63,7 +68,7 @@ def bank_summary_view(
     warehouse = Warehouse(spark, output_dir)
     warehouse.replace("quarterly_financials", Lineage(spark, data_dir).financials)
     publish_summary_view(warehouse)
-    return warehouse.view(SUMMARY_VIEW)
+    return warehouse.by_name(SUMMARY_VIEW)
 
 
 def load_csv_feeds(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,16 +105,14 @@ def store_base_tables(source: Lineage, warehouse: Warehouse, csv_copies: bool =
 def publish_summary_view(warehouse: Warehouse) -> None:
     """Create the view of each bank's quarterly headline figures, unless it exists."""
     warehouse.publish_view(
-        SUMMARY_VIEW,
-        f"SELECT {', '.join(SUMMARY_COLUMNS)} FROM {warehouse.sql_name('quarterly_financials')} "
-        "ORDER BY bank, year, quarter",
+        SUMMARY_VIEW, "quarterly_financials", SUMMARY_COLUMNS, "ORDER BY bank, year, quarter"
     )
 
 
 def load_audit(warehouse: Warehouse) -> DataFrame:
     """Rows, banks and a control total for each object of the load that the catalog lists."""
     return combine(
-        table_totals(warehouse.view(name), CONTROL_COLUMNS[name]).select(
+        table_totals(warehouse.by_name(name), CONTROL_COLUMNS[name]).select(
             F.lit(name).alias("object_name"), F.lit(kind).alias("object_kind"), "*"
         )
         for name, kind in warehouse.catalog_objects().items()

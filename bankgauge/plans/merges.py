@@ -1,7 +1,7 @@
 """Merging deliveries of new, late and corrected records into stored tables.
 
 Each merge writes only the rows that change. Which version wins never depends on the delivery that
-brought it, so deliveries may come in any order, and a stopped or repeated merge is simply run again.
+brought it, so deliveries may come in any order, and a stopped merge is simply run again.
 """
 
 import datetime as dt
@@ -9,11 +9,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankgauge.functions.returns import so_far
 from bankgauge.functions.scales import LOAN_STATUSES, npa_flag
+from bankgauge.functions.windows import bank_quarters, so_far
 from bankgauge.operators import cleaning, delinquency, indicators
 from bankgauge.operators.cleaning import QUOTE_KEY, QUOTE_ORDER, STATEMENT_KEY, STATEMENT_ORDER
-from bankgauge.operators.financials import bank_quarters, financial_kpis
+from bankgauge.operators.financials import financial_kpis
 from bankgauge.operators.versions import first_build, latest_version, merge_versions
 from bankgauge.session import checkpointed, run_together
 from bankgauge.sources.inputs import read_input
@@ -37,9 +37,10 @@ class StoredStatements:
         self.kpis.replace(financial_kpis(self.statements.read()))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Take in raw statements, and refresh each bank's KPIs from its first changed quarter on."""
+        """Take in raw statements, and refresh each bank's KPIs from its first change on."""
         stored = self.statements.lookup(delivery.select("bank"))
-        merged = merge_versions(stored, self._current(delivery), STATEMENT_KEY, STATEMENT_ORDER)
+        offered = self.statements.aligned(self._current(delivery))
+        merged = merge_versions(stored, offered, STATEMENT_KEY, STATEMENT_ORDER)
         is_stale = F.max("is_changed").over(so_far(bank_quarters()))
         refreshed = financial_kpis(merged.withColumn("is_stale", is_stale)).where("is_stale")
         refreshed = checkpointed(refreshed.drop("is_stale"))
@@ -48,6 +49,9 @@ class StoredStatements:
         changed = refreshed.where("is_changed").select(*merged.columns)
         self.statements.upsert(changed.drop("is_changed"))
 
+    def read(self) -> DataFrame:
+        return self.kpis.read()
+
     @staticmethod
     def _current(raw_financials: DataFrame) -> DataFrame:
         return cleaning.current_statements(cleaning.complete_statements(raw_financials))
@@ -66,11 +70,15 @@ class StoredPriceHistory:
     def merge(self, delivery: DataFrame) -> None:
         """Take in raw quotes, and refresh the later days whose windows reach back to them."""
         stored = self.days.lookup(delivery.select("bank"))
-        merged = merge_versions(stored, cleaning.latest_quotes(delivery), QUOTE_KEY, QUOTE_ORDER)
+        offered = self.days.aligned(cleaning.latest_quotes(delivery))
+        merged = merge_versions(stored, offered, QUOTE_KEY, QUOTE_ORDER)
         needed = indicators.around_changes(merged, indicators.LONGEST_WINDOW)
         refreshed = indicators.with_indicators(needed).where("is_stale")
         self.days.upsert(refreshed.drop("is_changed", "is_stale"))
 
+    def read(self) -> DataFrame:
+        return self.days.read()
+
 
 class StoredLoanBook:
     """The clean loans with their current status, and the notices that couldn't be applied."""
@@ -91,7 +99,8 @@ class StoredLoanBook:
         """Take in status notices. A loan keeps the one that took effect last, whenever it came."""
         named_loans = checkpointed(self.loans.lookup(delivery.select("loan_id")))
         usable = delinquency.notices_of(delivery, LOAN_STATUSES)
-        malformed = delivery.withColumn("reason", delinquency.notice_defect()).dropna(subset="reason")
+        judged = delivery.withColumn("reason", delinquency.notice_defect())
+        malformed = judged.where(F.col("reason").isNotNull())
         orphans = usable.join(named_loans, "loan_id", "left_anti")
         unusable = malformed.unionByName(orphans.withColumn("reason", F.lit("unknown_loan")))
         run_together(
@@ -100,6 +109,9 @@ class StoredLoanBook:
             lambda: self.quarantine.upsert(unusable.distinct()),
         )
 
+    def read(self) -> DataFrame:
+        return self.loans.read()
+
     @staticmethod
     def _restated(loans: DataFrame, notices: DataFrame) -> DataFrame:
         order = delinquency.NOTICE_ORDER
@@ -121,14 +133,17 @@ class StoredLoanBook:
 
 
 def financials_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: dt.datetime = MID_2024
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut_off: dt.datetime = MID_2024,
 ) -> DataFrame:
     """Build statements and KPIs as known at the cut-off, then merge in all that came since."""
     before, since = _split(read_input(spark, data_dir, "raw_financials"), cut_off)
     stored = StoredStatements(Warehouse(spark, output_dir))
     stored.build(before)
     stored.merge(since)
-    return stored.kpis.read().select(
+    return stored.read().select(
         *STATEMENT_KEY,
         "filing_id",
         "merge_action",
@@ -155,7 +170,7 @@ def price_indicators_incremental(
     stored = StoredPriceHistory(Warehouse(spark, output_dir))
     stored.build(before)
     stored.merge(since)
-    return stored.days.read().select(
+    return stored.read().select(
         *QUOTE_KEY,
         "quote_id",
         "merge_action",
@@ -168,14 +183,17 @@ def price_indicators_incremental(
 
 
 def loan_status_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: dt.datetime = MID_2025
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut_off: dt.datetime = MID_2025,
 ) -> DataFrame:
     """Store the loan book, then merge in the notices received before the cut-off and since."""
     stored = StoredLoanBook(Warehouse(spark, output_dir))
     stored.build(read_input(spark, data_dir, "raw_loans"))
     for delivery in _split(read_input(spark, data_dir, "loan_status_updates"), cut_off):
         stored.merge(delivery)
-    return stored.loans.read().select(
+    return stored.read().select(
         "loan_id", "bank", "amount", "loan_status", "is_npa", "status_date", "update_id"
     )
 

@@ -26,7 +26,9 @@ def loan_default_model(
     warehouse, loans = Warehouse(spark, output_dir), Lineage(spark, data_dir).loans
     is_recent = F.col("issue_date") >= first_scored_day
     model = loan_default.DefaultModel.train(loans.where(~is_recent), warehouse)
-    scores = model.score(loans.where(is_recent)).select("loan_id", "bank", "is_npa", "npa_probability")
+    scores = model.score(loans.where(is_recent)).select(
+        "loan_id", "bank", "is_npa", "npa_probability"
+    )
     stored = warehouse.replace("loan_default_scores", scores)
     _report(warehouse, "loan_default_metrics", loan_default.evaluate(stored))
     return stored

@@ -11,7 +11,7 @@ from bankgauge.functions.formats import day_text, period_text
 from bankgauge.functions.periods import quarter_number
 from bankgauge.operators import reports
 from bankgauge.operators.forecast import forecast
-from bankgauge.operators.quality import combine
+from bankgauge.operators.joins import combine
 from bankgauge.operators.scorecard import bank_scorecard
 from bankgauge.plans.lineage import Lineage
 from bankgauge.session import run_together

@@ -1,6 +1,6 @@
 -- uses: clean_prices, complete_statements
-SELECT price.bank, trade_date, close_price, filing_id, known.year || '-Q' || known.quarter AS period,
-    roe_pct, npa_ratio_pct, capital_ratio_pct
+SELECT price.bank, trade_date, close_price, filing_id,
+    known.year || '-Q' || known.quarter AS period, roe_pct, npa_ratio_pct, capital_ratio_pct
 FROM clean_prices AS price
 LEFT JOIN (
     SELECT * REPLACE (

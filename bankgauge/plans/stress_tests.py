@@ -62,5 +62,7 @@ def _accepted_shocks(source: Lineage, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse(source.spark, output_dir)
     rejected = warehouse.replace(REJECTED_TABLE, judged.where(~is_accepted).drop(is_accepted))
     if not rejected.isEmpty():
-        log.warning("Some scenarios were left out; see %s", warehouse.path("tables", REJECTED_TABLE))
+        log.warning(
+            "Some scenarios were left out; see %s", warehouse.path("tables", REJECTED_TABLE)
+        )
     return judged.where(is_accepted)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankgauge.operators import calendars, quality, summaries
+from bankgauge.operators.joins import combine
 from bankgauge.plans.lineage import Lineage
 from bankgauge.plans.loading import store_base_tables
 from bankgauge.session import run_together
@@ -31,7 +32,9 @@ class Summary:
 
 SUMMARIES = (
     Summary("stock_summary", "stock_prices", summaries.stock_summary, "trading_days"),
-    Summary("latest_quarter_summary", "quarterly_financials", summaries.latest_quarter_summary, None),
+    Summary(
+        "latest_quarter_summary", "quarterly_financials", summaries.latest_quarter_summary, None
+    ),
     Summary("loan_summary", "loan_portfolio", summaries.loan_summary, "total_loans"),
     Summary("loan_type_summary", "loan_portfolio", summaries.loan_type_summary, "loan_count"),
 )
@@ -49,7 +52,7 @@ def validation_report(
 def validate(warehouse: Warehouse) -> DataFrame:
     """Write the ``SUMMARIES`` of the stored tables as CSV, and return one check per summary."""
     deliveries = [partial(_deliver, summary, warehouse) for summary in SUMMARIES]
-    return quality.combine(run_together(warehouse.spark, *deliveries))
+    return combine(run_together(warehouse.spark, *deliveries))
 
 
 def _deliver(summary: Summary, warehouse: Warehouse) -> DataFrame:
@@ -79,7 +82,7 @@ def latest_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures from every bank's newest statement, wherever in the year its history ends."""
+    """Headline figures from every bank's newest statement, even if that is mid-year."""
     financials = Lineage(spark, data_dir).financials
     return summaries.latest_quarter_summary(financials, independent_max=False)
 

@@ -55,6 +55,11 @@ def read_csv(
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The headings of the first CSV file at or below ``path``."""
+    return spark.read.options(**DIALECT, recursiveFileLookup=True).csv(path).columns
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(
         **DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static"
@@ -62,6 +67,7 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _folder_label(value: Column) -> Column:
-    """Short plain values as they are; others in safe characters, told apart by a digest."""
-    safe = F.regexp_replace(value, r"[^A-Za-z0-9.\-]", "_").substr(1, LONGEST_FOLDER_LABEL)
+    """A name that is distinct on any file system: a short, plain, upper-case value as it is, and
+    any other made so, with a digest."""
+    safe = F.regexp_replace(F.upper(value), "[^A-Z0-9.]", "-").substr(1, LONGEST_FOLDER_LABEL)
     return F.when(safe == value, value).otherwise(F.concat(safe, F.lit("_"), F.md5(value)))

@@ -46,17 +46,25 @@ def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
 
     Parquet reads an absent column as nulls, which the cleaning rules would quietly drop.
     """
-    files = Files(spark)
-    problems = []
-    for name in names:
-        path = input_path(data_dir, name)
-        if not files.exists(path):
-            problems.append(f"{name}: nothing at {path}")
-            continue
-        found = dict(spark.read.parquet(path).dtypes)
-        for field in INPUT_SCHEMAS[name]:
-            expected, actual = field.dataType.simpleString(), found.get(field.name, "no column")
-            if actual != expected:
-                problems.append(f"{name}.{field.name}: expected {expected}, found {actual}")
-    if problems:
-        raise InputError("; ".join(problems))
+    found = [text for name in names for text in _problems(spark, input_path(data_dir, name), name)]
+    if found:
+        raise InputError("; ".join(found))
+
+
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files from anywhere, once they are seen to have an input table's columns."""
+    if found := _problems(spark, path, name):
+        raise InputError("; ".join(found))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+
+def _problems(spark: SparkSession, path: str, name: str) -> list[str]:
+    if not Files(spark).exists(path):
+        return [f"{name}: nothing at {path}"]
+    expected = {field.name: field.dataType.simpleString() for field in INPUT_SCHEMAS[name]}
+    actual = dict(spark.read.parquet(path).dtypes)
+    return [
+        f"{name}.{column}: expected {kind}, found {actual.get(column, 'no such column')}"
+        for column, kind in expected.items()
+        if actual.get(column) != kind
+    ]

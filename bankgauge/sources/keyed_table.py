@@ -1,73 +1,70 @@
 """Upserts on plain Parquet: write only the rows that changed, read the newest row per key."""
 
-import re
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankgauge.operators.versions import latest_version
-from bankgauge.sources.warehouse import (
-    IncompleteTable,
-    Warehouse,
-    is_complete,
-    mark_complete,
-    stored_schema,
-)
+from bankgauge.sources.warehouse import IncompleteTable, Warehouse
 
-FOLDER_NAME = re.compile(r"(?P<revision>\d+)-(?P<kind>snapshot|changes)")
+REVISION = "revision"
 
 
 class KeyedTable:
     """A table with one row per key, stored as a snapshot followed by numbered change sets.
 
     A delivery's keys are scattered over the whole table, so rewriting the files it touches would
-    rewrite them all. Instead every upsert adds a folder, which counts only once it is complete.
-    A stopped write therefore loses nothing, and repeating one doubles nothing. Folders older than
-    the newest snapshot are no longer read and can be left to the storage's expiry rules.
+    rewrite them all. Instead every upsert adds a partition, which counts only once it is complete.
+    A stopped write therefore loses nothing, and repeating one doubles nothing. Partitions older
+    than the newest snapshot are no longer read and can be left to the storage's expiry rules.
 
-    Key columns must not be null, and only one job at a time may write the table.
+    All partitions are bucketed by the first key, so neither a merge nor a read shuffles stored
+    rows. That key must spread the rows evenly, and no key may be null.
     """
 
     def __init__(
         self, warehouse: Warehouse, name: str, keys: Sequence[str], compact_after: int = 32
     ):
-        self._spark = warehouse.spark
-        self._files = warehouse.files
+        self._warehouse = warehouse
+        self.name = name
         self.path = warehouse.path("merged", name)
         self.keys = list(keys)
         self.compact_after = compact_after
 
+    @cached_property
+    def buckets(self) -> int:
+        """Fixed for the table's life: the number of shuffle partitions when it was created."""
+        if live := self._live_revisions():
+            return self._warehouse.description(self._folder(live[0]))["buckets"]
+        return int(self._warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return bool(self._live_revisions())
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned like the table, so that they meet stored rows where those lie."""
+        return rows.repartition(self.buckets, self.keys[0])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._add("snapshot", rows.withColumn("_removed", F.lit(False)))
+        self._add(rows.withColumn("is_removed", F.lit(False)), is_snapshot=True)
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
         """Put ``rows``, one per key, in place of the stored ones, creating the table if need be.
 
         Rows that meet ``remove_if`` take their key out of the table instead.
         """
-        changes = rows.withColumn("_removed", F.lit(False) if remove_if is None else remove_if)
-        folders = self._live_folders()
-        if not folders:
-            self._add("snapshot", changes.where(~F.col("_removed")))
-            return
-        self._add("changes", changes)
-        if len(folders) >= self.compact_after:
+        live = self._live_revisions()
+        is_removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
+        self._add(rows.withColumn("is_removed", is_removed), is_snapshot=not live)
+        if len(live) >= self.compact_after:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """All current rows. Only the change sets are sorted; the snapshot just loses their keys."""
-        snapshot, *change_sets = self._required_folders()
-        rows = self._scan([snapshot])
-        if change_sets:
-            changes = self._scan(change_sets)
-            untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-            rows = self._newest(changes).unionByName(untouched)
-        return self._visible(rows)
+        """All current rows."""
+        live = self._live_revisions()
+        return self._current(self._scan(live), live)
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are some of the keys.
@@ -75,44 +72,54 @@ class KeyedTable:
         ``within`` is a condition on key columns that all those rows meet; it lets the scan skip
         files.
         """
-        rows = self._scan(self._required_folders())
+        live = self._live_revisions()
+        rows = self._scan(live)
         candidates = rows if within is None else rows.where(within)
         matches = candidates.join(wanted.distinct(), wanted.columns, "left_semi")
-        return self._visible(self._newest(matches).select(*rows.columns))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_version(rows, self.keys, ["_revision"])
-
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_removed")).drop("_removed", "_revision")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(stored_schema(self._files, folders[0])).parquet(*folders)
-
-    def _add(self, kind: str, rows: DataFrame) -> None:
-        revision = max((int(name["revision"]) for name in self._folder_names()), default=0) + 1
-        folder = f"{self.path}/{revision:010d}-{kind}"
-        numbered = rows.withColumn("_revision", F.lit(revision))
-        numbered.write.parquet(folder)
-        mark_complete(self._files, folder, numbered.schema)
-
-    def _folder_names(self) -> list[re.Match]:
-        return list(filter(None, map(FOLDER_NAME.fullmatch, self._files.names_in(self.path))))
-
-    def _live_folders(self) -> list[str]:
+        return self._current(matches.select(*rows.columns), live)
+
+    def _current(self, rows: DataFrame, live: Sequence[int]) -> DataFrame:
+        if len(live) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(REVISION))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.where(~F.col("is_removed")).drop("_age", "is_removed", REVISION)
+
+    def _scan(self, live: Sequence[int]) -> DataFrame:
+        if not live:
+            raise IncompleteTable(self.path)
+        revisions = self._warehouse.register(
+            f"{self.name}_revisions",
+            self.path,
+            self._warehouse.description(self._folder(live[0]))["schema"].add(REVISION, "integer"),
+            partition_by=[REVISION],
+            bucket_by=(self.buckets, self.keys[0]),
+        )
+        return revisions.where(F.col(REVISION).isin(*live))
+
+    def _add(self, rows: DataFrame, is_snapshot: bool) -> None:
+        warehouse = self._warehouse
+        folder = self._folder(max(self._revisions(), default=0) + 1)
+        # Spark writes buckets only through the catalog. The table is external, so its files stay.
+        draft = warehouse.sql_name(f"{self.name}_draft")
+        warehouse.create_database()
+        writer = self.aligned(rows).write.bucketBy(self.buckets, self.keys[0])
+        writer.saveAsTable(draft, format="parquet", mode="overwrite", path=folder)
+        warehouse.spark.sql(f"DROP TABLE {draft}")
+        warehouse.mark_complete(folder, rows.schema, buckets=self.buckets, is_snapshot=is_snapshot)
+
+    def _folder(self, revision: int) -> str:
+        return f"{self.path}/{REVISION}={revision}"
+
+    def _revisions(self) -> list[int]:
+        names = (name.partition("=") for name in self._warehouse.files.names_in(self.path))
+        return sorted(int(number) for column, _, number in names if column == REVISION)
+
+    def _live_revisions(self) -> list[int]:
         """The newest complete snapshot, then the complete change sets after it."""
         live = []
-        for name in reversed(self._folder_names()):
-            folder = f"{self.path}/{name[0]}"
-            if is_complete(self._files, folder):
-                live.insert(0, folder)
-                if name["kind"] == "snapshot":
+        for revision in reversed(self._revisions()):
+            if self._warehouse.is_complete(self._folder(revision)):
+                live.insert(0, revision)
+                if self._warehouse.description(self._folder(revision))["is_snapshot"]:
                     return live
         return []
-
-    def _required_folders(self) -> list[str]:
-        folders = self._live_folders()
-        if not folders:
-            raise IncompleteTable(f"No complete table at {self.path}; run the job that builds it")
-        return folders

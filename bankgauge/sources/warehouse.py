@@ -1,11 +1,14 @@
 """The output location: Parquet tables known to Spark's catalog, CSV copies and views.
 
-    tables/<name>/     tables that a job replaces as a whole
-    csv/<name>/        headed CSV copies and exports
-    reports/<day>/     the report tables of one report day
-    merged/<name>/     tables that merges and streams amend by key
-    streams/<name>/    progress and state of streaming queries
-    run_log/           which stages of the full run have finished
+    tables/<name>/       tables that a job replaces as a whole
+    merged/<name>/       tables that merges and streams amend by key
+    appended/<name>/     tables that a stream only adds to
+    csv/<name>/          headed CSV copies and exports
+    validation/<name>/   control summaries of the last load
+    reports/<day>/       the report tables of one report day
+    landing/             CSV feeds converted to input tables
+    streams/<name>/      progress and state of streaming queries
+    run_log/             which stages of the full run have finished
 """
 
 import hashlib
@@ -29,34 +32,15 @@ COMPLETION_RECORD = "_complete.json"
 class IncompleteTable(LookupError):
     """A table was never stored, or its last write didn't finish."""
 
-
-def mark_complete(
-    files: Files, folder: str, schema: StructType, partition_by: Sequence[str] = ()
-) -> None:
-    """Declare a newly written Parquet folder whole, and so readable."""
-    record = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
-    files.add_record(f"{folder}/{COMPLETION_RECORD}", record)
-
-
-def is_complete(files: Files, folder: str) -> bool:
-    return files.exists(f"{folder}/{COMPLETION_RECORD}")
-
-
-def completion_record(files: Files, folder: str) -> dict:
-    if not is_complete(files, folder):
-        raise IncompleteTable(f"No complete table at {folder}; run the job that builds it")
-    return files.read_record(f"{folder}/{COMPLETION_RECORD}")
-
-
-def stored_schema(files: Files, folder: str) -> StructType:
-    return StructType.fromJson(completion_record(files, folder)["schema"])
+    def __init__(self, folder: str):
+        super().__init__(f"No complete table at {folder}; run the job that builds it")
 
 
 class Warehouse:
     """One output location and the catalog database that stands for it.
 
-    The files are the truth: tables are read by path, so a new process needs no metastore to carry
-    on. Only one job at a time may write a given table.
+    The files are the truth, so a new process needs no metastore to carry on. Only one job at a
+    time may write a given table.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
@@ -81,7 +65,7 @@ class Warehouse:
     ) -> DataFrame:
         """Store ``rows`` as a table in place of any earlier one, and return them as stored."""
         folder = self.path("tables", name)
-        self._create_database()
+        self.create_database()
         rows.write.saveAsTable(
             self.sql_name(name),
             format="parquet",
@@ -90,67 +74,111 @@ class Warehouse:
             path=folder,
             partitionOverwriteMode="static",
         )
-        mark_complete(self.files, folder, rows.schema, partition_by)
-        log.info("Stored table %s", folder)
+        self.mark_complete(folder, rows.schema, partition_by=list(partition_by))
         stored = self._read(folder, rows.schema)
         if csv_copy:
             write_csv(stored, self.path("csv", name))
         return stored
 
-    def write(self, folder: str, rows: DataFrame) -> DataFrame:
-        """Like ``replace``, for a folder of this warehouse that is no table, such as a report's."""
-        rows.write.parquet(folder, mode="overwrite")
-        mark_complete(self.files, folder, rows.schema)
-        return self._read(folder, rows.schema)
-
     def has_table(self, name: str) -> bool:
         """Whether the table is there in full."""
-        return is_complete(self.files, self.path("tables", name))
+        return self.is_complete(self.path("tables", name))
 
     def table(self, name: str) -> DataFrame:
         """A stored table. Raises ``IncompleteTable`` rather than return part of one."""
-        folder = self.path("tables", name)
-        return self._read(folder, stored_schema(self.files, folder))
+        return self.read(self.path("tables", name))
 
-    def table_names(self) -> list[str]:
-        return [name for name in self.files.names_in(self.path("tables")) if self.has_table(name)]
+    def write(self, folder: str, rows: DataFrame) -> DataFrame:
+        """Like ``replace``, for a folder that the catalog needn't know, such as a report's."""
+        rows.write.parquet(folder, mode="overwrite")
+        self.mark_complete(folder, rows.schema)
+        return self._read(folder, rows.schema)
 
-    def attach(self) -> None:
-        """Make stored tables known to the catalog of a session that didn't write them."""
-        self._create_database()
-        catalog = self.spark.catalog
-        for name in self.table_names():
-            if catalog.tableExists(self.sql_name(name)):
-                catalog.refreshTable(self.sql_name(name))
-                continue
+    def read(self, folder: str) -> DataFrame:
+        return self._read(folder, self.description(folder)["schema"])
+
+    def mark_complete(self, folder: str, schema: StructType, **layout) -> None:
+        """Declare a newly written Parquet folder whole, and so readable."""
+        record = {"schema": schema.toNullable().jsonValue(), **layout}
+        self.files.add_record(f"{folder}/{COMPLETION_RECORD}", record)
+        log.info("Stored %s", folder)
+
+    def is_complete(self, folder: str) -> bool:
+        return self.files.exists(f"{folder}/{COMPLETION_RECORD}")
+
+    def description(self, folder: str) -> dict:
+        """The ``schema`` and layout that a folder was marked complete with."""
+        if not self.is_complete(folder):
+            raise IncompleteTable(folder)
+        record = self.files.read_record(f"{folder}/{COMPLETION_RECORD}")
+        return {**record, "schema": StructType.fromJson(record["schema"])}
+
+    def create_database(self) -> None:
+        location = _sql_text(self.path("tables"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
+
+    def register(
+        self,
+        name: str,
+        folder: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        bucket_by: tuple[int, str] | None = None,
+    ) -> DataFrame:
+        """Bring the catalog up to date with files that this or any other session has stored."""
+        table = self.sql_name(name)
+        clauses = [f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet"]
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
+        if bucket_by:
+            buckets, column = bucket_by
+            clauses.append(f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS")
+        self.create_database()
+        self.spark.sql(" ".join([*clauses, f"LOCATION {_sql_text(folder)}"]))
+        if partition_by:
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
+    def attach(self, *names: str) -> None:
+        """Make stored tables, by default all of them, available to this session's SQL."""
+        for name in names or filter(self.has_table, self.files.names_in(self.path("tables"))):
             folder = self.path("tables", name)
-            record = completion_record(self.files, folder)
-            schema = StructType.fromJson(record["schema"])
-            catalog.createTable(self.sql_name(name), folder, "parquet", schema)
-            if any("=" in entry for entry in self.files.names_in(folder)):
-                catalog.recoverPartitions(self.sql_name(name))
-
-    def publish_view(self, name: str, query: str) -> None:
-        """Create a view over stored tables unless it exists. It holds no rows of its own."""
-        self.attach()
+            self.register(name, folder, **self.description(folder))
+
+    def publish_view(self, name: str, table: str, columns: Sequence[str], clause: str) -> None:
+        """Create a view of some of a table's columns, unless it exists. It holds no rows."""
+        self.attach(table)
+        query = f"SELECT {', '.join(columns)} FROM {self.sql_name(table)} {clause}"
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sql_name(name)} AS {query}")
 
-    def view(self, name: str) -> DataFrame:
+    def by_name(self, name: str) -> DataFrame:
+        """A view or attached table, as SQL users see it."""
         return self.spark.table(self.sql_name(name))
 
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL in which this warehouse's views and attached tables go by their plain names."""
+        catalog = self.spark.catalog
+        previous = catalog.currentDatabase()
+        self.create_database()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(query)
+        finally:
+            catalog.setCurrentDatabase(previous)
+
     def catalog_objects(self) -> dict[str, str]:
         """The names in this warehouse's database, each with its kind: 'table' or 'view'."""
-        self.attach()
         return {
             entry.name: "view" if entry.tableType == "VIEW" else "table"
             for entry in self.spark.catalog.listTables(self.database)
             if not entry.isTemporary
         }
 
-    def _create_database(self) -> None:
-        location = self.path("tables").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
-
     def _read(self, folder: str, schema: StructType) -> DataFrame:
         # Spark moves partition columns to the end.
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

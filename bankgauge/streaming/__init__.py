@@ -1,6 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as input files arrive.
 
 Bank data is corrected months and years after the fact, so no job here sets a watermark: nothing is
-ever too late. Each module offers ``start``, for a long-running query over any streaming DataFrame,
-and a ``stream_*`` job that catches up with the files in ``data_dir`` and returns the stored table.
+ever too late. Each module offers ``start``, which takes any streaming DataFrame, and a ``stream_*``
+job that reads the files in ``data_dir``. A job catches up, ``files_per_batch`` at a time, and
+returns the stored table; given an interval in ``every`` it keeps running instead. Either way it
+resumes from ``output_dir``.
 """

@@ -16,7 +16,9 @@ NAME = "arriving_loans"
 def judge_lines(lines: DataFrame) -> DataFrame:
     """The loan lines, parsed and described, and rejected if unreadable or not a valid loan."""
     parsed = csv_lines.parse_feed(lines, csv_lines.LOANS)
-    judged = csv_lines.with_outcome(parsed.withColumn("reason", F.coalesce("reason", loan_defect())))
+    judged = csv_lines.with_outcome(
+        parsed.withColumn("reason", F.coalesce("reason", loan_defect()))
+    )
     return csv_lines.without_accepted_text(describe_loans(judged))
 
 
@@ -45,10 +47,12 @@ def stream_loan_file_ingest(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Catch up with the delivered loan files, and return all clean loans taken from them."""
     warehouse = Warehouse(spark, output_dir)
-    start(stream_input(spark, data_dir, "csv_lines", files_per_batch), warehouse).awaitTermination()
+    lines = stream_input(spark, data_dir, "csv_lines", files_per_batch)
+    start(lines, warehouse, every).awaitTermination()
     return stored_loans(warehouse)
 
 

@@ -33,8 +33,10 @@ def stream_loan_kpis(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Catch up with the arriving loans, and return every bank's current loan KPIs."""
     warehouse = Warehouse(spark, output_dir)
-    start(stream_input(spark, data_dir, "raw_loans", files_per_batch), warehouse).awaitTermination()
+    loans = stream_input(spark, data_dir, "raw_loans", files_per_batch)
+    start(loans, warehouse, every).awaitTermination()
     return table(warehouse).read()

@@ -71,8 +71,10 @@ def stream_monthly_prices(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Catch up with the arriving quotes, and return every bank's monthly price summaries."""
     warehouse = Warehouse(spark, output_dir)
-    start(stream_input(spark, data_dir, "raw_prices", files_per_batch), warehouse).awaitTermination()
+    quotes = stream_input(spark, data_dir, "raw_prices", files_per_batch)
+    start(quotes, warehouse, every).awaitTermination()
     return table(warehouse).read()

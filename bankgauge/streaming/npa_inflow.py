@@ -13,6 +13,7 @@ from bankgauge.sources.warehouse import Warehouse
 from bankgauge.streaming.runner import start_query
 
 NAME = "live_npa_inflow"
+NOTICES_NAME = "live_npa_notices"
 WEEK_KEY = ("bank", "week_start")
 
 
@@ -24,7 +25,7 @@ class InflowBook:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.reports = KeyedTable(warehouse, f"{NAME}_notices", [*WEEK_KEY, "update_id"])
+        self.reports = KeyedTable(warehouse, NOTICES_NAME, ["update_id", *WEEK_KEY])
         self.weeks = KeyedTable(warehouse, NAME, WEEK_KEY)
 
     def merge(self, reports: DataFrame) -> None:
@@ -62,9 +63,10 @@ def stream_npa_inflow(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Catch up with the arriving notices, and return each bank's weekly non-performing inflow."""
     warehouse = Warehouse(spark, output_dir)
     notices = stream_input(spark, data_dir, "loan_status_updates", files_per_batch)
-    start(notices, read_input(spark, data_dir, "raw_loans"), warehouse).awaitTermination()
+    start(notices, read_input(spark, data_dir, "raw_loans"), warehouse, every).awaitTermination()
     return InflowBook(warehouse).weeks.read()

@@ -13,6 +13,7 @@ from bankgauge.sources.warehouse import Warehouse
 from bankgauge.streaming.runner import start_query
 
 NAME = "live_risk_alerts"
+RETURNS_NAME = "live_daily_returns"
 ALERT_KEY = ("bank", "alert_start")
 
 
@@ -25,7 +26,7 @@ class AlertBook:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.returns = KeyedTable(warehouse, f"{NAME}_returns", QUOTE_KEY)
+        self.returns = KeyedTable(warehouse, RETURNS_NAME, QUOTE_KEY)
         self.alerts = KeyedTable(warehouse, NAME, ALERT_KEY)
 
     def merge(self, raw_prices: DataFrame) -> None:
@@ -33,7 +34,8 @@ class AlertBook:
         banks = raw_prices.select("bank")
         offered = latest_quotes(raw_prices).select(*QUOTE_KEY, *QUOTE_ORDER, "daily_return")
         if self.returns.exists():
-            merged = merge_versions(self.returns.lookup(banks), offered, QUOTE_KEY, QUOTE_ORDER)
+            stored = self.returns.lookup(banks)
+            merged = merge_versions(stored, self.returns.aligned(offered), QUOTE_KEY, QUOTE_ORDER)
             self.returns.upsert(merged.where("is_changed").drop("is_changed"))
         else:
             self.returns.replace(first_build(offered))
@@ -68,8 +70,10 @@ def stream_risk_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Catch up with the arriving quotes, and return every spell of high volatility."""
     warehouse = Warehouse(spark, output_dir)
-    start(stream_input(spark, data_dir, "raw_prices", files_per_batch), warehouse).awaitTermination()
+    quotes = stream_input(spark, data_dir, "raw_prices", files_per_batch)
+    start(quotes, warehouse, every).awaitTermination()
     return AlertBook(warehouse).read()

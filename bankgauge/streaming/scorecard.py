@@ -52,9 +52,10 @@ def stream_scorecard(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Catch up with the arriving statements, and return every bank's current score and rating."""
     warehouse = Warehouse(spark, output_dir)
     statements = stream_input(spark, data_dir, "raw_financials", files_per_batch)
-    start(statements, read_input(spark, data_dir, "raw_loans"), warehouse).awaitTermination()
+    start(statements, read_input(spark, data_dir, "raw_loans"), warehouse, every).awaitTermination()
     return table(warehouse).read()
