@@ -4,9 +4,13 @@ from pathlib import Path
 import pytest
 
 from bankgauge.session import build_session
+from bankgauge.sources.schemas import INPUT_SCHEMAS
+from bankgauge.sources.warehouse import Warehouse
+from tests.messy import messy_tables
+from tests.samples import add_files
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
@@ -25,3 +29,44 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy() -> dict[str, list[dict]]:
+    """The rows of the messy tables, by table name."""
+    return messy_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def messy_dir(messy, tmp_path_factory) -> str:
+    """The messy tables as an input folder, each in three files."""
+    folder = tmp_path_factory.mktemp("messy")
+    for part in range(3):
+        add_files(folder, **{name: rows[part::3] for name, rows in messy.items()})
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """An input folder whose tables have no rows."""
+    return add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_SCHEMAS, ()))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    previous = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)
