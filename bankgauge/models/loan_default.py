@@ -8,10 +8,11 @@ afterwards: its defaults against those that its loans' terms would explain.
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankgauge.functions.numeric import clamp
+from bankgauge.functions.numeric import clamp, varies
 from bankgauge.models.logistic import LogisticModel, probability
 from bankgauge.operators.credit import with_bank
 from bankgauge.session import checkpointed
@@ -83,22 +84,19 @@ class DefaultModel:
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row: the scored loans, their defaults, the area under the ROC curve and the log loss.
 
-    The curve is traced over narrow steps of log odds, of which there are at most 60,001.
+    The curve is traced over narrow steps of log odds, so the loans themselves are never sorted.
+    It is null unless there are loans of both kinds.
     """
-    chance, is_bad = F.col("npa_probability"), F.col("is_npa") == 1
-    step = F.floor(F.log(chance / (1.0 - chance)) * ROC_STEPS_PER_LOG_ODDS)
-    steps = scored.groupBy(step.alias("step")).agg(
-        F.count_if(is_bad).cast("double").alias("bad"),
-        F.count_if(~is_bad).cast("double").alias("good"),
-        F.sum(-F.log(F.when(is_bad, chance).otherwise(1.0 - chance))).alias("loss"),
-    )
-    bad, good = F.col("bad"), F.col("good")
-    outranked = F.sum(good).over(Window.orderBy("step")) - good / 2.0
-    return steps.withColumn("pairs_in_order", bad * outranked).agg(
-        F.sum(bad + good).cast("long").alias("scored_loans"),
-        F.sum(bad).cast("long").alias("npa_loans"),
-        F.try_divide(F.sum("pairs_in_order"), F.sum(bad) * F.sum(good)).alias("roc_area"),
-        (F.sum("loss") / F.sum(bad + good)).alias("log_loss"),
+    chance, is_npa = F.col("npa_probability"), F.col("is_npa")
+    step = F.rint(F.log(chance / (1.0 - chance)) * ROC_STEPS_PER_LOG_ODDS)
+    roc_area = BinaryClassificationEvaluator(
+        rawPredictionCol="step", labelCol="is_npa", weightCol="count", numBins=0
+    ).evaluate(scored.groupBy(step.alias("step"), is_npa).count())
+    return scored.agg(
+        F.count("*").alias("scored_loans"),
+        F.count_if(is_npa == 1).alias("npa_loans"),
+        F.when(varies(is_npa), roc_area).alias("roc_area"),
+        F.avg(-F.log(F.when(is_npa == 1, chance).otherwise(1.0 - chance))).alias("log_loss"),
     )
 
 

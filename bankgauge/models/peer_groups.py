@@ -16,7 +16,7 @@ PEER_GROUPS = 5
 
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
-SEEDING_ROUNDS = 5
+SEEDING_STEPS = 5
 MOST_ITERATIONS = 200
 
 # A run ends when no centre moves by more than this many standard deviations.
@@ -76,6 +76,6 @@ def _standardised(ratios: DataFrame) -> Column:
 
 def _cluster(vectors: DataFrame, groups: int, seed: int) -> KMeansModel:
     learner = KMeans(
-        k=groups, seed=seed, initSteps=SEEDING_ROUNDS, maxIter=MOST_ITERATIONS, tol=SETTLED_WITHIN
+        k=groups, seed=seed, initSteps=SEEDING_STEPS, maxIter=MOST_ITERATIONS, tol=SETTLED_WITHIN
     )
     return learner.fit(vectors)

@@ -79,23 +79,27 @@ def latest_quotes(raw_prices: DataFrame) -> DataFrame:
     return latest_version(keyed, QUOTE_KEY, QUOTE_ORDER)
 
 
+def trading_days(quotes: DataFrame) -> DataFrame:
+    """Of one quote per bank and day, those that have a usable price, with calendar columns."""
+    day = F.col("trade_date")
+    return quotes.where(is_usable_quote()).withColumns(
+        {"year": F.year(day), "quarter": F.quarter(day), "month": F.month(day)}
+    )
+
+
 def clean_prices(history: DataFrame) -> DataFrame:
-    """The days of an indicator history that have a usable price, with calendar columns.
+    """The ``trading_days`` of an indicator history, with a label like 2021Q3.
 
     An indicator that is still warming up is filled: volatility with 0, averages with the close.
     """
-    day = F.col("trade_date")
-    filled = history.where(is_usable_quote()).withColumns(
+    return trading_days(history).withColumns(
         {
             "volatility_30d": F.coalesce("volatility_30d", F.lit(0.0)),
             "ma_50": F.coalesce("ma_50", "close_price"),
             "ma_200": F.coalesce("ma_200", "close_price"),
-            "year": F.year(day),
-            "quarter": F.quarter(day),
-            "month": F.month(day),
+            "yearq": period_label(separator=""),
         }
     )
-    return filled.withColumn("yearq", period_label(separator=""))
 
 
 def complete_statements(raw_financials: DataFrame) -> DataFrame:

@@ -40,9 +40,9 @@ def validate_scenarios(shocks: DataFrame) -> DataFrame:
     overlaps = (covered_until >= start) | (F.lead(start).over(by_start) <= end)
     finding = F.coalesce("defect", F.when(overlaps, "overlap").otherwise("ok"))
     checked = shocks.repartition("scenario").withColumn("defect", defect)
-    judged = checked.withColumn("finding", finding)
+    screened = checked.withColumn("finding", finding)
     accepted = F.every(F.col("finding") == "ok").over(Window.partitionBy("scenario"))
-    return judged.select(*shocks.columns, "finding", accepted.alias("scenario_accepted"))
+    return screened.select(*shocks.columns, "finding", accepted.alias("scenario_accepted"))
 
 
 def under_scenarios(

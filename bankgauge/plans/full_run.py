@@ -123,7 +123,8 @@ class FullRun:
         return [self.report_day.isoformat()] if stage == "report" else []
 
     def _clean(self) -> None:
-        loading.store_base_tables(Lineage(self.warehouse.spark, self.data_dir), self.warehouse)
+        source = Lineage(self.warehouse.spark, self.data_dir)
+        loading.store_base_tables(source, self.warehouse, history_exports=True)
         loading.publish_summary_view(self.warehouse)
 
     def _validate(self) -> None:

@@ -23,6 +23,11 @@ class Lineage:
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
+    @cached_property
+    def trading_days(self) -> DataFrame:
+        """The rows of ``prices``, for jobs that need none of the rolling indicators."""
+        return cleaning.trading_days(cleaning.latest_quotes(self.input("raw_prices")))
+
     @cached_property
     def price_history(self) -> DataFrame:
         return indicators.price_history(self.input("raw_prices"))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankgauge.operators import cleaning
 from bankgauge.operators.financials import HEADLINE_COLUMNS
 from bankgauge.operators.joins import combine
 from bankgauge.operators.quality import table_totals
@@ -32,19 +33,14 @@ def price_indicators(
 ) -> DataFrame:
     """Build the price history with its rolling indicators; export it whole and per ticker."""
     warehouse = Warehouse(spark, output_dir)
-    history = warehouse.replace("price_history", Lineage(spark, data_dir).price_history)
-    run_together(
-        spark,
-        partial(write_csv, history, warehouse.path("csv", "price_history")),
-        partial(write_csv_by_key, history, warehouse.path("csv", "ticker_history"), "ticker"),
-    )
+    history = store_price_history(Lineage(spark, data_dir), warehouse)
+    export_price_history(history, warehouse)
     return history
 
 
 def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the usable trading days, with indicators and calendar columns, as stock_prices."""
-    prices = Lineage(spark, data_dir).prices
-    return Warehouse(spark, output_dir).replace("stock_prices", prices, csv_copy=True)
+    return _store_prices(Lineage(spark, data_dir).price_history, Warehouse(spark, output_dir))
 
 
 def clean_financials(
@@ -91,17 +87,49 @@ def load_csv_feeds(spark: SparkSession, feed_dir: str, output_dir: str | None =
     return load_audit(warehouse)
 
 
-def store_base_tables(source: Lineage, warehouse: Warehouse, csv_copies: bool = True) -> None:
-    """Replace the three base tables, side by side."""
-    store = partial(warehouse.replace, csv_copy=csv_copies)
+def store_price_history(source: Lineage, warehouse: Warehouse) -> DataFrame:
+    """Compute the rolling indicators once, for the several outputs that are made from them."""
+    return warehouse.write(warehouse.path("price_history"), source.price_history)
+
+
+def export_price_history(history: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the two CSV exports of the history: the combined one, and a folder per ticker."""
     run_together(
         warehouse.spark,
-        lambda: store("loan_portfolio", source.loans),
-        lambda: store("stock_prices", source.prices),
-        lambda: store("quarterly_financials", source.financials),
+        partial(write_csv, history, warehouse.path("csv", "price_history")),
+        partial(write_csv_by_key, history, warehouse.path("csv", "ticker_history"), "ticker"),
     )
 
 
+def store_base_tables(
+    source: Lineage, warehouse: Warehouse, csv_copies: bool = True, history_exports: bool = False
+) -> None:
+    """Replace the three base tables side by side, and on request the price history's exports."""
+
+    def store_prices() -> None:
+        if not history_exports:
+            _store_prices(source.price_history, warehouse, csv_copies)
+            return
+        history = store_price_history(source, warehouse)
+        run_together(
+            warehouse.spark,
+            partial(_store_prices, history, warehouse, csv_copies),
+            partial(export_price_history, history, warehouse),
+        )
+
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace("loan_portfolio", source.loans, csv_copy=csv_copies),
+        lambda: warehouse.replace("quarterly_financials", source.financials, csv_copy=csv_copies),
+        store_prices,
+    )
+
+
+def _store_prices(history: DataFrame, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
+    prices = cleaning.clean_prices(history)
+    return warehouse.replace("stock_prices", prices, partition_by=["year"], csv_copy=csv_copy)
+
+
 def publish_summary_view(warehouse: Warehouse) -> None:
     """Create the view of each bank's quarterly headline figures, unless it exists."""
     warehouse.publish_view(

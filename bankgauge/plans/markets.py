@@ -14,12 +14,12 @@ def stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's price path rebuilt from its start price and returns, beside the quoted close."""
     source = Lineage(spark, data_dir)
-    return market.price_index(source.prices, source.input("banks"))
+    return market.price_index(source.trading_days, source.input("banks"))
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall of a share below its previous high, with its depth, length and recovery."""
-    return market.drawdown_episodes(Lineage(spark, data_dir).prices)
+    return market.drawdown_episodes(Lineage(spark, data_dir).trading_days)
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +29,18 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each share moved with the whole sector, year by year."""
-    return market.sector_beta(Lineage(spark, data_dir).prices)
+    return market.sector_beta(Lineage(spark, data_dir).trading_days)
 
 
 def return_tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's worst daily returns across the sector, as a historical value at risk."""
-    return market.return_tail_risk(Lineage(spark, data_dir).prices)
+    return market.return_tail_risk(Lineage(spark, data_dir).trading_days)
 
 
 def prices_with_known_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trading day with the statement known at the time, free of look-ahead."""
     source = Lineage(spark, data_dir)
-    return market.with_known_financials(source.prices, source.statement_versions)
+    return market.with_known_financials(source.trading_days, source.statement_versions)
 
 
 def market_vs_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:

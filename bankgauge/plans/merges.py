@@ -99,8 +99,8 @@ class StoredLoanBook:
         """Take in status notices. A loan keeps the one that took effect last, whenever it came."""
         named_loans = checkpointed(self.loans.lookup(delivery.select("loan_id")))
         usable = delinquency.notices_of(delivery, LOAN_STATUSES)
-        judged = delivery.withColumn("reason", delinquency.notice_defect())
-        malformed = judged.where(F.col("reason").isNotNull())
+        screened = delivery.withColumn("reason", delinquency.notice_defect())
+        malformed = screened.where(F.col("reason").isNotNull())
         orphans = usable.join(named_loans, "loan_id", "left_anti")
         unusable = malformed.unionByName(orphans.withColumn("reason", F.lit("unknown_loan")))
         run_together(

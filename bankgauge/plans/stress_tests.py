@@ -16,14 +16,14 @@ REJECTED_TABLE = "rejected_scenarios"
 
 def scenario_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each shock, if anything, and which scenarios are fit to use."""
-    judged = scenarios.validate_scenarios(Lineage(spark, data_dir).input("stress_shocks"))
-    return judged.select("shock_id", "scenario", "finding", "scenario_accepted")
+    screened = scenarios.validate_scenarios(Lineage(spark, data_dir).input("stress_shocks"))
+    return screened.select("shock_id", "scenario", "finding", "scenario_accepted")
 
 
 def stressed_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every listed bank's whole price history, repriced under each market scenario."""
     source = Lineage(spark, data_dir)
-    repriced = scenarios.reprice(source.prices, _accepted_shocks(source, output_dir))
+    repriced = scenarios.reprice(source.trading_days, _accepted_shocks(source, output_dir))
     return repriced.select(
         "scenario", "bank", "trade_date", "stressed_return", "base_price", "stressed_price"
     )
@@ -34,7 +34,7 @@ def stressed_stock_performance(
 ) -> DataFrame:
     """Each bank's yearly return and drawdown under each market scenario, against none."""
     source = Lineage(spark, data_dir)
-    repriced = scenarios.reprice(source.prices, _accepted_shocks(source, output_dir))
+    repriced = scenarios.reprice(source.trading_days, _accepted_shocks(source, output_dir))
     return scenarios.stressed_performance(repriced)
 
 
@@ -57,12 +57,12 @@ def stressed_scorecard(
 
 def _accepted_shocks(source: Lineage, output_dir: str | None) -> DataFrame:
     """The shocks of the sound scenarios. The others are stored with their findings."""
-    judged = scenarios.validate_scenarios(source.input("stress_shocks"))
+    screened = scenarios.validate_scenarios(source.input("stress_shocks"))
     is_accepted = F.col("scenario_accepted")
     warehouse = Warehouse(source.spark, output_dir)
-    rejected = warehouse.replace(REJECTED_TABLE, judged.where(~is_accepted).drop(is_accepted))
+    rejected = warehouse.replace(REJECTED_TABLE, screened.where(~is_accepted).drop(is_accepted))
     if not rejected.isEmpty():
         log.warning(
             "Some scenarios were left out; see %s", warehouse.path("tables", REJECTED_TABLE)
         )
-    return judged.where(is_accepted)
+    return screened.where(is_accepted)

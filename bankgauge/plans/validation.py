@@ -106,7 +106,9 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much clean data each bank has, and which banks will miss the scorecard."""
     source = Lineage(spark, data_dir)
-    return quality.coverage(source.prices, source.financials, source.loans, source.input("banks"))
+    return quality.coverage(
+        source.trading_days, source.financials, source.loans, source.input("banks")
+    )
 
 
 def trading_calendar_gaps(
@@ -114,7 +116,7 @@ def trading_calendar_gaps(
 ) -> DataFrame:
     """The stretches of weekdays in which a listed bank has no usable price."""
     source = Lineage(spark, data_dir)
-    return calendars.trading_gaps(source.prices, source.input("banks"), last_day)
+    return calendars.trading_gaps(source.trading_days, source.input("banks"), last_day)
 
 
 def daily_price_calendar(
@@ -122,7 +124,7 @@ def daily_price_calendar(
 ) -> DataFrame:
     """A close for every weekday of every listing, carried over gaps and marked with its age."""
     source = Lineage(spark, data_dir)
-    return calendars.price_calendar(source.prices, source.input("banks"), last_day)
+    return calendars.price_calendar(source.trading_days, source.input("banks"), last_day)
 
 
 def filing_calendar(

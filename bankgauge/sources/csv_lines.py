@@ -5,13 +5,13 @@ and can't say what was wrong with a record. Here the record and field syntax are
 expressions evaluated in the JVM, so parsing is one scan with no shuffle.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from bankgauge.functions.numeric import finite
 from bankgauge.sources.schemas import DATE, DOUBLE, INPUT_SCHEMAS, INT, LONG, TEXT, without
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -57,15 +57,15 @@ FEEDS = (PRICES, FINANCIALS, LOANS)
 def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """The feed's lines with their typed fields, an ``outcome`` and, if rejected, a ``reason``.
 
-    Blank lines and headers are left out. Only syntax is judged: business rules come later.
+    Blank lines and headers are left out. Only syntax is checked: business rules come later.
     """
     records = _with_fields(lines.where((F.col("feed") == feed.name) & ~_is_skipped(feed)))
-    values = [
-        _typed(_field_text(position), field.dataType).alias(field.name)
-        for position, field in enumerate(feed.fields)
-    ]
-    parsed = records.select(*lines.columns, *values, _rejection(feed).alias("reason"))
-    return with_outcome(parsed.drop("feed"))
+    screened = with_outcome(records.withColumn("reason", _rejection(feed)))
+    values = {
+        field.name: F.when(F.col("reason").isNull(), _value(F.get("fields", place), field.dataType))
+        for place, field in enumerate(feed.fields)
+    }
+    return screened.withColumns(values).drop("feed", "fields")
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ def file_audit(lines: DataFrame) -> DataFrame:
     for feed in FEEDS:
         in_feed = F.when(_is_skipped(feed), SKIPPED).otherwise(_outcome(_rejection(feed)))
         outcome = F.when(F.col("feed") == feed.name, in_feed).otherwise(outcome)
-    judged = _with_fields(lines).select("feed", "file_name", "line_no", outcome.alias("outcome"))
-    return judged.groupBy("feed", "file_name").agg(
+    screened = _with_fields(lines).withColumn("outcome", outcome)
+    return screened.groupBy("feed", "file_name").agg(
         F.count("*").alias("total_lines"),
         *[
             F.count_if(F.col("outcome") == kind).alias(f"{kind}_lines")
@@ -122,27 +122,32 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def _field_text(position: int) -> Column:
-    return F.get("fields", position)
+def _is_missing(text: Column, kind: DataType) -> Column:
+    return text.isin("", "NaN") if kind == DOUBLE else text == ""
 
 
-def _typed(text: Column, kind: DataType) -> Column:
-    """The value of a field; null if it is missing or doesn't fit the type."""
-    if kind == TEXT:
-        return F.when(text != "", text)
-    value = F.when(text.rlike(rf"\A{VALUE_SYNTAX[kind]}\z"), text.try_cast(kind))
-    return finite(value) if kind == DOUBLE else value
+def _value(text: Column, kind: DataType) -> Column:
+    return F.when(~_is_missing(text, kind), text.try_cast(kind))
+
+
+def _fits(text: Column, type_name: Column) -> Column:
+    """Whether a field is missing, or is written like its type and lies within that type's range."""
+    fits = F.when(type_name == TEXT.simpleString(), True)
+    for kind, syntax in VALUE_SYNTAX.items():
+        value = text.try_cast(kind)
+        in_range = F.abs(value) < math.inf if kind == DOUBLE else value.isNotNull()
+        is_valid = F.when(text.rlike(rf"\A{syntax}\z"), in_range).otherwise(_is_missing(text, kind))
+        fits = fits.when(type_name == kind.simpleString(), is_valid)
+    return fits
 
 
 def _rejection(feed: Feed) -> Column:
-    """The first thing wrong with a record; null if nothing is."""
-    reason = F.when(F.col("fields").isNull(), "broken_quotes").when(
-        F.size("fields") != len(feed.fields), "wrong_field_count"
+    """The first thing wrong with a record's ``fields``; null if nothing is."""
+    type_names = F.lit([field.dataType.simpleString() for field in feed.fields])
+    first_misfit = F.array_position(F.zip_with("fields", type_names, _fits), False)
+    reasons = F.lit([None, *(f"unreadable_{name}" for name in feed.fields.names)])
+    return (
+        F.when(F.col("fields").isNull(), "broken_quotes")
+        .when(F.size("fields") != len(feed.fields), "wrong_field_count")
+        .otherwise(reasons[first_misfit])
     )
-    for position, field in enumerate(feed.fields):
-        if field.dataType != TEXT:
-            text = _field_text(position)
-            is_missing = text.isin("", "NaN") if field.dataType == DOUBLE else text == ""
-            misfit = ~is_missing & _typed(text, field.dataType).isNull()
-            reason = reason.when(misfit, f"unreadable_{field.name}")
-    return reason

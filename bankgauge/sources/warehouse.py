@@ -6,6 +6,7 @@
     csv/<name>/          headed CSV copies and exports
     validation/<name>/   control summaries of the last load
     reports/<day>/       the report tables of one report day
+    price_history/       every quoted day with its indicators, usable or not
     landing/             CSV feeds converted to input tables
     streams/<name>/      progress and state of streaming queries
     run_log/             which stages of the full run have finished
@@ -148,7 +149,8 @@ class Warehouse:
 
     def publish_view(self, name: str, table: str, columns: Sequence[str], clause: str) -> None:
         """Create a view of some of a table's columns, unless it exists. It holds no rows."""
-        self.attach(table)
+        if not self.spark.catalog.tableExists(self.sql_name(table)):
+            self.attach(table)
         query = f"SELECT {', '.join(columns)} FROM {self.sql_name(table)} {clause}"
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sql_name(name)} AS {query}")
 

@@ -13,13 +13,13 @@ from bankgauge.streaming.runner import start_query
 NAME = "arriving_loans"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def screen_lines(lines: DataFrame) -> DataFrame:
     """The loan lines, parsed and described, and rejected if unreadable or not a valid loan."""
     parsed = csv_lines.parse_feed(lines, csv_lines.LOANS)
-    judged = csv_lines.with_outcome(
+    screened = csv_lines.with_outcome(
         parsed.withColumn("reason", F.coalesce("reason", loan_defect()))
     )
-    return csv_lines.without_accepted_text(describe_loans(judged))
+    return csv_lines.without_accepted_text(describe_loans(screened))
 
 
 def start(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -27,7 +27,7 @@ def start(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> S
 
     The two are partitions of one file sink, whose log commits a batch to both or to neither.
     """
-    writer = judge_lines(lines).writeStream.format("parquet").partitionBy("outcome")
+    writer = screen_lines(lines).writeStream.format("parquet").partitionBy("outcome")
     return start_query(writer.option("path", _folder(warehouse)), warehouse, NAME, every)
 
 
@@ -61,6 +61,6 @@ def _folder(warehouse: Warehouse) -> str:
 
 
 def _stored_lines(warehouse: Warehouse, outcome: str) -> DataFrame:
-    schema = judge_lines(empty_input(warehouse.spark, "csv_lines")).schema
+    schema = screen_lines(empty_input(warehouse.spark, "csv_lines")).schema
     stored = warehouse.spark.read.schema(schema).parquet(_folder(warehouse))
     return stored.where(F.col("outcome") == outcome)

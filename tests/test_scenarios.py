@@ -17,8 +17,8 @@ def test_ranges_that_share_a_day_overlap_and_those_that_adjoin_do_not():
         shock("sharing", "daily_return", "2024-01-31", "2024-02-29", 0.1),
         shock("sharing", "net_income_bn", "2024-01-01", "2024-02-29", 0.1),
     ]
-    judged = scenarios.validate_scenarios(frame("stress_shocks", rows))
-    assert values(judged, "scenario", "finding", "scenario_accepted") == [
+    screened = scenarios.validate_scenarios(frame("stress_shocks", rows))
+    assert values(screened, "scenario", "finding", "scenario_accepted") == [
         *[("adjoining", "ok", True)] * 2,
         ("sharing", "ok", False),
         *[("sharing", "overlap", False)] * 2,

@@ -84,7 +84,7 @@ def test_growth_from_a_loss_flips_its_sign_and_from_zero_is_missing():
     ]
 
 
-def test_npa_trend_is_judged_on_the_rounded_change():
+def test_npa_trend_follows_the_rounded_change():
     kpis = financials.financial_kpis(financials_of(statements("npa_ratio_pct", [2.05, 2.1, 2.151])))
     assert values(kpis, "quarter", "npa_trend") == [(1, "Stable"), (2, "Stable"), (3, "Worsening")]
 
