@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from bankgauge.jobs import Job, all_jobs, purpose
@@ -42,6 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except (UsageError, InputError, IncompleteTable, ValidationFailed) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
+    except AnalysisException as problem:
+        parser.exit(1, f"{parser.prog}: {problem.getMessage()}\n")
 
 
 def list_jobs(_: argparse.Namespace) -> None:

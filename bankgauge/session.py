@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +39,20 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many buckets or state partitions to create: the session's shuffle partitions.
+
+    Adaptive execution can't merge these later, so an untuned single machine gets one per core.
+    """
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -46,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="bankgauge-")
     if context.getCheckpointDir() is None:

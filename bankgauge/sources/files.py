@@ -1,4 +1,4 @@
-"""Listings and small records on any file system that Spark can reach. Nothing here deletes."""
+"""Listings and small records on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -36,6 +36,8 @@ class Files:
     def fingerprint(self, path: str) -> str:
         """Text that changes when a file, or the content of a folder, is replaced or added to."""
         system, location = self._resolve(path)
+        if not system.exists(location):
+            return f"{self.absolute(path)}:missing"
         content = system.getContentSummary(location)
         changed_at = system.getFileStatus(location).getModificationTime()
         return f"{self.absolute(path)}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
@@ -62,6 +64,11 @@ class Files:
         if not system.rename(draft, location):
             raise OSError(f"Could not publish {path}")
 
+    def remove_folder(self, path: str) -> None:
+        """Delete a folder with its content. Only for one that the caller has itself just made."""
+        system, location = self._resolve(path)
+        system.delete(location, True)
+
     def _resolve(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._settings), location

@@ -5,7 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from bankgauge.session import lasting_partitions
 from bankgauge.sources.warehouse import IncompleteTable, Warehouse
 
 REVISION = "revision"
@@ -16,8 +18,8 @@ class KeyedTable:
 
     A delivery's keys are scattered over the whole table, so rewriting the files it touches would
     rewrite them all. Instead every upsert adds a partition, which counts only once it is complete.
-    A stopped write therefore loses nothing, and repeating one doubles nothing. Partitions older
-    than the newest snapshot are no longer read and can be left to the storage's expiry rules.
+    A stopped write therefore loses nothing, and repeating one doubles nothing. After
+    ``compact_after`` change sets the current rows become a new snapshot.
 
     All partitions are bucketed by the first key, so neither a merge nor a read shuffles stored
     rows. That key must spread the rows evenly, and no key may be null.
@@ -26,18 +28,20 @@ class KeyedTable:
     def __init__(
         self, warehouse: Warehouse, name: str, keys: Sequence[str], compact_after: int = 32
     ):
-        self._warehouse = warehouse
         self.name = name
         self.path = warehouse.path("merged", name)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._warehouse = warehouse
+        self._descriptions: dict[int, dict] = {}
+        self._written_here: list[int] = []
 
     @cached_property
     def buckets(self) -> int:
-        """Fixed for the table's life: the number of shuffle partitions when it was created."""
+        """Chosen when the table is created, and fixed for its life."""
         if live := self._live_revisions():
-            return self._warehouse.description(self._folder(live[0]))["buckets"]
-        return int(self._warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+            return self._descriptions[live[0]]["buckets"]
+        return lasting_partitions(self._warehouse.spark)
 
     def exists(self) -> bool:
         return bool(self._live_revisions())
@@ -47,7 +51,7 @@ class KeyedTable:
         return rows.repartition(self.buckets, self.keys[0])
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content. Its columns stay those of its first rows."""
         self._add(rows.withColumn("is_removed", F.lit(False)), is_snapshot=True)
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
@@ -60,6 +64,7 @@ class KeyedTable:
         self._add(rows.withColumn("is_removed", is_removed), is_snapshot=not live)
         if len(live) >= self.compact_after:
             self.replace(self.read())
+            self._discard_own_before(live[0])
 
     def read(self) -> DataFrame:
         """All current rows."""
@@ -78,6 +83,11 @@ class KeyedTable:
         matches = candidates.join(wanted.distinct(), wanted.columns, "left_semi")
         return self._current(matches.select(*rows.columns), live)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the newest snapshot, which an operator may archive or delete."""
+        snapshot = min(self._live_revisions(), default=0)
+        return [self._folder(revision) for revision in self._revisions() if revision < snapshot]
+
     def _current(self, rows: DataFrame, live: Sequence[int]) -> DataFrame:
         if len(live) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(REVISION))
@@ -87,25 +97,39 @@ class KeyedTable:
     def _scan(self, live: Sequence[int]) -> DataFrame:
         if not live:
             raise IncompleteTable(self.path)
-        revisions = self._warehouse.register(
+        spark = self._warehouse.spark
+        columns = [*self._descriptions[live[0]]["schema"], StructField(REVISION, IntegerType())]
+        table = self._warehouse.register(
             f"{self.name}_revisions",
             self.path,
-            self._warehouse.description(self._folder(live[0]))["schema"].add(REVISION, "integer"),
+            StructType(columns),
             partition_by=[REVISION],
             bucket_by=(self.buckets, self.keys[0]),
         )
-        return revisions.where(F.col(REVISION).isin(*live))
+        partitions = " ".join(f"PARTITION ({REVISION} = {revision})" for revision in live)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        return spark.table(table).where(F.col(REVISION).isin(*live))
 
     def _add(self, rows: DataFrame, is_snapshot: bool) -> None:
         warehouse = self._warehouse
-        folder = self._folder(max(self._revisions(), default=0) + 1)
+        revision = max(self._revisions(), default=0) + 1
+        folder = self._folder(revision)
         # Spark writes buckets only through the catalog. The table is external, so its files stay.
         draft = warehouse.sql_name(f"{self.name}_draft")
-        warehouse.create_database()
         writer = self.aligned(rows).write.bucketBy(self.buckets, self.keys[0])
         writer.saveAsTable(draft, format="parquet", mode="overwrite", path=folder)
         warehouse.spark.sql(f"DROP TABLE {draft}")
         warehouse.mark_complete(folder, rows.schema, buckets=self.buckets, is_snapshot=is_snapshot)
+        self._written_here.append(revision)
+
+    def _discard_own_before(self, previous_snapshot: int) -> None:
+        """Keep a long-running stream from piling up snapshots.
+
+        Only folders that this object wrote are removed, and the generation that readers may still
+        be using is spared.
+        """
+        while self._written_here[0] < previous_snapshot:
+            self._warehouse.files.remove_folder(self._folder(self._written_here.pop(0)))
 
     def _folder(self, revision: int) -> str:
         return f"{self.path}/{REVISION}={revision}"
@@ -118,8 +142,11 @@ class KeyedTable:
         """The newest complete snapshot, then the complete change sets after it."""
         live = []
         for revision in reversed(self._revisions()):
-            if self._warehouse.is_complete(self._folder(revision)):
-                live.insert(0, revision)
-                if self._warehouse.description(self._folder(revision))["is_snapshot"]:
-                    return live
+            if revision not in self._descriptions:
+                if not self._warehouse.is_complete(self._folder(revision)):
+                    continue
+                self._descriptions[revision] = self._warehouse.description(self._folder(revision))
+            live.insert(0, revision)
+            if self._descriptions[revision]["is_snapshot"]:
+                return live
         return []

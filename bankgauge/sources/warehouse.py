@@ -14,7 +14,9 @@
 
 import hashlib
 import logging
+import threading
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,7 +50,17 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.absolute(str(root or new_shared_folder(spark)))
-        self.database = database or f"bankgauge_{hashlib.sha1(self.root.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(self.root.encode()).hexdigest()
+        self._database = database or f"bankgauge_{digest[:12]}"
+        self._creating_database = threading.Lock()
+
+    @cached_property
+    def database(self) -> str:
+        """The name of the catalog database, which is created on first use."""
+        location = _sql_text(self.path("tables"))
+        with self._creating_database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {location}")
+        return self._database
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -66,7 +78,6 @@ class Warehouse:
     ) -> DataFrame:
         """Store ``rows`` as a table in place of any earlier one, and return them as stored."""
         folder = self.path("tables", name)
-        self.create_database()
         rows.write.saveAsTable(
             self.sql_name(name),
             format="parquet",
@@ -114,10 +125,6 @@ class Warehouse:
         record = self.files.read_record(f"{folder}/{COMPLETION_RECORD}")
         return {**record, "schema": StructType.fromJson(record["schema"])}
 
-    def create_database(self) -> None:
-        location = _sql_text(self.path("tables"))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
-
     def register(
         self,
         name: str,
@@ -125,8 +132,8 @@ class Warehouse:
         schema: StructType,
         partition_by: Sequence[str] = (),
         bucket_by: tuple[int, str] | None = None,
-    ) -> DataFrame:
-        """Bring the catalog up to date with files that this or any other session has stored."""
+    ) -> str:
+        """Tell the catalog of files that any session has stored, and return their SQL name."""
         table = self.sql_name(name)
         clauses = [f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet"]
         if partition_by:
@@ -134,18 +141,18 @@ class Warehouse:
         if bucket_by:
             buckets, column = bucket_by
             clauses.append(f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS")
-        self.create_database()
         self.spark.sql(" ".join([*clauses, f"LOCATION {_sql_text(folder)}"]))
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
-        self.spark.catalog.refreshTable(table)
-        return self.spark.table(table)
+        return table
 
     def attach(self, *names: str) -> None:
         """Make stored tables, by default all of them, available to this session's SQL."""
         for name in names or filter(self.has_table, self.files.names_in(self.path("tables"))):
             folder = self.path("tables", name)
-            self.register(name, folder, **self.description(folder))
+            description = self.description(folder)
+            table = self.register(name, folder, **description)
+            if description["partition_by"]:
+                self.spark.catalog.recoverPartitions(table)
+            self.spark.catalog.refreshTable(table)
 
     def publish_view(self, name: str, table: str, columns: Sequence[str], clause: str) -> None:
         """Create a view of some of a table's columns, unless it exists. It holds no rows."""
@@ -162,7 +169,6 @@ class Warehouse:
         """Run SQL in which this warehouse's views and attached tables go by their plain names."""
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
-        self.create_database()
         catalog.setCurrentDatabase(self.database)
         try:
             return self.spark.sql(query)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bankgauge.session import PARTITIONS_SETTING, lasting_partitions
 from bankgauge.sources.warehouse import Warehouse
 
 # State that no watermark expires has to live on disk rather than in the executors' heap.
@@ -33,10 +34,11 @@ def start_query(
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the ``STATE_SETTINGS`` that the user left open. A query copies them as it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Fill in the settings that the user left open. A query copies them as it starts."""
+    defaults = {**STATE_SETTINGS, PARTITIONS_SETTING: str(lasting_partitions(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -70,3 +70,9 @@ def test_mistakes_get_a_short_message(command, capsys, messy_dir, arguments, com
     with pytest.raises(SystemExit) as stop:
         command(*arguments, "--input", messy_dir)
     assert stop.value.code == 1 and complaint in capsys.readouterr().err
+
+
+def test_a_missing_input_folder_gets_a_short_message(command, capsys, tmp_path):
+    with pytest.raises(SystemExit):
+        command("job", "loan_kpis", "--input", tmp_path / "nowhere")
+    assert "Path does not exist" in capsys.readouterr().err

@@ -77,6 +77,9 @@ def test_only_what_is_out_of_date_is_run_again(tiny_dir, warehouse):
     assert run.run() == list(STAGE_TABLES)
     assert values(warehouse.table("kpi_loan_summary"), "total_loans") == [2]
 
+    with pytest.raises(InputError, match="nothing at"):
+        FullRun(f"{tiny_dir}-moved", warehouse).run()
+
 
 def test_inputs_are_checked_before_anything_is_written(tmp_path, warehouse):
     data_dir = add_files(tmp_path / "input", raw_prices=[quote()])

@@ -104,6 +104,15 @@ def test_change_sets_are_folded_into_a_new_snapshot(warehouse, pairs):
     assert values(table.read(), "key", "size") == values(snapshot, "key", "size") == expected
 
 
+def test_a_table_removes_only_old_folders_that_it_wrote_itself(warehouse, pairs):
+    KeyedTable(warehouse, "sizes", ["key"]).replace(pairs((0, 0)))
+    table = KeyedTable(warehouse, "sizes", ["key"], compact_after=1)
+    for key in (1, 2):
+        table.upsert(pairs((key, 0)))
+    assert [folder.rpartition("=")[2] for folder in table.superseded_folders()] == ["1", "3", "4"]
+    assert values(table.read(), "key") == [0, 1, 2]
+
+
 def test_a_table_keeps_its_buckets_when_the_session_changes(spark, warehouse, pairs, settings):
     KeyedTable(warehouse, "sizes", ["key"]).replace(pairs(*[(key, 1) for key in range(50)]))
     settings({"spark.sql.shuffle.partitions": "3"})
