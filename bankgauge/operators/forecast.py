@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankgauge.functions import scales
-from bankgauge.functions.numeric import round_half_even, zero_if_tiny
+from bankgauge.functions.numeric import percent, round_half_even, zero_if_tiny
 from bankgauge.functions.periods import period_label, quarter_number, quarter_of, year_of
 from bankgauge.functions.trend import COEFFICIENTS, moments, trend_at, with_coefficients
 from bankgauge.functions.windows import bank_quarters, so_far
@@ -167,6 +167,32 @@ def backtest(
     )
 
 
+def outturn(
+    forecasts: DataFrame, later_financials: DataFrame, metrics: Sequence[Metric] = METRICS
+) -> DataFrame:
+    """Forecasts against the statements that came afterwards, per metric, period and confidence.
+
+    Shows whether a confidence label was earned and how often the band held. The error leaves out
+    actuals of zero.
+    """
+    actual = F.col("actual")
+    actuals = metric_series(later_financials, metrics).select(
+        "bank", "metric", period_label(F.col("quarter_number")).alias("period"), actual
+    )
+    is_in_band = actual.between(F.col("lower_bound"), F.col("upper_bound"))
+    return (
+        forecasts.join(actuals, ["bank", "metric", "period"])
+        .groupBy("metric", "period", "confidence")
+        .agg(
+            F.count("*").alias("bank_count"),
+            F.avg(percent(F.abs(F.col("forecast_value") - actual), F.abs(actual))).alias(
+                "mape_pct"
+            ),
+            percent(F.count_if(is_in_band), F.count("*")).alias("in_band_pct"),
+        )
+    )
+
+
 def metric_forecast(forecasts: DataFrame, metric: Metric) -> DataFrame:
     return forecasts.where(F.col("metric") == metric.name)
 

@@ -17,6 +17,7 @@ from bankgauge.session import checkpointed
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and so on along an order without ties, in a new first column."""
     sliced = _sliced(rows, order)
+    # One row per partition comes back, not the rows themselves.
     slices = sliced.groupBy("_slice").agg(F.count("*"), F.min("_place"))
     sizes = {index: (size, first_place) for index, size, first_place in slices.collect()}
     shifts, numbered = [], 0
@@ -41,21 +42,8 @@ def with_running_totals(
     ``next_<column>``, the next row's value, for every never-null column in ``ahead``.
     """
     sliced = _sliced(rows, [*keys, *order])
-    parts = sliced.groupBy("_slice", *keys).agg(
-        *[F.sum(name).alias(name) for name in totals],
-        *[F.min_by(name, "_place").alias(name) for name in ahead],
-    )
-    of_key = Window.partitionBy(*keys)
-    across = of_key.orderBy("_slice")
-    carried = parts.select(
-        "_slice",
-        *keys,
-        F.count("*").over(of_key).alias("_parts"),
-        *[F.sum(name).over(earlier(across)).alias(f"_before_{name}") for name in totals],
-        *[F.lead(name).over(across).alias(f"_after_{name}") for name in ahead],
-    )
-    # Only a slice's first and last key can reach into another: at most two rows per slice.
-    joined = sliced.join(F.broadcast(carried.where(F.col("_parts") > 1)), ["_slice", *keys], "left")
+    carried = _carried_over(sliced, keys, totals, ahead)
+    joined = sliced.join(F.broadcast(carried), ["_slice", *keys], "left")
     within = Window.partitionBy("_slice", *keys).orderBy("_place")
 
     def running(name: str) -> Column:
@@ -68,6 +56,36 @@ def with_running_totals(
     return joined.select(*rows.columns, *map(running, totals), *map(following, ahead))
 
 
+def _carried_over(
+    sliced: DataFrame, keys: Sequence[str], totals: Sequence[str], ahead: Sequence[str]
+) -> DataFrame:
+    """What a key's other slices hold for each of its slices.
+
+    Only a slice's first and last key can reach into another, so there are two rows per slice at
+    most, whatever the size of the data.
+    """
+    key_hash = F.xxhash64(*keys)
+    ends = F.array(F.min_by(key_hash, "_place"), F.max_by(key_hash, "_place"))
+    end_keys = sliced.groupBy("_slice").agg(ends.alias("ends")).select(
+        F.explode("ends").alias("end")
+    )
+    parts = (
+        sliced.join(F.broadcast(end_keys), key_hash == F.col("end"), "left_semi")
+        .groupBy("_slice", *keys)
+        .agg(
+            *[F.sum(name).alias(name) for name in totals],
+            *[F.min_by(name, "_place").alias(name) for name in ahead],
+        )
+    )
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    return parts.select(
+        "_slice",
+        *keys,
+        *[F.sum(name).over(earlier(across)).alias(f"_before_{name}") for name in totals],
+        *[F.lead(name).over(across).alias(f"_after_{name}") for name in ahead],
+    )
+
+
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows in order, with their ``_slice`` and a ``_place`` that counts up by one inside it."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from bankgauge.models import robust_trend
 from bankgauge.operators import forecast, planning
+from bankgauge.operators.cleaning import clean_financials
 from bankgauge.plans.lineage import Lineage
+from bankgauge.session import checkpointed
+from bankgauge.sources.csv_lines import delivered_statements
 from bankgauge.sources.warehouse import Warehouse
 
 COMPARED_BANKS = 5
@@ -71,6 +74,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(Lineage(spark, data_dir).financials)
 
 
+def forecast_outturn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forecasts fared against the statements delivered as CSV since."""
+    source = Lineage(spark, data_dir)
+    # Without the checkpoint, each cleaning filter would be given its own copy of the parser.
+    delivered = checkpointed(delivered_statements(source.input("csv_lines")))
+    return forecast.outturn(source.forecasts, clean_financials(delivered))
+
+
 def robust_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's revenue trend, fitted so that shock quarters don't bend it."""
     return robust_trend.robust_revenue_trend(Lineage(spark, data_dir).financials)

@@ -68,6 +68,18 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     return screened.withColumns(values).drop("feed", "fields")
 
 
+def delivered_statements(lines: DataFrame) -> DataFrame:
+    """The accepted statement lines as raw_financials rows.
+
+    Lines carry no arrival time, so all get the same one and the highest line id is the latest.
+    """
+    accepted = parse_feed(lines, FINANCIALS).where(F.col("outcome") == ACCEPTED)
+    filed = accepted.withColumns(
+        {"filing_id": F.col("line_id"), "received_at": F.timestamp_seconds(F.lit(0))}
+    )
+    return filed.select(*INPUT_SCHEMAS["raw_financials"].names)
+
+
 def with_outcome(parsed: DataFrame) -> DataFrame:
     """Mark parsed lines as rejected if they have a ``reason``, and as accepted if not."""
     return parsed.withColumn("outcome", _outcome(F.col("reason")))

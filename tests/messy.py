@@ -177,7 +177,12 @@ def _lines(chance: random.Random) -> list[dict]:
                 fields[chance.randrange(len(fields))] = chance.choice(BAD_FIELDS)
                 texts.append(",".join(fields))
             rows += samples.delivered(feed, texts, file_name)
-    return rows + samples.delivered("loans", [GOOD_LINES["loans"]], "sound.csv")
+    outturns = [
+        f"2025-Q1,2025-03-31,{bank},{revenue},5,1,60,{npa},9,15"
+        for bank in ("Alder", "Ivy", "Juniper")
+        for revenue, npa in chance.sample([(10, 2.5), (-1, 16), (9.5, ""), (12, 0)], 3)
+    ]
+    return rows + samples.delivered("financials", outturns, "sound.csv")
 
 
 def _register(chance: random.Random) -> list[dict]:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -25,12 +26,18 @@ def failing(rows):
     return rows.withColumn("size", F.when(F.col("key") < 0, 0).otherwise(F.raise_error("lost")))
 
 
-def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+def test_checkpoints_are_files_in_the_shared_folder(spark):
     rows = session.checkpointed(spark.range(3))
-    assert list(Path(shared).glob("*/rdd-*/part-*")) and rows.count() == 3
-    assert Warehouse(spark).root.startswith(f"file:{shared}/")
-    assert Warehouse(spark).root != Warehouse(spark).root
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert checkpoints.is_relative_to(urlparse(session.shared_folder(spark)).path)
+    assert list(checkpoints.glob("rdd-*/part-*")) and rows.count() == 3
+
+
+def test_each_default_output_gets_a_new_folder_in_the_shared_one(spark):
+    roots = {Path(urlparse(Warehouse(spark).root).path) for _ in range(2)}
+    assert [root.parent for root in roots] == [
+        Path(urlparse(session.shared_folder(spark)).path)
+    ] * 2
 
 
 def test_a_cluster_must_name_its_shared_folder():
