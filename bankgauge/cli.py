@@ -113,7 +113,7 @@ def run_sql(options: argparse.Namespace) -> None:
     warehouse.attach()
     if warehouse.has_table("quarterly_financials"):
         loading.publish_summary_view(warehouse)
-    _show(warehouse.sql(options.query))
+    _show(warehouse.database.sql(options.query))
 
 
 def _job_setting(job: Job, text: str) -> tuple[str, object]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bankgauge.functions.numeric import clamp, varies
 from bankgauge.models.logistic import LogisticModel, probability
 from bankgauge.operators.credit import with_bank
+from bankgauge.operators.joins import broadcast_or_salted_join
 from bankgauge.session import checkpointed
 from bankgauge.sources.warehouse import Warehouse
 
@@ -66,18 +67,14 @@ class DefaultModel:
         return cls(terms, warehouse.table(LENDERS_TABLE))
 
     def score(self, loans: DataFrame) -> DataFrame:
-        """Add ``npa_probability``. Unknown and missing lenders count as average.
-
-        The lenders are looked up by a plain left join, which adaptive execution broadcasts when it
-        is small and splits around a dominant bank when it isn't.
-        """
+        """Add ``npa_probability``. Unknown and missing lenders count as average."""
         features = _features(name for name in self.terms.weights if "=" in name)
         log_odds = self.terms.log_odds(features) + F.coalesce("lender_effect", F.lit(0.0))
-        return (
-            _profiled(loans)
-            .join(self.lender_effects, "bank", "left")
-            .withColumn("log_odds", log_odds)
-            .select(*loans.columns, probability(F.col("log_odds")).alias("npa_probability"))
+        with_lender = broadcast_or_salted_join(
+            _profiled(loans), self.lender_effects, ["bank"], spread_by="loan_id", how="left"
+        )
+        return with_lender.withColumn("log_odds", log_odds).select(
+            *loans.columns, probability(F.col("log_odds")).alias("npa_probability")
         )
 
 

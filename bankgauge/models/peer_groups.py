@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankgauge.functions.numeric import add_up, varies
-from bankgauge.operators.financials import newest_quarter
 from bankgauge.operators.scorecard import RATIO_COLUMNS
 from bankgauge.session import checkpointed, run_together
 
@@ -23,16 +22,16 @@ MOST_ITERATIONS = 200
 SETTLED_WITHIN = 0.005
 
 
-def assign_peer_groups(financials: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
+def assign_peer_groups(newest: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     """Each bank's newest ratios, their standardised ``point`` and its ``peer_group``, from 1."""
-    ratios = checkpointed(newest_quarter(financials).select("bank", *RATIO_COLUMNS))
+    ratios = checkpointed(newest.select("bank", *RATIO_COLUMNS))
     points = ratios.withColumn("point", _standardised(ratios))
     if points.isEmpty():
         return points.withColumn("peer_group", F.lit(1))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     starts = [partial(_cluster, vectors.select("features"), groups, seed) for seed in SEEDS]
     best = min(
-        run_together(financials.sparkSession, *starts), key=lambda model: model.summary.trainingCost
+        run_together(newest.sparkSession, *starts), key=lambda model: model.summary.trainingCost
     )
     return best.transform(vectors).select(
         *points.columns, (F.col("prediction") + 1).alias("peer_group")

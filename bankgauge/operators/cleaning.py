@@ -118,6 +118,12 @@ def current_statements(statements: DataFrame) -> DataFrame:
     return assess_statements(clamp_figures(latest))
 
 
+def newest_statements(statements: DataFrame) -> DataFrame:
+    """Of the ``current_statements``, only each bank's newest, found in one small shuffle."""
+    newest = latest_version(statements, ["bank"], ["year", "quarter", *STATEMENT_ORDER])
+    return assess_statements(clamp_figures(newest))
+
+
 def clamp_figures(statements: DataFrame) -> DataFrame:
     return statements.withColumns(
         {name: clamp(F.col(name), *bounds) for name, bounds in FIGURE_RANGES.items()}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankgauge.functions.numeric import percent, steady_sum
 from bankgauge.functions.windows import earlier, grouped_by, so_far, throughout
 from bankgauge.operators.credit import loan_totals, with_bank
-from bankgauge.operators.joins import broadcast_if_small
+from bankgauge.operators.joins import broadcast_or_salted_join
 from bankgauge.operators.ordering import with_running_totals
 from bankgauge.operators.quantiles import grouped_quantiles
 
@@ -72,19 +72,20 @@ def loans_for_half(loans: DataFrame) -> DataFrame:
     A histogram finds the size class, a power of two, in which the half-way mark falls. Only the
     distinct amounts of that class are then put in order, in slices.
     """
-    sized = loans.select("bank", "amount", F.floor(F.log2("amount")).alias("size_class"))
+    sized = loans.withColumn("size_class", F.floor(F.log2("amount")))
+    in_class = broadcast_or_salted_join(
+        sized, _half_way_classes(sized), ["bank", "size_class"], spread_by="loan_id"
+    )
     candidates = (
-        sized.join(broadcast_if_small(_half_way_classes(sized)), ["bank", "size_class"])
-        .groupBy("bank", "amount", "larger_loans", "shortfall")
+        in_class.groupBy("bank", "amount", "larger_loans", "shortfall")
         .agg(F.count("*").alias("loans"))
         .withColumn("subtotal", F.col("amount") * F.col("loans"))
     )
     walked = with_running_totals(candidates, ["bank"], [F.desc("amount")], ["loans", "subtotal"])
     still_short = F.col("shortfall") - (F.col("running_subtotal") - F.col("subtotal"))
     taken = F.least(F.col("loans"), F.greatest(F.ceil(still_short / F.col("amount")), F.lit(0)))
-    return walked.groupBy("bank").agg(
-        (F.max("larger_loans") + F.sum(taken)).alias("loans_for_half")
-    )
+    needed = F.max("larger_loans") + F.sum(taken)
+    return walked.groupBy("bank").agg(needed.alias("loans_for_half"))
 
 
 def _half_way_classes(sized: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from bankgauge.functions import scales
 from bankgauge.functions.numeric import percent, round_half_even, steady_sum
 from bankgauge.functions.periods import period_label
 from bankgauge.functions.windows import so_far
-from bankgauge.operators.financials import newest_quarter
 
 MILLION = 1e6
 
@@ -95,9 +94,9 @@ def loan_vintages(loans: DataFrame) -> DataFrame:
     )
 
 
-def npa_reconciliation(financials: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each bank's newest reported NPA ratio against what its loans show, by count and amount."""
-    reported = newest_quarter(financials).select(
+def npa_reconciliation(newest: DataFrame, loans: DataFrame) -> DataFrame:
+    """The NPA ratio in each bank's ``newest`` statement against the one its loans show."""
+    reported = newest.select(
         "bank", period_label().alias("period"), F.col("npa_ratio_pct").alias("reported_npa_pct")
     )
     observed = loan_totals(with_bank(loans), "bank").select(

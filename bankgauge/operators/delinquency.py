@@ -11,9 +11,16 @@ from bankgauge.functions.periods import month_number, week_start
 from bankgauge.functions.scales import LOAN_STATUSES
 from bankgauge.functions.windows import so_far
 from bankgauge.operators.credit import MILLION, with_bank
+from bankgauge.operators.joins import salted_join
 from bankgauge.operators.versions import latest_version
 
-NOTICE_ORDER = ("effective_date", "received_at", "update_id")
+# What orders a loan's notices, and the columns in which a loan remembers the last one applied.
+APPLIED_NOTICE = {
+    "effective_date": "status_date",
+    "received_at": "status_received_at",
+    "update_id": "update_id",
+}
+NOTICE_ORDER = tuple(APPLIED_NOTICE)
 
 BOOK_DATE = dt.date(2024, 12, 31)
 OBSERVED_MONTHS = 12
@@ -23,16 +30,6 @@ PROJECTED_MONTHS = 12
 SKETCH_SIZE_BITS = 14
 
 
-def notice_defect() -> Column:
-    """Why a notice can't be applied to any loan; null if it can."""
-    return (
-        F.when(F.col("loan_id").isNull(), "missing_loan_id")
-        .when(F.col("effective_date").isNull(), "missing_effective_date")
-        .when(F.col("new_status").isin(*LOAN_STATUSES), None)
-        .otherwise("unknown_status")
-    )
-
-
 def notices_of(notices: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
     """The notices that name a loan, a date and one of ``statuses``."""
     return notices.where(
@@ -42,6 +39,43 @@ def notices_of(notices: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
     )
 
 
+def awaiting_notices(loans: DataFrame) -> DataFrame:
+    """Clean loans with empty ``APPLIED_NOTICE`` columns, ready for ``apply_notices``."""
+    kinds = {"status_date": "date", "status_received_at": "timestamp", "update_id": "long"}
+    return loans.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
+
+
+def apply_notices(loans: DataFrame, notices: DataFrame) -> DataFrame:
+    """The loans for which a notice is later than the one applied so far, with their new status."""
+    deciding = latest_version(notices_of(notices, LOAN_STATUSES), ["loan_id"], NOTICE_ORDER).select(
+        "loan_id", "new_status", F.struct(*NOTICE_ORDER).alias("notice")
+    )
+    applied = F.struct(*[F.col(column).alias(field) for field, column in APPLIED_NOTICE.items()])
+    outdated = loans.join(deciding, "loan_id").where(
+        F.col("update_id").isNull() | (F.col("notice") > applied)
+    )
+    return outdated.withColumns(
+        {
+            "loan_status": F.col("new_status"),
+            "is_npa": scales.npa_flag(F.col("new_status")),
+            **{column: F.col("notice")[field] for field, column in APPLIED_NOTICE.items()},
+        }
+    ).select(*loans.columns)
+
+
+def unusable_notices(loans: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each notice that can't be applied to any of ``loans``, once, with the ``reason``."""
+    known = loans.select("loan_id", F.lit(True).alias("is_known"))
+    matched = salted_join(notices.distinct(), known, ["loan_id"], spread_by="update_id", how="left")
+    reason = (
+        F.when(F.col("loan_id").isNull(), "missing_loan_id")
+        .when(F.col("effective_date").isNull(), "missing_effective_date")
+        .when(~F.col("new_status").isin(*LOAN_STATUSES).eqNullSafe(True), "unknown_status")
+        .when(F.col("is_known").isNull(), "unknown_loan")
+    )
+    return matched.select(*notices.columns, reason.alias("reason")).dropna(subset="reason")
+
+
 def status_moves(
     loans: DataFrame,
     notices: DataFrame,
@@ -179,7 +213,8 @@ def npa_reports(notices: DataFrame, loans: DataFrame) -> DataFrame:
     reports = notices_of(notices, scales.NPA_STATUSES).select(
         "update_id", "loan_id", week_start(F.col("effective_date")).alias("week_start")
     )
-    return reports.distinct().join(with_bank(loans).select("loan_id", "bank", "amount"), "loan_id")
+    lenders = with_bank(loans).select("loan_id", "bank", "amount")
+    return salted_join(reports.distinct(), lenders, ["loan_id"], spread_by="update_id")
 
 
 def weekly_npa_inflow(reports: DataFrame) -> DataFrame:

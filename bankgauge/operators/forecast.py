@@ -16,7 +16,6 @@ from bankgauge.functions.numeric import percent, round_half_even, zero_if_tiny
 from bankgauge.functions.periods import period_label, quarter_number, quarter_of, year_of
 from bankgauge.functions.trend import COEFFICIENTS, moments, trend_at, with_coefficients
 from bankgauge.functions.windows import bank_quarters, so_far
-from bankgauge.operators.financials import newest_quarter
 
 
 @dataclass(frozen=True)
@@ -206,9 +205,9 @@ def reported_value(value: Column) -> Column:
     return F.rint(value * 100.0) / 100.0
 
 
-def largest_banks(financials: DataFrame, count: int) -> list[str]:
-    """The names of the ``count`` banks with the highest revenue in their newest statement."""
-    largest = newest_quarter(financials).orderBy(F.desc("revenue_bn"), "bank").limit(count)
+def largest_banks(newest: DataFrame, count: int) -> list[str]:
+    """The names of the ``count`` banks with the highest revenue in their ``newest`` statement."""
+    largest = newest.orderBy(F.desc("revenue_bn"), "bank").limit(count)
     return [row.bank for row in largest.select("bank").collect()]
 
 

@@ -1,32 +1,56 @@
-"""Putting frames together."""
+"""Putting frames together, also where one key holds a large share of the rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankgauge.functions.numeric import add_up
-from bankgauge.session import checkpointed
+from bankgauge.session import PARTITIONS_SETTING, checkpointed
 
 LARGEST_BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
+# Several salts per partition, so that hashing deals them out evenly.
+SALTS_PER_PARTITION = 8
+
 
 def combine(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, repeats included, matched by name. Absent columns are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def broadcast_if_small(lookup: DataFrame, limit: int = LARGEST_BROADCAST_BYTES) -> DataFrame:
-    """Compute a flat join side, measure it, and mark it for broadcast only if it fits ``limit``.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left-sided join that deals each key's rows out by their id, ``spread_by``.
 
-    Adaptive execution makes the same choice, but only after it has shuffled the large side. Beyond
-    the limit the join is an ordinary shuffle join.
+    A lookup row is copied only for the salts that occur with its key, so rare keys stay cheap and
+    the hot ones needn't be known in advance.
+    """
+    salts = int(rows.sparkSession.conf.get(PARTITIONS_SETTING)) * SALTS_PER_PARTITION
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_or_salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    limit: int = LARGEST_BROADCAST_BYTES,
+) -> DataFrame:
+    """Compute and measure a flat lookup; broadcast it if it fits ``limit``, else ``salted_join``.
+
+    Adaptive execution would also broadcast a small side, but only after shuffling the large one.
     """
     computed = checkpointed(lookup)
     texts = [name for name, kind in lookup.dtypes if kind == "string"]
     lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
     row_size = add_up([F.lit(BYTES_PER_FIELD * len(lookup.columns)), *lengths])
-    size = computed.agg(F.sum(row_size)).first()[0] or 0
-    return F.broadcast(computed) if size <= limit else computed
+    if (computed.agg(F.sum(row_size)).first()[0] or 0) <= limit:
+        return rows.join(F.broadcast(computed), list(keys), how)
+    return salted_join(rows, computed, keys, spread_by, how)

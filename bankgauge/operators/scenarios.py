@@ -14,7 +14,6 @@ from bankgauge.operators.cleaning import (
     clamp_figures,
     is_complete,
 )
-from bankgauge.operators.financials import newest_quarter
 from bankgauge.operators.scorecard import rating_step, with_score
 
 # A shock is added to a market metric and multiplies a statement metric.
@@ -167,13 +166,10 @@ def stressed_financials(financials: DataFrame, shocks: DataFrame) -> DataFrame:
     )
 
 
-def stressed_scorecard(financials: DataFrame, loan_kpis: DataFrame, shocks: DataFrame) -> DataFrame:
-    """Every scored bank's rating under every scenario, against its rating today.
-
-    Only the newest statement is scored, so only that one is multiplied by the scenarios.
-    """
+def stressed_scorecard(newest: DataFrame, loan_kpis: DataFrame, shocks: DataFrame) -> DataFrame:
+    """Each lender's rating from its ``newest`` statement, as filed and under every scenario."""
     scored = (
-        with_score(newest_quarter(financials))
+        with_score(newest)
         .withColumnsRenamed({"overall_health_score": "base_score", "overall_rating": "base_rating"})
         .join(loan_kpis.select("bank", "total_exposure_mn"), "bank")
     )

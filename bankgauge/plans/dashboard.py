@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from bankgauge.functions.scales import STRESSED_RATINGS
 from bankgauge.operators import dashboards
-from bankgauge.operators.financials import newest_quarter
 from bankgauge.operators.scorecard import with_score
 from bankgauge.plans.lineage import Lineage
 
@@ -52,6 +51,6 @@ def loan_cross_filter(
     """Three linked loan charts for the banks with the given ratings."""
     source = Lineage(spark, data_dir)
     # A rating comes from statements alone, which spares the slicer its own pass over the loans.
-    rated = with_score(newest_quarter(source.financials))
+    rated = with_score(source.newest_statements)
     banks = rated.where(F.col("overall_rating").isin(*ratings))
     return dashboards.cross_filter(source.loans, banks, selections)

@@ -42,7 +42,7 @@ def forecast_by_period(
     """
     source = Lineage(spark, data_dir)
     width = len(banks) if banks else COMPARED_BANKS
-    names = banks or forecast.largest_banks(source.financials, width)
+    names = banks or forecast.largest_banks(source.newest_statements, width)
     columns = dict(zip_longest([f"bank_{place}" for place in range(1, width + 1)], names))
     legend = F.create_map(
         *[F.lit(text).cast("string") for pair in columns.items() for text in pair]

@@ -12,7 +12,7 @@ from bankgauge.operators.joins import combine
 from bankgauge.operators.quality import table_totals
 from bankgauge.plans import forecasting, kpis, loading, reporting, validation
 from bankgauge.plans.lineage import Lineage
-from bankgauge.sources.inputs import check_inputs, input_path
+from bankgauge.sources.inputs import check_inputs, fingerprint
 from bankgauge.sources.run_log import RunLog
 from bankgauge.sources.schemas import RAW_FEEDS
 from bankgauge.sources.warehouse import Warehouse
@@ -75,10 +75,11 @@ class FullRun:
             check_inputs(self.warehouse.spark, self.data_dir, RAW_FEEDS)
         run_log = RunLog(self.warehouse)
         attempt = run_log.next_attempt()
-        for stage in stages:
-            log.info("Attempt %d: running stage %s", attempt, stage)
-            with run_log.recording(attempt, stage, self._settings(stage)):
-                steps[stage]()
+        for stage, step in steps.items():
+            if stage in stages:
+                log.info("Attempt %d: running stage %s", attempt, stage)
+                with run_log.recording(attempt, stage, self._basis(stage)):
+                    step()
 
     def pending_stages(self) -> list[str]:
         """The stages from the first that has to run.
@@ -94,7 +95,7 @@ class FullRun:
                 entry
                 and entry.finished
                 and entry.number > previous
-                and entry.settings == self._settings(stage)
+                and entry.basis == self._basis(stage)
                 and all(map(self.warehouse.has_table, STAGE_TABLES[stage]))
             ):
                 return stages[index:]
@@ -115,17 +116,14 @@ class FullRun:
             for name in names
         )
 
-    def _settings(self, stage: str) -> list[str]:
+    def _basis(self, stage: str) -> str:
         """What a stage's result depends on, apart from the stages before it."""
         if stage == "clean":
-            fingerprint = self.warehouse.files.fingerprint
-            return [fingerprint(input_path(self.data_dir, feed)) for feed in RAW_FEEDS]
-        return [self.report_day.isoformat()] if stage == "report" else []
+            return fingerprint(self.warehouse.spark, self.data_dir, RAW_FEEDS)
+        return self.report_day.isoformat() if stage == "report" else ""
 
     def _clean(self) -> None:
-        source = Lineage(self.warehouse.spark, self.data_dir)
-        loading.store_base_tables(source, self.warehouse, history_exports=True)
-        loading.publish_summary_view(self.warehouse)
+        loading.clean_everything(Lineage(self.warehouse.spark, self.data_dir), self.warehouse)
 
     def _validate(self) -> None:
         must_add_up = {summary.name for summary in validation.SUMMARIES if summary.count_column}

@@ -26,7 +26,7 @@ def loan_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
 def npa_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's reported NPA ratio against the one that its loans show."""
     source = Lineage(spark, data_dir)
-    return credit.npa_reconciliation(source.financials, source.loans)
+    return credit.npa_reconciliation(source.newest_statements, source.loans)
 
 
 def largest_exposures(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -40,6 +40,10 @@ class Lineage:
     def statement_versions(self) -> DataFrame:
         return cleaning.complete_statements(self.input("raw_financials"))
 
+    @cached_property
+    def newest_statements(self) -> DataFrame:
+        return cleaning.newest_statements(self.statement_versions)
+
     @cached_property
     def financials(self) -> DataFrame:
         return cleaning.clean_financials(self.input("raw_financials"))

@@ -40,21 +40,19 @@ def price_indicators(
 
 def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the usable trading days, with indicators and calendar columns, as stock_prices."""
-    return _store_prices(Lineage(spark, data_dir).price_history, Warehouse(spark, output_dir))
+    return store_prices(Lineage(spark, data_dir).price_history, Warehouse(spark, output_dir))
 
 
 def clean_financials(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one complete, clamped statement per bank and quarter as quarterly_financials."""
-    financials = Lineage(spark, data_dir).financials
-    return Warehouse(spark, output_dir).replace("quarterly_financials", financials, csv_copy=True)
+    return store_financials(Lineage(spark, data_dir), Warehouse(spark, output_dir))
 
 
 def clean_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the valid loans, flagged and banded, as loan_portfolio."""
-    loans = Lineage(spark, data_dir).loans
-    return Warehouse(spark, output_dir).replace("loan_portfolio", loans, csv_copy=True)
+    return store_loans(Lineage(spark, data_dir), Warehouse(spark, output_dir))
 
 
 def bank_summary_view(
@@ -62,9 +60,9 @@ def bank_summary_view(
 ) -> DataFrame:
     """Store the clean statements and read their headline figures back through bank_summary."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.replace("quarterly_financials", Lineage(spark, data_dir).financials)
+    store_financials(Lineage(spark, data_dir), warehouse, csv_copy=False)
     publish_summary_view(warehouse)
-    return warehouse.by_name(SUMMARY_VIEW)
+    return warehouse.database.read(SUMMARY_VIEW)
 
 
 def load_csv_feeds(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,33 +99,47 @@ def export_price_history(history: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def store_base_tables(
-    source: Lineage, warehouse: Warehouse, csv_copies: bool = True, history_exports: bool = False
-) -> None:
-    """Replace the three base tables side by side, and on request the price history's exports."""
+def store_prices(history: DataFrame, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
+    prices = cleaning.clean_prices(history)
+    return warehouse.replace("stock_prices", prices, partition_by=["year"], csv_copy=csv_copy)
+
+
+def store_financials(source: Lineage, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
+    return warehouse.replace("quarterly_financials", source.financials, csv_copy=csv_copy)
+
+
+def store_loans(source: Lineage, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
+    return warehouse.replace("loan_portfolio", source.loans, csv_copy=csv_copy)
+
+
+def store_base_tables(source: Lineage, warehouse: Warehouse, csv_copies: bool = True) -> None:
+    """Replace the three base tables, side by side."""
+    run_together(
+        warehouse.spark,
+        lambda: store_loans(source, warehouse, csv_copies),
+        lambda: store_prices(source.price_history, warehouse, csv_copies),
+        lambda: store_financials(source, warehouse, csv_copies),
+    )
+
 
-    def store_prices() -> None:
-        if not history_exports:
-            _store_prices(source.price_history, warehouse, csv_copies)
-            return
+def clean_everything(source: Lineage, warehouse: Warehouse) -> None:
+    """The base tables with their CSV copies, the price history's exports and the summary view."""
+
+    def publish_prices() -> None:
         history = store_price_history(source, warehouse)
         run_together(
             warehouse.spark,
-            partial(_store_prices, history, warehouse, csv_copies),
-            partial(export_price_history, history, warehouse),
+            lambda: store_prices(history, warehouse),
+            lambda: export_price_history(history, warehouse),
         )
 
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace("loan_portfolio", source.loans, csv_copy=csv_copies),
-        lambda: warehouse.replace("quarterly_financials", source.financials, csv_copy=csv_copies),
-        store_prices,
+        publish_prices,
+        lambda: store_loans(source, warehouse),
+        lambda: store_financials(source, warehouse),
     )
-
-
-def _store_prices(history: DataFrame, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
-    prices = cleaning.clean_prices(history)
-    return warehouse.replace("stock_prices", prices, partition_by=["year"], csv_copy=csv_copy)
+    publish_summary_view(warehouse)
 
 
 def publish_summary_view(warehouse: Warehouse) -> None:
@@ -140,9 +152,9 @@ def publish_summary_view(warehouse: Warehouse) -> None:
 def load_audit(warehouse: Warehouse) -> DataFrame:
     """Rows, banks and a control total for each object of the load that the catalog lists."""
     return combine(
-        table_totals(warehouse.by_name(name), CONTROL_COLUMNS[name]).select(
+        table_totals(warehouse.database.read(name), CONTROL_COLUMNS[name]).select(
             F.lit(name).alias("object_name"), F.lit(kind).alias("object_kind"), "*"
         )
-        for name, kind in warehouse.catalog_objects().items()
+        for name, kind in warehouse.database.objects().items()
         if name in CONTROL_COLUMNS
     )

@@ -9,12 +9,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankgauge.functions.scales import LOAN_STATUSES, npa_flag
 from bankgauge.functions.windows import bank_quarters, so_far
 from bankgauge.operators import cleaning, delinquency, indicators
 from bankgauge.operators.cleaning import QUOTE_KEY, QUOTE_ORDER, STATEMENT_KEY, STATEMENT_ORDER
 from bankgauge.operators.financials import financial_kpis
-from bankgauge.operators.versions import first_build, latest_version, merge_versions
+from bankgauge.operators.versions import first_build, merge_versions
 from bankgauge.session import checkpointed, run_together
 from bankgauge.sources.inputs import read_input
 from bankgauge.sources.keyed_table import KeyedTable
@@ -38,7 +37,7 @@ class StoredStatements:
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in raw statements, and refresh each bank's KPIs from its first change on."""
-        stored = self.statements.lookup(delivery.select("bank"))
+        stored = self.statements.lookup(delivery)
         offered = self.statements.aligned(self._current(delivery))
         merged = merge_versions(stored, offered, STATEMENT_KEY, STATEMENT_ORDER)
         is_stale = F.max("is_changed").over(so_far(bank_quarters()))
@@ -69,7 +68,7 @@ class StoredPriceHistory:
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in raw quotes, and refresh the later days whose windows reach back to them."""
-        stored = self.days.lookup(delivery.select("bank"))
+        stored = self.days.lookup(delivery)
         offered = self.days.aligned(cleaning.latest_quotes(delivery))
         merged = merge_versions(stored, offered, QUOTE_KEY, QUOTE_ORDER)
         needed = indicators.around_changes(merged, indicators.LONGEST_WINDOW)
@@ -88,49 +87,20 @@ class StoredLoanBook:
         self.quarantine = KeyedTable(warehouse, "quarantined_notices", ["update_id"])
 
     def build(self, raw_loans: DataFrame) -> None:
-        no_notice_yet = {
-            "status_date": F.lit(None).cast("date"),
-            "status_received_at": F.lit(None).cast("timestamp"),
-            "update_id": F.lit(None).cast("long"),
-        }
-        self.loans.replace(cleaning.clean_loans(raw_loans).withColumns(no_notice_yet))
+        self.loans.replace(delinquency.awaiting_notices(cleaning.clean_loans(raw_loans)))
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in status notices. A loan keeps the one that took effect last, whenever it came."""
-        named_loans = checkpointed(self.loans.lookup(delivery.select("loan_id")))
-        usable = delinquency.notices_of(delivery, LOAN_STATUSES)
-        screened = delivery.withColumn("reason", delinquency.notice_defect())
-        malformed = screened.where(F.col("reason").isNotNull())
-        orphans = usable.join(named_loans, "loan_id", "left_anti")
-        unusable = malformed.unionByName(orphans.withColumn("reason", F.lit("unknown_loan")))
+        named_loans = checkpointed(self.loans.lookup(delivery))
         run_together(
             delivery.sparkSession,
-            lambda: self.loans.upsert(self._restated(named_loans, usable)),
-            lambda: self.quarantine.upsert(unusable.distinct()),
+            lambda: self.loans.upsert(delinquency.apply_notices(named_loans, delivery)),
+            lambda: self.quarantine.upsert(delinquency.unusable_notices(named_loans, delivery)),
         )
 
     def read(self) -> DataFrame:
         return self.loans.read()
 
-    @staticmethod
-    def _restated(loans: DataFrame, notices: DataFrame) -> DataFrame:
-        order = delinquency.NOTICE_ORDER
-        deciding = latest_version(notices, ["loan_id"], order).select(
-            "loan_id", "new_status", F.struct(*order).alias("notice")
-        )
-        stored_as = dict(zip(order, ("status_date", "status_received_at", "update_id")))
-        applied = F.struct(*[F.col(column).alias(field) for field, column in stored_as.items()])
-        outdated = loans.join(deciding, "loan_id").where(
-            F.col("update_id").isNull() | (F.col("notice") > applied)
-        )
-        return outdated.withColumns(
-            {
-                "loan_status": F.col("new_status"),
-                "is_npa": npa_flag(F.col("new_status")),
-                **{column: F.col("notice")[field] for field, column in stored_as.items()},
-            }
-        ).select(*loans.columns)
-
 
 def financials_upsert(
     spark: SparkSession,

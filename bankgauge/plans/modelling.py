@@ -57,7 +57,7 @@ def bank_peer_groups(
     groups: int = peer_groups.PEER_GROUPS,
 ) -> DataFrame:
     """Sort banks into groups with similar ratios, and store each group's centre and size."""
-    assigned = peer_groups.assign_peer_groups(Lineage(spark, data_dir).financials, groups)
+    assigned = peer_groups.assign_peer_groups(Lineage(spark, data_dir).newest_statements, groups)
     centres = peer_groups.group_centres(assigned)
     stored = Warehouse(spark, output_dir).replace("peer_group_centres", centres)
     return peer_groups.with_centre_distance(assigned, stored)

@@ -52,7 +52,7 @@ def stressed_scorecard(
     """Who is downgraded under each scenario, and how much lending they hold."""
     source = Lineage(spark, data_dir)
     shocks = _accepted_shocks(source, output_dir)
-    return scenarios.stressed_scorecard(source.financials, source.loan_kpis, shocks)
+    return scenarios.stressed_scorecard(source.newest_statements, source.loan_kpis, shocks)
 
 
 def _accepted_shocks(source: Lineage, output_dir: str | None) -> DataFrame:

@@ -33,15 +33,6 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
-    def fingerprint(self, path: str) -> str:
-        """Text that changes when a file, or the content of a folder, is replaced or added to."""
-        system, location = self._resolve(path)
-        if not system.exists(location):
-            return f"{self.absolute(path)}:missing"
-        content = system.getContentSummary(location)
-        changed_at = system.getFileStatus(location).getModificationTime()
-        return f"{self.absolute(path)}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
-
     def read_record(self, path: str) -> dict:
         system, location = self._resolve(path)
         stream = system.open(location)

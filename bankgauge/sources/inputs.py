@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankgauge.sources.files import Files
 from bankgauge.sources.schemas import INPUT_SCHEMAS
@@ -41,6 +42,19 @@ def stream_input(
     return reader.parquet(path)
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """Text that changes when a file of these tables is added, rewritten or removed.
+
+    It is made from the files' names, sizes and times; their content is not read.
+    """
+    paths = list(filter(Files(spark).exists, (input_path(data_dir, name) for name in names)))
+    if not paths:
+        return "no files"
+    listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(F.concat_ws(" files, ", F.count("*"), F.hex(digest))).first()[0]
+
+
 def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise ``InputError`` naming every missing table and every missing or mistyped column.
 

@@ -71,16 +71,11 @@ class KeyedTable:
         live = self._live_revisions()
         return self._current(self._scan(live), live)
 
-    def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are some of the keys.
-
-        ``within`` is a condition on key columns that all those rows meet; it lets the scan skip
-        files.
-        """
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key occurs in ``wanted``."""
         live = self._live_revisions()
-        rows = self._scan(live)
-        candidates = rows if within is None else rows.where(within)
-        matches = candidates.join(wanted.distinct(), wanted.columns, "left_semi")
+        rows, key = self._scan(live), self.keys[0]
+        matches = rows.join(wanted.select(key).distinct(), key, "left_semi")
         return self._current(matches.select(*rows.columns), live)
 
     def superseded_folders(self) -> list[str]:
@@ -99,7 +94,7 @@ class KeyedTable:
             raise IncompleteTable(self.path)
         spark = self._warehouse.spark
         columns = [*self._descriptions[live[0]]["schema"], StructField(REVISION, IntegerType())]
-        table = self._warehouse.register(
+        table = self._warehouse.database.register(
             f"{self.name}_revisions",
             self.path,
             StructType(columns),
@@ -115,7 +110,7 @@ class KeyedTable:
         revision = max(self._revisions(), default=0) + 1
         folder = self._folder(revision)
         # Spark writes buckets only through the catalog. The table is external, so its files stay.
-        draft = warehouse.sql_name(f"{self.name}_draft")
+        draft = warehouse.database.qualified(f"{self.name}_draft")
         writer = self.aligned(rows).write.bucketBy(self.buckets, self.keys[0])
         writer.saveAsTable(draft, format="parquet", mode="overwrite", path=folder)
         warehouse.spark.sql(f"DROP TABLE {draft}")

@@ -9,10 +9,12 @@ from bankgauge.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Entry:
+    """The start or the end of a stage. ``basis`` stands for what its result depends on."""
+
     number: int
     attempt: int
     stage: str
-    settings: list[str]
+    basis: str
     finished: bool
 
 
@@ -22,17 +24,13 @@ class RunLog:
     def __init__(self, warehouse: Warehouse):
         self._files = warehouse.files
         self._folder = warehouse.path("run_log")
-        self.entries = [
-            Entry(**self._files.read_record(f"{self._folder}/{name}"))
-            for name in self._files.names_in(self._folder)
-            if name.endswith(".json")
-        ]
+        self._read: dict[str, Entry] = {}
 
     def next_attempt(self) -> int:
-        return self.entries[-1].attempt + 1 if self.entries else 1
+        return next((entry.attempt for entry in self._newest_first()), 0) + 1
 
     def last_entry(self, stage: str) -> Entry | None:
-        return next((entry for entry in reversed(self.entries) if entry.stage == stage), None)
+        return next((entry for entry in self._newest_first() if entry.stage == stage), None)
 
     def finishing_attempt(self, stage: str) -> int | None:
         """The attempt that last ran a stage, if it ran it to the end."""
@@ -40,14 +38,19 @@ class RunLog:
         return entry.attempt if entry and entry.finished else None
 
     @contextmanager
-    def recording(self, attempt: int, stage: str, settings: list[str]) -> Iterator[None]:
+    def recording(self, attempt: int, stage: str, basis: str) -> Iterator[None]:
         """Note a stage's start, which voids any earlier result, and its end if it gets there."""
-        self._add(attempt, stage, settings, finished=False)
+        number = next((entry.number for entry in self._newest_first()), 0) + 1
+        self._add(Entry(number, attempt, stage, basis, finished=False))
         yield
-        self._add(attempt, stage, settings, finished=True)
+        self._add(Entry(number + 1, attempt, stage, basis, finished=True))
+
+    def _add(self, entry: Entry) -> None:
+        self._files.add_record(f"{self._folder}/{entry.number:08d}.json", asdict(entry))
 
-    def _add(self, attempt: int, stage: str, settings: list[str], finished: bool) -> None:
-        number = self.entries[-1].number + 1 if self.entries else 1
-        entry = Entry(number, attempt, stage, settings, finished)
-        self._files.add_record(f"{self._folder}/{number:08d}.json", asdict(entry))
-        self.entries.append(entry)
+    def _newest_first(self) -> Iterator[Entry]:
+        for name in reversed(self._files.names_in(self._folder)):
+            if name.endswith(".json"):
+                if name not in self._read:
+                    self._read[name] = Entry(**self._files.read_record(f"{self._folder}/{name}"))
+                yield self._read[name]

@@ -14,15 +14,14 @@
 
 import hashlib
 import logging
-import threading
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bankgauge.session import new_shared_folder
 from bankgauge.sources.csv_files import write_csv
+from bankgauge.sources.database import Database
 from bankgauge.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -50,25 +49,12 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.absolute(str(root or new_shared_folder(spark)))
-        digest = hashlib.sha256(self.root.encode()).hexdigest()
-        self._database = database or f"bankgauge_{digest[:12]}"
-        self._creating_database = threading.Lock()
-
-    @cached_property
-    def database(self) -> str:
-        """The name of the catalog database, which is created on first use."""
-        location = _sql_text(self.path("tables"))
-        with self._creating_database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {location}")
-        return self._database
+        name = database or f"bankgauge_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.database = Database(spark, name, self.path("tables"))
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
-    def sql_name(self, name: str) -> str:
-        """What to call a table or view in SQL."""
-        return f"`{self.database}`.`{name}`"
-
     def replace(
         self,
         name: str,
@@ -79,7 +65,7 @@ class Warehouse:
         """Store ``rows`` as a table in place of any earlier one, and return them as stored."""
         folder = self.path("tables", name)
         rows.write.saveAsTable(
-            self.sql_name(name),
+            self.database.qualified(name),
             format="parquet",
             mode="overwrite",
             partitionBy=list(partition_by) or None,
@@ -125,68 +111,22 @@ class Warehouse:
         record = self.files.read_record(f"{folder}/{COMPLETION_RECORD}")
         return {**record, "schema": StructType.fromJson(record["schema"])}
 
-    def register(
-        self,
-        name: str,
-        folder: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        bucket_by: tuple[int, str] | None = None,
-    ) -> str:
-        """Tell the catalog of files that any session has stored, and return their SQL name."""
-        table = self.sql_name(name)
-        clauses = [f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet"]
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
-        if bucket_by:
-            buckets, column = bucket_by
-            clauses.append(f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS")
-        self.spark.sql(" ".join([*clauses, f"LOCATION {_sql_text(folder)}"]))
-        return table
-
     def attach(self, *names: str) -> None:
         """Make stored tables, by default all of them, available to this session's SQL."""
         for name in names or filter(self.has_table, self.files.names_in(self.path("tables"))):
             folder = self.path("tables", name)
             description = self.description(folder)
-            table = self.register(name, folder, **description)
+            table = self.database.register(name, folder, **description)
             if description["partition_by"]:
                 self.spark.catalog.recoverPartitions(table)
             self.spark.catalog.refreshTable(table)
 
     def publish_view(self, name: str, table: str, columns: Sequence[str], clause: str) -> None:
-        """Create a view of some of a table's columns, unless it exists. It holds no rows."""
-        if not self.spark.catalog.tableExists(self.sql_name(table)):
+        """Create a view over a stored table unless it exists. It holds no rows of its own."""
+        if not self.database.knows(table):
             self.attach(table)
-        query = f"SELECT {', '.join(columns)} FROM {self.sql_name(table)} {clause}"
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sql_name(name)} AS {query}")
-
-    def by_name(self, name: str) -> DataFrame:
-        """A view or attached table, as SQL users see it."""
-        return self.spark.table(self.sql_name(name))
-
-    def sql(self, query: str) -> DataFrame:
-        """Run SQL in which this warehouse's views and attached tables go by their plain names."""
-        catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(query)
-        finally:
-            catalog.setCurrentDatabase(previous)
-
-    def catalog_objects(self) -> dict[str, str]:
-        """The names in this warehouse's database, each with its kind: 'table' or 'view'."""
-        return {
-            entry.name: "view" if entry.tableType == "VIEW" else "table"
-            for entry in self.spark.catalog.listTables(self.database)
-            if not entry.isTemporary
-        }
+        self.database.create_view(name, table, columns, clause)
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
         # Spark moves partition columns to the end.
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -37,10 +37,12 @@ class InflowBook:
         reports.persist()
         try:
             self.reports.upsert(reports)
-            earliest = reports.agg(F.min("week_start")).first()[0]
-            is_recent = F.col("week_start") >= F.lit(earliest)
-            touched = self.reports.lookup(reports.select(*WEEK_KEY), within=is_recent)
-            self.weeks.upsert(delinquency.weekly_npa_inflow(touched))
+            (weeks,) = reports.agg(F.collect_set("week_start")).first()
+            in_weeks = self.reports.read().where(F.col("week_start").isin(weeks))
+            # Counting comes before the join, so that a bank's busy week is one row by then.
+            recounted = delinquency.weekly_npa_inflow(in_weeks)
+            touched = reports.select(*WEEK_KEY).distinct()
+            self.weeks.upsert(recounted.join(touched, list(WEEK_KEY), "left_semi"))
         finally:
             reports.unpersist()
 

@@ -31,18 +31,17 @@ class AlertBook:
 
     def merge(self, raw_prices: DataFrame) -> None:
         """Take in a batch of quotes. Doing so again, also after a stop part-way, is harmless."""
-        banks = raw_prices.select("bank")
         offered = latest_quotes(raw_prices).select(*QUOTE_KEY, *QUOTE_ORDER, "daily_return")
         if self.returns.exists():
-            stored = self.returns.lookup(banks)
+            stored = self.returns.lookup(raw_prices)
             merged = merge_versions(stored, self.returns.aligned(offered), QUOTE_KEY, QUOTE_ORDER)
             self.returns.upsert(merged.where("is_changed").drop("is_changed"))
         else:
             self.returns.replace(first_build(offered))
 
         if self.alerts.exists():
-            revised = self._alerts_from(self.returns.lookup(banks))
-            changes = differences(self.alerts.lookup(banks), revised, ALERT_KEY)
+            revised = self._alerts_from(self.returns.lookup(raw_prices))
+            changes = differences(self.alerts.lookup(raw_prices), revised, ALERT_KEY)
             self.alerts.upsert(changes, remove_if=F.col("alert_end").isNull())
         else:
             self.alerts.replace(self._alerts_from(self.returns.read()))

@@ -1,5 +1,6 @@
 """Starting streaming queries so that they resume, from the output location, where they stopped."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,6 +18,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a query changes session settings for a moment, so only one may start at a time.
+_starting = threading.Lock()
+
 
 def start_query(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
@@ -28,7 +32,7 @@ def start_query(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     ready = writer.option("checkpointLocation", warehouse.path("streams", name)).trigger(**trigger)
-    with _state_defaults(warehouse.spark):
+    with _starting, _state_defaults(warehouse.spark):
         return ready.start()
 
 

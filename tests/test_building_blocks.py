@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bankgauge.operators import joins, ordering, rolling, versions
-from tests.compare import values
+from tests.compare import assert_same_rows, values
 
 FIGURES = st.one_of(*[st.integers(-10_000, 10_000).map(lambda cents: cents / 100)] * 9, st.none())
 
@@ -110,11 +110,16 @@ def test_differences_are_new_changed_and_lost_keys(spark):
     assert values(changes, "key", "size") == [(2, 21), (3, None), (4, 40)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("limit, is_broadcast", [(20_000, True), (10_000, False)])
-def test_broadcast_depends_on_the_measured_size(spark, settings, capsys, limit, is_broadcast):
+def test_a_lookup_is_broadcast_only_if_it_measures_small(
+    spark, settings, capsys, limit, is_broadcast, how
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    lookup = spark.range(100).withColumn("name", F.lit("x" * 100))
-    joined = spark.range(1_000).join(joins.broadcast_if_small(lookup, limit), "id")
+    lookup = spark.range(100).select(F.col("id").alias("key"), F.lit("x" * 100).alias("name"))
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") < 900, F.col("id") % 150)
+    rows = spark.range(1_000).withColumn("key", key)
+    joined = joins.broadcast_or_salted_join(rows, lookup, ["key"], "id", how, limit)
     joined.explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
-    assert joined.count() == 100
+    assert_same_rows(joined, rows.join(lookup, "key", how))

@@ -105,15 +105,15 @@ def test_readable_lines_keep_their_text_as_it_is():
 def test_ingest_stores_records_and_quarantine_and_replaces_both(warehouse):
     texts = [LOAN_HEADER, loan_line(issued="1500-01-01"), loan_line(amount="7.5%")]
     deliveries.ingest(frame("csv_lines", delivered("loans", texts)), csv_lines.LOANS, warehouse)
-    assert values(warehouse.by_name("accepted_loans"), "issue_date") == [day("1500-01-01")]
-    quarantine = warehouse.by_name("quarantined_loans")
+    assert values(warehouse.database.read("accepted_loans"), "issue_date") == [day("1500-01-01")]
+    quarantine = warehouse.database.read("quarantined_loans")
     assert values(quarantine, "file_name", "line_no", "line_text", "reason") == [
         ("a.csv", 3, texts[2], "unreadable_amount")
     ]
 
     deliveries.ingest(frame("csv_lines", delivered("loans", texts[:2])), csv_lines.LOANS, warehouse)
-    assert warehouse.by_name("accepted_loans").count() == 1
-    assert warehouse.by_name("quarantined_loans").isEmpty()
+    assert warehouse.database.read("accepted_loans").count() == 1
+    assert warehouse.database.read("quarantined_loans").isEmpty()
 
 
 def test_the_load_reads_feeds_whole_and_a_wrong_header_harms_no_table(

@@ -69,7 +69,7 @@ def test_the_summary_view_follows_its_table(warehouse):
         if len(banks) == 1:
             loading.publish_summary_view(warehouse)
             loading.publish_summary_view(warehouse)
-        seen = warehouse.sql("SELECT bank FROM bank_summary").collect()
+        seen = warehouse.database.sql("SELECT bank FROM bank_summary").collect()
         assert [row.bank for row in seen] == sorted(banks)
 
 
@@ -77,7 +77,10 @@ def test_a_catalog_that_never_saw_the_tables_can_attach_them(spark, warehouse, p
     warehouse.replace("sizes", pairs((1, 10), (2, 20)), partition_by=["key"])
     elsewhere = Warehouse(spark, warehouse.root, database="another_catalog")
     elsewhere.attach()
-    assert values(elsewhere.sql("SELECT * FROM sizes"), "key", "size") == [(1, 10), (2, 20)]
+    assert values(elsewhere.database.sql("SELECT * FROM sizes"), "key", "size") == [
+        (1, 10),
+        (2, 20),
+    ]
 
 
 def test_upserts_insert_replace_and_remove(warehouse, pairs):
