@@ -35,6 +35,7 @@ class UsageError(ValueError):
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and turn the failures that a user can mend into a short message."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -33,8 +33,7 @@ OVERDUE_STATUSES = ("30-day DPD", "60-day DPD")
 NPA_STATUSES = ("90+ DPD", "Written Off")
 LOAN_STATUSES = (CURRENT, *OVERDUE_STATUSES, *NPA_STATUSES)
 
-# Overall ratings from best to worst, and those that count as under stress.
-RATINGS = ("Strong", "Stable", "Weak", "Critical")
+# The overall ratings that count as under stress.
 STRESSED_RATINGS = ("Weak", "Critical")
 
 # Basel III total capital ratios in percent: the floor, and the floor plus conservation buffer.

@@ -54,6 +54,8 @@ def rating_outcomes(financials: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DowngradeModel:
+    """A logistic regression on ``FEATURES``."""
+
     terms: LogisticModel
 
     @classmethod
@@ -66,6 +68,7 @@ class DowngradeModel:
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "DowngradeModel":
+        """The model that ``train`` last stored here."""
         return cls(LogisticModel.from_table(warehouse.table(WEIGHTS_TABLE)))
 
     def score(self, outcomes: DataFrame) -> DataFrame:

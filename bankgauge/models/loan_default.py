@@ -40,6 +40,8 @@ ROC_STEPS_PER_LOG_ODDS = 1_000
 
 @dataclass(frozen=True)
 class DefaultModel:
+    """The weights of a loan's terms, and a table of each lender's shift in log odds."""
+
     terms: LogisticModel
     lender_effects: DataFrame
 
@@ -63,6 +65,7 @@ class DefaultModel:
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "DefaultModel":
+        """The model that ``train`` last stored here."""
         terms = LogisticModel.from_table(warehouse.table(WEIGHTS_TABLE))
         return cls(terms, warehouse.table(LENDERS_TABLE))
 

@@ -7,6 +7,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,16 +56,20 @@ class LogisticModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LogisticModel":
+        """The model in a table made by ``to_table``."""
         return cls({row.term: row.weight for row in table.collect()})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        weights = F.create_map(*[F.lit(part) for term in self.weights.items() for part in term])
-        return spark.range(0, 1, numPartitions=1).select(F.explode(weights).alias("term", "weight"))
+        """One row per term with its weight."""
+        columns = {"term": list(self.weights), "weight": list(self.weights.values())}
+        return spark.createDataFrame(pa.table(columns))
 
     def log_odds(self, features: Mapping[str, Column]) -> Column:
+        """The model's score, given an expression for each feature that has a weight."""
         terms = {INTERCEPT: F.lit(1.0), **features}
         return add_up(terms[name].cast("double") * weight for name, weight in self.weights.items())
 
 
 def probability(log_odds: Column) -> Column:
+    """The logistic function, which never quite reaches 0 or 1."""
     return 1.0 / (1.0 + F.exp(-clamp(log_odds, -LARGEST_LOG_ODDS, LARGEST_LOG_ODDS)))

@@ -125,6 +125,7 @@ def newest_statements(statements: DataFrame) -> DataFrame:
 
 
 def clamp_figures(statements: DataFrame) -> DataFrame:
+    """Move the figures into their ``FIGURE_RANGES``."""
     return statements.withColumns(
         {name: clamp(F.col(name), *bounds) for name, bounds in FIGURE_RANGES.items()}
     )

@@ -178,21 +178,21 @@ def outturn(
     actuals = metric_series(later_financials, metrics).select(
         "bank", "metric", period_label(F.col("quarter_number")).alias("period"), actual
     )
+    error = percent(F.abs(F.col("forecast_value") - actual), F.abs(actual))
     is_in_band = actual.between(F.col("lower_bound"), F.col("upper_bound"))
     return (
         forecasts.join(actuals, ["bank", "metric", "period"])
         .groupBy("metric", "period", "confidence")
         .agg(
             F.count("*").alias("bank_count"),
-            F.avg(percent(F.abs(F.col("forecast_value") - actual), F.abs(actual))).alias(
-                "mape_pct"
-            ),
+            F.avg(error).alias("mape_pct"),
             percent(F.count_if(is_in_band), F.count("*")).alias("in_band_pct"),
         )
     )
 
 
 def metric_forecast(forecasts: DataFrame, metric: Metric) -> DataFrame:
+    """The forecasts of one metric."""
     return forecasts.where(F.col("metric") == metric.name)
 
 

@@ -27,11 +27,10 @@ def stock_performance(
     """
     close, daily_return = F.col("close_price"), F.col("daily_return")
     peaked = prices.withColumn("peak", returns.running_peak(close, bank_days("year")))
+    sharpe = returns.sharpe_ratio(daily_return, risk_free_rate)
     deepest = F.min(returns.drawdown_pct(close, F.col("peak")))
     return peaked.groupBy("bank", "year").agg(
-        round_half_even(returns.sharpe_ratio(daily_return, risk_free_rate), 3).alias(
-            "sharpe_ratio"
-        ),
+        round_half_even(sharpe, 3).alias("sharpe_ratio"),
         round_half_even(returns.compound_return_pct(daily_return), 2).alias("annual_return_pct"),
         round_half_even(deepest, 2).alias("max_drawdown_pct"),
         round_half_even(F.avg("volatility_30d") * 100.0, 2).alias("avg_volatility_pct"),

@@ -66,11 +66,10 @@ def _carried_over(
     """
     key_hash = F.xxhash64(*keys)
     ends = F.array(F.min_by(key_hash, "_place"), F.max_by(key_hash, "_place"))
-    end_keys = sliced.groupBy("_slice").agg(ends.alias("ends")).select(
-        F.explode("ends").alias("end")
-    )
+    slice_ends = sliced.groupBy("_slice").agg(ends.alias("ends"))
+    end_keys = slice_ends.select(F.explode("ends").alias("_end"))
     parts = (
-        sliced.join(F.broadcast(end_keys), key_hash == F.col("end"), "left_semi")
+        sliced.join(F.broadcast(end_keys), key_hash == F.col("_end"), "left_semi")
         .groupBy("_slice", *keys)
         .agg(
             *[F.sum(name).alias(name) for name in totals],

@@ -1,10 +1,11 @@
 """Trend forecasts, their coefficients and track record, and business plans."""
 
+import logging
 from collections.abc import Sequence
 from itertools import zip_longest
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankgauge.models import robust_trend
 from bankgauge.operators import forecast, planning
@@ -14,6 +15,8 @@ from bankgauge.session import checkpointed
 from bankgauge.sources.csv_lines import delivered_statements
 from bankgauge.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 COMPARED_BANKS = 5
 OUTLOOK_PERIODS = ("2025-Q1", "2025-Q2", "2025-Q3", "2025-Q4")
 
@@ -26,6 +29,7 @@ def quarterly_forecasts(
 
 
 def store_forecasts(financials: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the forecasts table and its CSV copy."""
     return warehouse.replace("forecasts", forecast.forecast(financials), csv_copy=True)
 
 
@@ -44,12 +48,10 @@ def forecast_by_period(
     width = len(banks) if banks else COMPARED_BANKS
     names = banks or forecast.largest_banks(source.newest_statements, width)
     columns = dict(zip_longest([f"bank_{place}" for place in range(1, width + 1)], names))
-    legend = F.create_map(
-        *[F.lit(text).cast("string") for pair in columns.items() for text in pair]
-    )
+    legend = {"column_name": list(columns), "bank": pa.array(columns.values(), pa.string())}
+    log.info("The forecast columns stand for %s", columns)
     Warehouse(spark, output_dir).replace(
-        "forecast_matrix_columns",
-        spark.range(0, 1, numPartitions=1).select(F.explode(legend).alias("column_name", "bank")),
+        "forecast_matrix_columns", spark.createDataFrame(pa.table(legend))
     )
     return forecast.forecast_by_period(source.forecasts, columns)
 

@@ -100,15 +100,18 @@ def export_price_history(history: DataFrame, warehouse: Warehouse) -> None:
 
 
 def store_prices(history: DataFrame, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
+    """Replace stock_prices with the usable days of an indicator history, by year."""
     prices = cleaning.clean_prices(history)
     return warehouse.replace("stock_prices", prices, partition_by=["year"], csv_copy=csv_copy)
 
 
 def store_financials(source: Lineage, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
+    """Replace quarterly_financials."""
     return warehouse.replace("quarterly_financials", source.financials, csv_copy=csv_copy)
 
 
 def store_loans(source: Lineage, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
+    """Replace loan_portfolio."""
     return warehouse.replace("loan_portfolio", source.loans, csv_copy=csv_copy)
 
 

@@ -32,6 +32,7 @@ class StoredStatements:
         self.kpis = KeyedTable(warehouse, "statement_kpis", STATEMENT_KEY)
 
     def build(self, raw_financials: DataFrame) -> None:
+        """Start both tables afresh from raw statements."""
         self.statements.replace(first_build(self._current(raw_financials)))
         self.kpis.replace(financial_kpis(self.statements.read()))
 
@@ -49,6 +50,7 @@ class StoredStatements:
         self.statements.upsert(changed.drop("is_changed"))
 
     def read(self) -> DataFrame:
+        """Every current statement with its KPIs."""
         return self.kpis.read()
 
     @staticmethod
@@ -63,6 +65,7 @@ class StoredPriceHistory:
         self.days = KeyedTable(warehouse, "price_history", QUOTE_KEY)
 
     def build(self, raw_prices: DataFrame) -> None:
+        """Start the history afresh from raw quotes."""
         quotes = first_build(cleaning.latest_quotes(raw_prices))
         self.days.replace(indicators.with_indicators(quotes))
 
@@ -76,6 +79,7 @@ class StoredPriceHistory:
         self.days.upsert(refreshed.drop("is_changed", "is_stale"))
 
     def read(self) -> DataFrame:
+        """Every bank's days, with their winning quotes and indicators."""
         return self.days.read()
 
 
@@ -87,6 +91,7 @@ class StoredLoanBook:
         self.quarantine = KeyedTable(warehouse, "quarantined_notices", ["update_id"])
 
     def build(self, raw_loans: DataFrame) -> None:
+        """Start the book afresh from raw loans."""
         self.loans.replace(delinquency.awaiting_notices(cleaning.clean_loans(raw_loans)))
 
     def merge(self, delivery: DataFrame) -> None:
@@ -99,6 +104,7 @@ class StoredLoanBook:
         )
 
     def read(self) -> DataFrame:
+        """Every loan, with the notice that set its status, if one did."""
         return self.loans.read()
 
 

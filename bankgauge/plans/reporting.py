@@ -74,6 +74,7 @@ def publish_report(warehouse: Warehouse, report_day: dt.date) -> DataFrame:
 
 
 def report_folder(warehouse: Warehouse, report_day: dt.date, part: str) -> str:
+    """Where one table of a day's report is stored."""
     return warehouse.path("reports", f"{report_day:%Y%m%d}", part)
 
 

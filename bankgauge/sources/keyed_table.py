@@ -78,6 +78,15 @@ class KeyedTable:
         matches = rows.join(wanted.select(key).distinct(), key, "left_semi")
         return self._current(matches.select(*rows.columns), live)
 
+    def on_dates_of(self, wanted: DataFrame, date_key: str) -> DataFrame:
+        """The current rows whose ``date_key`` occurs in ``wanted``.
+
+        The calendar keeps those dates few, so they go into the scan's filter, which then skips the
+        change sets of other times.
+        """
+        (dates,) = wanted.agg(F.collect_set(date_key)).first()
+        return self.read().where(F.col(date_key).isin(dates))
+
     def superseded_folders(self) -> list[str]:
         """The folders from before the newest snapshot, which an operator may archive or delete."""
         snapshot = min(self._live_revisions(), default=0)

@@ -42,7 +42,8 @@ class Warehouse:
     """One output location and the catalog database that stands for it.
 
     The files are the truth, so a new process needs no metastore to carry on. Only one job at a
-    time may write a given table.
+    time may write a given table. The database is named after the location unless you name it; a
+    name must not be shared between locations.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
@@ -93,6 +94,7 @@ class Warehouse:
         return self._read(folder, rows.schema)
 
     def read(self, folder: str) -> DataFrame:
+        """A folder stored by ``write``, or any other that was marked complete."""
         return self._read(folder, self.description(folder)["schema"])
 
     def mark_complete(self, folder: str, schema: StructType, **layout) -> None:

@@ -14,6 +14,7 @@ NAME = "live_loan_kpis"
 
 
 def table(warehouse: Warehouse) -> KeyedTable:
+    """The stored loan KPIs, one row per bank."""
     return KeyedTable(warehouse, NAME, ["bank"])
 
 

@@ -16,6 +16,7 @@ DAYS_OF_MONTH = range(1, 32)
 
 
 def table(warehouse: Warehouse) -> KeyedTable:
+    """The stored summaries, one row per bank and month."""
     return KeyedTable(warehouse, NAME, ["bank", "month_start"])
 
 

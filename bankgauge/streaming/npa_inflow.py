@@ -1,7 +1,6 @@
 """Weekly counts of the loans reported as non-performing, from the stream of status notices."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankgauge.functions.scales import NPA_STATUSES
@@ -37,8 +36,7 @@ class InflowBook:
         reports.persist()
         try:
             self.reports.upsert(reports)
-            (weeks,) = reports.agg(F.collect_set("week_start")).first()
-            in_weeks = self.reports.read().where(F.col("week_start").isin(weeks))
+            in_weeks = self.reports.on_dates_of(reports, "week_start")
             # Counting comes before the join, so that a bank's busy week is one row by then.
             recounted = delinquency.weekly_npa_inflow(in_weeks)
             touched = reports.select(*WEEK_KEY).distinct()

@@ -31,14 +31,7 @@ class AlertBook:
 
     def merge(self, raw_prices: DataFrame) -> None:
         """Take in a batch of quotes. Doing so again, also after a stop part-way, is harmless."""
-        offered = latest_quotes(raw_prices).select(*QUOTE_KEY, *QUOTE_ORDER, "daily_return")
-        if self.returns.exists():
-            stored = self.returns.lookup(raw_prices)
-            merged = merge_versions(stored, self.returns.aligned(offered), QUOTE_KEY, QUOTE_ORDER)
-            self.returns.upsert(merged.where("is_changed").drop("is_changed"))
-        else:
-            self.returns.replace(first_build(offered))
-
+        self._store_returns(raw_prices)
         if self.alerts.exists():
             revised = self._alerts_from(self.returns.lookup(raw_prices))
             changes = differences(self.alerts.lookup(raw_prices), revised, ALERT_KEY)
@@ -51,6 +44,15 @@ class AlertBook:
         alerts = self.alerts.read()
         return alerts.withColumn("is_open", F.col("cleared_on").isNull()).drop("cleared_on")
 
+    def _store_returns(self, raw_prices: DataFrame) -> None:
+        offered = latest_quotes(raw_prices).select(*QUOTE_KEY, *QUOTE_ORDER, "daily_return")
+        if not self.returns.exists():
+            self.returns.replace(first_build(offered))
+            return
+        stored = self.returns.on_dates_of(raw_prices, "trade_date")
+        merged = merge_versions(stored, self.returns.aligned(offered), QUOTE_KEY, QUOTE_ORDER)
+        self.returns.upsert(merged.where("is_changed").drop("is_changed"))
+
     @staticmethod
     def _alerts_from(returns: DataFrame) -> DataFrame:
         return indicators.risk_alerts(indicators.with_volatility(returns))

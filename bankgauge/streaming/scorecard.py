@@ -16,6 +16,7 @@ NAME = "live_scorecard"
 
 
 def table(warehouse: Warehouse) -> KeyedTable:
+    """The stored scores, one row per bank."""
     return KeyedTable(warehouse, NAME, ["bank"])
 
 

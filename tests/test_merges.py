@@ -4,7 +4,7 @@ import pytest
 
 from bankgauge.plans import merges
 from tests.compare import assert_same_rows, specified, values
-from tests.samples import frame, loan, notice, quote, quotes, statement, statements
+from tests.samples import frame, instant, loan, notice, quote, quotes, statement, statements
 from tests.stops import stopped_while_writing
 
 
@@ -52,6 +52,14 @@ def test_loan_book(warehouse, messy, messy_dir, stop_at):
     assert_holds(stored, messy_dir, "loan_status_merge")
 
 
+@pytest.mark.parametrize("cut_off, action", [("1990-01-01", "inserted"), ("2090-01-01", "kept")])
+@pytest.mark.parametrize("job", [merges.financials_upsert, merges.price_indicators_incremental])
+def test_an_empty_first_build_or_an_empty_delivery(spark, messy_dir, job, cut_off, action):
+    merged = job(spark, messy_dir, cut_off=instant(cut_off))
+    expected = specified(messy_dir, job.__name__).drop_columns("merge_action")
+    assert_same_rows(merged.where(merged.merge_action == action).drop("merge_action"), expected)
+
+
 def test_a_corrected_quote_rewrites_one_window_of_one_bank(warehouse):
     history = quotes("close_price", [10.0] * 700)
     stored = merges.StoredPriceHistory(warehouse)
