@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from bankgauge.jobs import Job, all_jobs, purpose
+from bankgauge.jobs import Job, all_jobs, purpose, settings_of
 from bankgauge.plans import loading, merges
 from bankgauge.plans.full_run import STAGE_TABLES, FullRun, ValidationFailed
 from bankgauge.session import build_session
@@ -54,6 +54,14 @@ def list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:<30}{purpose(job)}")
 
 
+def describe_job(options: argparse.Namespace) -> None:
+    """Show what a job does, where its code is, and its settings with their defaults."""
+    job = _job(options.name)
+    print(f"{job.__module__}.{job.__name__}\n\n{inspect.getdoc(job)}\n")
+    for name, default in settings_of(job).items():
+        print(f"  {name} = {default}")
+
+
 def run_all(options: argparse.Namespace) -> None:
     """Run from the raw tables to the report, skipping the stages that are up to date."""
     run = FullRun(options.input, Warehouse(build_session(), options.output), options.report_day)
@@ -66,12 +74,10 @@ def run_all(options: argparse.Namespace) -> None:
 
 def run_job(options: argparse.Namespace) -> None:
     """Run one job, and show its result or save it as Parquet."""
-    job = all_jobs().get(options.name)
-    if job is None:
-        raise UsageError(f"There is no job {options.name!r}; 'list' shows them all")
+    job = _job(options.name)
     settings = dict(_job_setting(job, text) for text in options.set)
     if options.output:
-        if "output_dir" not in inspect.signature(job).parameters:
+        if "output_dir" not in settings_of(job):
             raise UsageError(f"{options.name} stores nothing; use --save to keep its result")
         settings["output_dir"] = options.output
     result = job(build_session(), options.input, **settings)
@@ -117,13 +123,20 @@ def run_sql(options: argparse.Namespace) -> None:
     _show(warehouse.database.sql(options.query))
 
 
+def _job(name: str) -> Job:
+    job = all_jobs().get(name)
+    if job is None:
+        raise UsageError(f"There is no job {name!r}; 'list' shows them all")
+    return job
+
+
 def _job_setting(job: Job, text: str) -> tuple[str, object]:
     """Read ``name=value``: a date where the job's default is one, else JSON, else plain text."""
     name, _, value = text.partition("=")
-    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
-    if name not in parameters:
-        raise UsageError(f"{job.__name__} has no setting {name!r}; it has {list(parameters)}")
-    default = parameters[name].default
+    defaults = settings_of(job)
+    if name not in defaults:
+        raise UsageError(f"{job.__name__} has no setting {name!r}; it has {list(defaults)}")
+    default = defaults[name]
     if isinstance(default, dt.date):
         try:
             moment = type(default).fromisoformat(value)
@@ -152,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", list_jobs)
+    command("describe", describe_job).add_argument("name")
 
     run = command("run", run_all)
     run.add_argument("--input", required=True, help=input_help)

@@ -33,3 +33,9 @@ def all_jobs() -> dict[str, Job]:
 def purpose(job: Job) -> str:
     """What a job is for, in one line."""
     return inspect.getdoc(job).splitlines()[0]
+
+
+def settings_of(job: Job) -> dict[str, object]:
+    """A job's further parameters with their defaults."""
+    further = list(inspect.signature(job).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in further}

@@ -102,7 +102,7 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 def _profiled(loans: DataFrame) -> DataFrame:
     def spelt_alike(name: str) -> Column:
-        return F.lower(F.btrim(F.col(name), F.lit(" \t\N{NO-BREAK SPACE}")))
+        return F.lower(F.trim(F.replace(name, F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))))
 
     return loans.withColumns(
         {

@@ -1,7 +1,11 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from bankgauge import cli
+from bankgauge.jobs import all_jobs, purpose
 from tests.samples import add_files, statement
 
 # Made-up exports, as a sender would write them.
@@ -30,6 +34,16 @@ def test_list_shows_each_job_with_its_purpose(command):
     assert lines["rating_mix"] == "How many banks hold each overall rating."
 
 
+def test_describe_shows_the_settings(command):
+    assert "book_date = 2024-12-31" in command("describe", "status_roll_rates")
+
+
+def test_the_job_guide_is_up_to_date():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.+?) \|", guide, re.MULTILINE))
+    assert listed == {name: purpose(job) for name, job in all_jobs().items()}
+
+
 def test_from_csv_exports_to_sql_on_the_results(command, tmp_path):
     tables, output = tmp_path / "input", tmp_path / "output"
     for table, text in EXPORTS.items():
