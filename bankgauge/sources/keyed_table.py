@@ -69,7 +69,13 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """All current rows."""
         live = self._live_revisions()
-        return self._current(self._scan(live), live)
+        rows = self._scan(live)
+        if len(live) == 1 or len(self.keys) > 1:
+            return self._current(rows, live)
+        # Cheaper than ranking every row, but free of a shuffle only if the whole key is bucketed.
+        changes = rows.where(F.col(REVISION) > live[0])
+        untouched = rows.where(F.col(REVISION) == live[0]).join(changes, self.keys, "left_anti")
+        return self._current(changes, live[1:]).unionByName(self._current(untouched, live[:1]))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose first key occurs in ``wanted``."""
