@@ -1,5 +1,6 @@
 """Peer groups: k-means over the banks' newest ratios, each scaled to the same spread."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -18,7 +19,7 @@ SEEDS = (1, 2, 3)
 SEEDING_STEPS = 5
 MOST_ITERATIONS = 200
 
-# A run ends when no centre moves by more than this many standard deviations.
+# A run ends when no centre moves by more than this share of a group's typical radius.
 SETTLED_WITHIN = 0.005
 
 
@@ -26,16 +27,12 @@ def assign_peer_groups(newest: DataFrame, groups: int = PEER_GROUPS) -> DataFram
     """Each bank's newest ratios, their standardised ``point`` and its ``peer_group``, from 1."""
     ratios = checkpointed(newest.select("bank", *RATIO_COLUMNS))
     points = ratios.withColumn("point", _standardised(ratios))
-    if points.isEmpty():
+    banks = ratios.count()
+    if not banks:
         return points.withColumn("peer_group", F.lit(1))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    starts = [partial(_cluster, vectors.select("features"), groups, seed) for seed in SEEDS]
-    best = min(
-        run_together(newest.sparkSession, *starts), key=lambda model: model.summary.trainingCost
-    )
-    return best.transform(vectors).select(
-        *points.columns, (F.col("prediction") + 1).alias("peer_group")
-    )
+    assigned = _best_clustering(vectors.select("features"), banks, groups).transform(vectors)
+    return assigned.select(*points.columns, (F.col("prediction") + 1).alias("peer_group"))
 
 
 def group_centres(assigned: DataFrame) -> DataFrame:
@@ -73,8 +70,14 @@ def _standardised(ratios: DataFrame) -> Column:
     )
 
 
-def _cluster(vectors: DataFrame, groups: int, seed: int) -> KMeansModel:
-    learner = KMeans(
-        k=groups, seed=seed, initSteps=SEEDING_STEPS, maxIter=MOST_ITERATIONS, tol=SETTLED_WITHIN
-    )
-    return learner.fit(vectors)
+def _best_clustering(vectors: DataFrame, banks: int, groups: int) -> KMeansModel:
+    def fit(seed: int, radius: float = 1.0) -> KMeansModel:
+        learner = KMeans(k=groups, seed=seed, initSteps=SEEDING_STEPS, maxIter=MOST_ITERATIONS)
+        return learner.setTol(SETTLED_WITHIN * radius).fit(vectors)
+
+    starts = run_together(vectors.sparkSession, *[partial(fit, seed) for seed in SEEDS])
+    best = min(starts, key=lambda model: model.summary.trainingCost)
+    # Groups are usually about one deviation wide. An outlier can squeeze them into far less, and
+    # then the run ended too soon.
+    radius = math.sqrt(best.summary.trainingCost / banks)
+    return fit(best.getSeed(), radius) if radius < 0.5 else best
