@@ -16,7 +16,7 @@ from bankgauge.plans.full_run import STAGE_TABLES, FullRun, ValidationFailed
 from bankgauge.session import build_session
 from bankgauge.sources import flat_files
 from bankgauge.sources.inputs import InputError, input_path, read_checked
-from bankgauge.sources.warehouse import IncompleteTable, Warehouse
+from bankgauge.sources.warehouse import ForeignLocation, IncompleteTable, Warehouse
 
 SHOWN_ROWS = 20
 SHOWN_CHARACTERS = 40
@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("bankgauge").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (UsageError, InputError, IncompleteTable, ValidationFailed) as problem:
+    except (UsageError, InputError, ForeignLocation, IncompleteTable, ValidationFailed) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
     except AnalysisException as problem:
         parser.exit(1, f"{parser.prog}: {problem.getMessage()}\n")

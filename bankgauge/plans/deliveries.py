@@ -44,7 +44,7 @@ def ticker_files_combine(
 ) -> DataFrame:
     """Export the raw quotes as CSV files per ticker, and read all of them back as one table."""
     quotes = blank_non_finite(read_input(spark, data_dir, "raw_prices").drop("received_at"))
-    folder = Warehouse(spark, output_dir).path("csv", "ticker_quotes")
+    folder = Warehouse(spark, output_dir).replaceable("csv", "ticker_quotes")
     write_csv_by_key(quotes, folder, "ticker")
     return read_csv(spark, folder, quotes.schema)
 

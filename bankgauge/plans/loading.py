@@ -73,7 +73,7 @@ def load_csv_feeds(spark: SparkSession, feed_dir: str, output_dir: str | None =
     every other job as its ``data_dir``.
     """
     warehouse = Warehouse(spark, output_dir)
-    landing = warehouse.path("landing")
+    landing = warehouse.replaceable("landing")
 
     def land(feed: str) -> None:
         records = read_csv(spark, f"{feed_dir}/{feed}", INPUT_SCHEMAS[feed])
@@ -87,15 +87,16 @@ def load_csv_feeds(spark: SparkSession, feed_dir: str, output_dir: str | None =
 
 def store_price_history(source: Lineage, warehouse: Warehouse) -> DataFrame:
     """Compute the rolling indicators once, for the several outputs that are made from them."""
-    return warehouse.write(warehouse.path("price_history"), source.price_history)
+    return warehouse.write(source.price_history, "price_history")
 
 
 def export_price_history(history: DataFrame, warehouse: Warehouse) -> None:
     """Replace the two CSV exports of the history: the combined one, and a folder per ticker."""
+    exports = warehouse.replaceable("csv")
     run_together(
         warehouse.spark,
-        partial(write_csv, history, warehouse.path("csv", "price_history")),
-        partial(write_csv_by_key, history, warehouse.path("csv", "ticker_history"), "ticker"),
+        partial(write_csv, history, f"{exports}/price_history"),
+        partial(write_csv_by_key, history, f"{exports}/ticker_history", "ticker"),
     )
 
 

@@ -58,7 +58,7 @@ def publish_report(warehouse: Warehouse, report_day: dt.date) -> DataFrame:
     }
 
     def deliver(section: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = warehouse.write(report_folder(warehouse, report_day, section), build())
+        table = warehouse.write(build(), report_folder(report_day), section)
         if section == "executive_summary":
             return reports.text_cells(section, table, "metric", ["value_text"])
         return reports.figure_cells(section, table)
@@ -70,12 +70,12 @@ def publish_report(warehouse: Warehouse, report_day: dt.date) -> DataFrame:
             "report_day": day_text(F.lit(report_day)),
         }
     )
-    return warehouse.write(report_folder(warehouse, report_day, "cells"), cells)
+    return warehouse.write(cells, report_folder(report_day), "cells")
 
 
-def report_folder(warehouse: Warehouse, report_day: dt.date, part: str) -> str:
-    """Where one table of a day's report is stored."""
-    return warehouse.path("reports", f"{report_day:%Y%m%d}", part)
+def report_folder(report_day: dt.date) -> str:
+    """Where a day's report lies within the output location."""
+    return f"reports/{report_day:%Y%m%d}"
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:

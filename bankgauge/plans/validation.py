@@ -58,7 +58,7 @@ def validate(warehouse: Warehouse) -> DataFrame:
 def _deliver(summary: Summary, warehouse: Warehouse) -> DataFrame:
     table = warehouse.table(summary.table)
     rows = summary.build(table)
-    folder = warehouse.path("validation", summary.name)
+    folder = warehouse.replaceable("validation", summary.name)
     write_csv(rows, folder)
     delivered = read_csv(warehouse.spark, folder, rows.schema)
     if summary.count_column:

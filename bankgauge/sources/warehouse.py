@@ -14,6 +14,7 @@
 
 import hashlib
 import logging
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,14 @@ log = logging.getLogger(__name__)
 # partitioned table has no file to hold.
 COMPLETION_RECORD = "_complete.json"
 
+# The folders in which reruns overwrite results, and the record that they hold nothing else.
+REPLACED_FOLDERS = ("tables", "csv", "validation", "reports", "price_history", "landing")
+OWNERSHIP_RECORD = "_bankgauge.json"
+
+
+class ForeignLocation(FileExistsError):
+    """The output location holds someone else's files where results would be overwritten."""
+
 
 class IncompleteTable(LookupError):
     """A table was never stored, or its last write didn't finish."""
@@ -52,10 +61,21 @@ class Warehouse:
         self.root = self.files.absolute(str(root or new_shared_folder(spark)))
         name = database or f"bankgauge_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self.database = Database(spark, name, self.path("tables"))
+        self._claiming = threading.Lock()
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
+    def replaceable(self, *parts: str) -> str:
+        """A path that is safe to overwrite, because only this library has ever written there."""
+        with self._claiming:
+            if not self.files.exists(self.path(OWNERSHIP_RECORD)):
+                for folder in map(self.path, REPLACED_FOLDERS):
+                    if self.files.names_in(folder):
+                        raise ForeignLocation(f"{folder} is in use; choose another output location")
+                self.files.add_record(self.path(OWNERSHIP_RECORD), {"replaces": REPLACED_FOLDERS})
+        return self.path(*parts)
+
     def replace(
         self,
         name: str,
@@ -64,7 +84,7 @@ class Warehouse:
         csv_copy: bool = False,
     ) -> DataFrame:
         """Store ``rows`` as a table in place of any earlier one, and return them as stored."""
-        folder = self.path("tables", name)
+        folder = self.replaceable("tables", name)
         rows.write.saveAsTable(
             self.database.qualified(name),
             format="parquet",
@@ -76,7 +96,7 @@ class Warehouse:
         self.mark_complete(folder, rows.schema, partition_by=list(partition_by))
         stored = self._read(folder, rows.schema)
         if csv_copy:
-            write_csv(stored, self.path("csv", name))
+            write_csv(stored, self.replaceable("csv", name))
         return stored
 
     def has_table(self, name: str) -> bool:
@@ -87,8 +107,9 @@ class Warehouse:
         """A stored table. Raises ``IncompleteTable`` rather than return part of one."""
         return self.read(self.path("tables", name))
 
-    def write(self, folder: str, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, *parts: str) -> DataFrame:
         """Like ``replace``, for a folder that the catalog needn't know, such as a report's."""
+        folder = self.replaceable(*parts)
         rows.write.parquet(folder, mode="overwrite")
         self.mark_complete(folder, rows.schema)
         return self._read(folder, rows.schema)

@@ -67,7 +67,7 @@ def test_only_what_is_out_of_date_is_run_again(tiny_dir, warehouse):
 
     run.report_day = day("2025-06-03")
     assert run.run() == ["report"]
-    cells = warehouse.read(reporting.report_folder(warehouse, run.report_day, "cells"))
+    cells = warehouse.read(warehouse.path(reporting.report_folder(run.report_day), "cells"))
     assert set(values(cells, "reporting_period", "report_day")) == {("Q4 2024", "03 June 2025")}
 
     run.run_stages(["kpi"])

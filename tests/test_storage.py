@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bankgauge import session
 from bankgauge.plans import loading
 from bankgauge.sources.keyed_table import KeyedTable
-from bankgauge.sources.warehouse import IncompleteTable, Warehouse
+from bankgauge.sources.warehouse import ForeignLocation, IncompleteTable, Warehouse
 from tests.compare import values
 from tests.samples import financials_of, statement
 
@@ -62,6 +62,15 @@ def test_a_failed_replacement_is_never_taken_for_a_table(warehouse, pairs):
     assert values(warehouse.replace("sizes", pairs((3, 30))), "key") == [3]
 
 
+def test_files_that_the_library_did_not_write_are_never_overwritten(warehouse, tmp_path, pairs):
+    theirs = tmp_path / "output" / "csv" / "sizes" / "by_hand.csv"
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("key,size")
+    with pytest.raises(ForeignLocation):
+        warehouse.replace("sizes", pairs((1, 10)), csv_copy=True)
+    assert theirs.exists() and not warehouse.has_table("sizes")
+
+
 def test_the_summary_view_follows_its_table(warehouse):
     for banks in (["Alder"], ["Cedar", "Birch"]):
         rows = financials_of(statement(bank=bank) for bank in banks)
