@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from bankgauge.functions.numeric import add_up
 from bankgauge.session import PARTITIONS_SETTING, checkpointed
@@ -43,14 +44,29 @@ def broadcast_or_salted_join(
     how: str = "inner",
     limit: int = LARGEST_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Compute and measure a flat lookup; broadcast it if it fits ``limit``, else ``salted_join``.
+    """Compute and measure a lookup; broadcast it if it fits ``limit``, else ``salted_join``.
 
     Adaptive execution would also broadcast a small side, but only after shuffling the large one.
     """
     computed = checkpointed(lookup)
-    texts = [name for name, kind in lookup.dtypes if kind == "string"]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
-    row_size = add_up([F.lit(BYTES_PER_FIELD * len(lookup.columns)), *lengths])
+    row_size = add_up([_bytes_of(F.col(field.name), field.dataType) for field in lookup.schema])
     if (computed.agg(F.sum(row_size)).first()[0] or 0) <= limit:
         return rows.join(F.broadcast(computed), list(keys), how)
     return salted_join(rows, computed, keys, spread_by, how)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes, with all that is nested in it."""
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(F.map_entries(value), ArrayType(entry))
+    content = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value).cast("long")
+    elif isinstance(kind, StructType):
+        content = add_up([_bytes_of(value[field.name], field.dataType) for field in kind])
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, content, lambda total, element: total + _bytes_of(element, kind.elementType)
+        )
+    return F.coalesce(content, F.lit(0)) + BYTES_PER_FIELD
