@@ -18,12 +18,13 @@ from bankgauge.llm.expressions import WORD, digest
 from bankgauge.llm.frames import packed, unpacked
 from bankgauge.llm.linking import BLOCK_NODES, link_items, one_per_class
 from bankgauge.llm.partenum import Similarity
-from bankgauge.operators.joins import broadcast_or_salted_join
+from bankgauge.session import checkpointed
 
 # Signatures that this many texts have, among one in so many, are crowded: they are spread over all
-# tasks. The sample only decides where rows are counted, not which pairs are found.
+# tasks, the most crowded first. This only decides where rows go, never which pairs are found.
 SCOUT_ONE_IN = 64
 CROWDED_FROM = 16
+MOST_CROWDS = 1_000_000
 
 TEXTS_PER_BATCH = 256
 
@@ -41,8 +42,7 @@ def link_similar_texts(
     ids are null. Rows that share an id but not a text are judged each by its own text.
     """
     linked = _linked(docs, similarity, block_nodes)
-    counted = linked.withColumn("n_shingles", _shingle_count(F.col("row.text"), similarity))
-    return unpacked(counted, "n_shingles", "component_id", "n_links")
+    return unpacked(linked, "n_shingles", "component_id", "n_links")
 
 
 def drop_similar_texts(
@@ -60,6 +60,7 @@ def _linked(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
         content=text.cast("binary"),
         size=F.octet_length(text),
         digest=F.when(text.rlike(WORD), digest(text)),
+        n_shingles=_shingle_count(text, similarity),
     )
 
     def compare(texts: pa.Array) -> np.ndarray:
@@ -81,9 +82,8 @@ def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .agg((F.count("*") * SCOUT_ONE_IN).alias("crowd"))
         .where(F.col("crowd") >= CROWDED_FROM * SCOUT_ONE_IN)
     )
-    signed = broadcast_or_salted_join(
-        _signatures(texts, similarity), crowds, ["signature"], "node", "left"
-    )
+    largest = checkpointed(crowds.orderBy(F.desc("crowd"), "signature").limit(MOST_CROWDS))
+    signed = _signatures(texts, similarity).join(F.broadcast(largest), "signature", "left")
     crowded = F.col("crowd").isNotNull()
     holders = Window.partitionBy("signature", F.when(crowded, F.col("node")))
     shared = signed.select(
