@@ -1 +1,5 @@
 """Fitted models: loan defaults, rating downgrades, peer groups and robust trends."""
+
+
+class NotConverged(RuntimeError):
+    """A fit used up its iterations, so its result can't be trusted."""

@@ -1,34 +1,34 @@
-"""The chance that a loan is non-performing, from its terms and its lender's record.
+"""The chance that a loan is non-performing, from its terms and the record of loans like it.
 
-The terms go through a logistic regression. Its passes run over cells of similar loans, whose number
-doesn't grow with the book. Lenders are too many to be features, so each gets one adjustment
-afterwards: its defaults against those that its loans' terms would explain.
+The numeric terms go through a logistic regression, whose passes run over cells of similar loans.
+Products, regions and lenders are free text and may be any number, so each value gets an effect in
+a stored table instead: its defaults against those that all else would explain, shrunk towards none.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankgauge.functions.numeric import clamp, varies
+from bankgauge.functions.numeric import add_up, clamp, varies
 from bankgauge.models.logistic import LogisticModel, probability
-from bankgauge.operators.credit import with_bank
 from bankgauge.operators.joins import broadcast_or_salted_join
 from bankgauge.session import checkpointed
 from bankgauge.sources.warehouse import Warehouse
 
 WEIGHTS_TABLE = "loan_default_weights"
-LENDERS_TABLE = "loan_default_lender_effects"
 
+# The columns whose values have effects, in the order of fitting, and the tables that hold those.
+EFFECT_TABLES = {
+    "product": "loan_default_product_effects",
+    "region": "loan_default_region_effects",
+    "bank": "loan_default_lender_effects",
+}
 CATEGORIES = ("product", "region")
 
-# The most common products and regions get a weight of their own; rarer ones share the baseline.
-MOST_CATEGORY_TERMS = 40
-FEWEST_LOANS_PER_TERM = 50
-
-# A lender starts as if it had shown this many defaults, exactly as expected.
+# A value starts as if it had shown this many defaults, and good loans, exactly as expected.
 PRIOR_DEFAULTS = 6.0
 
 # Rates are measured from a typical one, which keeps the two rate features nearly uncorrelated.
@@ -40,46 +40,41 @@ ROC_STEPS_PER_LOG_ODDS = 1_000
 
 @dataclass(frozen=True)
 class DefaultModel:
-    """The weights of a loan's terms, and a table of each lender's shift in log odds."""
+    """The weights of a loan's terms, and per column a table of each value's shift in log odds."""
 
     terms: LogisticModel
-    lender_effects: DataFrame
+    effects: Mapping[str, DataFrame]
 
     @classmethod
     def train(cls, loans: DataFrame, warehouse: Warehouse) -> "DefaultModel":
         """Learn ``is_npa`` from clean loans and store the model."""
-        profiled = _profiled(loans)
+        profiled = _profiled(loans).withColumn("loans", F.lit(1))
         cells = checkpointed(_cells(profiled))
-        features = _features(_common_categories(cells))
-        terms = LogisticModel.fit(cells, features, F.col("is_npa"), F.col("loans"))
-        expected = F.sum(probability(F.col("log_odds")))
-        effect = F.log((F.sum("is_npa") + PRIOR_DEFAULTS) / (expected + PRIOR_DEFAULTS))
-        lenders = (
-            with_bank(profiled)
-            .withColumn("log_odds", terms.log_odds(features))
-            .groupBy("bank")
-            .agg(effect.alias("lender_effect"))
-        )
-        warehouse.replace(WEIGHTS_TABLE, terms.to_table(warehouse.spark))
-        return cls(terms, warehouse.replace(LENDERS_TABLE, lenders))
+        model = cls(_fit_terms(cells), {})
+        warehouse.replace(WEIGHTS_TABLE, model.terms.to_table(warehouse.spark))
+        for column, table in EFFECT_TABLES.items():
+            explained = model._with_log_odds(cells if column in CATEGORIES else profiled)
+            effects = warehouse.replace(table, _effects(explained, column))
+            model = cls(model.terms, {**model.effects, column: effects})
+        return model
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "DefaultModel":
         """The model that ``train`` last stored here."""
         terms = LogisticModel.from_table(warehouse.table(WEIGHTS_TABLE))
-        return cls(terms, warehouse.table(LENDERS_TABLE))
+        return cls(terms, {column: warehouse.table(name) for column, name in EFFECT_TABLES.items()})
 
     def score(self, loans: DataFrame) -> DataFrame:
-        """Add ``npa_probability``. Unknown and missing lenders count as average."""
-        features = _features(name for name in self.terms.weights if "=" in name)
-        log_odds = self.terms.log_odds(features) + F.coalesce("lender_effect", F.lit(0.0))
-        with_lender = broadcast_or_salted_join(
-            _profiled(loans), self.lender_effects, ["bank"], spread_by="loan_id", how="left"
-        )
-        return with_lender.withColumn("log_odds", log_odds).select(
+        """Add ``npa_probability``. Unknown and missing values count as average."""
+        return self._with_log_odds(_profiled(loans)).select(
             *loans.columns, probability(F.col("log_odds")).alias("npa_probability")
         )
 
+    def _with_log_odds(self, profiled: DataFrame) -> DataFrame:
+        shifts = [F.col(f"{column}_effect") for column in self.effects]
+        log_odds = add_up([self.terms.log_odds(_features()), *shifts])
+        return _with_effects(profiled, self.effects).withColumn("log_odds", log_odds)
+
 
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row: the scored loans, their defaults, the area under the ROC curve and the log loss.
@@ -116,33 +111,50 @@ def _profiled(loans: DataFrame) -> DataFrame:
 
 
 def _cells(profiled: DataFrame) -> DataFrame:
-    """Loans pooled by half a point of interest and half a power of ten in amount."""
+    """Each product's and region's loans, pooled by half a point of interest and half a power of ten
+    in amount. A cell goes by the smallest id in it."""
     bins = [F.floor(F.col(name) * 2).alias(f"{name}_bin") for name in ("rate", "size")]
     return profiled.groupBy(*CATEGORIES, "is_long", "is_npa", *bins).agg(
-        F.count("*").alias("loans"), F.avg("rate").alias("rate"), F.avg("size").alias("size")
+        F.min("loan_id").alias("loan_id"),
+        F.count("*").alias("loans"),
+        *[F.avg(name).alias(name) for name in ("rate", "size")],
     )
 
 
-def _common_categories(cells: DataFrame) -> list[str]:
-    """Terms like ``product=mortgage`` for the category values worth a weight."""
-    counts = (
-        cells.unpivot("loans", list(CATEGORIES), "category", "value")
-        .groupBy(F.concat("category", F.lit("="), "value").alias("term"))
-        .agg(F.sum("loans").alias("loans"))
-        .where(F.col("term").isNotNull() & (F.col("loans") >= FEWEST_LOANS_PER_TERM))
-    )
-    return [row.term for row in counts.orderBy(F.desc("loans"), "term").take(MOST_CATEGORY_TERMS)]
+def _fit_terms(cells: DataFrame) -> LogisticModel:
+    """The terms' weights, fitted beside rough effects so that they don't stand in for those."""
+    label, weight = F.col("is_npa"), F.col("loans")
+    base_rate = LogisticModel.base_rate(cells, label, weight)
+    unexplained = cells.withColumn("log_odds", base_rate.log_odds({}))
+    rough = {column: _effects(unexplained, column) for column in CATEGORIES}
+    controls = {column: F.col(f"{column}_effect") for column in CATEGORIES}
+    fitted = LogisticModel.fit(_with_effects(cells, rough), _features() | controls, label, weight)
+    return LogisticModel({term: size for term, size in fitted.weights.items() if term not in rough})
+
+
+def _effects(explained: DataFrame, column: str) -> DataFrame:
+    """Per value of a column, its odds of default over those that ``log_odds`` expects, as a log."""
+
+    def log_odds(defaults: Column) -> Column:
+        bad, good = (F.sum(F.col("loans") * share) for share in (defaults, 1 - defaults))
+        return F.log((bad + PRIOR_DEFAULTS) / (good + PRIOR_DEFAULTS))
+
+    effect = log_odds(F.col("is_npa")) - log_odds(probability(F.col("log_odds")))
+    return explained.dropna(subset=column).groupBy(column).agg(effect.alias(f"{column}_effect"))
+
+
+def _with_effects(profiled: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    for column, table in effects.items():
+        joined = broadcast_or_salted_join(profiled, table, [column], "loan_id", how="left")
+        profiled = joined.fillna({f"{column}_effect": 0.0})
+    return profiled
 
 
-def _features(category_terms: Iterable[str]) -> dict[str, Column]:
+def _features() -> dict[str, Column]:
     log_rate = F.log(F.col("rate") / TYPICAL_RATE_PCT)
-    features = {
+    return {
         "log_rate": log_rate,
         "log_rate_squared": log_rate * log_rate,
         "size": F.col("size"),
         "is_long": F.col("is_long"),
     }
-    for term in category_terms:
-        category, value = term.split("=", 1)
-        features[term] = F.col(category).eqNullSafe(value)
-    return features

@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankgauge.functions.numeric import add_up, clamp
+from bankgauge.models import NotConverged
 
 INTERCEPT = "intercept"
 
 # Keeps probabilities strictly between 0 and 1, and their logarithms finite.
 LARGEST_LOG_ODDS = 30.0
 
+MOST_ITERATIONS = 500
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -27,6 +30,12 @@ class LogisticModel:
 
     weights: Mapping[str, float]
 
+    @classmethod
+    def base_rate(cls, rows: DataFrame, label: Column, weight: Column) -> "LogisticModel":
+        """The model without features, smoothed so that no kind of case is ruled out."""
+        negatives, positives = _cases(rows, label, weight)
+        return cls({INTERCEPT: math.log((positives + 0.5) / (negatives + 0.5))})
+
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Mapping[str, Column], label: Column, weight: Column
@@ -34,7 +43,7 @@ class LogisticModel:
         """Learn a 0/1 ``label`` from rows that each stand for ``weight`` cases.
 
         The penalty is worth one case, so it matters only where data is scarce. Without cases of
-        both kinds there is nothing to learn, and the model predicts a smoothed base rate.
+        both kinds there is nothing to learn, and the model is the ``base_rate``.
         """
         values = F.array(*[feature.cast("double") for feature in features.values()])
         examples = rows.select(
@@ -43,14 +52,16 @@ class LogisticModel:
             weight.cast("double").alias("weight"),
         ).persist()
         try:
-            cases = dict(examples.groupBy("label").sum("weight").collect())
-            negatives, positives = cases.get(0.0, 0.0), cases.get(1.0, 0.0)
-            if not (negatives and positives):
-                return cls({INTERCEPT: math.log((positives + 0.5) / (negatives + 0.5))})
-            learner = LogisticRegression(weightCol="weight", regParam=1.0 / (negatives + positives))
-            fitted = learner.fit(examples)
+            cases = _cases(examples, F.col("label"), F.col("weight"))
+            if not all(cases):
+                return cls.base_rate(rows, label, weight)
+            fitted = LogisticRegression(
+                weightCol="weight", regParam=1.0 / sum(cases), maxIter=MOST_ITERATIONS
+            ).fit(examples)
         finally:
             examples.unpersist()
+        if fitted.summary.totalIterations >= MOST_ITERATIONS:
+            raise NotConverged(f"The regression has not settled in {MOST_ITERATIONS} iterations")
         slopes = zip(features, fitted.coefficients.toArray().tolist())
         return cls({INTERCEPT: fitted.intercept, **dict(slopes)})
 
@@ -73,3 +84,9 @@ class LogisticModel:
 def probability(log_odds: Column) -> Column:
     """The logistic function, which never quite reaches 0 or 1."""
     return 1.0 / (1.0 + F.exp(-clamp(log_odds, -LARGEST_LOG_ODDS, LARGEST_LOG_ODDS)))
+
+
+def _cases(rows: DataFrame, label: Column, weight: Column) -> tuple[float, float]:
+    """How many cases have the label 0, and how many 1."""
+    cases = dict(rows.groupBy(label.cast("int")).agg(F.sum(weight)).collect())
+    return cases.get(0, 0.0), cases.get(1, 0.0)

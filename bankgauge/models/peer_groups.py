@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankgauge.functions.numeric import add_up, varies
+from bankgauge.models import NotConverged
 from bankgauge.operators.scorecard import RATIO_COLUMNS
 from bankgauge.session import checkpointed, run_together
 
@@ -80,4 +81,8 @@ def _best_clustering(vectors: DataFrame, banks: int, groups: int) -> KMeansModel
     # Groups are usually about one deviation wide. An outlier can squeeze them into far less, and
     # then the run ended too soon.
     radius = math.sqrt(best.summary.trainingCost / banks)
-    return fit(best.getSeed(), radius) if radius < 0.5 else best
+    if radius < 0.5:
+        best = fit(best.getSeed(), radius)
+    if best.summary.numIter >= MOST_ITERATIONS:
+        raise NotConverged(f"The peer groups have not settled in {MOST_ITERATIONS} iterations")
+    return best

@@ -4,6 +4,7 @@ There is no closed form, so each bank's short series is gathered into one row an
 banks are solved together by reweighted least squares. That takes one pass, not one per iteration.
 """
 
+import warnings
 from collections.abc import Callable
 
 import numpy as np
@@ -28,7 +29,10 @@ def robust_revenue_trend(
     shortest_history: int = SHORTEST_HISTORY,
     threshold_share: float = THRESHOLD_SHARE,
 ) -> DataFrame:
-    """Per bank with enough history and some revenue: the quadratic, its loss and its next value."""
+    """Per bank with enough history and some revenue: the quadratic, its loss and its next value.
+
+    A bank whose fit doesn't settle keeps its last curve, with a warning in the executor's log.
+    """
     if shortest_history < len(COEFFICIENTS):
         raise ValueError("A quadratic needs at least three quarters")
     in_order = F.sort_array(F.collect_list(F.struct("year", "quarter", "revenue_bn")))
@@ -71,6 +75,8 @@ def _huber_fit() -> Callable[[Column, Column], Column]:
             unsettled, weights = unsettled[goes_on], 1 / np.maximum(size[goes_on], 1)
             if not unsettled.size:
                 break
+        else:
+            warnings.warn(f"{unsettled.size} trends have not settled in {MOST_ITERATIONS} steps")
         return np.linalg.solve(to_powers, fits.T).T, losses
 
     @F.pandas_udf(", ".join(f"{name} double" for name in outputs))
