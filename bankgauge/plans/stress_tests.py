@@ -62,6 +62,6 @@ def _accepted_shocks(source: Lineage, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse(source.spark, output_dir)
     rejected = warehouse.replace(REJECTED_TABLE, screened.where(~is_accepted).drop(is_accepted))
     if not rejected.isEmpty():
-        folder = warehouse.path("tables", REJECTED_TABLE)
+        folder = warehouse.current_folder(warehouse.path("tables", REJECTED_TABLE))
         log.warning("Some scenarios were left out; their findings are in %s", folder)
     return screened.where(is_accepted)

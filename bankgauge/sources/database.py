@@ -55,6 +55,10 @@ class Database:
         self._spark.sql(" ".join([*clauses, f"LOCATION {_quoted(folder)}"]))
         return table
 
+    def forget(self, name: str) -> None:
+        """Take a table out of the catalog. It is external, so its files stay."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
     def create_view(self, name: str, table: str, columns: Sequence[str], clause: str) -> None:
         """Create a view of a table's columns, with a WHERE or ORDER BY clause, unless it exists."""
         query = f"SELECT {', '.join(columns)} FROM {self.qualified(table)} {clause}"

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from bankgauge.functions.numeric import all_of
 from bankgauge.session import lasting_partitions
 from bankgauge.sources.warehouse import IncompleteTable, Warehouse
 
@@ -22,16 +23,23 @@ class KeyedTable:
     ``compact_after`` change sets the current rows become a new snapshot.
 
     All partitions are bucketed by the first key, so neither a merge nor a read shuffles stored
-    rows. That key must spread the rows evenly, and no key may be null.
+    rows. That key must spread the rows evenly, and no key may be null. ``partition_by`` names a
+    whole-number column that follows from the keys and has few values, such as the year of a date.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, keys: Sequence[str], compact_after: int = 32
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        compact_after: int = 32,
+        partition_by: str | None = None,
     ):
         self.name = name
         self.path = warehouse.path("merged", name)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._partition_by = [partition_by] if partition_by else []
         self._warehouse = warehouse
         self._descriptions: dict[int, dict] = {}
         self._written_here: list[int] = []
@@ -78,11 +86,20 @@ class KeyedTable:
         return self._current(changes, live[1:]).unionByName(self._current(untouched, live[:1]))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose first key occurs in ``wanted``."""
+        """The current rows whose first key occurs in ``wanted``.
+
+        In a partitioned table it must occur with the row's partition, and no other is opened.
+        """
         live = self._live_revisions()
         rows, key = self._scan(live), self.keys[0]
-        matches = rows.join(wanted.select(key).distinct(), key, "left_semi")
-        return self._current(matches.select(*rows.columns), live)
+        names = [key, *self._partition_by]
+        for name in self._partition_by:
+            rows = rows.where(F.col(name).isin(wanted.agg(F.collect_set(name)).first()[0]))
+        sought = wanted.select(*[F.col(name).alias(f"_{name}") for name in names]).distinct()
+        # Only the bucketed key may be a join key, or Spark would shuffle the stored rows anew.
+        in_part = [F.col(name) - F.col(f"_{name}") == 0 for name in self._partition_by]
+        fits = all_of([F.col(key) == F.col(f"_{key}"), *in_part])
+        return self._current(rows.join(sought.hint("shuffle_hash"), fits, "left_semi"), live)
 
     def on_dates_of(self, wanted: DataFrame, date_key: str) -> DataFrame:
         """The current rows whose ``date_key`` occurs in ``wanted``.
@@ -113,23 +130,40 @@ class KeyedTable:
             f"{self.name}_revisions",
             self.path,
             StructType(columns),
-            partition_by=[REVISION],
+            partition_by=[REVISION, *self._partition_by],
             bucket_by=(self.buckets, self.keys[0]),
         )
-        partitions = " ".join(f"PARTITION ({REVISION} = {revision})" for revision in live)
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        partitions = [
+            f"PARTITION ({', '.join([f'{REVISION}={revision}', *part])})"
+            for revision in live
+            for part in self._descriptions[revision]["parts"]
+        ]
+        if partitions:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
         return spark.table(table).where(F.col(REVISION).isin(*live))
 
     def _add(self, rows: DataFrame, is_snapshot: bool) -> None:
         warehouse = self._warehouse
         revision = max(self._revisions(), default=0) + 1
         folder = self._folder(revision)
-        # Spark writes buckets only through the catalog. The table is external, so its files stay.
-        draft = warehouse.database.qualified(f"{self.name}_draft")
-        writer = self.aligned(rows).write.bucketBy(self.buckets, self.keys[0])
-        writer.saveAsTable(draft, format="parquet", mode="overwrite", path=folder)
-        warehouse.spark.sql(f"DROP TABLE {draft}")
-        warehouse.mark_complete(folder, rows.schema, buckets=self.buckets, is_snapshot=is_snapshot)
+        # Spark writes buckets only through the catalog.
+        draft = f"{self.name}_draft"
+        self.aligned(rows).write.bucketBy(self.buckets, self.keys[0]).saveAsTable(
+            warehouse.database.qualified(draft),
+            format="parquet",
+            mode="overwrite",
+            partitionBy=self._partition_by or None,
+            path=folder,
+        )
+        warehouse.database.forget(draft)
+        parts = [[name] for name in warehouse.files.names_in(folder) if "=" in name]
+        warehouse.mark_complete(
+            folder,
+            rows.schema,
+            buckets=self.buckets,
+            is_snapshot=is_snapshot,
+            parts=parts if self._partition_by else [[]],
+        )
         self._written_here.append(revision)
 
     def _discard_own_before(self, previous_snapshot: int) -> None:

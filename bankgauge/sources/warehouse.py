@@ -10,14 +10,21 @@
     landing/             CSV feeds converted to input tables
     streams/<name>/      progress and state of streaming queries
     run_log/             which stages of the full run have finished
+    releases/            which sets of tables, replaced together, have been published
+
+Tables, report tables and the price history are never overwritten. Each write goes to a new folder,
+``v1``, ``v2`` and so on, and readers take the newest one that is complete.
 """
 
 import hashlib
 import logging
+import re
 import threading
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bankgauge.session import new_shared_folder
@@ -35,13 +42,15 @@ COMPLETION_RECORD = "_complete.json"
 REPLACED_FOLDERS = ("tables", "csv", "validation", "reports", "price_history", "landing")
 OWNERSHIP_RECORD = "_bankgauge.json"
 
+VERSION = re.compile(r"v(\d+)")
+
 
 class ForeignLocation(FileExistsError):
     """The output location holds someone else's files where results would be overwritten."""
 
 
 class IncompleteTable(LookupError):
-    """A table was never stored, or its last write didn't finish."""
+    """A table was never stored in full."""
 
     def __init__(self, folder: str):
         super().__init__(f"No complete table at {folder}; run the job that builds it")
@@ -62,6 +71,7 @@ class Warehouse:
         name = database or f"bankgauge_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self.database = Database(spark, name, self.path("tables"))
         self._claiming = threading.Lock()
+        self._release: str | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -82,67 +92,105 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         csv_copy: bool = False,
+        csv_order: Sequence[Column | str] = (),
     ) -> DataFrame:
-        """Store ``rows`` as a table in place of any earlier one, and return them as stored."""
-        folder = self.replaceable("tables", name)
-        rows.write.saveAsTable(
-            self.database.qualified(name),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=list(partition_by) or None,
-            path=folder,
-            partitionOverwriteMode="static",
-        )
-        self.mark_complete(folder, rows.schema, partition_by=list(partition_by))
-        stored = self._read(folder, rows.schema)
+        """Store ``rows`` as a table, and return them as stored.
+
+        Until the last row is written, and if that fails, readers keep the earlier table.
+        """
+        stored = self.write(rows, "tables", name, partition_by=partition_by)
+        if self._release is None:
+            self.attach(name)
         if csv_copy:
-            write_csv(stored, self.replaceable("csv", name))
+            ordered = stored.orderBy(*csv_order) if csv_order else stored
+            write_csv(ordered, self.replaceable("csv", name))
         return stored
 
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish all tables replaced in the block at one moment, or none of them if it fails.
+
+        Inside the block this object already reads the new tables. CSV copies are not held back.
+        """
+        self._release = uuid.uuid4().hex
+        try:
+            yield
+            self.files.add_record(self.path("releases", f"{self._release}.json"), {})
+        finally:
+            self._release = None
+        self.attach()
+
     def has_table(self, name: str) -> bool:
         """Whether the table is there in full."""
-        return self.is_complete(self.path("tables", name))
+        return any(map(self.is_complete, self._versions(self.path("tables", name))))
 
     def table(self, name: str) -> DataFrame:
         """A stored table. Raises ``IncompleteTable`` rather than return part of one."""
         return self.read(self.path("tables", name))
 
-    def write(self, rows: DataFrame, *parts: str) -> DataFrame:
+    def release_of(self, name: str) -> str | None:
+        """An id shared by the tables that were last replaced ``together`` with this one."""
+        return self.description(self.current_folder(self.path("tables", name)))["release"]
+
+    def write(self, rows: DataFrame, *parts: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Like ``replace``, for a folder that the catalog needn't know, such as a report's."""
-        folder = self.replaceable(*parts)
-        rows.write.parquet(folder, mode="overwrite")
-        self.mark_complete(folder, rows.schema)
+        home = self.replaceable(*parts)
+        folder = f"{home}/v{max(self._version_numbers(home), default=0) + 1}"
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        self.mark_complete(folder, rows.schema, partition_by=list(partition_by))
         return self._read(folder, rows.schema)
 
-    def read(self, folder: str) -> DataFrame:
-        """A folder stored by ``write``, or any other that was marked complete."""
+    def read(self, home: str) -> DataFrame:
+        """What ``write`` last stored in a folder, or any folder that was marked complete."""
+        folder = self.current_folder(home)
         return self._read(folder, self.description(folder)["schema"])
 
+    def current_folder(self, home: str) -> str:
+        """Where the Parquet files of a folder's newest complete version are."""
+        for folder in (*self._versions(home), home):
+            if self.is_complete(folder):
+                return folder
+        raise IncompleteTable(home)
+
+    def superseded_folders(self) -> list[str]:
+        """The versions before the current ones, which an operator may archive or delete."""
+        reports = [part for day in self._inside(self.path("reports")) for part in self._inside(day)]
+        superseded = []
+        for home in (*self._inside(self.path("tables")), *reports, self.path("price_history")):
+            versions = self._versions(home)
+            if current := next(filter(self.is_complete, versions), None):
+                superseded += versions[versions.index(current) + 1 :]
+        return superseded
+
     def mark_complete(self, folder: str, schema: StructType, **layout) -> None:
         """Declare a newly written Parquet folder whole, and so readable."""
-        record = {"schema": schema.toNullable().jsonValue(), **layout}
+        record = {"schema": schema.toNullable().jsonValue(), "release": self._release, **layout}
         self.files.add_record(f"{folder}/{COMPLETION_RECORD}", record)
         log.info("Stored %s", folder)
 
     def is_complete(self, folder: str) -> bool:
-        return self.files.exists(f"{folder}/{COMPLETION_RECORD}")
+        """Whether a folder is whole and, if it was written together with others, published."""
+        if not self.files.exists(f"{folder}/{COMPLETION_RECORD}"):
+            return False
+        release = self.files.read_record(f"{folder}/{COMPLETION_RECORD}").get("release")
+        return release in (None, self._release) or self.files.exists(
+            self.path("releases", f"{release}.json")
+        )
 
     def description(self, folder: str) -> dict:
-        """The ``schema`` and layout that a folder was marked complete with."""
-        if not self.is_complete(folder):
-            raise IncompleteTable(folder)
+        """The ``schema`` and layout that a complete folder was marked with."""
         record = self.files.read_record(f"{folder}/{COMPLETION_RECORD}")
         return {**record, "schema": StructType.fromJson(record["schema"])}
 
     def attach(self, *names: str) -> None:
-        """Make stored tables, by default all of them, available to this session's SQL."""
+        """Point this session's SQL at the current stored tables, by default all of them."""
         for name in names or filter(self.has_table, self.files.names_in(self.path("tables"))):
-            folder = self.path("tables", name)
-            description = self.description(folder)
-            table = self.database.register(name, folder, **description)
-            if description["partition_by"]:
+            folder = self.current_folder(self.path("tables", name))
+            layout = self.description(folder)
+            self.database.forget(name)
+            table = self.database.register(name, folder, layout["schema"], layout["partition_by"])
+            if layout["partition_by"]:
                 self.spark.catalog.recoverPartitions(table)
-            self.spark.catalog.refreshTable(table)
 
     def publish_view(self, name: str, table: str, columns: Sequence[str], clause: str) -> None:
         """Create a view over a stored table unless it exists. It holds no rows of its own."""
@@ -150,6 +198,17 @@ class Warehouse:
             self.attach(table)
         self.database.create_view(name, table, columns, clause)
 
+    def _inside(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self.files.names_in(folder)]
+
+    def _version_numbers(self, home: str) -> list[int]:
+        versions = filter(None, map(VERSION.fullmatch, self.files.names_in(home)))
+        return [int(version[1]) for version in versions]
+
+    def _versions(self, home: str) -> list[str]:
+        """A folder's versions, complete or not, the newest first."""
+        return [f"{home}/v{number}" for number in sorted(self._version_numbers(home), reverse=True)]
+
     def _read(self, folder: str, schema: StructType) -> DataFrame:
         # Spark moves partition columns to the end.
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)

@@ -14,6 +14,7 @@ from bankgauge.sources.keyed_table import KeyedTable
 from bankgauge.sources.warehouse import ForeignLocation, IncompleteTable, Warehouse
 from tests.compare import values
 from tests.samples import financials_of, statement
+from tests.stops import stopped_while_writing
 
 
 @pytest.fixture
@@ -53,13 +54,40 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     assert counted == [4]
 
 
-def test_a_failed_replacement_is_never_taken_for_a_table(warehouse, pairs):
-    warehouse.replace("sizes", pairs((1, 10)))
+def test_a_failed_replacement_leaves_the_earlier_table(warehouse, pairs):
+    earlier = warehouse.replace("sizes", pairs((1, 10)))
     with pytest.raises(SparkRuntimeException):
         warehouse.replace("sizes", failing(pairs((2, 20))))
+    with stopped_while_writing("sizes"):
+        warehouse.replace("sizes", pairs((2, 20)))
+    assert values(warehouse.table("sizes"), "key") == [1]
+    assert values(warehouse.database.read("sizes"), "key") == [1]
+    assert warehouse.superseded_folders() == []
+
+    warehouse.replace("sizes", pairs((3, 30)))
+    assert values(warehouse.database.read("sizes"), "key") == [3] and values(earlier, "key") == [1]
+    assert [Path(folder).name for folder in warehouse.superseded_folders()] == ["v3", "v2", "v1"]
+
+
+def test_a_failed_first_write_is_never_taken_for_a_table(warehouse, pairs):
+    with stopped_while_writing("sizes"):
+        warehouse.replace("sizes", pairs((1, 10)))
     with pytest.raises(IncompleteTable):
         warehouse.table("sizes")
-    assert values(warehouse.replace("sizes", pairs((3, 30))), "key") == [3]
+
+
+def test_tables_replaced_together_change_at_one_moment(spark, warehouse, pairs):
+    reader = Warehouse(spark, warehouse.root)
+    warehouse.replace("first", pairs((1, 10)))
+    with pytest.raises(ZeroDivisionError), warehouse.together():
+        warehouse.replace("first", pairs((2, 20)))
+        raise ZeroDivisionError
+    with warehouse.together():
+        warehouse.replace("second", warehouse.table("first"))
+        warehouse.replace("first", pairs((3, 30)))
+        assert values(warehouse.table("first"), "key") == [3]
+        assert values(reader.table("first"), "key") == [1] and not reader.has_table("second")
+    assert [values(reader.table(name), "key") for name in ("first", "second")] == [[3], [1]]
 
 
 def test_files_that_the_library_did_not_write_are_never_overwritten(warehouse, tmp_path, pairs):
