@@ -226,11 +226,15 @@ def forecast_by_period(forecasts: DataFrame, banks: dict[str, str | None]) -> Da
     return chosen.groupBy("metric", "period").agg(*[cell(*entry) for entry in banks.items()])
 
 
-def forecast_by_bank(forecasts: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """A row per bank and metric, and a column like ``forecast_2025_q1`` per period given."""
+def forecast_by_bank(forecasts: DataFrame, periods: Sequence[str] | None = None) -> DataFrame:
+    """A row for every bank and metric, and a column like ``forecast_2025_q1`` per period.
+
+    By default the periods are all that have a forecast, which the calendar keeps few.
+    """
+    if periods is None:
+        (periods,) = forecasts.agg(F.sort_array(F.collect_set("period"))).first()
     matrix = (
-        forecasts.where(F.col("period").isin(*periods))
-        .groupBy("bank", "metric", "confidence")
+        forecasts.groupBy("bank", "metric", "confidence")
         .pivot("period", list(periods))
         .agg(F.max(reported_value(F.col("forecast_value"))))
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bankgauge.functions.numeric import percent, round_half_even
 from bankgauge.functions.periods import quarter_number, quarter_of, year_of
-from bankgauge.operators.cleaning import STATEMENT_KEY, is_complete
+from bankgauge.operators.cleaning import is_complete
+from bankgauge.operators.joins import salted_join
 
 PLAN_COLUMNS = ("plan_id", "bank", "plan_name")
 ASSUMPTIONS = ("base_revenue_bn", "growth_rate", "cost_ratio", "retention_ratio", "npa_base")
@@ -25,15 +26,75 @@ def growth_plan(
 
     Cost and income follow the revenue before its floor is applied.
     """
-    usable = assumptions.where(
+    steps = _usable(assumptions).withColumn(
+        "step", F.explode(F.sequence(F.lit(0), F.lit(quarters - 1)))
+    )
+    return _projected(steps, first_year)
+
+
+def plan_vs_actual(
+    assumptions: DataFrame,
+    financials: DataFrame,
+    first_year: int = FIRST_PLAN_YEAR,
+    quarters: int = PLAN_QUARTERS,
+) -> DataFrame:
+    """Per plan and year, planned against reported results, over the quarters that have both."""
+    reported = with_actuals(_usable(assumptions), financials, first_year, quarters)
+    matched = _projected(
+        reported.select("*", F.inline("actuals")), first_year, "actual_revenue", "actual_income"
+    )
+    totals = {
+        "planned_revenue_bn": "revenue_bn",
+        "actual_revenue_bn": "actual_revenue",
+        "planned_income_bn": "net_income_bn",
+        "actual_income_bn": "actual_income",
+    }
+    yearly = matched.groupBy(*PLAN_COLUMNS, "year").agg(
+        F.count("*").alias("matched_quarters"),
+        *[round_half_even(F.sum(column), 3).alias(name) for name, column in totals.items()],
+    )
+    attainment = percent(F.col("actual_revenue_bn"), F.col("planned_revenue_bn"))
+    return yearly.withColumn("revenue_attainment_pct", attainment)
+
+
+def with_actuals(
+    plans: DataFrame,
+    financials: DataFrame,
+    first_year: int = FIRST_PLAN_YEAR,
+    quarters: int = PLAN_QUARTERS,
+) -> DataFrame:
+    """The plans whose bank reported in the planned quarters, with those results as ``actuals``.
+
+    A bank's results are one short array, and its plans are dealt over all tasks to meet it.
+    """
+    step = quarter_number() - _first_quarter(first_year)
+    result = F.struct(
+        step.alias("step"),
+        F.col("revenue_bn").alias("actual_revenue"),
+        F.col("net_income_bn").alias("actual_income"),
+    )
+    planned = financials.where(step.between(0, quarters - 1))
+    actuals = planned.groupBy("bank").agg(F.collect_list(result).alias("actuals"))
+    return salted_join(plans, actuals, ["bank"], spread_by="plan_id")
+
+
+def _usable(assumptions: DataFrame) -> DataFrame:
+    return assumptions.where(
         is_complete(assumptions.select(*ASSUMPTIONS)) & (F.col("growth_rate") > -1)
     )
+
+
+def _first_quarter(year: int) -> Column:
+    return quarter_number(F.lit(year), F.lit(1))
+
+
+def _projected(steps: DataFrame, first_year: int, *further: str) -> DataFrame:
+    """The planned figures of rows that hold a plan's assumptions and a ``step``, from 0."""
     step, revenue = F.col("step"), F.col("revenue")
-    projected = usable.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(quarters - 1))))
-    projected = projected.withColumn(
+    projected = steps.withColumn(
         "revenue", F.col("base_revenue_bn") * F.pow(1.0 + F.col("growth_rate"), step / 4.0)
     )
-    number = quarter_number(F.lit(first_year), F.lit(1)) + step
+    number = _first_quarter(first_year) + step
     cost = revenue * F.col("cost_ratio")
     figures = {
         "revenue_bn": F.greatest(revenue, F.lit(REVENUE_FLOOR_BN)),
@@ -46,26 +107,5 @@ def growth_plan(
         year_of(number).alias("year"),
         quarter_of(number).alias("quarter"),
         *[round_half_even(value, 3).alias(name) for name, value in figures.items()],
+        *further,
     )
-
-
-def plan_vs_actual(plan: DataFrame, financials: DataFrame) -> DataFrame:
-    """Per plan and year, planned against reported results, over the quarters that have both."""
-
-    def figures(side: str) -> list[Column]:
-        return [
-            F.col("revenue_bn").alias(f"{side}_revenue_bn"),
-            F.col("net_income_bn").alias(f"{side}_income_bn"),
-        ]
-
-    planned = plan.select(*PLAN_COLUMNS, "year", "quarter", *figures("planned"))
-    matched = planned.join(
-        financials.select(*STATEMENT_KEY, *figures("actual")), list(STATEMENT_KEY)
-    )
-    totals = ("planned_revenue_bn", "actual_revenue_bn", "planned_income_bn", "actual_income_bn")
-    yearly = matched.groupBy(*PLAN_COLUMNS, "year").agg(
-        F.count("*").alias("matched_quarters"),
-        *[round_half_even(F.sum(name), 3).alias(name) for name in totals],
-    )
-    attainment = percent(F.col("actual_revenue_bn"), F.col("planned_revenue_bn"))
-    return yearly.withColumn("revenue_attainment_pct", attainment)

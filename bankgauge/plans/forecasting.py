@@ -18,7 +18,6 @@ from bankgauge.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 COMPARED_BANKS = 5
-OUTLOOK_PERIODS = ("2025-Q1", "2025-Q2", "2025-Q3", "2025-Q4")
 
 
 def quarterly_forecasts(
@@ -57,10 +56,10 @@ def forecast_by_period(
 
 
 def forecast_by_bank(
-    spark: SparkSession, data_dir: str, periods: Sequence[str] = OUTLOOK_PERIODS
+    spark: SparkSession, data_dir: str, periods: Sequence[str] | None = None
 ) -> DataFrame:
     """Every bank's forecasts on one calendar: a row per bank and metric, a column per period."""
-    return forecast.forecast_by_bank(Lineage(spark, data_dir).forecasts, periods)
+    return forecast.forecast_by_bank(checkpointed(Lineage(spark, data_dir).forecasts), periods)
 
 
 def trend_coefficients(
@@ -76,12 +75,20 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(Lineage(spark, data_dir).financials)
 
 
-def forecast_outturn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the forecasts fared against the statements delivered as CSV since."""
-    source = Lineage(spark, data_dir)
+def forecast_outturn(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How the stored forecasts fared against the statements delivered as CSV since.
+
+    Forecasts are made and stored only if the output location has none, so statements that have
+    reached the raw table in the meantime don't change what is being judged.
+    """
+    source, warehouse = Lineage(spark, data_dir), Warehouse(spark, output_dir)
+    if not warehouse.has_table("forecasts"):
+        store_forecasts(source.financials, warehouse)
     # Without the checkpoint, each cleaning filter would be given its own copy of the parser.
     delivered = checkpointed(delivered_statements(source.input("csv_lines")))
-    return forecast.outturn(source.forecasts, clean_financials(delivered))
+    return forecast.outturn(warehouse.table("forecasts"), clean_financials(delivered))
 
 
 def robust_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +103,5 @@ def growth_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's yearly revenue and income against what the bank went on to report."""
-    financials = Lineage(spark, data_dir).financials
-    return planning.plan_vs_actual(growth_plan(spark, data_dir), financials)
+    source = Lineage(spark, data_dir)
+    return planning.plan_vs_actual(source.input("plan_assumptions"), source.financials)

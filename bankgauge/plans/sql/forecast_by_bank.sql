@@ -1,10 +1,7 @@
 -- uses: reported_forecasts
-SELECT bank, metric,
-    max(reported) FILTER (forecast_quarter = 1) AS forecast_2025_q1,
-    max(reported) FILTER (forecast_quarter = 2) AS forecast_2025_q2,
-    max(reported) FILTER (forecast_quarter = 3) AS forecast_2025_q3,
-    max(reported) FILTER (forecast_quarter = 4) AS forecast_2025_q4,
-    confidence
-FROM reported_forecasts
-WHERE forecast_year = 2025
-GROUP BY bank, metric, confidence
+SELECT * EXCLUDE (confidence), confidence
+FROM (
+    PIVOT reported_forecasts
+    ON 'forecast_' || forecast_year || '_q' || forecast_quarter
+    USING max(reported)
+    GROUP BY bank, metric, confidence)

@@ -4,7 +4,7 @@ import pytest
 from bankgauge.operators import forecast
 from bankgauge.plans import forecasting
 from tests.compare import values
-from tests.samples import add_files, financials_of, statement, statements
+from tests.samples import add_files, delivered, financials_of, statement, statements
 
 # Revenue from 2019-Q1 to 2024-Q4, and its known forecasts with their bounds.
 WORKED_REVENUE = [
@@ -85,3 +85,27 @@ def test_the_matrix_says_which_bank_each_column_is(spark, tmp_path, warehouse):
 
     chosen = forecasting.forecast_by_period(spark, data_dir, banks=["Alder, Ltd."])
     assert values(chosen.where("metric = 'Revenue_Bn'"), "bank_1") == [1.0] * 4
+
+
+def test_the_matrix_has_every_bank_and_every_period_that_was_forecast():
+    forecasts = forecast.forecast(
+        financials_of([statement("2022-Q2", revenue_bn=4.0), statement("2025-Q4", bank="Birch")])
+    ).where("metric = 'Revenue_Bn'")
+    matrix = forecast.forecast_by_bank(forecasts).drop("metric", "confidence")
+    assert matrix.columns[1::7] == ["forecast_2022_q3", "forecast_2026_q4"]
+    assert values(matrix, *matrix.columns) == [
+        ("Alder", *[4.0] * 4, *[None] * 4),
+        ("Birch", *[None] * 4, *[10.0] * 4),
+    ]
+    chosen = forecast.forecast_by_bank(forecasts, ["2026-Q1"])
+    assert values(chosen, "bank", "forecast_2026_q1") == [("Alder", None), ("Birch", 10.0)]
+
+
+def test_the_outturn_judges_the_stored_forecast_after_the_quarter_is_filed(spark, tmp_path):
+    # A made-up delivered line.
+    lines = delivered("financials", ["2025-Q1,2025-03-31,Alder,8,6,3,60,2,13,16"])
+    data_dir = add_files(tmp_path, raw_financials=[statement("2024-Q4")], csv_lines=lines)
+    forecasting.quarterly_forecasts(spark, data_dir, f"{tmp_path}/output")
+    add_files(tmp_path, raw_financials=[statement("2025-Q1", revenue_bn=8.0)])
+    judged = forecasting.forecast_outturn(spark, data_dir, f"{tmp_path}/output")
+    assert values(judged, "period", "mape_pct") == [("2025-Q1", 0.0), ("2025-Q1", 25.0)]
