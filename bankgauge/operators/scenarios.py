@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from bankgauge.functions import returns
 from bankgauge.functions.numeric import round_half_even
@@ -20,7 +21,7 @@ from bankgauge.operators.scorecard import rating_step, with_score
 MARKET_METRICS = ("daily_return",)
 STATEMENT_METRICS = ("net_income_bn", "npa_ratio_pct")
 
-MOST_INLINED_SHOCKS = 100
+LARGEST_SCENARIO_BOOK_BYTES = 64 * 1024 * 1024
 
 
 def validate_scenarios(shocks: DataFrame) -> DataFrame:
@@ -49,50 +50,43 @@ def under_scenarios(
     day: str,
     shocks: DataFrame,
     metrics: Sequence[str],
-    most_inlined: int = MOST_INLINED_SHOCKS,
+    largest_bytes: int = LARGEST_SCENARIO_BOOK_BYTES,
 ) -> DataFrame:
     """Every row once per scenario that shocks any of ``metrics``. Shocks must not overlap.
 
     Adds ``scenario`` and, per metric, ``<metric>_shock``: the size of the shock in force on the
-    row's ``day``, or null. A few shocks become part of the query itself, which needs no join and
-    keeps the rows' partitioning. Any larger number is joined by day.
+    row's ``day``, or null. The scenarios' date ranges go to every task, where each row looks up its
+    own day, so the rows are not shuffled and keep their partitioning. The ranges are measured
+    first; more than ``largest_bytes``, by default some 900,000 shocks, are refused.
     """
-    relevant = shocks.where(F.col("shocked_metric").isin(*metrics))
-    first_shocks = relevant.limit(most_inlined + 1).collect()
-    if 0 < len(first_shocks) <= most_inlined:
-        return rows.select("*", F.inline(_scenario_array(F.col(day), first_shocks, metrics)))
-    return rows.join(_scenario_calendar(rows, day, relevant, metrics), day)
 
+    def in_force(ranges: Column) -> Column:
+        def covers(shock: Column) -> Column:
+            return F.col(day).between(shock["start_date"], shock["end_date"])
 
-def _scenario_array(day: Column, shocks: Sequence[Row], metrics: Sequence[str]) -> Column:
-    def in_force(scenario: str, metric: str) -> Column:
-        sizes = [
-            F.when(day.between(shock.start_date, shock.end_date), shock.shock_size)
-            for shock in shocks
-            if (shock.scenario, shock.shocked_metric) == (scenario, metric)
-        ]
-        return F.coalesce(*sizes, F.lit(None).cast("double")).alias(f"{metric}_shock")
+        return F.get(F.filter(ranges, covers), 0)["shock_size"]
 
-    def entry(scenario: str) -> Column:
-        sizes = [in_force(scenario, metric) for metric in metrics]
-        return F.struct(F.lit(scenario).alias("scenario"), *sizes)
+    def on_the_day(scenario: Column) -> Column:
+        sizes = [in_force(scenario[metric]).alias(f"{metric}_shock") for metric in metrics]
+        return F.struct(scenario["scenario"].alias("scenario"), *sizes)
 
-    return F.array(*map(entry, sorted({shock.scenario for shock in shocks})))
+    book = _scenario_book(shocks, metrics, largest_bytes)
+    return rows.select("*", F.inline(F.transform(book, on_the_day)))
 
 
-def _scenario_calendar(
-    rows: DataFrame, day: str, shocks: DataFrame, metrics: Sequence[str]
-) -> DataFrame:
-    """One row per scenario and day that occurs in ``rows``; the calendar bounds those days."""
-    days = rows.select(F.collect_set(day)).scalar()
-    is_in_force = F.col(day).between(F.col("start_date"), F.col("end_date"))
-
-    def in_force(metric: str) -> Column:
-        size = F.when(is_in_force & (F.col("shocked_metric") == metric), F.col("shock_size"))
-        return F.max(size).alias(f"{metric}_shock")
-
-    daily = shocks.withColumn("days", days).withColumn(day, F.explode("days"))
-    return daily.groupBy("scenario", day).agg(*map(in_force, metrics))
+def _scenario_book(shocks: DataFrame, metrics: Sequence[str], largest_bytes: int) -> Column:
+    """A constant array of the scenarios, each with an array of its shocks per metric."""
+    metric, shock = F.col("shocked_metric"), F.struct("start_date", "end_date", "shock_size")
+    scenarios = (
+        shocks.where(metric.isin(*metrics))
+        .groupBy("scenario")
+        .agg(*[F.collect_list(F.when(metric == name, shock)).alias(name) for name in metrics])
+    )
+    entries = scenarios.select(F.to_json(F.struct("*")).alias("entry"))
+    if (entries.agg(F.sum(F.octet_length("entry"))).first()[0] or 0) > largest_bytes:
+        raise ValueError(f"The scenarios take more than {largest_bytes} bytes; run them in parts")
+    book = ",".join(row.entry for row in entries.collect())
+    return F.from_json(F.lit(f"[{book}]"), ArrayType(scenarios.schema))
 
 
 def reprice(prices: DataFrame, shocks: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Stress scenarios and business plans."""
 
+import datetime as dt
+
 import pytest
 
 from bankgauge.operators import planning, scenarios
 from bankgauge.plans import stress_tests
 from bankgauge.plans.lineage import Lineage
-from tests.compare import assert_same_rows, values
-from tests.samples import financials_of, frame, plan, prices_of, quotes, shock, statements
+from tests.compare import values
+from tests.samples import day, financials_of, frame, plan, prices_of, quotes, shock, statements
+from tests.spies import plan_of
 
 
 def test_ranges_that_share_a_day_overlap_and_those_that_adjoin_do_not():
@@ -48,13 +51,36 @@ def test_a_shocked_ratio_is_clamped_and_assessed_again():
     ]
 
 
-def test_too_many_shocks_to_inline_are_joined_with_the_same_result(spark, messy_dir):
-    source = Lineage(spark, messy_dir)
-    shocks = scenarios.validate_scenarios(source.input("stress_shocks")).where("scenario_accepted")
-    arguments = (source.financials, "report_date", shocks, scenarios.STATEMENT_METRICS)
-    inlined = scenarios.under_scenarios(*arguments)
-    joined = scenarios.under_scenarios(*arguments, most_inlined=1)
-    assert_same_rows(joined.select(*inlined.columns), inlined)
+@pytest.mark.parametrize("count", [0, 29, 1_000])
+@pytest.mark.parametrize(
+    "source, on, metrics",
+    [
+        ("trading_days", "trade_date", scenarios.MARKET_METRICS),
+        ("financials", "report_date", scenarios.STATEMENT_METRICS),
+    ],
+)
+def test_any_number_of_shocks_is_applied_in_place(spark, messy_dir, source, on, metrics, count):
+    rows = getattr(Lineage(spark, messy_dir), source).select("bank", on)
+    shocks, in_force = [], {}
+    for number in range(count):
+        scenario, metric = f"scenario {number % 3}", metrics[number % len(metrics)]
+        days = [day("2024-12-31") - dt.timedelta(2 * number + back) for back in range(5)]
+        shocks.append(shock(scenario, metric, str(days[-1]), str(days[0]), number / 7))
+        in_force |= {(scenario, metric, each): number / 7 for each in days}
+
+    shocked = scenarios.under_scenarios(rows, on, frame("stress_shocks", shocks), metrics)
+    assert plan_of(shocked).count("Exchange") == plan_of(rows).count("Exchange")
+    assert values(shocked, *shocked.columns) == [
+        (bank, date, scenario, *[in_force.get((scenario, metric, date)) for metric in metrics])
+        for bank, date in values(rows, "bank", on)
+        for scenario in sorted({each["scenario"] for each in shocks})
+    ]
+
+
+def test_scenarios_too_large_to_send_to_every_task_are_refused():
+    shocks = frame("stress_shocks", [shock("dip", "daily_return", "2024-01-04", "2024-01-04", 1)])
+    with pytest.raises(ValueError, match="in parts"):
+        scenarios.under_scenarios(shocks, "end_date", shocks, ["daily_return"], largest_bytes=10)
 
 
 def test_rejected_scenarios_are_left_out_and_reported(spark, messy_dir, warehouse, caplog):
