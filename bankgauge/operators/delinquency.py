@@ -76,18 +76,16 @@ def unusable_notices(loans: DataFrame, notices: DataFrame) -> DataFrame:
     return matched.select(*notices.columns, reason.alias("reason")).dropna(subset="reason")
 
 
-def status_moves(
+def status_timelines(
     loans: DataFrame,
     notices: DataFrame,
     book_date: dt.date = BOOK_DATE,
     months: int = OBSERVED_MONTHS,
 ) -> DataFrame:
-    """Per bank, the moves between statuses over the month ends that follow ``book_date``.
-
-    Statuses are positions in ``LOAN_STATUSES``. Staying is a move; the rows with a null
-    ``to_status`` count the loans that hold ``from_status`` at the last month end.
+    """The loans with a bank and a known status, each with its ``timeline`` after ``book_date``.
 
-    Loans are not expanded to months. Each is a few spells in one status, most of them just one.
+    That is a list of the ``month``, counted from the book's, at whose end it first had a
+    ``status``, a position in ``LOAN_STATUSES``. Most loans have just one entry.
     """
     month = month_number(F.col("effective_date")) - month_number(F.lit(book_date))
     dated = notices_of(notices, LOAN_STATUSES).withColumn("month", F.greatest(month, F.lit(0)))
@@ -99,16 +97,35 @@ def status_moves(
     opening = F.array(
         F.struct(F.lit(0).alias("month"), _status_position("loan_status").alias("status"))
     )
-    timelines = (
+    timeline = F.coalesce(F.concat(opening, "changes"), opening)
+    return (
         with_bank(loans)
         .where(F.col("loan_status").isin(*LOAN_STATUSES))
         .join(changes, "loan_id", "left")
-        .select("bank", F.coalesce(F.concat(opening, "changes"), opening).alias("timeline"))
+        .select(*loans.columns, timeline.alias("timeline"))
     )
+
+
+def status_moves(
+    loans: DataFrame,
+    notices: DataFrame,
+    book_date: dt.date = BOOK_DATE,
+    months: int = OBSERVED_MONTHS,
+) -> DataFrame:
+    """Per bank, the moves between statuses over the month ends that follow ``book_date``."""
+    return count_moves(status_timelines(loans, notices, book_date, months), "bank", months)
+
+
+def count_moves(timelines: DataFrame, key: str, months: int = OBSERVED_MONTHS) -> DataFrame:
+    """The moves in ``status_timelines`` per ``key``, without expanding loans to months.
+
+    Staying is a move; the rows with a null ``to_status`` count the loans that hold ``from_status``
+    at the last month end.
+    """
     following = F.get("timeline", F.col("index") + 1)
     last_month = F.coalesce(following["month"] - 1, F.lit(months))
     spells = timelines.select("*", F.posexplode("timeline").alias("index", "spell")).select(
-        "bank",
+        key,
         F.col("spell.status").alias("from_status"),
         following["status"].alias("next_status"),
         (last_month - F.col("spell.month")).alias("stays"),
@@ -118,9 +135,9 @@ def status_moves(
     return (
         # A status that was replaced by the book's date never held at a month end.
         spells.where(F.col("stays") >= 0)
-        .select("bank", "from_status", F.inline(F.array(stay, leave)))
+        .select(key, "from_status", F.inline(F.array(stay, leave)))
         .where(F.col("moves") > 0)
-        .groupBy("bank", "from_status", "to_status")
+        .groupBy(key, "from_status", "to_status")
         .agg(F.sum("moves").alias("move_count"))
     )
 
@@ -128,7 +145,7 @@ def status_moves(
 def roll_rates(moves: DataFrame) -> DataFrame:
     """Per bank, the share of ``status_moves`` from each status that went to each status."""
     names = F.lit(list(LOAN_STATUSES))
-    return _with_roll_rate(moves.where(F.col("to_status").isNotNull())).select(
+    return with_roll_rate(moves.where(F.col("to_status").isNotNull())).select(
         "bank",
         names[F.col("from_status")].alias("from_status"),
         names[F.col("to_status")].alias("to_status"),
@@ -148,7 +165,7 @@ def project_statuses(moves: DataFrame, months: int = PROJECTED_MONTHS) -> DataFr
     rates = F.array(*[F.sum(F.when(target == to, roll_rate).otherwise(0.0)) for to in statuses])
     keeps_loans = F.array(*[(origin == to).cast("double") for to in statuses])
     by_origin = (
-        _with_roll_rate(moves.repartition("bank"))
+        with_roll_rate(moves.repartition("bank"))
         .groupBy("bank", "from_status")
         .agg(
             F.when(F.count(target) > 0, rates).otherwise(keeps_loans).alias("rates"),
@@ -208,13 +225,17 @@ def delinquent_loan_counts(notices: DataFrame) -> DataFrame:
     )
 
 
+def lenders(loans: DataFrame) -> DataFrame:
+    """All that ``npa_reports`` needs of the loans."""
+    return with_bank(loans).select("loan_id", "bank", "amount")
+
+
 def npa_reports(notices: DataFrame, loans: DataFrame) -> DataFrame:
     """Each notice that reports a loan as non-performing, once, with week, bank and amount."""
     reports = notices_of(notices, scales.NPA_STATUSES).select(
         "update_id", "loan_id", week_start(F.col("effective_date")).alias("week_start")
     )
-    lenders = with_bank(loans).select("loan_id", "bank", "amount")
-    return salted_join(reports.distinct(), lenders, ["loan_id"], spread_by="update_id")
+    return salted_join(reports.distinct(), lenders(loans), ["loan_id"], spread_by="update_id")
 
 
 def weekly_npa_inflow(reports: DataFrame) -> DataFrame:
@@ -231,7 +252,8 @@ def _status_position(column: str) -> Column:
     return (F.array_position(F.lit(list(LOAN_STATUSES)), F.col(column)) - 1).cast("int")
 
 
-def _with_roll_rate(moves: DataFrame) -> DataFrame:
+def with_roll_rate(moves: DataFrame, key: str = "bank") -> DataFrame:
+    """Add each move's share of all that its ``key`` made from the same status."""
     made = F.when(F.col("to_status").isNotNull(), F.col("move_count"))
-    from_there = F.sum(made).over(Window.partitionBy("bank", "from_status"))
+    from_there = F.sum(made).over(Window.partitionBy(key, "from_status"))
     return moves.withColumn("roll_rate", made / from_there)

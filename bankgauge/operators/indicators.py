@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankgauge.functions import scales
 from bankgauge.functions.numeric import round_half_even
 from bankgauge.functions.returns import annualised
-from bankgauge.functions.windows import bank_days, so_far, throughout
+from bankgauge.functions.windows import bank_days, so_far
 from bankgauge.operators.cleaning import QUOTE_ORDER, latest_quotes
 from bankgauge.operators.rolling import with_trailing_deviation, with_trailing_means
 
@@ -41,24 +41,33 @@ def price_history(raw_prices: DataFrame) -> DataFrame:
 
 
 def around_changes(merged: DataFrame, window_rows: int) -> DataFrame:
-    """Cut each bank's merged history down to what it takes to refresh its windows.
+    """Cut each bank's merged history down to the stretches that it takes to refresh its windows.
 
     A day marked ``is_changed`` makes itself and the rest of a window after it ``is_stale``. The
-    result holds the stale days and a window's worth of days to lead into them.
+    result holds the stale days and a window's worth of days to lead into each run of them.
+    """
+    return within_reach(merged, before=window_rows - 1, after=window_rows - 1)
+
+
+def within_reach(days: DataFrame, before: int, after: int) -> DataFrame:
+    """The days up to so many rows before or after one that ``is_changed``.
+
+    All but those that only come before one are marked ``is_stale``.
     """
-    reach = window_rows - 1
     position = F.col("_position")
     changed_at = F.when(F.col("is_changed"), position)
-    whole_history = throughout(bank_days())
-    marked = merged.withColumn("_position", F.row_number().over(bank_days())).withColumns(
+    marked = days.withColumn("_position", F.row_number().over(bank_days())).withColumns(
         {
-            "_from": F.min(changed_at).over(whole_history) - reach,
-            "_to": F.max(changed_at).over(whole_history) + reach,
-            "is_stale": position - F.max(changed_at).over(so_far(bank_days())) <= reach,
+            "is_stale": position - F.max(changed_at).over(so_far(bank_days())) <= after,
+            "_changed_at": changed_at,
         }
     )
-    needed = marked.where(position.between(F.col("_from"), F.col("_to")))
-    return needed.select(*merged.columns, F.coalesce("is_stale", F.lit(False)).alias("is_stale"))
+    next_change = F.expr("lead(_changed_at) IGNORE NULLS").over(bank_days())
+    return (
+        marked.withColumn("_leads_in", next_change - position <= before)
+        .where(F.col("is_stale") | F.col("_leads_in"))
+        .select(*days.columns, F.coalesce("is_stale", F.lit(False)).alias("is_stale"))
+    )
 
 
 def crossovers(history: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ brought it, so deliveries may come in any order, and a stopped merge is simply r
 """
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from bankgauge.operators.cleaning import QUOTE_KEY, QUOTE_ORDER, STATEMENT_KEY,
 from bankgauge.operators.financials import financial_kpis
 from bankgauge.operators.versions import first_build, merge_versions
 from bankgauge.session import checkpointed, run_together
+from bankgauge.sources.daily_table import DailyTable
 from bankgauge.sources.inputs import read_input
 from bankgauge.sources.keyed_table import KeyedTable
 from bankgauge.sources.warehouse import Warehouse
@@ -59,28 +61,39 @@ class StoredStatements:
 
 
 class StoredPriceHistory:
-    """The latest quote of every bank and day, with its rolling indicators."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.days = KeyedTable(warehouse, "price_history", QUOTE_KEY)
+    """The latest quote of every bank and day, with its rolling indicators.
+
+    ``derive`` adds the indicators, from windows of at most ``window_rows``. A merge reads only the
+    years near the delivered days, and recomputes only the windows around what changed.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str = "price_history",
+        derive: Callable[[DataFrame], DataFrame] = indicators.with_indicators,
+        window_rows: int = indicators.LONGEST_WINDOW,
+    ):
+        self.table = DailyTable(warehouse, name)
+        self._derive = derive
+        self._window_rows = window_rows
 
     def build(self, raw_prices: DataFrame) -> None:
         """Start the history afresh from raw quotes."""
-        quotes = first_build(cleaning.latest_quotes(raw_prices))
-        self.days.replace(indicators.with_indicators(quotes))
+        self.table.replace(self._derive(first_build(cleaning.latest_quotes(raw_prices))))
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in raw quotes, and refresh the later days whose windows reach back to them."""
-        stored = self.days.lookup(delivery)
-        offered = self.days.aligned(cleaning.latest_quotes(delivery))
-        merged = merge_versions(stored, offered, QUOTE_KEY, QUOTE_ORDER)
-        needed = indicators.around_changes(merged, indicators.LONGEST_WINDOW)
-        refreshed = indicators.with_indicators(needed).where("is_stale")
-        self.days.upsert(refreshed.drop("is_changed", "is_stale"))
+        offered = checkpointed(cleaning.latest_quotes(delivery))
+        stored = self.table.near(offered, self._window_rows - 1)
+        merged = merge_versions(stored, self.table.days.aligned(offered), QUOTE_KEY, QUOTE_ORDER)
+        refreshed = self._derive(indicators.around_changes(merged, self._window_rows))
+        self.table.announce(offered, seen=stored)
+        self.table.upsert(refreshed.where("is_stale").drop("is_changed", "is_stale"))
 
     def read(self) -> DataFrame:
         """Every bank's days, with their winning quotes and indicators."""
-        return self.days.read()
+        return self.table.read()
 
 
 class StoredLoanBook:

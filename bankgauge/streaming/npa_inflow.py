@@ -13,6 +13,7 @@ from bankgauge.streaming.runner import start_query
 
 NAME = "live_npa_inflow"
 NOTICES_NAME = "live_npa_notices"
+LENDERS_NAME = "live_npa_lenders"
 WEEK_KEY = ("bank", "week_start")
 
 
@@ -24,9 +25,19 @@ class InflowBook:
     """
 
     def __init__(self, warehouse: Warehouse):
+        self.lenders = KeyedTable(warehouse, LENDERS_NAME, ["loan_id"])
         self.reports = KeyedTable(warehouse, NOTICES_NAME, ["update_id", *WEEK_KEY])
         self.weeks = KeyedTable(warehouse, NAME, WEEK_KEY)
 
+    def index_loans(self, raw_loans: DataFrame) -> None:
+        """Store each loan's bank and amount by its id, unless an earlier start has done so."""
+        if not self.lenders.exists():
+            self.lenders.replace(delinquency.lenders(clean_loans(raw_loans)))
+
+    def reports_in(self, notices: DataFrame) -> DataFrame:
+        """A batch's ``npa_reports``. Its loan ids go to the stored loans, which aren't shuffled."""
+        return delinquency.npa_reports(notices, self.lenders.lookup(notices))
+
     def merge(self, reports: DataFrame) -> None:
         """Take in a batch of ``npa_reports``. Doing so again, also after a stop, is harmless."""
         if not self.weeks.exists():
@@ -49,10 +60,11 @@ def start(
     notices: DataFrame, raw_loans: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Count a stream of notices against a loan book that stands still."""
-    book, loans = InflowBook(warehouse), clean_loans(raw_loans)
+    book = InflowBook(warehouse)
+    book.index_loans(raw_loans)
 
     def merge(batch: DataFrame, _: int) -> None:
-        book.merge(delinquency.npa_reports(batch, loans))
+        book.merge(book.reports_in(batch))
 
     writer = delinquency.notices_of(notices, NPA_STATUSES).writeStream.foreachBatch(merge)
     return start_query(writer, warehouse, NAME, every)

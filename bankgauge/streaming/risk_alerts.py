@@ -1,12 +1,14 @@
 """Spells of high volatility, revised as quotes and corrections arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankgauge.operators import indicators
-from bankgauge.operators.cleaning import QUOTE_KEY, QUOTE_ORDER, latest_quotes
-from bankgauge.operators.versions import differences, first_build, merge_versions
+from bankgauge.operators.cleaning import QUOTE_KEY, QUOTE_ORDER
+from bankgauge.operators.versions import differences
+from bankgauge.plans.merges import StoredPriceHistory
+from bankgauge.session import checkpointed
 from bankgauge.sources.inputs import stream_input
 from bankgauge.sources.keyed_table import KeyedTable
 from bankgauge.sources.warehouse import Warehouse
@@ -15,47 +17,65 @@ from bankgauge.streaming.runner import start_query
 NAME = "live_risk_alerts"
 RETURNS_NAME = "live_daily_returns"
 ALERT_KEY = ("bank", "alert_start")
+SPELL_COLUMNS = (*QUOTE_KEY, "volatility_30d", "risk_flag")
 
 
 class AlertBook:
-    """The alerts, and the daily returns that they are worked out from.
+    """The alerts, and the daily returns and volatilities that they are worked out from.
 
-    One late quote shifts the windows of 29 later days, anywhere in a bank's past, so the returns
-    are kept as a table rather than as streaming state. A batch reads the returns of the banks it
-    names and writes only what differs.
+    One late quote shifts the windows of 29 later days, anywhere in a bank's past, so the days are
+    kept as a table rather than as streaming state. A batch recomputes the windows around its
+    quotes, revises the alerts that those touch, and writes only what differs.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.returns = KeyedTable(warehouse, RETURNS_NAME, QUOTE_KEY)
+        self.returns = StoredPriceHistory(
+            warehouse, RETURNS_NAME, indicators.with_volatility, indicators.VOLATILITY_ROWS
+        )
         self.alerts = KeyedTable(warehouse, NAME, ALERT_KEY)
 
     def merge(self, raw_prices: DataFrame) -> None:
-        """Take in a batch of quotes. Doing so again, also after a stop part-way, is harmless."""
-        self._store_returns(raw_prices)
+        """Take in a batch of quotes. Doing so again is harmless, and mends a stop part-way."""
+        if self.returns.table.exists():
+            self.returns.merge(raw_prices)
+        else:
+            self.returns.build(raw_prices)
         if self.alerts.exists():
-            revised = self._alerts_from(self.returns.lookup(raw_prices))
-            changes = differences(self.alerts.lookup(raw_prices), revised, ALERT_KEY)
-            self.alerts.upsert(changes, remove_if=F.col("alert_end").isNull())
+            self._revise(checkpointed(raw_prices.select(*QUOTE_KEY).dropna().distinct()))
         else:
-            self.alerts.replace(self._alerts_from(self.returns.read()))
+            self.alerts.replace(indicators.risk_alerts(self.returns.read()))
 
     def read(self) -> DataFrame:
         """All alerts. One ``is_open`` while it includes its bank's last quoted day."""
         alerts = self.alerts.read()
         return alerts.withColumn("is_open", F.col("cleared_on").isNull()).drop("cleared_on")
 
-    def _store_returns(self, raw_prices: DataFrame) -> None:
-        offered = latest_quotes(raw_prices).select(*QUOTE_KEY, *QUOTE_ORDER, "daily_return")
-        if not self.returns.exists():
-            self.returns.replace(first_build(offered))
-            return
-        stored = self.returns.on_dates_of(raw_prices, "trade_date")
-        merged = merge_versions(stored, self.returns.aligned(offered), QUOTE_KEY, QUOTE_ORDER)
-        self.returns.upsert(merged.where("is_changed").drop("is_changed"))
-
-    @staticmethod
-    def _alerts_from(returns: DataFrame) -> DataFrame:
-        return indicators.risk_alerts(indicators.with_volatility(returns))
+    def _revise(self, quoted: DataFrame) -> None:
+        """Redo the spells over the days whose windows hold a ``quoted`` day.
+
+        With one more day on either side, and the whole of every alert that holds any of these, each
+        stretch of days ends outside a spell. The stretches can therefore be read as one history.
+        """
+        table, rows = self.returns.table, indicators.VOLATILITY_ROWS
+        marked = table.near(quoted, rows).join(
+            quoted.withColumn("is_changed", F.lit(True)), list(QUOTE_KEY), "left"
+        )
+        near = checkpointed(indicators.within_reach(marked, 1, rows).select(*SPELL_COLUMNS))
+        touched = checkpointed(_meeting(self.alerts.lookup(quoted), near, F.col("alert_end")))
+
+        last_day = F.coalesce("cleared_on", "alert_end")
+        years = F.explode(F.sequence(F.year("alert_start"), F.year(last_day)))
+        inside = _meeting(table.in_years(touched.withColumn("year", years)), touched, last_day)
+        revised = indicators.risk_alerts(near.union(inside.select(*SPELL_COLUMNS)).distinct())
+        changes = differences(touched, revised, ALERT_KEY)
+        self.alerts.upsert(changes, remove_if=F.col("alert_end").isNull())
+
+
+def _meeting(rows: DataFrame, others: DataFrame, last_day: Column) -> DataFrame:
+    """The alerts that hold one of their bank's days, or the days that one of its alerts holds."""
+    holds = F.col("trade_date").between(F.col("alert_start"), last_day)
+    others = others.withColumnRenamed("bank", "other_bank")
+    return rows.join(others, (F.col("bank") == F.col("other_bank")) & holds, "left_semi")
 
 
 def start(raw_prices: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

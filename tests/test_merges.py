@@ -2,9 +2,21 @@
 
 import pytest
 
+from bankgauge.operators import indicators
 from bankgauge.plans import merges
 from tests.compare import assert_same_rows, specified, values
-from tests.samples import frame, instant, loan, notice, quote, quotes, statement, statements
+from tests.samples import (
+    frame,
+    history_of,
+    instant,
+    loan,
+    notice,
+    quote,
+    quotes,
+    statement,
+    statements,
+)
+from tests.spies import rows_given_to
 from tests.stops import stopped_while_writing
 
 
@@ -65,11 +77,43 @@ def test_a_corrected_quote_rewrites_one_window_of_one_bank(warehouse):
     stored = merges.StoredPriceHistory(warehouse)
     stored.build(frame("raw_prices", history + quotes("close_price", [10.0] * 700, bank="Birch")))
     stored.merge(frame("raw_prices", [quote(history[300]["trade_date"], close_price=210.0)]))
-    written = warehouse.read(f"{stored.days.path}/revision=2")
+    written = warehouse.read(f"{stored.table.days.path}/revision=2")
     assert values(written, "bank", "ma_200") == [("Alder", 11.0)] * 200
     assert values(written, "merge_action") == ["kept"] * 199 + ["updated"]
 
 
+def test_a_merge_reads_and_recomputes_only_what_is_near_a_change(warehouse, monkeypatch):
+    *history, new_day, next_day = quotes("close_price", range(1, 1562), first="2019-01-01")
+    read = rows_given_to(monkeypatch, merges, "merge_versions")
+    recomputed = rows_given_to(monkeypatch, indicators, "with_volatility")
+    stored = merges.StoredPriceHistory(warehouse)
+    stored.build(frame("raw_prices", history))
+
+    stored.merge(frame("raw_prices", [new_day]))
+    assert {row.trade_date.year for row in read[-1]} == {2023, 2024}
+    assert len(recomputed[-1]) == 200
+
+    correction = quote(history[9]["trade_date"], close_price=5000.0)
+    stored.merge(frame("raw_prices", [correction, next_day]))
+    assert {row.trade_date.year for row in read[-1]} == {2019, 2020, 2023, 2024}
+    assert len(recomputed[-1]) == (9 + 200) + 200
+
+    rebuilt = history_of([*history, new_day, next_day, correction])
+    assert_same_rows(stored.read().select(rebuilt.columns), rebuilt)
+
+
+def test_windows_reach_across_thin_years_and_gaps(warehouse):
+    stretches = [("2012-01-02", 250), ("2015-06-01", 30), ("2016-06-01", 30), ("2021-01-04", 250)]
+    history = [row for at, days in stretches for row in quotes("close_price", range(days), at)]
+    late = [history.pop(240), history.pop(315), quote("2018-01-02", close_price=999.0)]
+    stored = merges.StoredPriceHistory(warehouse)
+    stored.build(frame("raw_prices", history))
+    for arrival in late:
+        stored.merge(frame("raw_prices", [arrival]))
+    rebuilt = history_of(history + late)
+    assert_same_rows(stored.read().select(rebuilt.columns), rebuilt)
+
+
 def test_a_restatement_refreshes_the_next_quarter_which_counts_as_kept(warehouse):
     stored = merges.StoredStatements(warehouse)
     stored.build(frame("raw_financials", statements("revenue_bn", [10.0, 10.0, 10.0])))

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from bankgauge.operators import indicators
 from bankgauge.sources.inputs import stream_input
 from bankgauge.streaming import (
     loan_files,
@@ -15,7 +16,8 @@ from bankgauge.streaming import (
     scorecard,
 )
 from tests.compare import assert_same_rows, specified, values
-from tests.samples import add_files, delivered, loan, quote, quotes
+from tests.samples import add_files, delivered, frame, history_of, loan, quote, quotes
+from tests.spies import rows_given_to
 from tests.stops import stopped_while_writing
 
 # Each job, the table that it streams, and the stored tables in whose writing it can be stopped.
@@ -91,6 +93,24 @@ def test_corrections_split_join_and_withdraw_alerts(spark, tmp_path, warehouse):
     assert after(*quotes("daily_return", [0.0] * 100)) == []
 
 
+def test_a_batch_recomputes_its_windows_and_revises_only_the_alerts_there(warehouse, monkeypatch):
+    wild, calm = [0.03, -0.03] * 50, [0.0] * 400
+    *history, new_day = quotes("daily_return", (wild + calm) * 3 + wild, first="2019-01-01")
+    correction = quote(history[300]["trade_date"], daily_return=0.5)
+    recomputed = rows_given_to(monkeypatch, indicators, "with_volatility")
+    revised = rows_given_to(monkeypatch, indicators, "risk_alerts")
+    book = risk_alerts.AlertBook(warehouse)
+    book.merge(frame("raw_prices", history))
+    book.merge(frame("raw_prices", [correction, new_day]))
+
+    assert len(recomputed[-1]) == (29 + 30) + 30
+    # The corrected window with a day on either side, and the open alert.
+    open_days = book.read().where("is_open").first().alert_days
+    assert len(revised[-1]) == 32 + open_days and open_days < 100
+    rebuilt = indicators.risk_alerts(history_of([*history, correction, new_day]))
+    assert_same_rows(book.alerts.read(), rebuilt)
+
+
 def test_unreadable_lines_and_invalid_loans_are_quarantined(spark, tmp_path, warehouse):
     # Made-up lines, three of them deliberately faulty.
     terms = ["500,5", "500", "-500,5", "500,725"]
