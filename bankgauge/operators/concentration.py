@@ -1,5 +1,7 @@
 """How a bank's lending is spread over its loans, without ever sorting a bank's book in one task."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ SIZE_QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 # Half the book, less what rounding can take from a sum: exactly half must count as half.
 HALF = 0.5 * (1 - 1e-14)
 
+# Squares overflow beyond 2^512 and vanish below 2^-537, so they are added up in three units at
+# once (Blue, 1978). A bank uses the first unit whose bound its largest loan stays under.
+UNITS_BY_BOUND = {2.0**-400: 2.0**-600, 2.0**400: 1.0, math.inf: 2.0**600}
+
 
 def largest_exposures(loans: DataFrame, count: int = 10) -> DataFrame:
     """Each bank's ``count`` largest loans, ranked, with their share of its book.
@@ -49,20 +55,29 @@ def loan_size_quantiles(loans: DataFrame) -> DataFrame:
 def exposure_concentration(loans: DataFrame) -> DataFrame:
     """Per bank, Herfindahl indices by loan and region, and how few loans make half the book."""
     owned = with_bank(loans)
-    amount = F.col("amount")
+    scaled = [F.col("amount") / unit for unit in UNITS_BY_BOUND.values()]
     regions = owned.groupBy("bank", "loan_region").agg(
         F.count("*").alias("loans"),
-        steady_sum(amount).alias("amount"),
-        F.sum(amount * amount).alias("squares"),
+        F.max("amount").alias("largest"),
+        F.array(*map(F.sum, scaled)).alias("sums"),
+        F.array(*[F.sum(amount * amount) for amount in scaled]).alias("squares"),
     )
-    book_squared = F.sum(amount) * F.sum(amount)
+
+    def in_unit(place: int, bound: float) -> Column:
+        lent = F.col("sums")[place]
+        book_squared = F.sum(lent) * F.sum(lent)
+        both = F.struct(
+            F.try_divide(F.sum(F.col("squares")[place]), book_squared).alias("loan_hhi"),
+            F.try_divide(F.sum(lent * lent), book_squared).alias("region_hhi"),
+        )
+        return F.when(F.max("largest") < bound, both)
+
     indices = regions.groupBy("bank").agg(
         F.sum("loans").alias("loan_count"),
-        F.try_divide(F.sum("squares"), book_squared).alias("loan_hhi"),
-        F.try_divide(F.sum(amount * amount), book_squared).alias("region_hhi"),
+        F.coalesce(*[in_unit(*unit) for unit in enumerate(UNITS_BY_BOUND)]).alias("indices"),
     )
     return indices.join(loans_for_half(owned), "bank").select(
-        "bank", "loan_count", "loan_hhi", "loans_for_half", "region_hhi"
+        "bank", "loan_count", "indices.loan_hhi", "loans_for_half", "indices.region_hhi"
     )
 
 

@@ -1,10 +1,11 @@
-"""The internal rate of return of each bank's loan book."""
+"""What each bank's loan book earns and repays, if every loan pays a level monthly amount."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankgauge.functions.numeric import steady_sum
-from bankgauge.operators.credit import with_bank
+from bankgauge.functions.periods import month_number
+from bankgauge.operators.credit import MILLION, with_bank
 
 TENOR_RANGE_YEARS = (1, 30)
 
@@ -27,13 +28,10 @@ def portfolio_yield(loans: DataFrame) -> DataFrame:
     and the equation is solved within the bank's row.
     """
     rate = F.col("interest_rate")
-    termed = with_bank(loans).where(F.col("tenor_years").between(*TENOR_RANGE_YEARS))
-    scheduled = termed.withColumn("months", F.col("tenor_years") * 12)
-    payment = F.col("amount") / annuity_factor(rate / PERCENT_MONTHS, F.col("months"))
-    by_term = scheduled.groupBy("bank", "months").agg(
+    by_term = _scheduled(loans).groupBy("bank", "months").agg(
         F.count("*").alias("loans"),
         steady_sum(F.col("amount")).alias("lent"),
-        steady_sum(payment).alias("payment"),
+        steady_sum(F.col("payment")).alias("payment"),
         F.min(rate).alias("lowest_rate"),
         F.max(rate).alias("highest_rate"),
     )
@@ -54,6 +52,44 @@ def portfolio_yield(loans: DataFrame) -> DataFrame:
     return books.select("bank", "loan_count", "monthly_payments", in_range.alias("yield_pct"))
 
 
+def runoff(loans: DataFrame, book_year: int) -> DataFrame:
+    """Per bank and year after ``book_year``: the interest and principal due, and the balance left.
+
+    A balance is what the remaining payments are worth, so a loan takes one row per year rather than
+    one per payment, and those rows are added up before the shuffle.
+    """
+    issued, year = month_number(F.col("issue_date")), F.col("year")
+    last_year = F.year(F.add_months("issue_date", "months"))
+    running = _scheduled(loans).where((F.year("issue_date") <= book_year) & (last_year > book_year))
+
+    def payments_after(year_end: Column) -> Column:
+        december = month_number(F.make_date(year_end, F.lit(12), F.lit(1)))
+        return F.greatest(issued + F.col("months") - december, F.lit(0))
+
+    def balance(payments: str) -> Column:
+        rate = F.col("interest_rate") / PERCENT_MONTHS
+        return F.col("payment") / MILLION * annuity_factor(rate, F.col(payments))
+
+    years = running.withColumn("year", F.explode(F.sequence(F.lit(book_year + 1), last_year)))
+    due = years.withColumns({"at_start": payments_after(year - 1), "at_end": payments_after(year)})
+    paid = F.col("payment") / MILLION * (F.col("at_start") - F.col("at_end"))
+    principal = balance("at_start") - balance("at_end")
+    return due.groupBy("bank", "year").agg(
+        F.count("*").alias("paying_loans"),
+        steady_sum(paid - principal).alias("interest_mn"),
+        steady_sum(principal).alias("principal_mn"),
+        steady_sum(balance("at_end")).alias("closing_balance_mn"),
+    )
+
+
+def _scheduled(loans: DataFrame) -> DataFrame:
+    """The loans with a bank and a sound term, with their ``months`` and monthly ``payment``."""
+    termed = with_bank(loans).where(F.col("tenor_years").between(*TENOR_RANGE_YEARS))
+    months = F.col("tenor_years") * 12
+    payment = F.col("amount") / annuity_factor(F.col("interest_rate") / PERCENT_MONTHS, months)
+    return termed.withColumns({"months": months, "payment": payment})
+
+
 def _newton_step(rate: Column) -> Column:
     """One step on log(present value), which is convex: from below, it never overshoots."""
 

@@ -1,11 +1,12 @@
-"""Loan book KPIs, concentration, yield and delinquency."""
+"""Loan book KPIs, concentration, yield, run-off, delinquency and provisions."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankgauge.operators import concentration, credit, delinquency, yields
+from bankgauge.operators import concentration, credit, delinquency, provisions, yields
 from bankgauge.plans.lineage import Lineage
+from bankgauge.sources.warehouse import Warehouse
 
 
 def loan_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,28 @@ def portfolio_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.portfolio_yield(Lineage(spark, data_dir).loans)
 
 
+def loan_runoff(
+    spark: SparkSession, data_dir: str, book_year: int = delinquency.BOOK_DATE.year
+) -> DataFrame:
+    """Each bank's book projected to maturity: yearly interest, principal and closing balance."""
+    return yields.runoff(Lineage(spark, data_dir).loans, book_year)
+
+
+def loan_provisions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    book_date: dt.date = delinquency.BOOK_DATE,
+    loss_given_default: float = provisions.LOSS_GIVEN_DEFAULT,
+) -> DataFrame:
+    """Stage every loan, store its expected credit loss, and total each bank's provisions."""
+    source = Lineage(spark, data_dir)
+    notices = source.input("loan_status_updates")
+    provided = provisions.loan_provisions(source.loans, notices, book_date, loss_given_default)
+    stored = Warehouse(spark, output_dir).replace("loan_provisions", provided)
+    return provisions.provisions_by_stage(stored)
+
+
 def status_roll_rates(
     spark: SparkSession, data_dir: str, book_date: dt.date = delinquency.BOOK_DATE
 ) -> DataFrame:

@@ -7,7 +7,15 @@ from itertools import accumulate
 import pytest
 
 from bankgauge.functions.scales import NPA_STATUSES, OVERDUE_STATUSES
-from bankgauge.operators import concentration, credit, dashboards, delinquency, summaries, yields
+from bankgauge.operators import (
+    concentration,
+    credit,
+    dashboards,
+    delinquency,
+    provisions,
+    summaries,
+    yields,
+)
 from bankgauge.plans import lending
 from tests.compare import specified, values
 from tests.samples import day, frame, loan, loans_of, notice
@@ -151,3 +159,49 @@ def test_delinquency_projection_matches_a_month_by_month_loop(spark, messy_dir):
 
     projected = lending.delinquency_projection(spark, messy_dir).collect()
     assert {tuple(row)[:2]: tuple(row)[2:] for row in projected} == expected
+
+
+def test_concentration_holds_for_huge_and_tiny_amounts():
+    books = {"Huge": [1e200, 1e200], "Tiny": [1e-200], "Wide": [3e150, 1e150, 1e-300]}
+    loans = loans_of(loan(bank=bank, amount=amount) for bank in books for amount in books[bank])
+    found = values(concentration.exposure_concentration(loans), "bank", "loan_hhi", "region_hhi")
+    assert found == [("Huge", 0.5, 1.0), ("Tiny", 1.0, 1.0), ("Wide", pytest.approx(0.625), 1.0)]
+
+
+def test_runoff_follows_the_monthly_schedule():
+    balance, payment = 1e6, 1e6 * 0.01 / (1 - 1.01**-24)
+    years = {year: [0.0, 0.0, 0.0] for year in (2024, 2025, 2026)}
+    for month in range(10, 34):
+        interest = balance * 0.01
+        balance -= payment - interest
+        due = years[2024 + month // 12]
+        due[:] = due[0] + interest / 1e6, due[1] + (payment - interest) / 1e6, balance / 1e6
+
+    loans = [
+        loan(amount=1e6, interest_rate=12.0, tenor_years=2, issue_date=day("2024-10-31")),
+        loan(tenor_years=1, issue_date=day("2023-12-31")),
+        *[loan(issue_date=issued) for issued in (day("2025-01-01"), None)],
+    ]
+    found = yields.runoff(loans_of(loans), 2024).orderBy("year").collect()
+    assert [row[1:] for row in found] == [
+        pytest.approx((year, 1, *years[year]), abs=1e-12) for year in (2025, 2026)
+    ]
+    assert found[-1].closing_balance_mn == 0
+
+
+def test_provisions_follow_the_pooled_roll_rates_of_the_product():
+    # Of 24 moves from "30-day DPD" among the loans without a type, one leads to default.
+    late = dict(loan_type=None, loan_status="30-day DPD", issue_date=day("2023-06-01"))
+    failing, lasting = loan(bank="Birch", **late), loan(tenor_years=5, **late)
+    newly_late, sound = loan(tenor_years=None), loan()
+    notices = [
+        notice(failing["loan_id"], "2025-12-31", "90+ DPD"),
+        notice(newly_late["loan_id"], "2025-12-01", "60-day DPD"),
+        notice(sound["loan_id"], "2026-01-01", "Written Off"),
+    ]
+    provided = provisions.loan_provisions(
+        loans_of([failing, lasting, newly_late, sound]), frame("loan_status_updates", notices)
+    )
+    found = [row[1:] for row in values(provided, "loan_id", "stage", "provision")]
+    over_thirty_months = pytest.approx(45_000 * (1 - (23 / 24) ** 30))
+    assert found == [(3, 45_000), (2, over_thirty_months), (2, 0), (1, 0)]
