@@ -8,8 +8,10 @@ from bankgauge.functions import scales
 from bankgauge.functions.numeric import percent, round_half_even, steady_sum
 from bankgauge.functions.periods import period_label
 from bankgauge.functions.windows import so_far
+from bankgauge.session import checkpointed
 
 MILLION = 1e6
+SUBTOTAL_KEYS = ("bank", "loan_type")
 
 
 def loan_sums() -> list[Column]:
@@ -26,10 +28,21 @@ def loan_sums() -> list[Column]:
 
 
 def loan_totals(loans: DataFrame, *keys: str) -> DataFrame:
-    """``loan_sums`` per group. Spark computes only those that the caller goes on to use."""
+    """``loan_sums`` per group, of loans or of their ``loan_subtotals``.
+
+    Spark computes only the sums that the caller goes on to use.
+    """
+    if "loan_count" in loans.columns:
+        sums = loans.drop(*SUBTOTAL_KEYS).columns
+        return loans.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
     return loans.groupBy(*keys).agg(*loan_sums())
 
 
+def loan_subtotals(loans: DataFrame) -> DataFrame:
+    """One pass over the loans that serves all totals by bank, by product or by both."""
+    return checkpointed(loan_totals(loans, *SUBTOTAL_KEYS))
+
+
 def with_bank(loans: DataFrame) -> DataFrame:
     """The loans that name their lender."""
     return loans.where(F.col("bank").isNotNull())

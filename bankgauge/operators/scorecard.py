@@ -63,9 +63,14 @@ def bank_scorecard(financials: DataFrame, loan_kpis: DataFrame) -> DataFrame:
     )
 
 
+def best_first() -> list[Column]:
+    """The order of the league: by score, and equal scores by bank name."""
+    return [F.desc("overall_health_score"), F.asc("bank")]
+
+
 def league_table(scored: DataFrame) -> DataFrame:
-    """Put a ``league_position`` first: by score, best first, and equal scores by bank name."""
-    return with_position(scored, [F.desc("overall_health_score"), "bank"], "league_position")
+    """Put a ``league_position`` first, in the order of ``best_first``."""
+    return with_position(scored, best_first(), "league_position")
 
 
 def executive_digest(scorecard: DataFrame) -> DataFrame:

@@ -27,19 +27,27 @@ def store_kpi_tables(warehouse: Warehouse) -> None:
     loans = warehouse.table("loan_portfolio")
     publish = partial(warehouse.replace, csv_copy=True)
 
+    def store_loan_kpis() -> DataFrame:
+        subtotals = credit.loan_subtotals(loans)
+        return run_together(
+            spark,
+            lambda: publish("kpi_loan_summary", credit.loan_kpis(subtotals)),
+            lambda: warehouse.replace("kpi_loan_by_type", credit.loan_type_kpis(subtotals)),
+        )[0]
+
     def store_scorecard() -> None:
         scored_on = run_together(
             spark,
             lambda: publish("kpi_financials", financials.financial_kpis(statements)),
-            lambda: publish("kpi_loan_summary", credit.loan_kpis(loans)),
+            store_loan_kpis,
         )
-        publish("bank_scorecard", scorecard.bank_scorecard(*scored_on))
+        scores = scorecard.bank_scorecard(*scored_on)
+        publish("bank_scorecard", scores, csv_order=scorecard.best_first())
 
     run_together(
         spark,
         store_scorecard,
         lambda: publish("kpi_stock_performance", market.stock_performance(prices)),
-        lambda: warehouse.replace("kpi_loan_by_type", credit.loan_type_kpis(loans)),
     )
 
 

@@ -3,12 +3,13 @@
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankgauge.operators import calendars, quality, summaries
+from bankgauge.operators.credit import loan_subtotals
 from bankgauge.operators.joins import combine
 from bankgauge.plans.lineage import Lineage
 from bankgauge.plans.loading import store_base_tables
@@ -22,12 +23,14 @@ class Summary:
     """A control summary of a base table.
 
     ``count_column`` must add up to the table's rows. A summary without one has a row per bank.
+    Summaries of a table with the same ``first_pass`` share its result, and are built from that.
     """
 
     name: str
     table: str
     build: Callable[[DataFrame], DataFrame]
     count_column: str | None
+    first_pass: Callable[[DataFrame], DataFrame] | None = None
 
 
 SUMMARIES = (
@@ -35,8 +38,16 @@ SUMMARIES = (
     Summary(
         "latest_quarter_summary", "quarterly_financials", summaries.latest_quarter_summary, None
     ),
-    Summary("loan_summary", "loan_portfolio", summaries.loan_summary, "total_loans"),
-    Summary("loan_type_summary", "loan_portfolio", summaries.loan_type_summary, "loan_count"),
+    Summary(
+        "loan_summary", "loan_portfolio", summaries.loan_summary, "total_loans", loan_subtotals
+    ),
+    Summary(
+        "loan_type_summary",
+        "loan_portfolio",
+        summaries.loan_type_summary,
+        "loan_count",
+        loan_subtotals,
+    ),
 )
 
 
@@ -51,13 +62,22 @@ def validation_report(
 
 def validate(warehouse: Warehouse) -> DataFrame:
     """Write the ``SUMMARIES`` of the stored tables as CSV, and return one check per summary."""
-    deliveries = [partial(_deliver, summary, warehouse) for summary in SUMMARIES]
+
+    @cache
+    def source(table: str, first_pass: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        return first_pass(warehouse.table(table)) if first_pass else warehouse.table(table)
+
+    deliveries = [
+        partial(_deliver, summary, source(summary.table, summary.first_pass), warehouse)
+        for summary in SUMMARIES
+    ]
     return combine(run_together(warehouse.spark, *deliveries))
 
 
-def _deliver(summary: Summary, warehouse: Warehouse) -> DataFrame:
+def _deliver(summary: Summary, source: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Whatever a summary is built from, it is checked against the table itself."""
     table = warehouse.table(summary.table)
-    rows = summary.build(table)
+    rows = summary.build(source)
     folder = warehouse.replaceable("validation", summary.name)
     write_csv(rows, folder)
     delivered = read_csv(warehouse.spark, folder, rows.schema)
