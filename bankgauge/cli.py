@@ -16,6 +16,7 @@ from bankgauge.plans.full_run import STAGE_TABLES, FullRun, ValidationFailed
 from bankgauge.session import build_session
 from bankgauge.sources import flat_files
 from bankgauge.sources.inputs import InputError, input_path, read_checked
+from bankgauge.sources.keyed_table import KeyedTable
 from bankgauge.sources.warehouse import ForeignLocation, IncompleteTable, Warehouse
 
 SHOWN_ROWS = 20
@@ -89,7 +90,8 @@ def run_job(options: argparse.Namespace) -> None:
 
 def load_feeds(options: argparse.Namespace) -> None:
     """Replace the base tables from CSV feeds that have the raw tables' columns."""
-    _show(loading.load_csv_feeds(build_session(), options.feeds, options.output))
+    spark = build_session()
+    _show(loading.load_csv_feeds(spark, options.feeds, options.output, not options.split))
 
 
 def import_files(options: argparse.Namespace) -> None:
@@ -98,7 +100,7 @@ def import_files(options: argparse.Namespace) -> None:
     if options.table == "csv_lines":
         rows = flat_files.read_delivered_lines(spark, options.files)
     else:
-        rows = flat_files.read_export(spark, options.files, options.table)
+        rows = flat_files.read_export(spark, options.files, options.table, not options.split)
     rows.write.parquet(input_path(options.into, options.table))
 
 
@@ -114,6 +116,15 @@ def merge_delivery(options: argparse.Namespace) -> None:
     _show(stored.read())
 
 
+def list_superseded(options: argparse.Namespace) -> None:
+    """Print the folders that newer versions have replaced, for your retention policy to expire."""
+    warehouse = Warehouse(build_session(), options.output)
+    merged = warehouse.files.names_in(warehouse.path("merged"))
+    for keeper in (warehouse, *[KeyedTable(warehouse, name, keys=()) for name in merged]):
+        for folder in keeper.superseded_folders():
+            print(folder)
+
+
 def run_sql(options: argparse.Namespace) -> None:
     """Query the stored tables and the summary view by name."""
     warehouse = Warehouse(build_session(), options.output)
@@ -191,12 +202,18 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--files", required=True, help="a CSV file, or a folder of them")
     convert.add_argument("--into", required=True, help=input_help)
 
+    split_help = "share each large file between tasks; no field may hold a line break"
+    for reader in (load, convert):
+        reader.add_argument("--split", action="store_true", help=split_help)
+
     merge = command("merge", merge_delivery)
     merge.add_argument("table", choices=MERGED_TABLES)
     merge.add_argument("--delivery", required=True, help="a Parquet file or folder")
     merge.add_argument("--output", required=True, help=output_help)
     merge.add_argument("--first", action="store_true", help="build the table from this delivery")
 
+    command("superseded", list_superseded).add_argument("--output", required=True, help=output_help)
+
     sql = command("sql", run_sql)
     sql.add_argument("query")
     sql.add_argument("--output", required=True, help=output_help)

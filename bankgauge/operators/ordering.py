@@ -14,7 +14,9 @@ from bankgauge.functions.windows import earlier, so_far
 from bankgauge.session import checkpointed
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, kind: str = "int"
+) -> DataFrame:
     """Number all rows 1, 2, 3 and so on along an order without ties, in a new first column."""
     sliced = _sliced(rows, order)
     # One row per partition comes back, not the rows themselves.
@@ -26,7 +28,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
         shifts.append(numbered + 1 - first_place)
         numbered += size
     position = F.col("_place") + F.lit(shifts)[F.col("_slice")]
-    return sliced.select(position.cast("int").alias(name), *rows.columns)
+    return sliced.select(position.cast(kind).alias(name), *rows.columns)
 
 
 def with_running_totals(

@@ -65,18 +65,21 @@ def bank_summary_view(
     return warehouse.database.read(SUMMARY_VIEW)
 
 
-def load_csv_feeds(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_feeds(
+    spark: SparkSession, feed_dir: str, output_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Load the base tables from CSV files in ``<feed_dir>/raw_*/``, and return the load audit.
 
     The feeds are first converted to Parquet under ``landing/``. A wrong header or an unreadable
     record therefore fails the load before any base table is touched, and that folder can serve
-    every other job as its ``data_dir``.
+    every other job as its ``data_dir``. Turn ``multi_line`` off if no field holds a line break; a
+    large file is then split between tasks.
     """
     warehouse = Warehouse(spark, output_dir)
     landing = warehouse.replaceable("landing")
 
     def land(feed: str) -> None:
-        records = read_csv(spark, f"{feed_dir}/{feed}", INPUT_SCHEMAS[feed])
+        records = read_csv(spark, f"{feed_dir}/{feed}", INPUT_SCHEMAS[feed], multi_line)
         records.write.parquet(input_path(landing, feed), mode="overwrite")
 
     run_together(spark, *[partial(land, feed) for feed in RAW_FEEDS])
@@ -126,20 +129,20 @@ def store_base_tables(source: Lineage, warehouse: Warehouse, csv_copies: bool =
     )
 
 
-def clean_everything(source: Lineage, warehouse: Warehouse) -> None:
-    """The base tables with their CSV copies, the price history's exports and the summary view."""
+def publish_prices(history: DataFrame, warehouse: Warehouse) -> None:
+    """Replace stock_prices, its CSV copy and the exports, from a stored indicator history."""
+    run_together(
+        warehouse.spark,
+        lambda: store_prices(history, warehouse),
+        lambda: export_price_history(history, warehouse),
+    )
 
-    def publish_prices() -> None:
-        history = store_price_history(source, warehouse)
-        run_together(
-            warehouse.spark,
-            lambda: store_prices(history, warehouse),
-            lambda: export_price_history(history, warehouse),
-        )
 
+def clean_everything(source: Lineage, warehouse: Warehouse) -> None:
+    """The base tables with their CSV copies, the price history's exports and the summary view."""
     run_together(
         warehouse.spark,
-        publish_prices,
+        lambda: publish_prices(store_price_history(source, warehouse), warehouse),
         lambda: store_loans(source, warehouse),
         lambda: store_financials(source, warehouse),
     )

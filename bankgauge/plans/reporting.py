@@ -12,13 +12,21 @@ from bankgauge.functions.periods import quarter_number
 from bankgauge.operators import reports
 from bankgauge.operators.forecast import forecast
 from bankgauge.operators.joins import combine
-from bankgauge.operators.scorecard import bank_scorecard
+from bankgauge.operators.scorecard import bank_scorecard, best_first
 from bankgauge.plans.lineage import Lineage
-from bankgauge.session import run_together
+from bankgauge.session import checkpointed, run_together
+from bankgauge.sources.csv_files import read_csv_in_order, write_csv
 from bankgauge.sources.warehouse import Warehouse
 
 DEFAULT_REPORT_DAY = dt.date(2025, 3, 31)
 
+LEADING_FIGURES = {
+    "bank_scorecard": "overall_health_score",
+    "institution_table": "overall_health_score",
+    "capital_adequacy": "capital_ratio_pct",
+    "asset_quality": "npa_ratio_pct",
+}
+
 
 def regulatory_report(
     spark: SparkSession,
@@ -41,6 +49,48 @@ def regulatory_report(
     return publish_report(warehouse, report_day)
 
 
+def ranked_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the scorecard and three report tables as CSV, best bank first; list their records.
+
+    The files replace those in ``csv/<name>/``. Each record comes back as it is read from them, with
+    its place, its bank and its table's leading figure.
+    """
+    source, warehouse = Lineage(spark, data_dir), Warehouse(spark, output_dir)
+    kpis, loan_kpis = run_together(
+        spark, partial(checkpointed, source.financial_kpis), partial(checkpointed, source.loan_kpis)
+    )
+    scorecard = checkpointed(bank_scorecard(kpis, loan_kpis))
+    tables = {
+        "bank_scorecard": partial(scorecard.orderBy, *best_first()),
+        **_ranked_sections(scorecard, kpis, loan_kpis),
+    }
+
+    def export(name: str) -> DataFrame:
+        rows, folder = tables[name](), warehouse.replaceable("csv", name)
+        write_csv(rows, folder)
+        figure = F.col(LEADING_FIGURES[name]).cast("double").alias("figure")
+        records = read_csv_in_order(spark, folder, rows.schema)
+        return records.select(F.lit(name).alias("export_name"), "record_no", "bank", figure)
+
+    return combine(run_together(spark, *[partial(export, name) for name in tables]))
+
+
+def _ranked_sections(
+    scorecard: DataFrame, kpis: DataFrame, loan_kpis: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to build the report tables that list the best bank first."""
+
+    def ranked(table: DataFrame) -> DataFrame:
+        scored = table.join(scorecard.select("bank", "overall_health_score"), "bank")
+        return scored.orderBy(*best_first()).select(table.columns)
+
+    return {
+        "institution_table": partial(reports.institution_table, scorecard),
+        "capital_adequacy": partial(ranked, reports.capital_adequacy(scorecard)),
+        "asset_quality": partial(ranked, reports.asset_quality(kpis, loan_kpis)),
+    }
+
+
 def publish_report(warehouse: Warehouse, report_day: dt.date) -> DataFrame:
     """Replace the day's report, built from the stored tables, and return its formatted cells.
 
@@ -50,9 +100,7 @@ def publish_report(warehouse: Warehouse, report_day: dt.date) -> DataFrame:
     kpis, loan_kpis = warehouse.table("kpi_financials"), warehouse.table("kpi_loan_summary")
     sections = {
         "executive_summary": partial(reports.executive_summary, scorecard),
-        "institution_table": partial(reports.institution_table, scorecard),
-        "capital_adequacy": partial(reports.capital_adequacy, scorecard),
-        "asset_quality": partial(reports.asset_quality, kpis, loan_kpis),
+        **_ranked_sections(scorecard, kpis, loan_kpis),
         "revenue_outlook": partial(reports.revenue_outlook, forecasts),
         "loan_book_table": partial(reports.loan_book_table, loan_kpis),
     }

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bankgauge.operators.ordering import with_position
+
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -55,6 +57,14 @@ def read_csv(
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
+def read_csv_in_order(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A folder's records with their ``record_no``, from 1, through its files in order of name."""
+    placed = read_csv(spark, folder, schema).withColumns(
+        {"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()}
+    )
+    return with_position(placed, ["_file", "_line"], "record_no", "long").drop("_file", "_line")
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The headings of the first CSV file at or below ``path``."""
     return spark.read.options(**DIALECT, recursiveFileLookup=True).csv(path).columns

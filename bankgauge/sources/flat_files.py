@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankgauge.operators.ordering import with_running_totals
+from bankgauge.session import checkpointed
 from bankgauge.sources.csv_files import read_csv, read_header
 from bankgauge.sources.inputs import InputError
 from bankgauge.sources.schemas import INPUT_SCHEMAS, TEXT, schema
@@ -46,22 +47,29 @@ HEADINGS = {
 }
 
 
-def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Well-formed CSV files with the senders' ``HEADINGS``, as rows of an input table.
 
     Columns are found by heading, and any others are ignored. Each record gets a new id that rises
     through its file, and the file's modification time as its arrival. So of two records for one
-    key, the one in the newer file wins, and within a file the later one.
+    key, the one in the newer file wins, and within a file the later one. Turn ``multi_line`` off
+    if no field holds a line break; a large file is then split between tasks.
     """
     columns, headings = INPUT_SCHEMAS[table], HEADINGS[table]
     header = read_header(spark, path)
     if missing := [heading for heading in headings if heading not in header]:
         raise InputError(f"{path} lacks the columns {', '.join(missing)}")
     kinds = {heading: columns[name].dataType for heading, name in headings.items()}
-    records = read_csv(spark, path, schema(**{name: kinds.get(name, TEXT) for name in header}))
+    layout = schema(**{name: kinds.get(name, TEXT) for name in header})
+    records = read_csv(spark, path, layout, multi_line).withColumn("_file", F.col("_metadata"))
+    if not multi_line:
+        # Spark takes the pieces of a file in order of size, so they must be put back in line.
+        place = ["_file.file_path", "_file.file_block_start", "_place"]
+        placed = records.withColumn("_place", F.monotonically_increasing_id())
+        records = checkpointed(placed.orderBy(*place))
     values = {
         columns.names[0]: F.monotonically_increasing_id(),
-        "received_at": F.col("_metadata.file_modification_time"),
+        "received_at": F.col("_file.file_modification_time"),
         **{name: F.col(heading) for heading, name in headings.items()},
     }
     return records.select(*[values[name].alias(name) for name in columns.names])

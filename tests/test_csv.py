@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from bankgauge.plans import deliveries, loading
+from bankgauge.plans import deliveries, loading, reporting
 from bankgauge.sources import csv_lines, flat_files
 from bankgauge.sources.csv_files import read_csv, write_csv, write_csv_by_key
 from bankgauge.sources.inputs import InputError, read_input
 from bankgauge.sources.schemas import INPUT_SCHEMAS, RAW_FEEDS
 from tests.compare import assert_same_rows, specified, values
-from tests.samples import day, delivered, frame, instant, quote
+from tests.samples import add_files, day, delivered, frame, instant, loan, quote, statement
 
 AWKWARD_TEXTS = [
     " padded ",
@@ -153,6 +153,39 @@ def test_an_export_is_read_by_heading_and_later_records_count_as_newer(spark, tm
         flat_files.read_export(spark, str(tmp_path), "raw_loans")
 
 
+def test_large_files_can_be_split_between_tasks(spark, tmp_path, settings, warehouse):
+    header = "Bank,Date,Ticker,Open,High,Low,Close,Volume,Daily_Return\n"
+    records = "".join(f"A,2024-01-02,T,1,1,1,{close},9,0.1\n" for close in range(2_000))
+    (tmp_path / "export.csv").write_text(header + records)
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    prices = flat_files.read_export(spark, f"{tmp_path}/export.csv", "raw_prices", multi_line=False)
+    assert [close for _, close in values(prices, "quote_id", "close_price")] == list(range(2_000))
+
+    write_csv(prices.coalesce(1), f"{tmp_path}/raw_prices")
+    for feed in ("raw_financials", "raw_loans"):
+        write_csv(frame(feed, []), f"{tmp_path}/{feed}")
+    loading.load_csv_feeds(spark, str(tmp_path), warehouse.root, multi_line=False)
+    landed = spark.read.parquet(warehouse.path("landing", "raw_prices.parquet"))
+    assert len(landed.inputFiles()) > 5
+    assert_same_rows(landed, prices)
+
+
+def test_ranked_exports_keep_their_order_and_awkward_names(spark, tmp_path, settings, warehouse):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    banks = ["", " Alder ", 'Birch, "the"\r\nBank', "Cedar\nCo", "alder", "Élan"]
+    rows = [statement(bank=bank) for bank in banks] + [statement(bank="A", roe_pct=1.0)]
+    data_dir = add_files(
+        tmp_path, raw_financials=rows, raw_loans=[loan(bank=row["bank"]) for row in rows]
+    )
+    for _ in range(2):
+        exports = reporting.ranked_exports(spark, data_dir, warehouse.root)
+    assert values(exports, "export_name", "record_no", "bank") == [
+        (name, place, bank or None)
+        for name in sorted(reporting.LEADING_FIGURES)
+        for place, bank in enumerate([*banks, "A"], 1)
+    ]
+
+
 def test_delivered_lines_are_numbered_even_when_a_file_is_split(spark, tmp_path: Path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     files = {("loans", "a +b.csv"): 1_500, ("loans", "c.csv"): 3, ("prices", "c.csv"): 2}
