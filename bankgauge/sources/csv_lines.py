@@ -69,15 +69,18 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def delivered_statements(lines: DataFrame) -> DataFrame:
-    """The accepted statement lines as raw_financials rows.
+    """The accepted statement lines as raw_financials rows."""
+    return as_raw(parse_feed(lines, FINANCIALS).where(F.col("outcome") == ACCEPTED), FINANCIALS)
+
+
+def as_raw(records: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's accepted records as rows of its raw table, with the line id as their id.
 
     Lines carry no arrival time, so all get the same one and the highest line id is the latest.
     """
-    accepted = parse_feed(lines, FINANCIALS).where(F.col("outcome") == ACCEPTED)
-    filed = accepted.withColumns(
-        {"filing_id": F.col("line_id"), "received_at": F.timestamp_seconds(F.lit(0))}
-    )
-    return filed.select(*INPUT_SCHEMAS["raw_financials"].names)
+    names = INPUT_SCHEMAS[f"raw_{feed.name}"].names
+    added = {names[0]: F.col("line_id"), "received_at": F.timestamp_seconds(F.lit(0))}
+    return records.withColumns(added).select(*names)
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:
