@@ -21,6 +21,10 @@ ERROR_RATE = 1 / 32
 LARGEST_CASCADE_BYTES = 32 * 1024 * 1024
 
 
+class CascadeTooLarge(ValueError):
+    """The cascade would be too large to send to every task."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """A bit array as 64-bit words, in which every key sets ``hashes`` bits."""
@@ -58,8 +62,8 @@ def build_cascade(
     listed: DataFrame,
     universe: DataFrame,
     universe_size: int,
-    error_rate: float = ERROR_RATE,
     largest_bytes: int = LARGEST_CASCADE_BYTES,
+    error_rate: float = ERROR_RATE,
 ) -> BloomCascade:
     """The cascade that tells the ``listed`` keys from all others in ``universe``.
 
@@ -75,7 +79,7 @@ def build_cascade(
         hashes = max(1, round(-math.log2(rate)))
         length = math.ceil(count * hashes / math.log(2) / WORD_BITS)
         if (length + sum(len(level.words) for level in levels)) * WORD_BITS > largest_bytes * 8:
-            raise ValueError(f"The list needs a cascade of more than {largest_bytes} bytes")
+            raise CascadeTooLarge(f"The list needs a cascade of more than {largest_bytes} bytes")
         level = _fill(encoded, length, hashes, seed=len(levels))
         mistaken = others.where(level.might_hold(F.col("key")))
         if not levels:

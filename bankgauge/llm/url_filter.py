@@ -12,9 +12,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankgauge.llm.bloom_cascade import LARGEST_CASCADE_BYTES, build_cascade
+from bankgauge.llm.bloom_cascade import LARGEST_CASCADE_BYTES, CascadeTooLarge, build_cascade
 from bankgauge.llm.expressions import ascii_lower
 from bankgauge.llm.frames import packed, unpacked
+from bankgauge.operators.joins import salted_join
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -44,7 +45,7 @@ def judge_urls(
     default: str = ALLOW,
     largest_bytes: int = LARGEST_CASCADE_BYTES,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row with a ``url``.
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with ``page_id`` and ``url``.
 
     ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains if the
     URL's path starts with the rule's. The longest fitting rule wins; on a tie a block does, then
@@ -53,25 +54,39 @@ def judge_urls(
     A URL that is null or has no ``://`` has an empty host and path, which no rule fits. Ports and
     user names stay part of the host. Repeated rows are each judged. A rule with a null path fits
     every path; one without a host or a known verdict, or whose path doesn't start with a slash, is
-    ignored. ``largest_bytes`` bounds the cascade; the default holds some ten million rules.
+    ignored. ``largest_bytes`` bounds the cascade, which every task gets; the default holds
+    several million rules. A longer list is joined instead, with the same result.
     """
     usable = _usable(rules)
-    located = packed(pages, host=host_of(F.col("url")), path=path_of(F.col("url")))
+    url = F.col("url")
+    located = packed(pages, id=F.col("page_id"), host=host_of(url), path=path_of(url))
     shapes = _shapes(usable)
     spellings = F.transform(_constant(shapes, "verdict string, labels int, reach int"), _spell)
-    cascade = build_cascade(
-        usable.select(F.concat("verdict", "host", "path").alias("key")),
-        located.select(F.explode(F.transform(spellings, _key)).alias("key")),
-        universe_size=pages.count() * len(shapes),
-        largest_bytes=largest_bytes,
-    )
-    winner = F.array_max(F.filter(spellings, lambda spelling: cascade.holds(_key(spelling))))
-    judged = located.withColumn("winner", winner).withColumns(
+    listed = usable.select(F.concat("verdict", "host", "path").alias("key"))
+    universe = located.select(F.explode(F.transform(spellings, _key)).alias("key"))
+    try:
+        cascade = build_cascade(listed, universe, pages.count() * len(shapes), largest_bytes)
+    except CascadeTooLarge:
+        decided = _joined(located, spellings, listed)
+    else:
+        fitting = F.filter(spellings, lambda spelling: cascade.holds(_key(spelling)))
+        decided = located.withColumn("winner", F.array_max(fitting))
+    judged = decided.withColumns(
         {"rule": F.col("winner.rule"), "verdict": F.coalesce("winner.verdict", F.lit(default))}
     )
     return unpacked(judged, "host", "path", "rule", "verdict")
 
 
+def _joined(located: DataFrame, spellings: Column, listed: DataFrame) -> DataFrame:
+    """Add the ``winner`` by salted joins, for a list of rules too long to send to every task."""
+    places = located.select("host", "path", F.concat("host", "path").alias("place")).distinct()
+    spelt = places.withColumn("spelling", F.explode(spellings))
+    keyed = spelt.withColumn("key", _key(F.col("spelling")))
+    fitting = salted_join(keyed, listed.distinct(), ["key"], spread_by="place")
+    winners = fitting.groupBy("host", "path").agg(F.max("spelling").alias("winner"))
+    return salted_join(located, winners, ["host", "path"], spread_by="id", how="left")
+
+
 def _usable(rules: DataFrame) -> DataFrame:
     tidy = rules.select(
         "verdict",

@@ -13,7 +13,7 @@ from tests.llm.corpus import column, folder, numbered, specified
 
 CASES = [
     ("http://a.net/x", "a.net", "/x", "net/", "block"),
-    ("https://WWW.Example.NET/en/1?q=/de/#top", "www.example.net", "/en/1", "example.net/en/", "allow"),
+    ("http://M.Example.NET/en/1?q=/de/#a", "m.example.net", "/en/1", "example.net/en/", "allow"),
     ("https://myexample.net/en/1", "myexample.net", "/en/1", "net/", "block"),
     ("https://example.net/EN/1", "example.net", "/EN/1", "net/", "block"),
     ("https://example.net/en", "example.net", "/en", "net/", "block"),
@@ -70,6 +70,7 @@ def test_many_rules_agree_with_trying_each_and_need_no_join(spark, capsys):
     judged.explain()
     plan = capsys.readouterr().out
     assert "Join" not in plan and "Exchange" not in plan
+    assert_same_rows(judge_urls(pages, rule_table(spark, rules), largest_bytes=64), judged)
 
 
 def test_later_levels_undo_every_mistake_of_a_sloppy_first(spark):
