@@ -11,7 +11,10 @@ INLINE_TAGS = frozenset(
     rt ruby s samp small span strike strong sub sup time tt u var wbr
     """.split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag closes, besides a paragraph.
 CLOSED_BY = {
@@ -37,14 +40,18 @@ FURNITURE_WORDS = frozenset(
     """.split()
 )
 
+# The fewer words that do so for an article, whose classes often list what comes with it.
+SIDE_ARTICLE_WORDS = frozenset("ad advert comment promo related reply sponsored teaser".split())
+
 # Classes such as "has-sidebar" or "tag-cookies" describe an element; they don't say what it is.
 DESCRIBING_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
 
 # Deeper elements are read as part of their ancestor, much as browsers do.
 DEEPEST_NESTING = 200
 
-# A child is matched within this many places of where it would be, counted from either end.
-FARTHEST_SHIFT = 16
+# Rows of siblings that make more pairs than this are matched in stretches.
+MOST_SIBLING_PAIRS = 4096
+SIBLINGS_PER_STRETCH = 16
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -74,14 +81,21 @@ class Element:
     furniture: bool = False
     children: list["Element"] = field(default_factory=list)
 
+    def lineage(self) -> list["Element"]:
+        """This element and all those around it, from the inside out."""
+        lineage = [self]
+        while lineage[-1].parent:
+            lineage.append(lineage[-1].parent)
+        return lineage
+
 
 @dataclass(slots=True)
 class Block:
-    """A run of text directly inside an element, and how many of its characters are in links."""
+    """A run of text directly inside an element, and the share of it, spaces aside, in links."""
 
     element: Element
     text: str
-    linked: int
+    linked_share: float
 
 
 # An element as (label, number, children), numbered in page order.
@@ -98,15 +112,15 @@ def parse(page: str) -> tuple[Element, list[Block]]:
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            blocks.append(Block(open_elements[-1], text, linked))
+            blocks.append(Block(open_elements[-1], text, linked / (len(text) - text.count(" "))))
         pieces.clear()
         linked = 0
 
-    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", page)) + [None] * _MARKUP.groups
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", page)) + [None] * _MARKUP.groups
     for text, _, end, tag, attributes in zip(*[iter(parts)] * (_MARKUP.groups + 1)):
         if text and not hidden_inline:
             pieces.append(html.unescape(text))
-            linked += len(pieces[-1].strip()) if in_link else 0
+            linked += sum(map(len, pieces[-1].split())) if in_link else 0
         if not tag or (tag := tag.lower()) in ("html", "head", "body"):
             continue
         if tag == "br":
@@ -116,8 +130,8 @@ def parse(page: str) -> tuple[Element, list[Block]]:
                 in_link = not end and "href" in attributes.lower()
             if hidden_inline[-1:] == [tag]:
                 hidden_inline = hidden_inline[:-1] if end else [*hidden_inline, tag]
-            elif not (end or hidden_inline or tag in VOID_TAGS) and _describe(tag, attributes)[1]:
-                hidden_inline = [tag]
+            elif not (end or hidden_inline or tag in VOID_TAGS or open_elements[-1].tag == "pre"):
+                hidden_inline = [tag] if _describe(tag, attributes)[1] else []
         else:
             if pieces:
                 end_block()
@@ -136,6 +150,10 @@ def _open(open_elements: list[Element], tag: str, attributes: str) -> None:
     while open_elements[-1].tag in closed:
         open_elements.pop()
     if len(open_elements) <= DEEPEST_NESTING:
+        if tag == "main":
+            # Whatever they are called, the elements around the main area only lay the page out.
+            for around in open_elements:
+                around.furniture = False
         parent = open_elements[-1]
         label, furniture = _describe(tag, attributes)
         parent.children.append(Element(tag, label, parent, furniture or parent.furniture))
@@ -156,10 +174,12 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
         return tag, tag in FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
+    # A heading's id repeats its text.
+    naming = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    names = [name for key in naming for name in values.get(key, "").split()]
     label = ".".join([tag, *_NAME_PART.findall(names[0])]) if names else tag
-    named_furniture = tag not in ("article", "main") and any(
-        word.lower() in FURNITURE_WORDS
+    named_furniture = any(
+        word.lower() in (SIDE_ARTICLE_WORDS if tag in ("article", "main") else FURNITURE_WORDS)
         for name in names
         if not DESCRIBING_CLASS.search(name)
         for word in _NAME_PART.findall(name)
@@ -180,8 +200,9 @@ def skeleton(root: Element) -> tuple[Skeleton, dict[Element, int]]:
         number = numbers[element] = len(numbers)
         children: list[Skeleton] = []
         for child in () if element.furniture else element.children:
-            if children and not (child.children or children[-1][2]) and child.label == children[-1][0]:
-                numbers[child] = children[-1][1]
+            last_label, last_number, last_children = children[-1] if children else (None, 0, [])
+            if child.label == last_label and not (child.children or last_children):
+                numbers[child] = last_number
             else:
                 children.append(outline(child))
         return element.label, number, children
@@ -192,19 +213,19 @@ def skeleton(root: Element) -> tuple[Skeleton, dict[Element, int]]:
 def match_trees(ours: Skeleton, theirs: Skeleton) -> list[tuple[int, int]]:
     """Pairs of node numbers by simple tree matching (Yang, 1991).
 
-    That is the largest matching that keeps labels, parents and the order of siblings. In very long
-    rows of siblings only those near the same place are tried, which keeps the time linear.
+    That is the largest matching that keeps labels, parents and the order of siblings. Very long
+    rows of siblings are matched stretch by stretch, and end to end, which keeps the time linear.
     """
     (label, number, children), (their_label, their_number, their_children) = ours, theirs
     if label != their_label:
         return []
     pairs = [(number, their_number)]
-    if len(children) * len(their_children) <= (4 * FARTHEST_SHIFT) ** 2:
+    if len(children) * len(their_children) <= MOST_SIBLING_PAIRS:
         return pairs + _match_siblings(children, their_children)
-    tail = min(len(children), len(their_children), 2 * FARTHEST_SHIFT) // 2
+    tail = min(len(children), len(their_children), 2 * SIBLINGS_PER_STRETCH) // 2
     head, their_head = len(children) - tail, len(their_children) - tail
-    for start in range(0, min(head, their_head), FARTHEST_SHIFT):
-        stop = start + FARTHEST_SHIFT
+    for start in range(0, min(head, their_head), SIBLINGS_PER_STRETCH):
+        stop = start + SIBLINGS_PER_STRETCH
         pairs += _match_siblings(
             children[start : min(stop, head)], their_children[start : min(stop, their_head)]
         )

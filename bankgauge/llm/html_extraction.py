@@ -10,12 +10,14 @@ as such is left out, and a marked article is taken to be the content.
 """
 
 import json
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from bankgauge.llm.dom import Block, Element, match_trees, parse, skeleton
+from bankgauge.llm.dom import HEADING_TAGS, Block, Element, match_trees, parse, skeleton
 from bankgauge.llm.frames import stored, unpacked
 from bankgauge.llm.training import decoded
 from bankgauge.llm.url_filter import host_of
@@ -24,7 +26,6 @@ from bankgauge.session import checkpointed
 
 # Elements that divide a page into areas, as opposed to those that structure a text.
 CONTAINER_TAGS = frozenset({"", "center", "div", "main", "td"})
-HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # The pattern is the page with the most kinds of element, among those of this size if there are any.
 LARGEST_PATTERN_BYTES = 256 * 1024
@@ -33,10 +34,31 @@ KIND_OF_ELEMENT = r"""<[a-zA-Z]++(?: class=["']?[a-zA-Z]++)?"""
 # Outside an article, a run of text with more than this share in links is a menu entry.
 MOST_LINKED_SHARE = 0.7
 
-ALIGNED_PAGE = """
-    slots array<int>,
-    blocks array<struct<text string, slot int, containers array<int>, pinned boolean, prose boolean>>
-"""
+
+class AlignedBlock(NamedTuple):
+    """A run of text, and where it lies in its host's pattern, as far as it could be matched."""
+
+    text: str
+    slot: int | None
+    containers: list[int]
+    # The container of a plain paragraph or heading; none for text in a box of its own.
+    home: int | None
+    # Whether the page's markup shows it to be within the content, and to be its running text.
+    pinned: bool
+    prose: bool
+
+
+ALIGNED_BLOCK = pa.struct(
+    {
+        "text": pa.string(),
+        "slot": pa.int32(),
+        "containers": pa.list_(pa.int32()),
+        "home": pa.int32(),
+        "pinned": pa.bool_(),
+        "prose": pa.bool_(),
+    }
+)
+ALIGNED_PAGE = pa.struct({"slots": pa.list_(pa.int32()), "blocks": pa.list_(ALIGNED_BLOCK)})
 
 
 def extract_main_text(
@@ -50,7 +72,8 @@ def extract_main_text(
     A text is template if it fills its slot on ``constant_share`` of the host's pages, and on at
     least ``fewest_pages``. Pages with the same content count once, so copies of an article don't
     turn it into template. Nor are the plain paragraphs and headings of a marked article ever
-    template. The content's container holds ``content_share`` of the host's varying text.
+    template. The content's container holds ``content_share`` of the host's varying text. Headlines,
+    and plain paragraphs directly in the containers around that one, count as content too.
 
     Character references are decoded, and white space and the gaps between blocks become one space.
     Null or empty HTML gives an empty text. Broken markup is read as far as it goes. A page without
@@ -73,9 +96,12 @@ def extract_main_text(
 
     def is_content(block: Column) -> Column:
         constant = F.array_contains("template", _filling(block)) & ~block["prose"]
+        # Containers with most of the text are nested, so the last in page order is the innermost.
+        region = F.array_max("regions")
         astray = (
-            F.array_contains("slots", F.col("region"))
-            & ~F.array_contains(block["containers"], F.col("region"))
+            F.array_contains("slots", region)
+            & ~F.array_contains(block["containers"], region)
+            & ~F.array_contains("regions", block["home"]).eqNullSafe(True)
             & ~block["pinned"]
         )
         return ~F.coalesce(constant | astray, F.lit(False))
@@ -106,59 +132,65 @@ def _patterns(pages: DataFrame) -> DataFrame:
 
 def _align(page: Column, pattern: Column) -> Column:
     """The pattern's ``slots`` that the page has, and the ``blocks`` that may be its content."""
-    numbers = pa.list_(pa.int32())
-    block = {"text": pa.string(), "slot": pa.int32(), "containers": numbers}
-    flags = {"pinned": pa.bool_(), "prose": pa.bool_()}
-    result = pa.struct({"slots": numbers, "blocks": pa.list_(pa.struct(block | flags))})
 
-    @F.arrow_udf(ALIGNED_PAGE)
+    @F.arrow_udf(from_arrow_type(ALIGNED_PAGE))
     def align(pages: pa.Array, patterns: pa.Array) -> pa.Array:
-        pairs = zip(pages, patterns)
-        return pa.array([_aligned(decoded(a.as_py()), b.as_py()) for a, b in pairs], result)
+        texts = (decoded(each.as_py()) for each in pages)
+        return pa.array(list(map(_aligned, texts, patterns.to_pylist())), ALIGNED_PAGE)
 
     return align(page.cast("binary"), pattern)
 
 
-def _aligned(page: str, pattern: str | None) -> tuple[list[int], list[tuple]]:
+def _aligned(page: str, pattern: str | None) -> tuple[list[int], list[AlignedBlock]]:
     root, blocks = parse(page)
     outline, numbers = skeleton(root)
     slots = dict(match_trees(outline, json.loads(pattern))) if pattern else {}
-    described = []
-    for block, lineage, in_article in _candidates(blocks):
-        element = block.element
-        around = [numbers[each] for each in lineage if each.tag in CONTAINER_TAGS]
-        containers = [slots[number] for number in around if number in slots]
-        pinned = in_article or element.tag == "h1"
-        plain = element.label == element.tag != "div" or element.tag in HEADING_TAGS
-        slot = slots.get(numbers[element])
-        described.append((block.text, slot, containers, pinned, in_article and plain))
-    return list(slots.values()), described
-
-
-def _candidates(blocks: list[Block]) -> list[tuple[Block, list[Element], bool]]:
-    """The blocks that the page's own markup leaves, each with its elements from the inside out."""
-    found = []
-    for block in blocks:
-        if not block.element.furniture:
-            lineage = [block.element]
-            while lineage[-1].parent:
-                lineage.append(lineage[-1].parent)
-            found.append((block, lineage, [element.tag for element in lineage]))
-    area = next((tag for tag in ("article", "main") if any(tag in each[2] for each in found)), "")
-
-    def belongs(block: Block, tags: list[str]) -> bool:
-        if area not in tags:
-            return False
-        # Some sites wrap a whole page in a form, so only what lies inside the area counts.
-        inside = tags[: len(tags) - 1 - tags[::-1].index(area)]
-        if "form" in inside or "header" in inside and not (area and tags[0] in HEADING_TAGS):
-            return False
-        if area == "article":
-            # An article within an article is a comment on it.
-            return "article" not in inside
-        return block.linked <= MOST_LINKED_SHARE * len(block.text)
-
-    return [(block, up, area == "article") for block, up, tags in found if belongs(block, tags)]
+    visible = [(block, block.element.lineage()) for block in blocks if not block.element.furniture]
+    areas = _main_areas([lineage for _, lineage in visible]) or {root}
+    in_article = any(area.tag == "article" for area in areas)
+
+    aligned = []
+    for block, lineage in visible:
+        if _may_be_content(block, lineage, areas):
+            element = block.element
+            around = [slots.get(numbers[each]) for each in lineage if each.tag in CONTAINER_TAGS]
+            plain = element.label == element.tag != "div" or element.tag in HEADING_TAGS
+            aligned.append(
+                AlignedBlock(
+                    block.text,
+                    slots.get(numbers[element]),
+                    containers=[slot for slot in around if slot is not None],
+                    home=around[0] if plain else None,
+                    pinned=in_article or element.tag == "h1",
+                    prose=in_article and plain,
+                )
+            )
+    return list(slots.values()), aligned
+
+
+def _main_areas(lineages: list[list[Element]]) -> set[Element]:
+    """The outermost articles with a headline; else all outermost articles; else the main areas."""
+    headlines = [lineage for lineage in lineages if lineage[0].tag == "h1"]
+    for tag, among in (("article", headlines), ("article", lineages), ("main", lineages)):
+        nested = ([element for element in lineage if element.tag == tag] for lineage in among)
+        if areas := {elements[-1] for elements in nested if elements}:
+            return areas
+    return set()
+
+
+def _may_be_content(block: Block, lineage: list[Element], areas: set[Element]) -> bool:
+    depth = next((depth for depth, element in enumerate(lineage) if element in areas), None)
+    if depth is None:
+        return False
+    # Some sites wrap a whole page in a form, so only what lies inside the area counts.
+    area, inside = lineage[depth].tag, [element.tag for element in lineage[:depth]]
+    is_title = bool(area) and block.element.tag in HEADING_TAGS
+    if "form" in inside or ("header" in inside and not is_title):
+        return False
+    if area == "article":
+        # An article within an article is a comment on it.
+        return "article" not in inside
+    return block.linked_share <= MOST_LINKED_SHARE
 
 
 def _filling(block: Column) -> Column:
@@ -169,7 +201,7 @@ def _filling(block: Column) -> Column:
 def _wrappers(
     aligned: DataFrame, fewest_pages: int, constant_share: float, content_share: float
 ) -> DataFrame:
-    """Per host: the fillings that are its ``template``, and the slot of its content ``region``."""
+    """Per host: the fillings that are its ``template``, and the ``regions`` around its content."""
     measured = F.transform(
         "blocks",
         lambda block: F.struct(
@@ -211,7 +243,6 @@ def _wrappers(
         .groupBy("host")
         .agg(F.collect_list(F.struct("slot", "length")).alias("held"), F.max("length").alias("all"))
     )
-    # Containers with most of the text are nested, so the last in page order is the innermost.
     ample = F.filter("held", lambda each: each["length"] >= content_share * F.col("all"))
-    regions = held.select("host", F.array_max(ample["slot"]).alias("region"))
+    regions = held.select("host", ample["slot"].alias("regions"))
     return regions.join(templates, "host", "full")

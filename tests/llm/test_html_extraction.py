@@ -2,7 +2,6 @@
 
 import html
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,17 +14,23 @@ SINGLE_PAGES = {
     "": "",
     "just text": "just text",
     "<p>a &amp;lt; b&nbsp;&#233;&#x41; &bogus; 1 < 2</p>": "a &lt; b éA &bogus; 1 < 2",
-    "<p>un<b>broken</b>\n\t word<br>next<p><i>never closed<div>last": "unbroken word next never closed last",
-    "<title>t</title><style>p{}</style><SCRIPT>'</p>'</SCRIPT><!-- <p>c</p> --><p title='a>b'>kept": "kept",
+    "<p>un<b>broken</b>\n\t a<br>b<p><i>never closed<div>c": "unbroken a b never closed c",
+    "<title>x</title><style>p{}</style><SCRIPT>'</p>'</SCRIPT>kept": "kept",
+    "<!DOCTYPE html><!-- <p>x</p> --><p title='a>b'>kept": "kept",
     "<p>before<script>never closed<p>hidden": "before",
     "<header>Site</header><nav>Home</nav><p>body</p><aside>x</aside><footer>y</footer>": "body",
-    "<div class='cookie-banner'>x</div><div id=mainMenu>y</div><div class=has-sidebar>body</div>": "body",
+    "<div class='cookie-banner'>x</div><div id=mainMenu>y</div><div class=has-sidebar>a": "a",
     "<p>body <span class=ad><span>buy</span> now</span>goes on</p><p hidden>x": "body goes on",
-    "<div><a href=/>One</a> <a href=/>Two</a></div><p>See <a href=/>this</a> for more": "See this for more",
+    "<h2 id=related-work>a</h2><pre><span class=comment># b</span></pre>": "a # b",
+    "<div><a href=/>x</a> <a href=/>y</a></div><p>See <a href=/>this</a> too": "See this too",
     "<p>outside</p><main><h1>Title</h1><form>Name <input></form><p>body</main>": "Title body",
+    "<div class=content-sidebar-wrap><main>body</main><div>x</div></div>": "body",
     "<form><p>outside</p><article><p><a href=/>all link</a></article></form>": "all link",
-    "<article><header><h1>Title</h1></header><p>body</p><article>a remark</article></article>": "Title body",
-    "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><div class=comments>x</div>e": "a b c d e",
+    "<article><header><h1>a</h1></header><p>b</p><article>x</article></article>": "a b",
+    "<article><h2>x</h2></article><article><h1>a</h1>b</article>": "a b",
+    "<article class=comments-open>a</article><article class=comment>x</article>": "a",
+    "<article><ul><li>a<li>b</ul><table><tr><td>c</table><div class=comments>x</div>d": "a b c d",
+    "<div><p>Lead</p><div><p>and a far longer body</p></div></div>": "Lead and a far longer body",
     "<div>" * 5000 + "deep": "deep",
 }
 
