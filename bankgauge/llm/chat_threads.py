@@ -49,7 +49,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
             heads, ["conversation"], [F.asc_nulls_last("turn"), "message"], ["one"]
         ).select("conversation", "message", F.col("running_one").alias("message_no"))
     )
-    numbered = keyed.dropDuplicates(["message"]).join(numbers.drop("conversation"), "message")
+    hashed = keyed.select("message", _passages(F.col("text")).alias("passages"))
+    numbered = hashed.dropDuplicates(["message"]).join(numbers, "message")
     previous = F.nullif(F.col("message_no") - 1, F.lit(0))
     replies = checkpointed(
         numbers.join(_quoted_parents(numbered), ["conversation", "message_no"], "left").select(
@@ -99,9 +100,7 @@ def format_threads(
 
 def _quoted_parents(numbered: DataFrame) -> DataFrame:
     """The ``parent`` of every message for which quotations show one."""
-    found = checkpointed(
-        numbered.select("conversation", "message_no", _passages(F.col("text")).alias("passages"))
-    ).select("conversation", "message_no", F.inline("passages"))
+    found = checkpointed(numbered).select("conversation", "message_no", F.inline("passages"))
     # A passage belongs to the first who wrote it, so a stock phrase never multiplies rows.
     originals = (
         found.where(F.col("level") == 0)
@@ -155,10 +154,9 @@ def _threads(replies: DataFrame) -> DataFrame:
     while (state := checkpointed(state)).where(~F.col("arrived")).count():
         ahead = state.toDF("conversation", "thread", "onward", "further", "then_arrived")
         jumped = state.where(~F.col("arrived")).join(ahead, ["conversation", "thread"])
+        distance = F.col("position") + F.col("further")
         state = state.where("arrived").union(
-            jumped.select(
-                "conversation", number, "onward", F.col("position") + F.col("further"), "then_arrived"
-            )
+            jumped.select("conversation", number, "onward", distance, "then_arrived")
         )
     return state.drop("arrived")
 

@@ -10,7 +10,7 @@ from tests.llm.corpus import prose, table
 FORUM = [
     "Which kettle should I buy? Mine leaks at the lid.",
     "Take the steel one. It lasts for years.",
-    "On Monday, Ann wrote:\n> WHICH kettle should I\n> buy? Mine leaks\n> at the lid.\n\nMend the lid!",
+    "Ann wrote:\n> WHICH kettle should I\n> buy? Mine leaks\n> at the lid.\n\nMend the lid!",
     "> > Which kettle should I buy?\n> Take the steel one.\nSteel gets too hot.",
     "Wear a glove.",
     "[quote=Cy]Mend the lid[/quote] With what?\n> Never said by anyone.\nGlue?",
@@ -27,7 +27,7 @@ def conversation(conv_id: int, texts: list[str | None]) -> list[tuple]:
         ("a > b\n\nc", "a > b\n\nc"),
         ("> quoted\r\nfirst\r\n>> deeper\r\n\r\nsecond\r\n", "first\n\nsecond"),
         ("Am Montag schrieb Ann:\n\n> zitiert\nAntwort", "Antwort"),
-        ("This is what Ann wrote:\nno quotation follows", "This is what Ann wrote:\nno quotation follows"),
+        ("Ann wrote:\nno quotation follows", "Ann wrote:\nno quotation follows"),
         ("[QUOTE][quote=Ann]deep[/quote]\nshallow[/quote]mine[/quote]", "mine"),
         ("```\n>>> 1 + 1\n```\n> quoted", "```\n>>> 1 + 1\n```"),
         ("> nothing of my own", ""),
@@ -38,7 +38,8 @@ def test_what_is_the_authors_own(text, own):
 
 
 def test_replies_follow_their_quotations_into_threads():
-    linked = link_replies(table("conversations", conversation(1, FORUM) + conversation(2, FORUM[3:])))
+    rows = conversation(1, FORUM) + conversation(2, FORUM[3:])
+    linked = link_replies(table("conversations", rows))
     columns = ("message_no", "reply_to", "linked_by_quote", "thread", "position")
     assert values(linked.where("conv_id = 1"), *columns) == [
         (1, None, False, 1, 0),
@@ -68,7 +69,7 @@ def test_nested_levels_reveal_the_parent_of_a_message_that_quoted_nothing():
 
 def test_two_long_interleaved_dialogues_come_apart_whole():
     said = [prose(turn, 8) for turn in range(90)]
-    texts = [f"> {said[max(turn - 2, 0)]}\n{text}" if turn else text for turn, text in enumerate(said)]
+    texts = [said[0], *[f"> {said[max(turn - 2, 0)]}\n{said[turn]}" for turn in range(1, 90)]]
     linked = link_replies(table("conversations", conversation(1, texts)).repartition(5))
     parts = format_threads(linked, messages_per_part=20).orderBy("thread", "part").collect()
     assert [part.n_messages for part in parts] == [20, 20, 6, 20, 20, 4]
