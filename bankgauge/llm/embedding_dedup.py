@@ -17,7 +17,7 @@ from bankgauge.llm.frames import packed, unpacked
 from bankgauge.llm.lattice import LatticeHash
 from bankgauge.llm.linking import BLOCK_NODES, link_items
 
-VECTORS_PER_BATCH = 256
+VECTORS_PER_BATCH = 1024
 BYTES_PER_COMPONENT = 8
 
 
@@ -73,22 +73,25 @@ def _cells(vectors: DataFrame, lattice: LatticeHash) -> DataFrame:
     """A row for each cell that a vector lies in or next to, with cells apart for each label."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for alike in _groups(batch["vector"].value_lengths()):
-                for start in range(0, len(alike), VECTORS_PER_BATCH):
-                    rows = batch.take(alike[start : start + VECTORS_PER_BATCH])
-                    cells = lattice.cells(_units(rows["vector"]))
-                    yield pa.record_batch(
-                        {
-                            "node": np.repeat(rows["node"].to_numpy(), cells.shape[1]),
-                            "bucket": (cells + rows["space"].to_numpy()[:, None]).reshape(-1),
-                        }
-                    )
+        for rows in _of_one_length(batches):
+            units, spaces = _units(rows["vector"]), rows["space"].to_numpy()[:, None]
+            nodes = np.repeat(rows["node"].to_numpy(), lattice.probes + 1)
+            for table in range(lattice.tables):
+                buckets = lattice.cells(units, table) + spaces
+                yield pa.record_batch({"node": nodes, "bucket": buckets.reshape(-1)})
 
     flat = vectors.select("node", F.xxhash64("content.space").alias("space"), "content.vector")
     return flat.mapInArrow(locate, "node long, bucket long")
 
 
+def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches whose vectors make a matrix."""
+    for batch in batches:
+        for alike in _groups(batch["vector"].value_lengths()):
+            for start in range(0, len(alike), VECTORS_PER_BATCH):
+                yield batch.take(alike[start : start + VECTORS_PER_BATCH])
+
+
 def _groups(values: pa.Array) -> list[np.ndarray]:
     """The positions of each distinct value."""
     codes = values.dictionary_encode().indices.to_numpy()

@@ -79,16 +79,14 @@ class LatticeHash:
         tables = math.ceil(math.log(1 - recall) / math.log(1 - one_table._chance_to_meet()))
         return replace(one_table, tables=tables)
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """For each unit vector, a row of 64-bit names of its cells in all tables."""
-        random = np.random.default_rng([self.seed, units.shape[1]])
-        width = self.tables * self.lattices * RANK
+    def cells(self, units: np.ndarray, table: int) -> np.ndarray:
+        """For each unit vector, a row of 64-bit names of its cells in one of the tables."""
+        dimensions, width = units.shape[1], self.lattices * RANK
+        random = np.random.default_rng([self.seed, table, dimensions])
         scale = THRESHOLD_DISTANCE / math.sqrt(RANK * 2 * (1 - self.threshold))
-        projections = random.normal(0, scale, (units.shape[1], width))
-        points = units @ projections + random.uniform(0, 2, width)
-        names = self._probe(points.reshape(-1, self.lattices, RANK)).reshape(len(units), -1)
-        tables = np.repeat(np.arange(self.tables, dtype=np.uint64), self.probes + 1)
-        return (scrambled(names) + tables).view(np.int64)
+        points = units @ random.normal(0, scale, (dimensions, width)) + random.uniform(0, 2, width)
+        names = self._probe(points.reshape(-1, self.lattices, RANK))
+        return (scrambled(names) + table).view(np.int64)
 
     def _probe(self, points: np.ndarray) -> np.ndarray:
         """Names of the cell of each (lattices x 8) point, and of the neighbours nearest to it."""

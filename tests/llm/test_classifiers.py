@@ -67,7 +67,8 @@ def test_without_usable_labels_every_text_scores_a_half():
 def test_languages_are_learnt_without_the_held_out_documents(spark, tmp_path):
     rows = multilingual(400)
     hidden = [(at, text, "xx" if is_held_out(at, 4, 2) else lang) for at, text, lang in rows]
-    found = queries.language_predictions(spark, folder(tmp_path, documents=table("documents", hidden)))
+    data_dir = folder(tmp_path, documents=table("documents", hidden))
+    found = queries.language_predictions(spark, data_dir)
     assert values(found, "doc_id", "held_out", "lang_pred") == [
         (at, is_held_out(at, 4, 2), lang) for at, _, lang in rows
     ]
@@ -76,8 +77,8 @@ def test_languages_are_learnt_without_the_held_out_documents(spark, tmp_path):
 
 def test_related_languages_share_a_family_and_are_told_apart_in_duels(language_model):
     assert language_model.members == [["de", "en"], ["es", "fr"]]
-    rows = multilingual(200)
-    model = language_id.fit_language_model(table("documents", rows), families={"most": LANGUAGES[:3]})
+    docs = table("documents", multilingual(200))
+    model = language_id.fit_language_model(docs, families={"most": LANGUAGES[:3]})
     assert [weights.shape[1] for weights in model.duel_weights] == [3, 0]
     assert [model.predict(prose("new", 30, lang))[0] for lang in LANGUAGES] == LANGUAGES
 

@@ -30,8 +30,8 @@ CASES = {
         0,
         True,
     ),
-    "with a new name in every slot": (RACE.format("Al", "Bo", 7, 8, "m", "Cy", "Di", "Ed"), None, None),
-    "with one person in both parts": (RACE.format("Al", "Al", 7, 8, "m", "Al", "Al", "Al"), None, None),
+    "with ever new names": (RACE.format("Al", "Bo", 7, 8, "m", "Cy", "Di", "Ed"), None, None),
+    "with two people merged": (RACE.format("Al", "Al", 7, 8, "m", "Al", "Al", "Al"), None, None),
     "thirteen words of an item": (" ".join(ITEMS[1].split()[20:33]), 1, False),
     "twelve words of an item": (" ".join(ITEMS[1].split()[20:32]), None, None),
     "with every tenth word changed": (
@@ -79,10 +79,8 @@ def test_a_document_may_hold_several_variants_of_one_item():
 def test_exactly_the_documents_with_a_planted_item_are_dropped():
     shared_start = prose("instruction", 9)
     items = [f"{shared_start} {prose(('item', at), 6 + at)}" for at in range(30)]
-    rows = [
-        (at, f"{prose(at, 80)} {items[at % 30] if at % 7 == 0 else shared_start} {prose(-at - 1, 5)}")
-        for at in range(300)
-    ]
+    middles = [shared_start if at % 7 else items[at % 30] for at in range(300)]
+    rows = [(at, f"{prose(at, 80)} {middles[at]} {prose(-at - 1, 5)}") for at in range(300)]
     docs = table("documents", [*rows, *[rows[0]] * 100, (None, items[3]), (None, None)])
     kept = drop_contaminated(docs, table("benchmark", [(None, item) for item in items]))
     assert values(kept, "doc_id") == [None, *[at for at in range(300) if at % 7]]

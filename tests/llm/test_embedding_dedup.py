@@ -42,7 +42,10 @@ def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
 def test_cells_join_pairs_at_the_threshold_and_few_others(corpus_size):
     lattice = LatticeHash.tuned(0.93, corpus_size, recall=0.99)
     vectors = units(1000, 1)
-    ours, theirs = lattice.cells(vectors), lattice.cells(turned(vectors, 0.93, 2))
+    ours, theirs = (
+        np.hstack([lattice.cells(side, number) for number in range(lattice.tables)])
+        for side in (vectors, turned(vectors, 0.93, 2))
+    )
     assert np.mean([bool({*a} & {*b}) for a, b in zip(ours, theirs)]) >= 0.98
     _, sharing = np.unique(ours, return_counts=True)
     assert (sharing * (sharing - 1)).sum() / 1000**2 * corpus_size < 100

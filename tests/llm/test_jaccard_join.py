@@ -42,7 +42,7 @@ def test_sets_just_at_the_threshold_share_more_signatures_than_they_spare(shared
     differences = shared * 100 // percent - shared
     own = round(split * differences)
     elements = np.random.default_rng(shared).integers(2**64, size=shared + differences, dtype="u8")
-    one, other = similarity.signatures(elements[: shared + own]), similarity.signatures(elements[own:])
+    one, other = map(similarity.signatures, (elements[: shared + own], elements[own:]))
     assert any(
         len(np.intersect1d(ours, theirs)) > max(our_spare, their_spare)
         for ours, our_spare in one

@@ -14,8 +14,8 @@ from tests.llm.corpus import folder, table
 
 
 def documents(sizes: dict[str | None, list[int]]):
-    rows = [(source, size) for source, own in sizes.items() for size in own]
-    return table("documents", [(at, "w " * size, "en", name) for at, (name, size) in enumerate(rows)])
+    rows = [("w " * size, "en", source) for source, own in sizes.items() for size in own]
+    return table("documents", [(at, *row) for at, row in enumerate(rows)])
 
 
 def test_weights_cycle_by_code_point_with_null_last():
@@ -48,7 +48,7 @@ def test_words_end_only_at_ascii_white_space(spark):
 def test_each_document_is_emitted_the_rate_rounded_down_or_up(spark):
     chance = random.Random(1)
     counts = {"big": 2000, "mid": 600, "small": 40, "unwanted": 50}
-    docs = documents({name: chance.choices(range(1, 80), k=count) for name, count in counts.items()})
+    docs = documents({name: chance.choices(range(1, 80), k=counts[name]) for name in counts})
     weights = spark.sql(
         "VALUES ('big', 10D), ('mid', 15D), ('mid', 5D), ('small', 1D), ('unwanted', double('nan'))"
     ).toDF("source", "weight")

@@ -49,7 +49,10 @@ OPERATORS = {
         "documents",
         lambda rows: score_quality(rows, fit_quality_model(rows, numbered("labels", [1, 1, 0, 0]))),
     ),
-    "shards": ("documents", lambda rows: write_shards(rows, new_shared_folder(rows.sparkSession), 3)),
+    "shards": (
+        "documents",
+        lambda rows: write_shards(rows, new_shared_folder(rows.sparkSession), 3),
+    ),
     "mix": ("documents", lambda rows: plan_mix(rows, cycled_weights(rows, [2, 1]))),
     "texts": ("documents", link_similar_texts),
     "html": ("pages", extract_main_text),

@@ -55,8 +55,10 @@ def test_copies_of_one_row_are_spread_like_any_others(spark):
 def test_rows_that_differ_only_in_odd_ways_are_not_taken_for_copies(spark):
     rows = spark.sql(
         """
-        VALUES (NULL, 'a', map('k', 1), timestamp_micros(1)), ('a', NULL, map('k', 1), timestamp_micros(1)),
-               ('a', NULL, map('k', 2), timestamp_micros(1)), ('a', NULL, map('k', 2), timestamp_micros(2)),
+        VALUES (NULL, 'a', map('k', 1), timestamp_micros(1)),
+               ('a', NULL, map('k', 1), timestamp_micros(1)),
+               ('a', NULL, map('k', 2), timestamp_micros(1)),
+               ('a', NULL, map('k', 2), timestamp_micros(2)),
                ('a', NULL, map('k', 2), timestamp_micros(2))
         """
     )
@@ -71,9 +73,10 @@ def test_the_files_hold_every_text_in_slot_order(spark, tmp_path):
     texts = [None, "", "é", *[prose(seed, 5) for seed in range(200)]]
     data_dir = folder(tmp_path, documents=numbered("documents", texts))
     manifest = queries.shard_manifest(spark, data_dir, str(tmp_path / "shards"))
+    encoded = enumerate(map(str.encode, texts[1:]), 1)
     assert values(manifest, "doc_id", "size", "text_crc32") == [
         (0, 1, None),
-        *[(at, len(text) + 1, zlib.crc32(text)) for at, text in enumerate(map(str.encode, texts[1:]), 1)],
+        *[(at, len(text) + 1, zlib.crc32(text)) for at, text in encoded],
     ]
     assert values(manifest, "shard", "slot") == [
         (shard, slot) for shard in range(16) for slot in range(13 if shard < 11 else 12)
