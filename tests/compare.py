@@ -7,19 +7,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bankgauge.sources.schemas import INPUT_SCHEMAS
 from bankgauge.specifications import specifications
 
 
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
-    """Run SQL over the input tables that exist in a folder."""
+    """Run SQL over the tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(sql).arrow())
 
 
