@@ -4,7 +4,6 @@ import random
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from bankgauge.llm.queries import SQL_FOLDER
 from bankgauge.specifications import specifications
+from tests.compare import run_sql
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string",
@@ -82,16 +82,5 @@ def folder(path: Path, **tables: DataFrame) -> str:
     return str(path)
 
 
-def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
-    """Run SQL over the corpus tables that exist in a folder."""
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
-        return pa.table(database.sql(sql).arrow())
-
-
 def specified(data_dir: Path | str, name: str) -> pa.Table:
     return run_sql(data_dir, specifications(SQL_FOLDER)[name])
