@@ -2,13 +2,18 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet to the
 cluster's shared folder and read back, so a lost executor never makes an earlier stage run again.
+
+    spark-submit corpus_pipeline.py --input /data/corpus --output /data/shards
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bankgauge.llm import decontamination, jaccard_join, language_id, mixing, sharding
 from bankgauge.llm.frames import read_table, stored
 from bankgauge.llm.queries import SHARDS, SOURCE_WEIGHTS
+from bankgauge.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options = parser.parse_args()
+    sharded = run(build_session(), options.input).sortWithinPartitions("shard", "slot")
+    sharded.write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
