@@ -16,15 +16,8 @@ from pyspark.sql import functions as F
 from bankgauge.functions.windows import so_far
 from bankgauge.llm.expressions import WORD, digest
 from bankgauge.llm.frames import packed, unpacked
-from bankgauge.llm.linking import BLOCK_NODES, link_items, one_per_class
+from bankgauge.llm.linking import BLOCK_NODES, link_items, one_per_class, shared_buckets
 from bankgauge.llm.partenum import Similarity
-from bankgauge.session import checkpointed
-
-# Signatures that this many texts have, among one in so many, are crowded: they are spread over all
-# tasks, the most crowded first. This only decides where rows go, never which pairs are found.
-SCOUT_ONE_IN = 64
-CROWDED_FROM = 16
-MOST_CROWDS = 1_000_000
 
 TEXTS_PER_BATCH = 256
 
@@ -70,29 +63,8 @@ def _linked(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
 
 
 def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The buckets of each text's shared signatures, after it has given up its spare ones.
-
-    A bucket is named after the smallest node with the signature. That merges the many signatures
-    which the same few texts share, before they are shuffled a second time.
-    """
-    scouts = texts.where(F.pmod("node", F.lit(SCOUT_ONE_IN)) == 0)
-    crowds = (
-        _signatures(scouts, similarity)
-        .groupBy("signature")
-        .agg((F.count("*") * SCOUT_ONE_IN).alias("crowd"))
-        .where(F.col("crowd") >= CROWDED_FROM * SCOUT_ONE_IN)
-    )
-    largest = checkpointed(crowds.orderBy(F.desc("crowd"), "signature").limit(MOST_CROWDS))
-    signed = _signatures(texts, similarity).join(F.broadcast(largest), "signature", "left")
-    crowded = F.col("crowd").isNotNull()
-    holders = Window.partitionBy("signature", F.when(crowded, F.col("node")))
-    shared = signed.select(
-        "node",
-        "spare",
-        F.coalesce("crowd", F.count("*").over(holders)).alias("holders"),
-        F.when(crowded, F.col("signature")).otherwise(F.min("node").over(holders)).alias("bucket"),
-    ).where(F.col("holders") > 1)
-
+    """The buckets of each text's shared signatures, after it has given up its spare ones."""
+    shared = shared_buckets(texts, lambda some: _signatures(some, similarity))
     # Two bands with the same allowance share it, which gives up fewer signatures, never more.
     commonest_first = Window.partitionBy("node", "spare").orderBy(F.desc("holders"), "bucket")
     return (
@@ -100,8 +72,6 @@ def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .count()
         .withColumn("rank", F.sum("count").over(so_far(commonest_first)))
         .where(F.col("rank") > F.col("spare"))
-        .select("node", "bucket")
-        .distinct()
     )
 
 
@@ -120,13 +90,13 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 counts = [len(each) for each in signatures]
                 yield pa.record_batch(
                     {
-                        "signature": np.concatenate(signatures),
+                        "bucket": np.concatenate(signatures),
                         "node": np.repeat(nodes, counts),
                         "spare": np.repeat(spares, counts),
                     }
                 )
 
-    return texts.mapInArrow(sign, "signature long, node long, spare long")
+    return texts.mapInArrow(sign, "bucket long, node long, spare long")
 
 
 def _shingle_count(text: Column, similarity: Similarity) -> Column:

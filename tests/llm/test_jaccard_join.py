@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bankgauge.llm import jaccard_join, queries
+from bankgauge.llm import jaccard_join, linking, queries
 from bankgauge.llm.components import connected_components
 from bankgauge.llm.partenum import Similarity
 from tests.compare import assert_same_rows, values
@@ -52,7 +52,7 @@ def test_sets_just_at_the_threshold_share_more_signatures_than_they_spare(shared
 
 @pytest.mark.parametrize("block_nodes, scout_one_in", [(1024, 64), (16, 1)])
 def test_links_are_those_of_comparing_every_pair(monkeypatch, block_nodes, scout_one_in):
-    monkeypatch.setattr(jaccard_join, "SCOUT_ONE_IN", scout_one_in)
+    monkeypatch.setattr(linking, "SCOUT_ONE_IN", scout_one_in)
     texts = crowded_corpus()
     sets = [shingles(text, 5) for text in texts]
 
