@@ -15,7 +15,7 @@ from bankgauge.functions.numeric import finite
 from bankgauge.llm.expressions import digest
 from bankgauge.llm.frames import packed, unpacked
 from bankgauge.llm.lattice import LatticeHash
-from bankgauge.llm.linking import BLOCK_NODES, link_items
+from bankgauge.llm.linking import BLOCK_NODES, link_items, shared_buckets
 
 VECTORS_PER_BATCH = 1024
 BYTES_PER_COMPONENT = 8
@@ -64,7 +64,10 @@ def link_similar_vectors(
             links[np.ix_(rows, rows)] = close & close.T
         return links
 
-    linked = link_items(items, lambda vectors: _cells(vectors, lattice), compare, block_nodes)
+    def shared_cells(vectors: DataFrame) -> DataFrame:
+        return shared_buckets(vectors, lambda some: _cells(some, lattice))
+
+    linked = link_items(items, shared_cells, compare, block_nodes)
     marked = linked.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
     return unpacked(marked, "n_links", "component_id", "kept")
 

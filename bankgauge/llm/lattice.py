@@ -20,7 +20,10 @@ RANK = 8
 THRESHOLD_DISTANCE = 0.42
 
 # About the factor by which each copy of the lattice thins out the unrelated vectors in a cell.
-THINNING_PER_LATTICE = 40
+THINNING_PER_LATTICE = 16
+
+# Enough copies are used for this many times the vectors there are, so that most meet no stranger.
+HEADROOM = 10
 
 TRIAL_PAIRS = 20_000
 
@@ -74,7 +77,7 @@ class LatticeHash:
         """
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("The threshold and the recall must lie between 0 and 1")
-        lattices = max(2, math.ceil(math.log(max(vectors, 1), THINNING_PER_LATTICE)))
+        lattices = math.ceil(math.log(HEADROOM * max(vectors, 1), THINNING_PER_LATTICE))
         one_table = cls(threshold, lattices, probes=2 * lattices, seed=seed)
         tables = math.ceil(math.log(1 - recall) / math.log(1 - one_table._chance_to_meet()))
         return replace(one_table, tables=tables)

@@ -48,7 +48,7 @@ def test_cells_join_pairs_at_the_threshold_and_few_others(corpus_size):
     )
     assert np.mean([bool({*a} & {*b}) for a, b in zip(ours, theirs)]) >= 0.98
     _, sharing = np.unique(ours, return_counts=True)
-    assert (sharing * (sharing - 1)).sum() / 1000**2 * corpus_size < 100
+    assert (sharing * (sharing - 1)).sum() / 1000**2 * corpus_size < 3
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below():
