@@ -26,9 +26,8 @@ def specifications(*folders: Path) -> dict[str, str]:
         return [step for other in used for step in needed_by(other)] + [name]
 
     def standalone(name: str) -> str:
-        steps = [
-            f"{step} AS MATERIALIZED (\n{texts[step]})" for step in dict.fromkeys(needed_by(name))
-        ]
-        return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+        *used, _ = dict.fromkeys(needed_by(name))
+        steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in used)
+        return f"WITH {steps}\nSELECT * FROM (\n{texts[name]})" if used else texts[name]
 
     return {name: standalone(name) for name in texts}
