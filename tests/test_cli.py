@@ -48,7 +48,7 @@ def test_from_csv_exports_to_sql_on_the_results(command, tmp_path):
     tables, output = tmp_path / "input", tmp_path / "output"
     for table, text in EXPORTS.items():
         (tmp_path / f"{table}.csv").write_text(text)
-        command("import", table, "--files", tmp_path / f"{table}.csv", "--into", tables)
+        command("import", table, "--files", tmp_path / f"{table}.csv", "--into", tables, "--split")
     inventory = command("run", "--input", tables, "--output", output, "--report-day", "2025-04-01")
     assert "kpi_loan_by_type" in inventory and (output / "reports" / "20250401").is_dir()
     query = "SELECT year, overall_rating FROM bank_summary JOIN bank_scorecard USING (bank)"
@@ -70,6 +70,11 @@ def test_deliveries_are_merged_one_command_at_a_time(command, tmp_path):
     assert "kept" in merge("january", "--first")
     assert "updated" in merge("february")
 
+    assert command("superseded", "--output", tmp_path / "out") == ""
+    merge("march", "--first")
+    superseded = command("superseded", "--output", tmp_path / "out").split()
+    assert [Path(folder).name for folder in superseded] == ["revision=1", "revision=2"] * 2
+
 
 @pytest.mark.parametrize(
     "arguments, complaint",
