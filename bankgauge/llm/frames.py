@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankgauge.session import PARTITIONS_SETTING, new_shared_folder
+from bankgauge.session import new_shared_folder
 from bankgauge.sources.inputs import input_path
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
+# The most tasks that one key's rows are dealt over.
+SALTS = 2048
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table with all the columns that it has."""
@@ -38,16 +41,13 @@ def stored(rows: DataFrame) -> DataFrame:
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total) -> DataFrame:
     """Give each row the ``F.min``, ``F.max`` or ``F.sum`` of columns over all rows with its key.
 
-    A window would do that in one task per key. Here a key's rows are dealt out by ``spread_by``,
-    and only one subtotal per partition meets in one place. ``rows`` is read twice.
+    A window would do that in one task per key. Here the totals combine before their shuffle, and
+    are then copied to wherever ``spread_by`` deals the key's rows. ``rows`` is read twice.
     """
-    salts = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    subtotals = salted.groupBy(key, "_salt").agg(
-        *[combine(column).alias(name) for name, (combine, column) in totals.items()]
-    )
-    group = Window.partitionBy(key)
-    whole = subtotals.withColumns(
-        {name: combine(name).over(group) for name, (combine, _) in totals.items()}
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("short"))
+    whole = salted.groupBy(key).agg(
+        F.collect_set("_salt").alias("_salts"),
+        *[combine(column).alias(name) for name, (combine, column) in totals.items()],
     )
-    return salted.join(whole, [key, "_salt"]).drop("_salt")
+    copies = whole.select(key, F.explode("_salts").alias("_salt"), *totals)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
