@@ -84,12 +84,12 @@ def shared_buckets(contents: DataFrame, buckets_of: Bucketing) -> DataFrame:
     """The rows of ``buckets_of`` whose bucket has other ``holders``, found in one shuffle.
 
     A bucket is renamed after its smallest node, which merges the many that the same few nodes
-    share. A crowded one keeps its name, and its number of holders is an estimate.
+    share. A crowded one takes that name, and its number of holders, from the scouts.
     """
     scouted = buckets_of(contents.where(F.pmod("node", F.lit(SCOUT_ONE_IN)) == 0))
     crowds = checkpointed(
         scouted.groupBy("bucket")
-        .agg((F.count("*") * SCOUT_ONE_IN).alias("crowd"))
+        .agg((F.count("*") * SCOUT_ONE_IN).alias("crowd"), F.min("node").alias("scout"))
         .where(F.col("crowd") >= CROWDED_FROM * SCOUT_ONE_IN)
         .orderBy(F.desc("crowd"), "bucket")
         .limit(MOST_CROWDS)
@@ -105,8 +105,8 @@ def shared_buckets(contents: DataFrame, buckets_of: Bucketing) -> DataFrame:
     return (
         counted.withColumn("holders", F.coalesce("crowd", "count"))
         .where(F.col("holders") > 1)
-        .withColumn("bucket", F.when(crowded, F.col("bucket")).otherwise(F.col("least")))
-        .drop("crowd", "salt", "count", "least")
+        .withColumn("bucket", F.coalesce("scout", "least"))
+        .drop("crowd", "scout", "salt", "count", "least")
     )
 
 
@@ -126,8 +126,9 @@ def _one_of_each(items: DataFrame, census: DataFrame) -> DataFrame:
 def _routes(postings: DataFrame, loads: DataFrame) -> DataFrame:
     """For each node with candidates, its ``block`` and the ``others`` in which they lie.
 
-    Buckets are named after their smallest member, their leader, and a node's home is its smallest
-    leader. Near copies mostly agree on that, so they share a block and travel once.
+    A bucket's smallest member is its leader. A node follows its smallest leader, and the node that
+    this one follows is its home. Near copies mostly agree on that, so they share a block and travel
+    once.
     """
     members = checkpointed(postings.select("node", "bucket").distinct())
     led = with_group_totals(
@@ -136,10 +137,12 @@ def _routes(postings: DataFrame, loads: DataFrame) -> DataFrame:
     shared = checkpointed(
         led.where(F.col("leader") != F.col("last"))
         .groupBy("node")
-        .agg(F.collect_set("leader").alias("leaders"), F.min("leader").alias("home"))
+        .agg(F.collect_set("leader").alias("leaders"), F.min("leader").alias("followed"))
         .join(loads.groupBy("node").agg(F.sum("load").alias("load")), "node")
     )
-    housed = with_group_totals(shared, "home", "node", home_load=(F.sum, "load"))
+    homes = shared.select("node", "followed").toDF("followed", "home")
+    homed = checkpointed(salted_join(shared, homes, ["followed"], spread_by="node"))
+    housed = with_group_totals(homed, "home", "node", home_load=(F.sum, "load"))
     # Rounding keeps the number of parts the same in whatever order the loads were added.
     part = F.pmod("node", F.greatest(F.ceil(F.round("home_load", 3)), F.lit(1)))
     placed = checkpointed(housed.select("node", "leaders", F.xxhash64("home", part).alias("block")))
