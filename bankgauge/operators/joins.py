@@ -49,12 +49,17 @@ def broadcast_or_salted_join(
     Adaptive execution would also broadcast a small side, but only after shuffling the large one.
     """
     computed = checkpointed(lookup)
-    row_size = add_up([_bytes_of(F.col(field.name), field.dataType) for field in lookup.schema])
-    if (computed.agg(F.sum(row_size)).first()[0] or 0) <= limit:
+    if measured_bytes(computed) <= limit:
         return rows.join(F.broadcast(computed), list(keys), how)
     return salted_join(rows, computed, keys, spread_by, how)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About the memory that all the rows take. It costs one pass over them."""
+    row_size = add_up([_bytes_of(F.col(field.name), field.dataType) for field in rows.schema])
+    return rows.agg(F.sum(row_size)).first()[0] or 0
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About the memory that a value takes, with all that is nested in it."""
     if isinstance(kind, MapType):
