@@ -18,7 +18,7 @@ from bankgauge.functions.windows import earlier, so_far
 from bankgauge.llm import templates
 from bankgauge.llm.expressions import digest
 from bankgauge.llm.frames import packed, unpacked
-from bankgauge.operators.joins import broadcast_or_salted_join
+from bankgauge.llm.screening import screened, sparse_join
 from bankgauge.session import checkpointed
 
 
@@ -80,16 +80,15 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         return _windows(_tokenised(rows).withColumn("width", width))
 
     hashes = windows_of(texts).select("doc_id", "digest", "hash")
-    screened = broadcast_or_salted_join(hashes, index.select("hash"), ["hash"], "doc_id", "semi")
-    suspects = screened.select("digest").distinct()
-    suspect_texts = broadcast_or_salted_join(
-        texts.drop("row"), suspects, ["digest"], "doc_id", "semi"
-    ).dropDuplicates(["digest"])
+    hits = sparse_join(hashes, index.select("hash"), "hash", "doc_id", "semi")
+    suspects = checkpointed(hits.select("digest").distinct())
+    marked = screened(texts.select("digest", "text"), suspects, "digest")
+    suspect_texts = marked.where("listed").dropDuplicates(["digest"])
 
     detailed = windows_of(suspect_texts).select("digest", "start", "hash", "values")
-    matches = broadcast_or_salted_join(detailed, index, ["hash"], "digest")
+    matches = sparse_join(detailed, index, "hash", "digest")
     leaks = _leaks(_consistent(matches.repartition("digest")), matching)
-    return broadcast_or_salted_join(texts.drop("text"), leaks, ["digest"], "doc_id", "left")
+    return sparse_join(texts.drop("text"), leaks, "digest", "doc_id", "left")
 
 
 def _tokenised(texts: DataFrame) -> DataFrame:

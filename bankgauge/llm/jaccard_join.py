@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from bankgauge.functions.windows import so_far
 from bankgauge.llm.expressions import WORD, digest
 from bankgauge.llm.frames import packed, unpacked
-from bankgauge.llm.linking import BLOCK_NODES, link_items, one_per_class, shared_buckets
+from bankgauge.llm.linking import (
+    BLOCK_NODES,
+    Bucketing,
+    Comparison,
+    link_items,
+    one_per_class,
+    shared_buckets,
+)
 from bankgauge.llm.partenum import Similarity
 
 TEXTS_PER_BATCH = 256
@@ -34,7 +41,7 @@ def link_similar_texts(
     rows link to each other. A null id links like any other, but names a component only if all its
     ids are null. Rows that share an id but not a text are judged each by its own text.
     """
-    linked = _linked(docs, similarity, block_nodes)
+    linked = link_items(*_self_join(docs, similarity), block_nodes)
     return unpacked(linked, "n_shingles", "component_id", "n_links")
 
 
@@ -42,10 +49,11 @@ def drop_similar_texts(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
     """One document, that with the smallest id, of each component of ``link_similar_texts``."""
-    return unpacked(one_per_class(_linked(docs, similarity, block_nodes)))
+    return unpacked(one_per_class(*_self_join(docs, similarity), block_nodes))
 
 
-def _linked(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _self_join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Bucketing, Comparison]:
+    """The documents as items to link, how to find their candidates, and how to check those."""
     text = F.col("text")
     items = packed(
         docs,
@@ -59,7 +67,7 @@ def _linked(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
     def compare(texts: pa.Array) -> np.ndarray:
         return similarity.links([similarity.shingles(each.as_py()) for each in texts])
 
-    return link_items(items, lambda texts: _buckets(texts, similarity), compare, block_nodes)
+    return items, lambda texts: _buckets(texts, similarity), compare
 
 
 def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:

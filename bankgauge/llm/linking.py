@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bankgauge.llm.components import connected_components
 from bankgauge.llm.frames import with_group_totals
+from bankgauge.llm.screening import screened, sparse_join
 from bankgauge.operators.joins import broadcast_or_salted_join, salted_join
 from bankgauge.session import checkpointed
 
@@ -42,41 +43,35 @@ Comparison = Callable[[pa.Array], np.ndarray]
 def link_items(
     items: DataFrame, buckets_of: Bucketing, linked: Comparison, block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """Add ``n_links``, ``component_id``, ``copies`` and ``representative`` to every item.
+    """Add ``n_links`` and ``component_id`` to every item.
 
     ``items`` has ``id``, ``content``, its ``size`` in bytes and its ``digest``, which is null for
-    an item that can't link. ``n_links`` counts the other rows linked directly, equal ones included,
-    and ``copies`` the rows with this content. ``component_id`` is the smallest id within reach, and
-    ``representative`` marks the one content in each class that goes with it.
+    an item that can't link. ``n_links`` counts the other rows linked directly, equal ones included.
+    ``component_id`` is the smallest id within reach.
     """
-    linkable = items.select("id", "digest", "content", "size").where(F.col("digest").isNotNull())
-    census = checkpointed(
-        linkable.groupBy("digest").agg(
-            F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("size").alias("size")
-        )
-    )
-    postings = buckets_of(_one_of_each(linkable, census).select(_node(), "content"))
-    loads = census.select(
-        _node(), F.greatest(F.col("size") / BLOCK_BYTES, F.lit(1 / block_nodes)).alias("load")
-    )
-    routes = census.select("digest", "copies", _node()).join(_routes(postings, loads), "node")
-    classes = _classes(census, checkpointed(_compare_tiles(linkable, routes, linked)))
-    return broadcast_or_salted_join(items, classes, ["digest"], "id", "left").withColumns(
+    classes = _search(items, buckets_of, linked, block_nodes)
+    found = classes.select("digest", "n_links", "component_id")
+    return broadcast_or_salted_join(items, found, ["digest"], "id", "left").withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)),
             "component_id": F.coalesce("component_id", "id"),
-            "copies": F.coalesce("copies", F.lit(1)),
-            "representative": F.coalesce("representative", F.lit(True)),
         }
     )
 
 
-def one_per_class(linked_items: DataFrame) -> DataFrame:
-    """The row with the smallest id of each class; of rows that tie in id and content, any one."""
-    chosen = linked_items.where(
-        F.col("representative") & F.col("id").eqNullSafe(F.col("component_id"))
+def one_per_class(
+    items: DataFrame, buckets_of: Bucketing, linked: Comparison, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
+    """The item with the smallest id of each component that ``link_items`` would find.
+
+    Of rows that tie in id and content, any one stays.
+    """
+    classes = _search(items, buckets_of, linked, block_nodes).drop("n_links")
+    is_head = F.col("representative") & F.col("id").eqNullSafe(F.col("component_id"))
+    chosen = sparse_join(items, classes, "digest", "id", "left").where(
+        F.col("representative").isNull() | is_head
     )
-    alone = F.col("copies") == 1
+    alone = F.coalesce("copies", F.lit(1)) == 1
     return chosen.where(alone).union(chosen.where(~alone).dropDuplicates(["digest"]))
 
 
@@ -110,17 +105,33 @@ def shared_buckets(contents: DataFrame, buckets_of: Bucketing) -> DataFrame:
     )
 
 
+def _search(
+    items: DataFrame, buckets_of: Bucketing, linked: Comparison, block_nodes: int
+) -> DataFrame:
+    """The ``_classes`` of the items' contents."""
+    linkable = items.select("id", "digest", "content", "size").where(F.col("digest").isNotNull())
+    census = checkpointed(
+        linkable.groupBy("digest").agg(
+            F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("size").alias("size")
+        )
+    )
+    postings = buckets_of(_one_of_each(linkable, census).select(_node(), "content"))
+    loads = census.select(
+        _node(), F.greatest(F.col("size") / BLOCK_BYTES, F.lit(1 / block_nodes)).alias("load")
+    )
+    routes = census.select("digest", "copies", _node()).join(_routes(postings, loads), "node")
+    return _classes(census, checkpointed(_compare_tiles(linkable, routes, linked)))
+
+
 def _node() -> Column:
     """A short name for a content. A collision only sends two contents to each other's tiles."""
     return F.xxhash64("digest").alias("node")
 
 
 def _one_of_each(items: DataFrame, census: DataFrame) -> DataFrame:
-    """Each distinct content once. Only those that have copies are regrouped."""
-    copied = census.where(F.col("copies") > 1).select("digest", "copies")
-    marked = broadcast_or_salted_join(items, copied, ["digest"], "id", "left")
-    alone = F.col("copies").isNull()
-    return marked.where(alone).union(marked.where(~alone).dropDuplicates(["digest"]))
+    """Each distinct content once. Only those that may have copies are regrouped."""
+    marked = screened(items, census.where(F.col("copies") > 1), "digest")
+    return marked.where(~F.col("listed")).union(marked.where("listed").dropDuplicates(["digest"]))
 
 
 def _routes(postings: DataFrame, loads: DataFrame) -> DataFrame:
@@ -173,7 +184,7 @@ def _compare_tiles(items: DataFrame, routes: DataFrame, linked: Comparison) -> D
         return pa.table(found).filter(found["n_links"] > 0)
 
     routes = checkpointed(routes)
-    wanted = broadcast_or_salted_join(items, routes.select("digest"), ["digest"], "id", "semi")
+    wanted = screened(items, routes, "digest").where("listed")
     visits = (
         wanted.dropDuplicates(["digest"])
         .join(routes, "digest")
@@ -200,7 +211,10 @@ def _first_reachable(links: np.ndarray) -> np.ndarray:
 
 
 def _classes(census: DataFrame, compared: DataFrame) -> DataFrame:
-    """The result for every content that has a copy or a link."""
+    """The result for every content that has a copy or a link.
+
+    ``representative`` marks the one content in each class that goes with its ``component_id``.
+    """
     roots = connected_components(compared.select("digest", "root")).toDF("digest", "root")
     counts = compared.groupBy("digest").agg(F.sum("n_links").alias("near"))
     members = checkpointed(

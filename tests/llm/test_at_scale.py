@@ -5,7 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from bankgauge.llm import decontamination, html_extraction, jaccard_join, linking, mixing, sharding
+from bankgauge.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    linking,
+    mixing,
+    screening,
+    sharding,
+)
 from bankgauge.llm.frames import with_group_totals
 from bankgauge.operators.joins import broadcast_or_salted_join
 from tests.compare import values
@@ -28,6 +36,7 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(docs, monkeypatch, s
     pages = [(at, f"http://{at % 2}.example/", unmarked_page(at, [prose(at)])) for at in range(12)]
     jobs = [
         lambda: jaccard_join.link_similar_texts(docs),
+        lambda: jaccard_join.drop_similar_texts(docs),
         lambda: decontamination.find_leaks(docs, numbered("benchmark", [prose(3, 30)])),
         lambda: mixing.plan_mix(docs, mixing.cycled_weights(docs, [1, 2])),
         lambda: html_extraction.extract_main_text(table("pages", pages)),
@@ -40,6 +49,8 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(docs, monkeypatch, s
     broadcast = results()
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(broadcast_or_salted_join, "__defaults__", ("inner", -1))
+    monkeypatch.setattr(screening.sparse_join, "__defaults__", ("inner", -1))
+    monkeypatch.setattr(screening, "MOST_BLOCKS", 1)
     assert results() == broadcast
 
 
