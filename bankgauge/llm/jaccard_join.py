@@ -48,7 +48,10 @@ def link_similar_texts(
 def drop_similar_texts(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """One document, that with the smallest id, of each component of ``link_similar_texts``."""
+    """One document, that with the smallest id, of each component of ``link_similar_texts``.
+
+    Links aren't counted, so a huge group of near copies needn't be compared pair by pair.
+    """
     return unpacked(one_per_class(*_self_join(docs, similarity), block_nodes))
 
 

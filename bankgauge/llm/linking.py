@@ -6,8 +6,11 @@ size, and two blocks meet in a tile if some bucket has members in both. A node t
 tiles where it has a candidate, and any two nodes meet in one tile at most. A tile is compared
 exactly, in one task, and returns a link count and one edge per member.
 
-A huge group of near copies thus becomes many equal tasks. Its comparisons are quadratic, as exact
-link counts require, but its rows are not.
+A huge group of near copies thus becomes many equal tasks. Counting its links takes a tile for
+every two of its blocks. Where only the classes are wanted, each block is first compared with itself
+and a few anchors that all the group's blocks share. The nodes that this connects are a clan, and
+needn't meet again: further links among them would change no class. Only the nodes left over are
+still compared with all their candidates, so a close-knit group costs in proportion to its size.
 """
 
 from collections.abc import Callable
@@ -33,6 +36,12 @@ SCOUT_ONE_IN = 64
 CROWDED_FROM = 8
 MOST_CROWDS = 1_000_000
 
+# Clans are looked for in a home of this many blocks. Its anchors are as many as one node in so many
+# of a single block. Both only decide how much is compared, never which classes are found.
+CLANS_FROM_BLOCKS = 8
+ANCHOR_ONE_IN = 8
+NO_CLAN = 0
+
 # From (node, content) to (node, bucket). Nodes that should link must share a bucket.
 Bucketing = Callable[[DataFrame], DataFrame]
 
@@ -49,7 +58,7 @@ def link_items(
     an item that can't link. ``n_links`` counts the other rows linked directly, equal ones included.
     ``component_id`` is the smallest id within reach.
     """
-    classes = _search(items, buckets_of, linked, block_nodes)
+    classes = _search(items, buckets_of, linked, block_nodes, every_link=True)
     found = classes.select("digest", "n_links", "component_id")
     return broadcast_or_salted_join(items, found, ["digest"], "id", "left").withColumns(
         {
@@ -66,7 +75,7 @@ def one_per_class(
 
     Of rows that tie in id and content, any one stays.
     """
-    classes = _search(items, buckets_of, linked, block_nodes).drop("n_links")
+    classes = _search(items, buckets_of, linked, block_nodes, every_link=False).drop("n_links")
     is_head = F.col("representative") & F.col("id").eqNullSafe(F.col("component_id"))
     chosen = sparse_join(items, classes, "digest", "id", "left").where(
         F.col("representative").isNull() | is_head
@@ -106,9 +115,9 @@ def shared_buckets(contents: DataFrame, buckets_of: Bucketing) -> DataFrame:
 
 
 def _search(
-    items: DataFrame, buckets_of: Bucketing, linked: Comparison, block_nodes: int
+    items: DataFrame, buckets_of: Bucketing, linked: Comparison, block_nodes: int, every_link: bool
 ) -> DataFrame:
-    """The ``_classes`` of the items' contents."""
+    """The ``_classes`` of the contents. Their ``n_links`` is whole only with ``every_link``."""
     linkable = items.select("id", "digest", "content", "size").where(F.col("digest").isNotNull())
     census = checkpointed(
         linkable.groupBy("digest").agg(
@@ -119,8 +128,17 @@ def _search(
     loads = census.select(
         _node(), F.greatest(F.col("size") / BLOCK_BYTES, F.lit(1 / block_nodes)).alias("load")
     )
-    routes = census.select("digest", "copies", _node()).join(_routes(postings, loads), "node")
-    return _classes(census, checkpointed(_compare_tiles(linkable, routes, linked)))
+    placed = _placed(postings, loads)
+
+    def compared(routes: DataFrame) -> DataFrame:
+        named = census.select("digest", "copies", _node()).join(routes, "node")
+        return checkpointed(_compare_tiles(linkable, named, linked))
+
+    crowded = placed.where(F.col("parts") >= CLANS_FROM_BLOCKS)
+    if every_link or not crowded.count():
+        return _classes(census, compared(_routes(placed)))
+    anchored = compared(_anchor_routes(crowded))
+    return _classes(census, anchored.union(compared(_routes(_in_clans(placed, census, anchored)))))
 
 
 def _node() -> Column:
@@ -134,8 +152,8 @@ def _one_of_each(items: DataFrame, census: DataFrame) -> DataFrame:
     return marked.where(~F.col("listed")).union(marked.where("listed").dropDuplicates(["digest"]))
 
 
-def _routes(postings: DataFrame, loads: DataFrame) -> DataFrame:
-    """For each node with candidates, its ``block`` and the ``others`` in which they lie.
+def _placed(postings: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each node that has candidates, with the ``leaders`` of its buckets, ``_in_blocks``.
 
     A bucket's smallest member is its leader. A node follows its smallest leader, and the node that
     this one follows is its home. Near copies mostly agree on that, so they share a block and travel
@@ -152,15 +170,65 @@ def _routes(postings: DataFrame, loads: DataFrame) -> DataFrame:
         .join(loads.groupBy("node").agg(F.sum("load").alias("load")), "node")
     )
     homes = shared.select("node", "followed").toDF("followed", "home")
-    homed = checkpointed(salted_join(shared, homes, ["followed"], spread_by="node"))
-    housed = with_group_totals(homed, "home", "node", home_load=(F.sum, "load"))
-    # Rounding keeps the number of parts the same in whatever order the loads were added.
-    part = F.pmod("node", F.greatest(F.ceil(F.round("home_load", 3)), F.lit(1)))
-    placed = checkpointed(housed.select("node", "leaders", F.xxhash64("home", part).alias("block")))
-    seats = placed.select("node", "block", F.explode("leaders").alias("leader"))
-    present = seats.groupBy("leader").agg(F.collect_set("block").alias("others"))
+    homed = salted_join(shared, homes, ["followed"], spread_by="node")
+    return _in_blocks(homed.withColumn("clan", F.lit(NO_CLAN).cast("long")))
+
+
+def _in_blocks(homed: DataFrame) -> DataFrame:
+    """Cut each ``home`` into the ``parts`` that its load needs, and name each node's ``block``."""
+    nodes = checkpointed(homed.select("node", "leaders", "load", "home", "clan"))
+    housed = with_group_totals(nodes, "home", "node", home_load=(F.sum, "load"))
+    return checkpointed(
+        housed.withColumn("parts", _blocks_for(F.col("home_load")))
+        .withColumn("block", F.xxhash64("home", F.pmod("node", "parts")))
+        .drop("home_load")
+    )
+
+
+def _blocks_for(load: Column) -> Column:
+    """Rounding keeps the number the same in whatever order the loads were added."""
+    return F.greatest(F.ceil(F.round(load, 3)), F.lit(1))
+
+
+def _anchor_routes(crowded: DataFrame) -> DataFrame:
+    """Routes that compare each block only with itself and with the anchors of its home."""
+    parts = F.col("parts")
+    is_anchor = F.pmod(F.xxhash64("node"), parts * ANCHOR_ONE_IN) == 0
+    visited = F.when(
+        is_anchor | (F.col("node") == F.col("home")), F.sequence(F.lit(0), parts - 1)
+    ).otherwise(F.array(F.pmod("node", parts)))
+    block = F.xxhash64("home", "part")
+    return crowded.withColumn("part", F.explode(visited)).select(
+        "node", block.alias("block"), F.array(block).alias("others")
+    )
+
+
+def _in_clans(placed: DataFrame, census: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Give each class found so far that overfills a block a home of its own, as a ``clan``."""
+    roots = connected_components(anchored.select("digest", "root")).toDF("digest", "root")
+    # Contents whose short names collide are one node, and so can't join the clan of only one.
+    clan = F.xxhash64(F.sort_array(F.collect_set(F.coalesce("root", "digest"))))
+    kin = census.join(roots, "digest", "left").groupBy(_node()).agg(clan.alias("clan"))
+    loaded = checkpointed(placed.select("node", "load").join(kin, "node"))
+    sized = with_group_totals(loaded, "clan", "node", clan_load=(F.sum, "load"))
+    clans = sized.where(_blocks_for(F.col("clan_load")) > 1).select("node", "clan")
+    moved = {"home": F.coalesce("clan", "home"), "clan": F.coalesce("clan", F.lit(NO_CLAN))}
+    return _in_blocks(placed.drop("clan").join(clans, "node", "left").withColumns(moved))
+
+
+def _routes(placed: DataFrame) -> DataFrame:
+    """Each node's ``block``, and the ``others`` in which it has candidates outside its clan."""
+    seats = placed.select("node", "block", "clan", F.explode("leaders").alias("leader"))
+    present = seats.groupBy("leader").agg(F.collect_set(F.struct("block", "clan")).alias("all"))
+    clan = F.col("clan")
+    outside = F.filter("all", lambda other: (clan == NO_CLAN) | (other["clan"] != clan))
+    to_meet = (
+        present.withColumn("clan", F.explode(F.array_distinct("all.clan")))
+        .select("leader", "clan", outside["block"].alias("others"))
+        .where(F.size("others") > 0)
+    )
     return (
-        salted_join(seats, present, ["leader"], spread_by="node")
+        salted_join(seats, to_meet, ["leader", "clan"], spread_by="node")
         .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
     )

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from bankgauge.llm import jaccard_join, linking, queries
 from bankgauge.llm.components import connected_components
 from bankgauge.llm.partenum import Similarity
+from bankgauge.session import checkpointed
 from tests.compare import assert_same_rows, values
 from tests.llm.corpus import all_pairs_classes, edited, folder, numbered, prose, specified, table
 
@@ -65,6 +66,35 @@ def test_links_are_those_of_comparing_every_pair(monkeypatch, block_nodes, scout
     assert [row[3] for row in found] == [len(each) for each in sets]
 
 
+def test_a_huge_group_is_dropped_without_comparing_all_of_it(monkeypatch):
+    original = prose("huge", 120)
+    close = [f"{original} copy{number}" for number in range(1000)]
+    # Each of the far texts is similar to its bridge alone, and the bridges to all the close ones.
+    bridges = [f"{original} {prose(f'bridge{number}', 20)}" for number in range(6)]
+    far = [f"{bridge} {prose(bridge, 25)}" for bridge in bridges]
+    strangers = [f"{original} {prose(f'stranger{number}', 30)}" for number in range(6)]
+    texts = [*far, *strangers, *close, *bridges, *crowded_corpus()]
+    sets = [set(map(hash, shingles(text, 5))) for text in texts]
+
+    def similar(one: int, other: int) -> bool:
+        shared = len(sets[one] & sets[other])
+        return 5 * shared >= 4 * (len(sets[one]) + len(sets[other]) - shared) > 0
+
+    visits, compare_tiles = [], linking._compare_tiles
+
+    def counting(items, routes, linked):
+        routes = checkpointed(routes)
+        visits.extend(map(len, values(routes, "others")))
+        return compare_tiles(items, routes, linked)
+
+    monkeypatch.setattr(linking, "_compare_tiles", counting)
+    kept = jaccard_join.drop_similar_texts(numbered("documents", texts), block_nodes=32)
+    classes = all_pairs_classes(range(len(texts)), similar)
+    assert values(kept, "doc_id") == sorted({first for _, _, first in classes})
+    # Comparing every two blocks would take each close text to 32 tiles.
+    assert sum(visits) < 6 * len(texts)
+
+
 def test_the_query_matches_its_sql_and_links_exactly_at_the_threshold(spark, tmp_path):
     words = prose("edge", 23).split()
     # These have 20 shingles, 17 of those, and 16 of those with 13 in common with the 17.
