@@ -4,6 +4,8 @@ In mail and forum threads the next message often doesn't answer the one before,
 text is quoted. Quoted passages are hashed and joined to the passages that earlier messages wrote
 themselves, which tells what each message answers. The quotations are then dropped, and the tree of
 replies is cut into threads in which every message answers the one before it.
+
+Every passage is hashed, but only those that pass a screen of the quoted ones are shuffled.
 """
 
 import pyarrow as pa
@@ -11,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankgauge.llm.expressions import digest, join_key
-from bankgauge.llm.quotations import by_level, own_text, passages
+from bankgauge.llm.quotations import MAY_QUOTE, by_level, own_text, passages
+from bankgauge.llm.screening import screened
 from bankgauge.llm.training import decoded
 from bankgauge.operators.joins import salted_join
 from bankgauge.operators.ordering import with_running_totals
@@ -49,20 +52,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
             heads, ["conversation"], [F.asc_nulls_last("turn"), "message"], ["one"]
         ).select("conversation", "message", F.col("running_one").alias("message_no"))
     )
-    hashed = keyed.select("message", _passages(F.col("text")).alias("passages"))
-    numbered = hashed.dropDuplicates(["message"]).join(numbers, "message")
-    previous = F.nullif(F.col("message_no") - 1, F.lit(0))
-    replies = checkpointed(
-        numbers.join(_quoted_parents(numbered), ["conversation", "message_no"], "left").select(
-            *numbers.columns,
-            F.coalesce("parent", previous).alias("reply_to"),
-            F.col("parent").isNotNull().alias("linked_by_quote"),
-        )
-    )
-    placed = replies.join(_threads(replies), ["conversation", "message_no"]).drop("conversation")
+    parents = checkpointed(_quoted_parents(*_quotes_and_originals(keyed, numbers)))
     return (
         keyed.dropDuplicates(["message"])
-        .join(placed, "message")
+        .join(_placed(numbers, parents).drop("conversation"), "message")
         .withColumn("content", _own_text(F.col("text")))
         .select(
             *("conv_id", "turn", "role", "content", "message_no"),
@@ -98,16 +91,31 @@ def format_threads(
     return threads.withColumn("text", F.array_join(F.transform("messages", written), ""))
 
 
-def _quoted_parents(numbered: DataFrame) -> DataFrame:
-    """The ``parent`` of every message for which quotations show one."""
-    found = checkpointed(numbered).select("conversation", "message_no", F.inline("passages"))
+def _quotes_and_originals(keyed: DataFrame, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passages that messages quote, and the ``source`` of each passage that may be quoted."""
+
+    def passages_of(rows: DataFrame) -> DataFrame:
+        found = rows.select("conversation", "message", F.inline(_passages(F.col("text"))))
+        return found.withColumn("passage", F.xxhash64("conversation", "hash"))
+
+    def numbered(found: DataFrame) -> DataFrame:
+        once = found.repartition("message").distinct()
+        return once.join(numbers.drop("conversation"), "message").drop("message")
+
+    quoting = keyed.where(F.col("text").rlike(MAY_QUOTE))
+    quotes = checkpointed(numbered(passages_of(quoting).where(F.col("level") > 0)))
+    written = screened(passages_of(keyed).where(F.col("level") == 0), quotes, "passage")
     # A passage belongs to the first who wrote it, so a stock phrase never multiplies rows.
     originals = (
-        found.where(F.col("level") == 0)
+        numbered(written.where("listed").select("conversation", "message", "hash"))
         .groupBy("conversation", "hash")
         .agg(F.min("message_no").alias("source"), F.count("*").alias("authors"))
     )
-    quotes = found.where(F.col("level") > 0)
+    return quotes, originals
+
+
+def _quoted_parents(quotes: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``parent`` of every message for which quotations show one."""
     sources = (
         salted_join(quotes, originals, ["conversation", "hash"], spread_by="message_no")
         .where(F.col("source") < F.col("message_no"))
@@ -132,6 +140,33 @@ def _quoted_parents(numbered: DataFrame) -> DataFrame:
     )
 
 
+def _placed(numbers: DataFrame, parents: DataFrame) -> DataFrame:
+    """Add ``reply_to``, ``linked_by_quote``, ``thread`` and ``position`` to numbered messages.
+
+    Only a quotation can make a conversation branch, so one without ``parents`` is a single thread.
+    """
+    keys, before = ["conversation", "message_no"], F.col("message_no") - 1
+    previous = F.nullif(before, F.lit(0))
+    marked = screened(numbers, parents, "conversation")
+    replies = checkpointed(
+        marked.where("listed")
+        .join(parents, keys, "left")
+        .select(
+            *numbers.columns,
+            F.coalesce("parent", previous).alias("reply_to"),
+            F.col("parent").isNotNull().alias("linked_by_quote"),
+        )
+    )
+    straight = marked.where(~F.col("listed")).select(
+        *numbers.columns,
+        previous.alias("reply_to"),
+        F.lit(False).alias("linked_by_quote"),
+        F.lit(1).cast("long").alias("thread"),
+        before.alias("position"),
+    )
+    return replies.join(_threads(replies), keys).unionByName(straight)
+
+
 def _threads(replies: DataFrame) -> DataFrame:
     """Each message's ``thread`` and ``position``, by pointer doubling.
 

@@ -6,6 +6,9 @@ from itertools import groupby
 
 import xxhash
 
+# Found in every text that has a quotation. Spark and Python read it alike.
+MAY_QUOTE = r"(?im)^[ \t]*>|\[quote"
+
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)+[ \t]?")
 _QUOTE_TAG = re.compile(r"\[(/?)quote(?:[= ][^\]\n]{0,200})?\]", re.IGNORECASE)
 _CODE_FENCE = re.compile(r" {0,3}(?:```|~~~)[^`]*$")

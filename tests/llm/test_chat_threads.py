@@ -1,9 +1,13 @@
 """Threading conversations by their quotations. All chat turns are made up for the tests."""
 
+import re
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from bankgauge.llm.chat_threads import format_threads, link_replies
-from bankgauge.llm.quotations import by_level, own_text
+from bankgauge.llm.quotations import MAY_QUOTE, by_level, own_text
 from tests.compare import values
 from tests.llm.corpus import prose, table
 
@@ -37,8 +41,14 @@ def test_what_is_the_authors_own(text, own):
     assert own_text(by_level(text)) == own
 
 
+@given(st.lists(st.sampled_from([*"> \t\r\na", "[quote]", "[QUOTE=Ann]", "[/quote]", "```"])))
+def test_no_text_with_a_quotation_is_passed_over(pieces):
+    text = "".join(pieces)
+    assert re.search(MAY_QUOTE, text) or not any(level for level, _ in by_level(text))
+
+
 def test_replies_follow_their_quotations_into_threads():
-    rows = conversation(1, FORUM) + conversation(2, FORUM[3:])
+    rows = conversation(1, FORUM) * 2 + conversation(2, FORUM[3:])
     linked = link_replies(table("conversations", rows))
     columns = ("message_no", "reply_to", "linked_by_quote", "thread", "position")
     assert values(linked.where("conv_id = 1"), *columns) == [
@@ -49,7 +59,11 @@ def test_replies_follow_their_quotations_into_threads():
         (5, 4, False, 1, 3),
         (6, 3, True, 3, 1),
     ]
-    assert not any(values(linked.where("conv_id = 2"), "linked_by_quote"))
+    assert values(linked.where("conv_id = 2"), *columns) == [
+        (1, None, False, 1, 0),
+        (2, 1, False, 1, 1),
+        (3, 2, False, 1, 2),
+    ]
     assert values(format_threads(linked).where("thread = 3"), "branches_from", "text") == [
         (1, "<|user|>\nMend the lid!<|end|>\n<|user|>\nWith what?\n\nGlue?<|end|>\n")
     ]
@@ -87,3 +101,7 @@ def test_nulls_ties_and_repeats():
     found = values(threads, "conv_id", "n_messages", "text")
     assert found[:2] == [(None, 1, "user: Lost;"), (1, 3, "user: Hello;unknown: Late;")]
     assert found[2][:2] == (2, 2)
+
+
+def test_no_messages_make_no_threads():
+    assert format_threads(link_replies(table("conversations", []))).count() == 0
