@@ -48,8 +48,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``item_id`` and ``text``.
 
     Null and empty texts are clean, as is everything under an empty benchmark. Repeated rows are
-    each judged. Ids may be null. A window that several items share is put down to the shortest,
-    then to the smallest id, so a common instruction doesn't multiply the matches.
+    each judged. Ids may be null. A window that several items share counts if it fits any of them.
+    It is put down to one that has it as written, then to the shortest, then to the smallest id.
     """
     judged = _with_leaks(docs, benchmark, matching)
     leaks = F.coalesce("leaks", F.array())
@@ -71,7 +71,8 @@ def drop_contaminated(
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    index = checkpointed(_index(benchmark, matching))
+    item_windows = checkpointed(_item_windows(benchmark, matching))
+    index = checkpointed(_index(item_windows))
     widths = sorted(width for (width,) in index.select("width").distinct().collect())
     texts = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"), digest=digest("text"))
 
@@ -80,14 +81,14 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         return _windows(_tokenised(rows).withColumn("width", width))
 
     hashes = windows_of(texts).select("doc_id", "digest", "hash")
-    hits = sparse_join(hashes, index.select("hash"), "hash", "doc_id", "semi")
+    hits = sparse_join(hashes, index.select("hash").distinct(), "hash", "doc_id", "semi")
     suspects = checkpointed(hits.select("digest").distinct())
     marked = screened(texts.select("digest", "text"), suspects, "digest")
     suspect_texts = marked.where("listed").dropDuplicates(["digest"])
 
     detailed = windows_of(suspect_texts).select("digest", "start", "hash", "values")
     matches = sparse_join(detailed, index, "hash", "digest")
-    leaks = _leaks(_consistent(matches.repartition("digest")), matching)
+    leaks = _leaks(_consistent(matches.repartition("digest"), item_windows), matching)
     return sparse_join(texts.drop("text"), leaks, "digest", "doc_id", "left")
 
 
@@ -121,59 +122,100 @@ def _windows(texts: DataFrame) -> DataFrame:
     ).withColumn("hash", F.xxhash64("as_template", "tokens"))
 
 
-def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per distinct window of the benchmark, with its item and the values of its slots."""
+def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The windows to look for, each with its item, the item's ``form`` and its own ``slots``.
+
+    Slots of an item that hold one value have one ``variable``. Items have the same form if they
+    have the same template and repeat their values in the same places.
+    """
     length = F.size("words")
     items = _tokenised(benchmark.select("item_id", "text")).where(length >= matching.shortest_item)
-    windows = _windows(items.withColumn("width", F.least(length, F.lit(matching.window))))
+    typed = F.arrays_zip("template", "words")
+    variables = F.transform(
+        typed,
+        lambda word: F.when(templates.is_slot(word["template"]), F.array_position(typed, word)),
+    )
+    formed = items.withColumn("variables", variables).withColumns(
+        {
+            "form": F.xxhash64("template", "variables"),
+            "width": F.least(length, F.lit(matching.window)),
+        }
+    )
     described = F.transform(
         "tokens",
         lambda token, at: F.struct(
-            at.alias("at"), token.alias("kind"), F.col("values")[at].alias("original")
+            at.alias("at"),
+            token.alias("kind"),
+            F.col("variables")[F.col("start") + at].alias("variable"),
         ),
     )
-    slots = F.filter(described, lambda slot: templates.is_slot(slot["kind"]))
-    telling = F.size(slots).between(1, F.col("width") - matching.fewest_fixed)
-    entry = F.struct(
-        length.alias("item_words"), "item_id", F.col("start").alias("item_start"), "width"
-    ).withField("slots", slots)
+    windows = _windows(formed).select(
+        *("hash", "as_template", "width", "values", "form", "item_id"),
+        length.alias("item_words"),
+        F.col("start").alias("item_start"),
+        F.filter(described, lambda slot: templates.is_slot(slot["kind"])).alias("slots"),
+    )
+    telling = F.size("slots").between(1, F.col("width") - matching.fewest_fixed)
+    return windows.where(~F.col("as_template") | telling)
+
+
+def _index(item_windows: DataFrame) -> DataFrame:
+    """One row per distinct window as written, and per template window of each distinct form."""
+    place = F.when(F.col("as_template"), F.struct("form", "item_start")).alias("place")
+    entry = F.struct("item_words", "item_id", "form", "item_start", "width", "as_template", "slots")
     return (
-        windows.where(~F.col("as_template") | telling)
-        .select("hash", entry.alias("entry"))
-        .groupBy("hash")
-        .agg(F.min("entry").alias("entry"))
+        item_windows.groupBy("hash", place)
+        .agg(F.min(entry).alias("entry"))
         .select("hash", "entry.*")
     )
 
 
-def _consistent(matches: DataFrame) -> DataFrame:
-    """The matched windows without those that have a changed slot at odds with another slot.
+def _consistent(matches: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The matched windows that, for some item, have no changed slot at odds with another slot.
 
-    Slots are compared along one alignment of item and text, so a text may hold several variants.
+    Slots are compared along one alignment of form and text, so a text may hold several variants.
+    Only a window with slots at odds needs the form's single items: one must have those values.
     """
     slots = matches.withColumn("slot", F.explode_outer("slots")).select(
         *matches.drop("slots", "values").columns,
         (F.col("start") - F.col("item_start")).alias("shift"),
-        "slot.kind",
-        "slot.original",
+        "slot.*",
         F.col("values")[F.col("slot.at")].alias("found"),
     )
 
     def varies(value: str, given: str) -> Column:
-        alike = Window.partitionBy("digest", "item_id", "shift", "kind", given)
+        alike = Window.partitionBy("digest", "form", "shift", "kind", given)
         return F.min(value).over(alike) != F.max(value).over(alike)
 
-    changed = ~F.col("found").eqNullSafe(F.col("original"))
-    merges_people = (F.col("kind") == templates.NAME) & varies("original", "found")
-    at_odds = changed & (varies("found", "original") | merges_people)
-    sound = (
+    def filling(at: Column, value: Column) -> Column:
+        return F.when(at.isNotNull(), F.xxhash64("form", "item_start", at, value)).alias("filling")
+
+    merges_people = (F.col("kind") == templates.NAME) & varies("variable", "found")
+    at_odds = F.when(varies("found", "variable") | merges_people, F.struct("at", "found"))
+    first = F.array_min("at_odds")
+    judged = (
         slots.withColumn("at_odds", at_odds)
-        .groupBy("digest", "start", "width", "hash", "item_id", "item_words")
-        .agg(F.bool_or(changed).alias("changed"), F.bool_or("at_odds").alias("at_odds"))
-        .where(~F.col("at_odds"))
+        .groupBy(*matches.drop("slots", "values").columns)
+        .agg(F.collect_list("at_odds").alias("at_odds"))
+        .select("*", filling(first["at"], first["found"]))
+    )
+    originals = (
+        item_windows.withColumn("at", F.explode("slots.at"))
+        .groupBy(filling(F.col("at"), F.col("values")[F.col("at")]), "values")
+        .agg(F.min("item_id").alias("original_id"))
+    )
+    sound = (
+        sparse_join(judged, originals, "filling", "digest", "left")
+        .where(F.forall("at_odds", lambda slot: slot["found"] == F.col("values")[slot["at"]]))
+        .withColumn("item_id", F.nvl2("filling", "original_id", "item_id"))
+    )
+    # A window in which nothing was changed has also matched as written.
+    closest = F.min(F.struct(F.col("as_template").alias("changed"), "item_words", "item_id"))
+    return sound.groupBy("digest", "start", "width").agg(
+        closest["changed"].alias("changed"),
+        closest["item_id"].alias("item_id"),
+        F.min("item_words").alias("item_words"),
     )
-    closest = F.min(F.struct("changed", "item_words", "item_id")).alias("match")
-    return sound.groupBy("digest", "start", "width").agg(closest).select("*", "match.*")
 
 
 def _leaks(windows: DataFrame, matching: Matching) -> DataFrame:

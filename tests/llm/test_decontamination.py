@@ -85,3 +85,20 @@ def test_exactly_the_documents_with_a_planted_item_are_dropped():
     kept = drop_contaminated(docs, table("benchmark", [(None, item) for item in items]))
     assert values(kept, "doc_id") == [None, *[at for at in range(300) if at % 7]]
     assert drop_contaminated(docs, numbered("benchmark", [])).count() == docs.count()
+
+
+@pytest.mark.parametrize("ids", [(0, 1), (None, None)])
+def test_a_window_is_tried_against_every_item_of_its_template(ids):
+    apples = "{} has {} apples and {} has {} apples. How many apples do they have in all?".format
+    items = table("benchmark", zip(ids, [apples("Ann", 5, "Bob", 5), apples("Cy", 3, "Di", 7)]))
+    texts = [apples("Ed", 4, "Flo", 9), apples("Ed", 4, "Flo", 4), apples("Ed", 4, "Flo", 9)[:45]]
+    leaks = column(find_leaks(numbered("documents", texts), items), "leaks")
+    found = [[(leak.item_id, leak.matched) for leak in each] for each in leaks]
+    assert found == [[(ids[1], 17)], [(ids[0], 17)], []]
+
+
+def test_a_value_kept_from_any_item_of_a_template_is_not_at_odds():
+    crates = "we load {} red crates onto {} old carts and take them all to the fair for {}".format
+    items = numbered("benchmark", [crates(5, 2, 5), crates(6, 3, 6)])
+    docs = numbered("documents", [crates(6, 4, 9), crates(7, 4, 9)])
+    assert column(find_leaks(docs, items), "leaked_words") == [17, 14]
