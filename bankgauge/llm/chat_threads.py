@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankgauge.functions.windows import so_far
 from bankgauge.llm.expressions import digest, join_key
 from bankgauge.llm.quotations import MAY_QUOTE, by_level, own_text, passages
 from bankgauge.llm.screening import screened
@@ -24,6 +25,9 @@ UNKNOWN_ROLE = "unknown"
 MESSAGE_FORMAT = "<|%s|>\n%s<|end|>\n"
 MESSAGES_PER_PART = 256
 
+# All that one message quotes at one level.
+QUOTATION = ["conversation", "message_no", "level", "outermost"]
+
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """One row per distinct message of ``conv_id``, ``turn``, ``role`` and ``text``.
@@ -35,6 +39,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     continues its ``thread``, at the next ``position``, and any other starts a thread, which is
     named after the number of its first message.
 
+    A quoted passage counts for every earlier message that wrote it, by its length over the number
+    of its authors. Of messages quoted equally the latest is taken, but at nested levels the first,
+    because there the source must also precede that of the level around it.
+
     Rows that agree in all four columns are one message; other columns are ignored. Null turns come
     last, and ties are ordered by a hash. Rows with a null ``conv_id`` are one conversation. A null
     text is empty. A quotation of something not in the conversation is dropped without a link.
@@ -92,7 +100,7 @@ def format_threads(
 
 
 def _quotes_and_originals(keyed: DataFrame, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The passages that messages quote, and the ``source`` of each passage that may be quoted."""
+    """The passages that messages quote, and every ``source`` of a passage that may be quoted."""
 
     def passages_of(rows: DataFrame) -> DataFrame:
         found = rows.select("conversation", "message", F.inline(_passages(F.col("text"))))
@@ -105,25 +113,81 @@ def _quotes_and_originals(keyed: DataFrame, numbers: DataFrame) -> tuple[DataFra
     quoting = keyed.where(F.col("text").rlike(MAY_QUOTE))
     quotes = checkpointed(numbered(passages_of(quoting).where(F.col("level") > 0)))
     written = screened(passages_of(keyed).where(F.col("level") == 0), quotes, "passage")
-    # A passage belongs to the first who wrote it, so a stock phrase never multiplies rows.
-    originals = (
-        numbered(written.where("listed").select("conversation", "message", "hash"))
-        .groupBy("conversation", "hash")
-        .agg(F.min("message_no").alias("source"), F.count("*").alias("authors"))
+    originals = numbered(written.where("listed").select("conversation", "message", "hash"))
+    return quotes, checkpointed(originals.withColumnRenamed("message_no", "source"))
+
+
+def _weighed(quotes: DataFrame, originals: DataFrame) -> DataFrame:
+    """The quoted passages with an earlier author, their ``weight`` and the ``favourite`` in a tie.
+
+    ``ceiling`` is the weight of a passage together with all commoner ones of its quotation.
+    """
+    passage = ["conversation", "hash"]
+    spread = originals.groupBy(passage).agg(
+        F.min("source").alias("first"), F.count("*").alias("authors")
+    )
+    # A message's quotations sort before its own text, so it is never its own latest author.
+    in_order = Window.partitionBy(passage).orderBy("message_no", F.asc_nulls_first("source"))
+    traced = (
+        quotes.select(*passage, "message_no", "level", "length")
+        .unionByName(originals.withColumn("message_no", F.col("source")), allowMissingColumns=True)
+        .withColumn("latest", F.max("source").over(so_far(in_order)))
+        .where(F.col("source").isNull() & F.col("latest").isNotNull())
+    )
+    message = Window.partitionBy("conversation", "message_no")
+    commonest_first = Window.partitionBy(QUOTATION).orderBy(F.desc("authors"), "length", "hash")
+    favourite = F.when(F.col("outermost"), F.col("latest")).otherwise(F.col("first"))
+    return (
+        salted_join(traced, spread, passage, spread_by="message_no")
+        .withColumn("outermost", F.col("level") == F.min("level").over(message))
+        .withColumn("weight", F.col("length") / F.col("authors"))
+        .select(
+            *(*QUOTATION, "hash", "weight"),
+            favourite.alias("favourite"),
+            F.sum("weight").over(so_far(commonest_first)).alias("ceiling"),
+        )
+    )
+
+
+def _most_quoted(quoted: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each quotation's ``parent``: of all earlier messages, the one that holds most of its weight.
+
+    An author of the rarest passage is scored first. A message that holds only passages whose
+    ceiling doesn't beat that score can't win, so the authors of a stock phrase are seldom listed.
+    """
+
+    def rank(evidence: Column, source: Column) -> Column:
+        tie = F.when(F.col("outermost"), source).otherwise(-source)
+        return F.struct(
+            F.round(evidence, 6).alias("evidence"), tie.alias("tie"), source.alias("source")
+        )
+
+    def held(candidates: DataFrame, wanted: DataFrame) -> DataFrame:
+        pairs = candidates.join(wanted, QUOTATION)
+        return pairs.join(originals, ["conversation", "hash", "source"], "semi")
+
+    def scored(hits: DataFrame) -> DataFrame:
+        totals = hits.groupBy(*QUOTATION, "source").agg(F.sum("weight").alias("evidence"))
+        return totals.select(*QUOTATION, rank(F.col("evidence"), F.col("source")).alias("rank"))
+
+    guesses = quoted.groupBy(QUOTATION).agg(F.max_by("favourite", "ceiling").alias("source"))
+    to_beat = checkpointed(scored(held(guesses, quoted)))
+    bounded = quoted.join(to_beat, QUOTATION)
+    decisive = rank(F.col("ceiling"), F.col("favourite")) > F.col("rank")
+    hits = salted_join(
+        bounded.where(decisive), originals, ["conversation", "hash"], spread_by="message_no"
+    ).where(F.col("source") < F.col("message_no"))
+    others = held(hits.select(*QUOTATION, "source").distinct(), bounded.where(~decisive))
+    return (
+        to_beat.unionByName(scored(hits.unionByName(others)))
+        .groupBy(QUOTATION)
+        .agg(F.max("rank")["source"].alias("parent"))
     )
-    return quotes, originals
 
 
 def _quoted_parents(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     """The ``parent`` of every message for which quotations show one."""
-    sources = (
-        salted_join(quotes, originals, ["conversation", "hash"], spread_by="message_no")
-        .where(F.col("source") < F.col("message_no"))
-        .groupBy("conversation", "message_no", "level", "source")
-        .agg(F.round(F.sum(F.col("length") / F.col("authors")), 6).alias("evidence"))
-        .groupBy("conversation", "message_no", "level")
-        .agg(F.max(F.struct("evidence", "source"))["source"].alias("parent"))
-    )
+    sources = _most_quoted(checkpointed(_weighed(quotes, originals)), originals)
     # The source of each level is what the source of the level around it answered.
     inward = Window.partitionBy("conversation", "message_no").orderBy("level")
     around = F.lag("parent").over(inward)

@@ -1,13 +1,15 @@
 """Threading conversations by their quotations. All chat turns are made up for the tests."""
 
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from bankgauge.llm.chat_threads import format_threads, link_replies
-from bankgauge.llm.quotations import MAY_QUOTE, by_level, own_text
+from bankgauge.llm.quotations import MAY_QUOTE, by_level, own_text, passages
 from tests.compare import values
 from tests.llm.corpus import prose, table
 
@@ -81,6 +83,42 @@ def test_nested_levels_reveal_the_parent_of_a_message_that_quoted_nothing():
     assert [parent for _, parent in values(linked, "turn", "reply_to")] == [None, 1, 1, 3, 2]
 
 
+def quoted(text: str) -> str:
+    return re.sub("(?m)^", "> ", text)
+
+
+def test_a_repeated_passage_counts_for_all_who_wrote_it():
+    lines = [f"{prose(at, 6)}." for at in range(11)]
+    draft, revised = "\n".join(lines[:10]), "\n".join([*lines[:9], lines[10]])
+    drafts = [draft, "Change the end.", revised, "Any news?", quoted(revised), quoted(draft)]
+    asked_again = ["Rain?", "Hello.", "It pours.", "Rain?", ">> Rain?\n> It pours.", "> Rain?"]
+    rows = conversation(1, drafts) + conversation(2, asked_again)
+    found = values(link_replies(table("conversations", rows)), "conv_id", "turn", "reply_to")
+    assert [parent for *_, parent in found] == [None, 1, 2, 3, 3, 1, None, 1, 1, 3, 3, 4]
+
+
+def test_links_among_form_answers_equal_those_from_scoring_all_earlier_messages():
+    chance, lines = random.Random(1), [f"{prose(at, 4)}." for at in range(9)]
+    own, cited = (
+        ["\n".join(chance.sample(lines, chance.randint(1, 5))) for _ in range(120)] for _ in "ab"
+    )
+    written = [set(passages(by_level(text))) for text in own]
+    authors = Counter(passage for each in written for passage in each)
+
+    def most_quoted(turn: int) -> int | None:
+        wanted = set(passages(by_level(cited[turn])))
+        scores = [
+            (round(sum(passage[2] / authors[passage] for passage in wanted & each), 6), number)
+            for number, each in enumerate(written[:turn], 1)
+        ]
+        return max(scores)[1] if scores else None
+
+    texts = [f"{quoted(above)}\n{below}" for above, below in zip(cited, own)]
+    linked = link_replies(table("conversations", conversation(1, texts)))
+    found = [parent for _, parent in values(linked, "turn", "reply_to")]
+    assert found == [most_quoted(turn) for turn in range(120)]
+
+
 def test_two_long_interleaved_dialogues_come_apart_whole():
     said = [prose(turn, 8) for turn in range(90)]
     texts = [said[0], *[f"> {said[max(turn - 2, 0)]}\n{said[turn]}" for turn in range(1, 90)]]
