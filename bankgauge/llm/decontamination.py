@@ -27,9 +27,10 @@ class Matching:
     """What counts as a leak. Case, punctuation and line breaks never matter.
 
     Windows have ``window`` words. A shorter item is one window, and one below ``shortest_item``
-    words is too common a phrase to look for. A window is only matched as a template if it keeps
-    ``fewest_fixed`` words that aren't slots. Up to ``longest_gap`` other words may interrupt a
-    passage. It is a leak from ``leak_words`` matched words, or from ``leak_share`` of its item.
+    words is too common a phrase to look for. A template window with under ``fewest_fixed`` words
+    that aren't slots would fit any table of numbers, so it only counts in line with a window of
+    the same item that has them. Up to ``longest_gap`` other words may interrupt a passage. It is a
+    leak from ``leak_words`` matched words, or from ``leak_share`` of its item.
     """
 
     window: int = 8
@@ -73,7 +74,9 @@ def drop_contaminated(
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     item_windows = checkpointed(_item_windows(benchmark, matching))
     index = checkpointed(_index(item_windows))
-    widths = sorted(width for (width,) in index.select("width").distinct().collect())
+    telling = index.where("telling")
+    kinds = index.select("width", "telling").distinct().collect()
+    widths = sorted({kind.width for kind in kinds})
     texts = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"), digest=digest("text"))
 
     def windows_of(rows: DataFrame) -> DataFrame:
@@ -81,13 +84,15 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         return _windows(_tokenised(rows).withColumn("width", width))
 
     hashes = windows_of(texts).select("doc_id", "digest", "hash")
-    hits = sparse_join(hashes, index.select("hash").distinct(), "hash", "doc_id", "semi")
+    hits = sparse_join(hashes, telling.select("hash").distinct(), "hash", "doc_id", "semi")
     suspects = checkpointed(hits.select("digest").distinct())
     marked = screened(texts.select("digest", "text"), suspects, "digest")
     suspect_texts = marked.where("listed").dropDuplicates(["digest"])
 
     detailed = windows_of(suspect_texts).select("digest", "start", "hash", "values")
-    matches = sparse_join(detailed, index, "hash", "digest")
+    matches = sparse_join(detailed, telling, "hash", "digest")
+    if not all(kind.telling for kind in kinds):
+        matches = _extended(checkpointed(matches), detailed, index.where(~F.col("telling")))
     leaks = _leaks(_consistent(matches.repartition("digest"), item_windows), matching)
     return sparse_join(texts.drop("text"), leaks, "digest", "doc_id", "left")
 
@@ -126,7 +131,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows to look for, each with its item, the item's ``form`` and its own ``slots``.
 
     Slots of an item that hold one value have one ``variable``. Items have the same form if they
-    have the same template and repeat their values in the same places.
+    have the same template and repeat their values in the same places. A window is ``telling`` if
+    it is as written, or has enough fixed words to count by itself.
     """
     length = F.size("words")
     items = _tokenised(benchmark.select("item_id", "text")).where(length >= matching.shortest_item)
@@ -155,14 +161,21 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.col("start").alias("item_start"),
         F.filter(described, lambda slot: templates.is_slot(slot["kind"])).alias("slots"),
     )
-    telling = F.size("slots").between(1, F.col("width") - matching.fewest_fixed)
-    return windows.where(~F.col("as_template") | telling)
+    written, slots = ~F.col("as_template"), F.size("slots")
+    telling = written | (slots <= F.col("width") - matching.fewest_fixed)
+    # A template window without slots adds nothing, except to line up others that aren't telling.
+    reading = Window.partitionBy("form", "item_id", "as_template")
+    mixed = F.bool_or(telling).over(reading) & F.bool_or(~telling).over(reading)
+    needed = written | (telling & (slots > 0)) | mixed
+    return windows.withColumns({"telling": telling, "needed": needed}).where("needed")
 
 
 def _index(item_windows: DataFrame) -> DataFrame:
     """One row per distinct window as written, and per template window of each distinct form."""
     place = F.when(F.col("as_template"), F.struct("form", "item_start")).alias("place")
-    entry = F.struct("item_words", "item_id", "form", "item_start", "width", "as_template", "slots")
+    entry = F.struct(
+        "item_words", "item_id", "form", "item_start", "width", "as_template", "telling", "slots"
+    )
     return (
         item_windows.groupBy("hash", place)
         .agg(F.min(entry).alias("entry"))
@@ -170,6 +183,19 @@ def _index(item_windows: DataFrame) -> DataFrame:
     )
 
 
+def _extended(matches: DataFrame, windows: DataFrame, untelling: DataFrame) -> DataFrame:
+    """Add the ``untelling`` entries that a text has just where a match of their form puts them."""
+    shift = F.col("start") - F.col("item_start")
+    alignments = matches.where("as_template").select("digest", "form", shift.alias("shift"))
+    expected = (
+        sparse_join(alignments.distinct(), untelling, "form", "digest")
+        .withColumn("start", F.col("shift") + F.col("item_start"))
+        .drop("shift")
+    )
+    present = sparse_join(windows, untelling.select("hash").distinct(), "hash", "digest", "semi")
+    return matches.unionByName(present.join(expected, ["digest", "start", "hash"]))
+
+
 def _consistent(matches: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The matched windows that, for some item, have no changed slot at odds with another slot.
 
@@ -215,6 +241,7 @@ def _consistent(matches: DataFrame, item_windows: DataFrame) -> DataFrame:
         closest["changed"].alias("changed"),
         closest["item_id"].alias("item_id"),
         F.min("item_words").alias("item_words"),
+        F.bool_or("telling").alias("telling"),
     )
 
 
@@ -236,11 +263,12 @@ def _leaks(windows: DataFrame, matching: Matching) -> DataFrame:
         F.sum("new_words").alias("matched"),
         F.bool_or("changed").alias("reparameterised"),
         F.min("item_words").alias("item_words"),
+        F.bool_or("telling").alias("telling"),
     )
     enough = F.least(F.lit(matching.leak_words), F.col("item_words") * matching.leak_share)
     leak = F.struct("start", "stop", "item_id", "matched", "reparameterised")
     return (
-        passages.where(F.col("matched") >= enough)
+        passages.where(F.col("telling") & (F.col("matched") >= enough))
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     )

@@ -102,3 +102,13 @@ def test_a_value_kept_from_any_item_of_a_template_is_not_at_odds():
     items = numbered("benchmark", [crates(5, 2, 5), crates(6, 3, 6)])
     docs = numbered("documents", [crates(6, 4, 9), crates(7, 4, 9)])
     assert column(find_leaks(docs, items), "leaked_words") == [17, 14]
+
+
+def test_a_question_made_mostly_of_numbers_is_found_with_other_numbers():
+    question = "What is the mean of {}, {}, {}, {}, {}, {}, {}, {}, {} and {}?".format
+    changed = question(*range(50, 60))
+    numbers = changed.removeprefix("What is the mean of ")
+    apart = f"What is the mean of 1, 2, 3 {prose(1, 2)} {numbers}"
+    docs = numbered("documents", [f"{prose(0, 5)} {changed}", numbers, apart])
+    found = find_leaks(docs, numbered("benchmark", [question(*range(12, 40, 3))]))
+    assert column(found, "leaked_words") == [16, 0, 0]
