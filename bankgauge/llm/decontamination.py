@@ -31,6 +31,9 @@ class Matching:
     that aren't slots would fit any table of numbers, so it only counts in line with a window of
     the same item that has them. Up to ``longest_gap`` other words may interrupt a passage. It is a
     leak from ``leak_words`` matched words, or from ``leak_share`` of its item.
+
+    In scripts without spaces a clause is matched as one word, but it counts by its letters towards
+    ``shortest_item``.
     """
 
     window: int = 8
@@ -135,7 +138,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     it is as written, or has enough fixed words to count by itself.
     """
     length = F.size("words")
-    items = _tokenised(benchmark.select("item_id", "text")).where(length >= matching.shortest_item)
+    long_enough = templates.estimated_words(F.col("words")) >= matching.shortest_item
+    items = _tokenised(benchmark.select("item_id", "text")).where(long_enough)
     typed = F.arrays_zip("template", "words")
     variables = F.transform(
         typed,

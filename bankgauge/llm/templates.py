@@ -35,6 +35,12 @@ OPENERS = """
 # Letters or digits, but not both, so that "5km" is two words. "1,200.50" is one.
 TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+"
 
+# About a word's worth of letters, in the scripts that put no spaces between words.
+UNSPACED_WORD = (
+    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー]{2}"
+    r"|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{4}"
+)
+
 
 def spaced(text: Column) -> Column:
     """The text's words with a space before each and after the last; punctuation is dropped."""
@@ -47,6 +53,12 @@ def words(spaced_text: Column) -> Column:
     return F.split(F.lower(F.trim(spaced_text)), " ")
 
 
+def estimated_words(tokens: Column) -> Column:
+    """How many words the tokens stand for: in a script without spaces, one is a whole clause."""
+    counts = F.transform(tokens, lambda token: F.regexp_count(token, F.lit(UNSPACED_WORD)))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + F.greatest(count, F.lit(1)))
+
+
 def template(spaced_text: Column) -> Column:
     """Like ``words``, with placeholders for numbers, the units after them and capitalised words."""
     numbers = rf" (?:\p{{N}}[^ ]*+|(?i:{_any_of(NUMBER_WORDS)}))(?= )"

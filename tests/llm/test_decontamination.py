@@ -112,3 +112,15 @@ def test_a_question_made_mostly_of_numbers_is_found_with_other_numbers():
     docs = numbered("documents", [f"{prose(0, 5)} {changed}", numbers, apart])
     found = find_leaks(docs, numbered("benchmark", [question(*range(12, 40, 3))]))
     assert column(found, "leaked_words") == [16, 0, 0]
+
+
+def test_long_questions_of_few_clauses_are_found_in_scripts_without_spaces():
+    items = [
+        "小明有五个苹果，他给了小红两个，请问小明现在还剩下几个苹果？",
+        "太陽系でいちばん大きい惑星の名前は何ですか。",
+        "ดาวเคราะห์ดวงใดใหญ่ที่สุดในระบบสุริยะ",
+        "这是真的吗？",
+    ]
+    texts = [f"练习：{item} 答案见下页。" for item in [*items, "小明有五个苹果。"]]
+    found = find_leaks(numbered("documents", texts), numbered("benchmark", items))
+    assert column(found, "contaminated") == [True, True, True, False, False]
