@@ -53,6 +53,9 @@ class Training:
     """The machines learn from at most ``sample_bytes`` of text, shared equally between languages.
 
     Each has 2^``bucket_bits`` weights. A higher ``cost`` tolerates fewer errors on the sample.
+
+    Texts above an eighth of a language's share fill only what shorter ones leave. A language with
+    no text that fits its share is learnt from its shortest, even beyond ``sample_bytes``.
     """
 
     sample_bytes: int = 6 * 1024 * 1024

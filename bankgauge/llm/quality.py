@@ -32,6 +32,9 @@ class Training:
 
     It learns from the texts of at most ``most_labels`` labelled ids, and of those from at most
     ``sample_bytes``, half for each label. It has 2^``bucket_bits`` vectors of ``dimensions``.
+
+    Texts above an eighth of a label's half fill only what shorter ones leave. A label with no text
+    that fits its half is learnt from its shortest, even beyond ``sample_bytes``.
     """
 
     most_labels: int = 50_000

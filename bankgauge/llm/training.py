@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from bankgauge.functions.windows import so_far
 from bankgauge.llm.expressions import uniform
+from bankgauge.session import checkpointed
 
 MOST_LABELS = 1000
 
 # What a text costs besides its bytes, so that a bound on bytes also bounds the rows.
 ROW_OVERHEAD_BYTES = 200
 
-# No text may take more than one in so many of its label's bytes.
+# A text is long if fewer than so many of its size fit into its label's share of the sample.
 FEWEST_TEXTS_PER_LABEL = 8
 
 
@@ -41,31 +42,45 @@ def labelled_sample(examples: DataFrame, sample_bytes: int, seed: int) -> Sample
 
     ``examples`` has ``text`` and ``label``; rows that lack either are passed over. Texts are chosen
     by their hash, so the sample depends on neither the order nor the partitioning of the rows.
+
+    Texts above an eighth of a label's share would crowd out the rest, so they fill only what the
+    shorter ones leave. No label is left out: if none of its texts fits its share, it gets its
+    shortest, and only then can the sample exceed ``sample_bytes``.
     """
-    label, size = F.col("label"), F.col("size")
+    label, size, draw = F.col("label"), F.col("size"), F.col("draw")
     sized = examples.dropna(subset=["text", "label"]).select(
         label,
         F.col("text").cast("binary"),
         uniform(seed, "text").alias("draw"),
         (F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
     )
-    per_label = sized.drop("text").distinct().groupBy(label).agg(F.count("*"), F.sum(size))
+    sizes = checkpointed(sized.drop("text").distinct())
+    per_label = sizes.groupBy(label).agg(F.count("*"), F.min(F.struct(size, draw))["draw"])
     totals = per_label.orderBy(label).limit(MOST_LABELS + 1).collect()
     if len(totals) > MOST_LABELS:
         raise ValueError(f"There are more than {MOST_LABELS} labels")
     if not totals:
         return Sample([], [], {})
 
+    def of_label(values: dict) -> Column:
+        return F.create_map(*[F.lit(each) for pair in values.items() for each in pair])[label]
+
     allowance = sample_bytes / len(totals)
-    # Thin each label out to about twice its allowance, then fill the allowance from what is left.
-    rates = F.create_map(
-        *[F.lit(value) for name, _, total in totals for value in (name, 2 * allowance / total)]
+    long, fits = size * FEWEST_TEXTS_PER_LABEL > allowance, size <= allowance
+    supply = sizes.groupBy(label).agg(F.sum(F.when(~long, size)), F.count_if(long & fits))
+    # Thin each label out to about twice what can fit, then fill the allowance from what is left.
+    short_rates, long_rates = {}, {}
+    for name, short_bytes, long_texts in supply.collect():
+        short_rates[name] = 2 * allowance / (short_bytes or 1)
+        has_room = (short_bytes or 0) < allowance
+        long_rates[name] = 2 * FEWEST_TEXTS_PER_LABEL / (long_texts or 1) if has_room else 0.0
+    rate = F.when(~long, of_label(short_rates)).when(fits, of_label(long_rates))
+    shortest = long & (draw == of_label({name: its_draw for name, _, its_draw in totals}))
+    drawn = sized.where((draw < rate) | shortest).distinct()
+    in_turn = Window.partitionBy(label).orderBy(F.when(long, size).asc_nulls_first(), draw)
+    chosen = drawn.withColumn("filled", F.sum(size).over(so_far(in_turn))).where(
+        F.col("filled") <= F.greatest(F.lit(allowance), size)
     )
-    drawn = sized.where(
-        (F.col("draw") < rates[label]) & (size * FEWEST_TEXTS_PER_LABEL <= allowance)
-    ).distinct()
-    filled = F.sum(size).over(so_far(Window.partitionBy(label).orderBy("draw")))
-    chosen = drawn.withColumn("filled", filled).where(F.col("filled") <= allowance)
-    rows = sorted(chosen.select("draw", label, "text").collect())
+    rows = sorted(chosen.select(draw, label, "text").collect())
     population = {name: count for name, count, _ in totals}
     return Sample([decoded(row.text) for row in rows], [row.label for row in rows], population)

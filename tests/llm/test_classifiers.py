@@ -134,6 +134,22 @@ def test_the_sample_is_bounded_has_rare_labels_and_ignores_copies_and_order():
     assert 10_000 < sum(len(text.encode()) for text in drawn.texts) <= 40_000
 
 
+def test_long_texts_neither_lose_a_label_nor_shrink_its_sample():
+    lengths = {"en": [10] * 100 + [2000] * 100, "de": [300] * 200, "fr": [3000, 6000]}
+    rows = [
+        (at, prose(at, words, lang), lang)
+        for lang, each in lengths.items()
+        for at, words in enumerate(each)
+    ]
+    drawn = labelled_sample(table("documents", rows).withColumn("label", F.col("lang")), 30_000, 0)
+    counts = Counter(drawn.labels)
+    assert counts["en"] > 30 and counts["de"] >= 3 and counts["fr"] == 1, counts
+    assert drawn.texts[drawn.labels.index("fr")] == prose(0, 3000, "fr")
+    for lang in ("en", "de"):
+        texts = [text for text, label in zip(drawn.texts, drawn.labels) if label == lang]
+        assert len("".join(texts).encode()) <= 10_000
+
+
 def test_hashing_a_text_in_stretches_loses_no_ngram(monkeypatch):
     def counted() -> list[list]:
         hashes = hashing.character_ngrams(prose(1, 300, "fr"), range(2, 5))
