@@ -4,6 +4,8 @@ import html
 import re
 from dataclasses import dataclass, field
 
+import numpy as np
+
 # Elements that run on within a line of text, and elements that never have content.
 INLINE_TAGS = frozenset(
     """
@@ -49,9 +51,8 @@ DESCRIBING_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-
 # Deeper elements are read as part of their ancestor, much as browsers do.
 DEEPEST_NESTING = 200
 
-# Rows of siblings that make more pairs than this are matched in stretches.
+# Rows of siblings that make more pairs than this are matched with arrays, which is faster there.
 MOST_SIBLING_PAIRS = 4096
-SIBLINGS_PER_STRETCH = 16
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -213,8 +214,7 @@ def skeleton(root: Element) -> tuple[Skeleton, dict[Element, int]]:
 def match_trees(ours: Skeleton, theirs: Skeleton) -> list[tuple[int, int]]:
     """Pairs of node numbers by simple tree matching (Yang, 1991).
 
-    That is the largest matching that keeps labels, parents and the order of siblings. Very long
-    rows of siblings are matched stretch by stretch, and end to end, which keeps the time linear.
+    That is the largest matching that keeps labels, parents and the order of siblings.
     """
     (label, number, children), (their_label, their_number, their_children) = ours, theirs
     if label != their_label:
@@ -222,14 +222,7 @@ def match_trees(ours: Skeleton, theirs: Skeleton) -> list[tuple[int, int]]:
     pairs = [(number, their_number)]
     if len(children) * len(their_children) <= MOST_SIBLING_PAIRS:
         return pairs + _match_siblings(children, their_children)
-    tail = min(len(children), len(their_children), 2 * SIBLINGS_PER_STRETCH) // 2
-    head, their_head = len(children) - tail, len(their_children) - tail
-    for start in range(0, min(head, their_head), SIBLINGS_PER_STRETCH):
-        stop = start + SIBLINGS_PER_STRETCH
-        pairs += _match_siblings(
-            children[start : min(stop, head)], their_children[start : min(stop, their_head)]
-        )
-    return pairs + _match_siblings(children[head:], their_children[their_head:])
+    return pairs + _match_long_rows(children, their_children)
 
 
 def _match_siblings(ours: list[Skeleton], theirs: list[Skeleton]) -> list[tuple[int, int]]:
@@ -243,3 +236,53 @@ def _match_siblings(ours: list[Skeleton], theirs: list[Skeleton]) -> list[tuple[
                 choice = max(choice, previous[place] + match_trees(child, other), key=len)
             best.append(choice)
     return best[-1]
+
+
+def _match_long_rows(ours: list[Skeleton], theirs: list[Skeleton]) -> list[tuple[int, int]]:
+    """As heavy a subsequence as ``_match_siblings`` finds, by halving (Hirschberg, 1975).
+
+    Siblings of one shape are weighed once, and only one line of the table is kept at a time.
+    """
+    (our_shapes, our_examples), (their_shapes, their_examples) = _shapes(ours), _shapes(theirs)
+    weights = np.zeros((len(our_examples), len(their_examples)), np.int32)
+    # Matching large siblings a second time would double the work at every level of long rows.
+    large = {}
+    for row, child in enumerate(our_examples):
+        for place, other in enumerate(their_examples):
+            if child[0] == other[0]:
+                weights[row, place] = len(found := match_trees(child, other))
+                if len(found) ** 2 > MOST_SIBLING_PAIRS:
+                    large[child[1], other[1]] = found
+
+    def heaviest(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        best = np.zeros(len(places) + 1, np.int32)
+        for row in rows:
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weights[row][places]))
+        return best
+
+    pairs, pending = [], [(0, len(ours), 0, len(theirs))]
+    while pending:
+        start, stop, their_start, their_stop = pending.pop()
+        rows, places = our_shapes[start:stop], their_shapes[their_start:their_stop]
+        if not len(places):
+            continue
+        if len(rows) == 1:
+            child, other = ours[start], theirs[their_start + weights[rows[0]][places].argmax()]
+            pairs += large.get((child[1], other[1])) or match_trees(child, other)
+            continue
+        half = len(rows) // 2
+        totals = heaviest(rows[:half], places) + heaviest(rows[half:][::-1], places[::-1])[::-1]
+        cut = their_start + int(totals.argmax())
+        pending += [(start + half, stop, cut, their_stop), (start, start + half, their_start, cut)]
+    return pairs
+
+
+def _shapes(siblings: list[Skeleton]) -> tuple[np.ndarray, list[Skeleton]]:
+    """Each sibling's shape, a number shared by those that are built alike, and one of each."""
+
+    def outline(node: Skeleton) -> tuple:
+        return node[0], *map(outline, node[2])
+
+    known: dict[tuple, tuple[int, Skeleton]] = {}
+    shapes = [known.setdefault(outline(each), (len(known), each))[0] for each in siblings]
+    return np.array(shapes), [example for _, example in known.values()]

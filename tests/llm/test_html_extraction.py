@@ -1,10 +1,12 @@
 """Main text of web pages. All pages are made up for the tests."""
 
 import html
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bankgauge.llm import dom
 from bankgauge.llm.dom import match_trees, parse, skeleton
 from bankgauge.llm.html_extraction import extract_main_text
 from tests.llm.corpus import column, prose, table
@@ -100,6 +102,25 @@ def test_both_ends_of_very_long_rows_of_siblings_are_matched():
     assert len(pairs) == 14_003 and {(1, 1), (18_002, 14_002)} <= set(pairs)
 
 
+def test_a_node_shifted_within_a_long_row_keeps_its_slot():
+    row = "<div><p>b</div>"
+    ours, theirs = (
+        skeleton(parse(f"{row * before}<h2>c</h2>{row * 60}")[0])[0] for before in (80, 40)
+    )
+    pairs = match_trees(ours, theirs)
+    assert len(pairs) == 202 and (161, 81) in pairs
+
+
+def test_long_rows_match_as_many_nodes_as_short_ones(monkeypatch):
+    chance = random.Random(1)
+    pieces = ["<h2>a</h2>", "<p>b</p>", "<div><p>c</div>", "<div><h3>d</h3><p>e</div>", "<ul></ul>"]
+    trees = [skeleton(parse("".join(chance.choices(pieces, k=120)))[0])[0] for _ in range(10)]
+    found = list(map(match_trees, trees, trees[1:]))
+    assert all(list(side) == sorted(set(side)) for pairs in found for side in zip(*pairs))
+    monkeypatch.setattr(dom, "MOST_SIBLING_PAIRS", 120 * 120)
+    assert list(map(len, found)) == list(map(len, map(match_trees, trees, trees[1:])))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(st.characters(exclude_categories=["Cs"]))))
 def test_escaped_paragraphs_come_back(paragraphs):
