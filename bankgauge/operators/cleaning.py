@@ -8,6 +8,7 @@ makes windows by bank safe. Loans have no such bound and are always aggregated f
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from bankgauge.functions import scales
 from bankgauge.functions.numeric import all_of, clamp, finite, percent, round_half_even
 from bankgauge.functions.periods import period_label
-from bankgauge.operators.versions import latest_version
+from bankgauge.operators.versions import gathered_by, latest_version
 
 QUOTE_KEY = ("bank", "trade_date")
 QUOTE_ORDER = ("received_at", "quote_id")
@@ -79,6 +80,11 @@ def latest_quotes(raw_prices: DataFrame) -> DataFrame:
     return latest_version(keyed, QUOTE_KEY, QUOTE_ORDER)
 
 
+def quotes_by_bank(raw_prices: DataFrame) -> DataFrame:
+    """Raw quotes placed so that ``latest_quotes`` and all windows by bank share one shuffle."""
+    return gathered_by(raw_prices.where(has_quote_key()), "bank", latest_quotes)
+
+
 def trading_days(quotes: DataFrame) -> DataFrame:
     """Of one quote per bank and day, those that have a usable price, with calendar columns."""
     day = F.col("trade_date")
@@ -112,6 +118,12 @@ def complete_statements(raw_financials: DataFrame) -> DataFrame:
     return complete.withColumns({"year": F.year(day), "quarter": F.quarter(day)})
 
 
+def statements_by_bank(raw_financials: DataFrame) -> DataFrame:
+    """The complete raw statements, placed so that cleaning them leaves each bank's together."""
+    thin = partial(latest_version, keys=["bank", "report_date"], order=STATEMENT_ORDER)
+    return gathered_by(raw_financials.where(is_complete(raw_financials)), "bank", thin)
+
+
 def current_statements(statements: DataFrame) -> DataFrame:
     """The last version of each bank's quarter, clamped and assessed, with its filing details."""
     latest = latest_version(statements, STATEMENT_KEY, STATEMENT_ORDER)

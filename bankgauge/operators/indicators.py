@@ -1,12 +1,12 @@
 """Rolling volatility, moving averages and the signals that follow from them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankgauge.functions import scales
 from bankgauge.functions.numeric import round_half_even
 from bankgauge.functions.returns import annualised
-from bankgauge.functions.windows import bank_days, so_far
+from bankgauge.functions.windows import bank_days, earlier, so_far
 from bankgauge.operators.cleaning import QUOTE_ORDER, latest_quotes
 from bankgauge.operators.rolling import with_trailing_deviation, with_trailing_means
 
@@ -40,6 +40,25 @@ def price_history(raw_prices: DataFrame) -> DataFrame:
     return with_indicators(latest_quotes(raw_prices).drop(*QUOTE_ORDER))
 
 
+def lead_in_starts(stored: DataFrame, changes: DataFrame, window_rows: int) -> DataFrame:
+    """Per bank with changes: the month ``first_changed``, and a ``lead_in_start`` to its windows.
+
+    No day before that start shares a window with a change. It is found from monthly counts, so the
+    stored days themselves are not shuffled.
+    """
+    month = F.trunc("trade_date", "month")
+    dated = changes.where(month.isNotNull())
+    first = dated.groupBy("bank").agg(F.min(month).alias("first_changed"))
+    months = first.join(stored.groupBy("bank", month.alias("month")).count(), "bank", "left")
+    leading_days = F.when(F.col("month") < F.col("first_changed"), F.col("count"))
+    later_months = earlier(Window.partitionBy("bank").orderBy(F.desc("month")))
+    days_between = F.coalesce(F.sum(leading_days).over(later_months), F.lit(0))
+    reached = months.withColumn("between", days_between).where(F.col("between") < window_rows)
+    return reached.groupBy("bank", "first_changed").agg(
+        F.min(F.least("month", "first_changed")).alias("lead_in_start")
+    )
+
+
 def around_changes(merged: DataFrame, window_rows: int) -> DataFrame:
     """Cut each bank's merged history down to the stretches that it takes to refresh its windows.
 

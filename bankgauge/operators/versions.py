@@ -1,10 +1,11 @@
 """Choosing between versions of a record: resent rows, corrections and restatements."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankgauge import session
 from bankgauge.functions.windows import grouped_by
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -22,6 +23,21 @@ def latest_version(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
+def gathered_by(versions: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The versions partitioned by a key that is never null, in as many tasks as their number needs.
+
+    A key with more rows than a task should hold first goes through ``thin``, which drops superseded
+    versions across all tasks. So no number of resent rows can crowd one task.
+    """
+    counts = versions.groupBy(key).count()
+    crowded = F.broadcast(counts.where(F.col("count") > session.MOST_TASK_ROWS).select(key))
+    thinned = thin(versions.join(crowded, key, "left_semi"))
+    # Rows of one key are alike, so next to each other they compress better in the shuffle.
+    others = versions.join(crowded, key, "left_anti").sortWithinPartitions(F.xxhash64(key))
+    partitions = session.partitions_for(versions.sparkSession, versions.count())
+    return others.unionByName(thinned).select(versions.columns).repartition(partitions, key)
+
+
 def last_known(value: Column, order: Column) -> Column:
     """An aggregate: the last value by ``order`` that isn't null."""
     return F.max_by(value, F.when(value.isNotNull(), order))

@@ -97,6 +97,7 @@ class FullRun:
                 and entry.number > previous
                 and entry.basis == self._basis(stage)
                 and all(map(self.warehouse.has_table, STAGE_TABLES[stage]))
+                and (stage != "clean" or self._has_base_copies())
             ):
                 return stages[index:]
             previous = entry.number
@@ -122,6 +123,13 @@ class FullRun:
             return fingerprint(self.warehouse.spark, self.data_dir, RAW_FEEDS)
         return self.report_day.isoformat() if stage == "report" else ""
 
+    def _has_base_copies(self) -> bool:
+        """False after a first build whose refresh was killed before it wrote the CSV copies."""
+        return all(
+            self.warehouse.has_export(name) or self.warehouse.release_of(name)
+            for name in STAGE_TABLES["clean"]
+        )
+
     def _clean(self) -> None:
         loading.clean_everything(Lineage(self.warehouse.spark, self.data_dir), self.warehouse)
 

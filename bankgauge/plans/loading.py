@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankgauge.operators import cleaning
+from bankgauge.operators import cleaning, indicators
 from bankgauge.operators.financials import HEADLINE_COLUMNS
 from bankgauge.operators.joins import combine
 from bankgauge.operators.quality import table_totals
@@ -90,16 +90,19 @@ def load_csv_feeds(
 
 def store_price_history(source: Lineage, warehouse: Warehouse) -> DataFrame:
     """Compute the rolling indicators once, for the several outputs that are made from them."""
-    return warehouse.write(source.price_history, "price_history")
+    return warehouse.write(_whole_price_history(source), "price_history")
 
 
 def export_price_history(history: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the two CSV exports of the history: the combined one, and a folder per ticker."""
-    exports = warehouse.replaceable("csv")
+    """Replace the two CSV exports of a stored history: the combined one, and a folder per ticker.
+
+    The history is stored bank by bank, so the days of a ticker already lie together.
+    """
+    by_ticker = partial(write_csv_by_key, history, key="ticker", compressed=True, rebalance=False)
     run_together(
         warehouse.spark,
-        partial(write_csv, history, f"{exports}/price_history"),
-        partial(write_csv_by_key, history, f"{exports}/ticker_history", "ticker"),
+        partial(warehouse.export, "price_history", partial(write_csv, history, compressed=True)),
+        partial(warehouse.export, "ticker_history", by_ticker),
     )
 
 
@@ -110,8 +113,10 @@ def store_prices(history: DataFrame, warehouse: Warehouse, csv_copy: bool = True
 
 
 def store_financials(source: Lineage, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
-    """Replace quarterly_financials."""
-    return warehouse.replace("quarterly_financials", source.financials, csv_copy=csv_copy)
+    """Replace quarterly_financials, stored bank by bank."""
+    received = cleaning.statements_by_bank(source.input("raw_financials"))
+    statements = cleaning.clean_financials(received).sortWithinPartitions(*cleaning.STATEMENT_KEY)
+    return warehouse.replace("quarterly_financials", statements, csv_copy=csv_copy)
 
 
 def store_loans(source: Lineage, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
@@ -165,3 +170,8 @@ def load_audit(warehouse: Warehouse) -> DataFrame:
         for name, kind in warehouse.database.objects().items()
         if name in CONTROL_COLUMNS
     )
+
+
+def _whole_price_history(source: Lineage) -> DataFrame:
+    """The rows of ``source.price_history`` in one shuffle, for jobs that keep every column."""
+    return indicators.price_history(cleaning.quotes_by_bank(source.input("raw_prices")))

@@ -7,12 +7,12 @@ twice. Delivered records count as later than all that is stored.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankgauge.operators import cleaning, forecast, indicators
 from bankgauge.operators.cleaning import QUOTE_KEY, QUOTE_ORDER, STATEMENT_KEY
-from bankgauge.operators.joins import combine
+from bankgauge.operators.joins import broadcast_or_salted_join, combine
 from bankgauge.plans import deliveries, forecasting, kpis, loading
 from bankgauge.plans.full_run import STAGE_TABLES, FullRun
 from bankgauge.session import checkpointed, run_together
@@ -29,12 +29,20 @@ def delivery_refresh(
 ) -> DataFrame:
     """Merge the delivered CSV lines into the stored tables; show each bank's refreshed figures.
 
-    The tables are first built from the raw feeds, unless the output location has them.
+    The tables are first built from the raw feeds, unless the output location has them. The merge
+    replaces all CSV copies of such a build, so those are written only if nothing gets merged.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not all(warehouse.has_table(name) for names in STAGE_TABLES.values() for name in names):
-        FullRun(data_dir, warehouse).run_stages(list(filter(STAGE_TABLES.get, STAGE_TABLES)))
-    merge_lines(read_input(spark, data_dir, "csv_lines"), warehouse)
+    stages = list(filter(STAGE_TABLES.get, STAGE_TABLES))
+    first_exports = []
+    try:
+        if not all(warehouse.has_table(name) for stage in stages for name in STAGE_TABLES[stage]):
+            with warehouse.postponing_exports(first_exports):
+                FullRun(data_dir, warehouse).run_stages(stages)
+        merge_lines(read_input(spark, data_dir, "csv_lines"), warehouse)
+    finally:
+        if first_exports and not _holds_a_delivery(warehouse):
+            run_together(spark, *first_exports)
     return bank_overview(warehouse)
 
 
@@ -109,19 +117,34 @@ def _scores(warehouse: Warehouse) -> DataFrame:
 
 
 def _overlaid(stored: DataFrame, newer: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The newer rows, and the stored ones whose keys they don't take."""
-    return combine([newer, stored.join(newer, list(keys), "left_anti")])
+    """The newer rows, and the stored ones whose keys they don't take, bank by bank.
+
+    Each side has at most one row per key.
+    """
+    both = combine([newer.withColumn("_is_newer", F.lit(True)), stored]).repartition("bank")
+    newer_first = Window.partitionBy(*keys).orderBy(F.desc("_is_newer"))
+    ranked = both.withColumn("_age", F.row_number().over(newer_first))
+    return ranked.where(F.col("_age") == 1).drop("_age", "_is_newer")
 
 
 def _merge_prices(raw_prices: DataFrame, warehouse: Warehouse) -> None:
-    """Only the windows around the delivered days are computed again."""
+    """Only the windows around the delivered days are computed again.
+
+    The days before a bank's first such window are carried over without a shuffle.
+    """
     stored = warehouse.read(warehouse.path("price_history"))
+    starts = indicators.lead_in_starts(stored, raw_prices, indicators.LONGEST_WINDOW)
+    placed = broadcast_or_salted_join(stored, starts, ["bank"], "trade_date", "left")
+    in_reach = placed.where(F.col("trade_date") >= F.col("lead_in_start"))
+    is_open = F.coalesce(F.col("trade_date") >= F.col("first_changed"), F.lit(False))
+    reopened, settled = (placed.where(side).select(stored.columns) for side in (is_open, ~is_open))
+
     quotes = cleaning.latest_quotes(raw_prices).drop(*QUOTE_ORDER)
     marked = quotes.withColumn("is_changed", F.lit(True))
-    merged = _overlaid(stored.select(quotes.columns), marked, QUOTE_KEY)
+    merged = _overlaid(in_reach.select(quotes.columns), marked, QUOTE_KEY)
     needed = indicators.around_changes(merged, indicators.LONGEST_WINDOW)
     refreshed = indicators.with_indicators(needed).where("is_stale").select(stored.columns)
-    history = _overlaid(stored, checkpointed(refreshed), QUOTE_KEY)
+    history = combine([settled, _overlaid(reopened, refreshed, QUOTE_KEY)])
     loading.publish_prices(warehouse.write(history, "price_history"), warehouse)
 
 

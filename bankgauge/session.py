@@ -1,6 +1,7 @@
 """Spark session set-up, the cluster's shared folder and concurrent job submission."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -14,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# The rows that are worth a task of their own, and those that one task should sort at most.
+FEWEST_TASK_ROWS = 10_000
+MOST_TASK_ROWS = 250_000
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -55,6 +60,12 @@ def lasting_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should sort so many rows: never just one, and more as the rows grow."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // FEWEST_TASK_ROWS)
+    return max(math.ceil(rows / MOST_TASK_ROWS), busy_cores, 2)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -21,21 +21,29 @@ ROWS_PER_FILE = 2_000_000
 
 LONGEST_FOLDER_LABEL = 48
 
+# The codec of ``compressed`` files: gzip unless set. "none" gives plain text.
+COMPRESSION_SETTING = "spark.bankgauge.csv.compression"
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+
+def write_csv(rows: DataFrame, folder: str, compressed: bool = False) -> None:
     """Replace the CSV files in ``folder``. Sorted rows keep their order across the file names."""
-    _writer(rows).csv(folder)
+    _writer(rows, compressed).csv(folder)
 
 
-def write_csv_by_key(rows: DataFrame, folder: str, key: str) -> None:
+def write_csv_by_key(
+    rows: DataFrame, folder: str, key: str, compressed: bool = False, rebalance: bool = True
+) -> None:
     """Replace ``folder`` with one subfolder of CSV files per value of a text column, null too.
 
     The files keep the column, so each stands on its own and no value has to survive as a folder
-    name. Rebalancing gives a small key one file and spreads a huge one over many tasks.
+    name. Rebalancing gives a small key one file and spreads a huge one over many tasks. Turn it
+    off to save the shuffle where the rows of a key already lie together.
     """
     label = f"by_{key}"
-    labelled = rows.withColumn(label, _folder_label(F.col(key))).hint("rebalance", label)
-    _writer(labelled).partitionBy(label).csv(folder)
+    labelled = rows.withColumn(label, _folder_label(F.col(key)))
+    if rebalance:
+        labelled = labelled.hint("rebalance", label)
+    _writer(labelled, compressed).partitionBy(label).csv(folder)
 
 
 def read_csv(
@@ -70,10 +78,13 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**DIALECT, recursiveFileLookup=True).csv(path).columns
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(
+def _writer(rows: DataFrame, compressed: bool) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").options(
         **DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static"
     )
+    if compressed:
+        return writer.option("compression", rows.sparkSession.conf.get(COMPRESSION_SETTING, "gzip"))
+    return writer
 
 
 def _folder_label(value: Column) -> Column:

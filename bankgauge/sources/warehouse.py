@@ -3,7 +3,7 @@
     tables/<name>/       tables that a job replaces as a whole
     merged/<name>/       tables that merges and streams amend by key
     appended/<name>/     tables that a stream only adds to
-    csv/<name>/          headed CSV copies and exports
+    csv/<name>/          headed CSV copies and exports, gzipped unless they are ranked lists
     validation/<name>/   control summaries of the last load
     reports/<day>/       the report tables of one report day
     price_history/       every quoted day with its indicators, usable or not
@@ -21,8 +21,9 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,6 +45,8 @@ OWNERSHIP_RECORD = "_bankgauge.json"
 
 VERSION = re.compile(r"v(\d+)")
 
+PARQUET_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 
 class ForeignLocation(FileExistsError):
     """The output location holds someone else's files where results would be overwritten."""
@@ -72,6 +75,12 @@ class Warehouse:
         self.database = Database(spark, name, self.path("tables"))
         self._claiming = threading.Lock()
         self._release: str | None = None
+        self._postponed: list[Callable[[], None]] | None = None
+
+    @property
+    def parquet_codec(self) -> str:
+        """Zstandard, unless the session asks for another codec."""
+        return self.spark.conf.get(PARQUET_CODEC_SETTING, None) or "zstd"
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -103,9 +112,29 @@ class Warehouse:
             self.attach(name)
         if csv_copy:
             ordered = stored.orderBy(*csv_order) if csv_order else stored
-            write_csv(ordered, self.replaceable("csv", name))
+            self.export(name, partial(write_csv, ordered, compressed=not csv_order))
         return stored
 
+    def export(self, name: str, write: Callable[[str], None]) -> None:
+        """Replace a CSV export, by calling ``write`` with its folder."""
+        action = partial(write, self.replaceable("csv", name))
+        if self._postponed is None:
+            action()
+        else:
+            self._postponed.append(action)
+
+    def has_export(self, name: str) -> bool:
+        return self.files.exists(self.path("csv", name))
+
+    @contextmanager
+    def postponing_exports(self, actions: list[Callable[[], None]]) -> Iterator[None]:
+        """Add the block's CSV exports to ``actions``, for the caller to write or to supersede."""
+        self._postponed = actions
+        try:
+            yield
+        finally:
+            self._postponed = None
+
     @contextmanager
     def together(self) -> Iterator[None]:
         """Publish all tables replaced in the block at one moment, or none of them if it fails.
@@ -136,7 +165,9 @@ class Warehouse:
         """Like ``replace``, for a folder that the catalog needn't know, such as a report's."""
         home = self.replaceable(*parts)
         folder = f"{home}/v{max(self._version_numbers(home), default=0) + 1}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.parquet(
+            folder, partitionBy=list(partition_by) or None, compression=self.parquet_codec
+        )
         self.mark_complete(folder, rows.schema, partition_by=list(partition_by))
         return self._read(folder, rows.schema)
 

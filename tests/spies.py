@@ -5,7 +5,7 @@ import io
 from types import ModuleType
 
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 
 
 def rows_given_to(
@@ -22,6 +22,18 @@ def rows_given_to(
     return calls
 
 
+def writes_of(monkeypatch: pytest.MonkeyPatch, file_format: str) -> list[tuple[str, DataFrame]]:
+    """A list that gets the folder and the rows of each write in this format."""
+    writes, write = [], getattr(DataFrameWriter, file_format)
+
+    def recording(writer: DataFrameWriter, folder: str, **options) -> None:
+        writes.append((folder, writer._df))
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, file_format, recording)
+    return writes
+
+
 def plan_of(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain()

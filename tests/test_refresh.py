@@ -1,17 +1,46 @@
 """Refreshing the stored tables from delivered lines, which are made up for the tests."""
 
+from collections import Counter
+from functools import partial
+from pathlib import Path
+
 import pytest
 
+from bankgauge.operators import indicators
 from bankgauge.plans import refresh
 from bankgauge.plans.full_run import FullRun
+from bankgauge.sources.csv_files import read_csv
 from bankgauge.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, specified, values
-from tests.samples import add_files, delivered, frame, instant, loan, quote, statement
+from tests.samples import (
+    add_files,
+    delivered,
+    frame,
+    history_of,
+    instant,
+    loan,
+    quote,
+    quotes,
+    statement,
+)
+from tests.spies import rows_given_to, writes_of
 from tests.stops import stopped_while_writing
 from tests.test_full_run import TABLE_STATEMENTS
 
 LOAN_LINE = "Alder,Mortgage,500,5,2025-01-31,5,Written Off,UK"
 
+EXPORTS = sorted({*TABLE_STATEMENTS, "price_history", "ticker_history"} - {"kpi_loan_by_type"})
+
+
+def one_bank_dir(tmp_path: Path, lines: list[dict]) -> str:
+    rows = {"raw_prices": [quote()], "raw_financials": [statement()], "raw_loans": [loan()]}
+    return add_files(tmp_path / "input", **rows, csv_lines=lines)
+
+
+def copied_loans(warehouse: Warehouse) -> int:
+    schema = warehouse.table("loan_portfolio").schema
+    return read_csv(warehouse.spark, warehouse.path("csv", "loan_portfolio"), schema).count()
+
 
 @pytest.fixture
 def combined_dir(messy, messy_dir, tmp_path) -> str:
@@ -68,3 +97,57 @@ def test_stops_and_repeats_lose_nothing_and_double_nothing(spark, tmp_path, ware
     FullRun(data_dir, warehouse).run_stages(["clean"])
     refresh.delivery_refresh(spark, data_dir, warehouse.root)
     assert counts() == [(1, 3, 66.67)]
+
+
+@pytest.mark.parametrize("new_loans", [0, 1])
+def test_a_first_build_and_its_refresh_write_each_export_once(
+    spark, tmp_path, warehouse, monkeypatch, new_loans
+):
+    data_dir = one_bank_dir(tmp_path, delivered("loans", [LOAN_LINE] * new_loans))
+    written = writes_of(monkeypatch, "csv")
+    refresh.delivery_refresh(spark, data_dir, warehouse.root)
+    assert sorted(Path(folder).name for folder, _ in written) == EXPORTS
+    assert copied_loans(warehouse) == 1 + new_loans
+
+
+def test_a_failed_first_refresh_leaves_copies_of_the_first_build(spark, tmp_path, warehouse):
+    data_dir = one_bank_dir(tmp_path, delivered("loans", [LOAN_LINE]))
+    with stopped_while_writing("price_history/v2"):
+        refresh.delivery_refresh(spark, data_dir, warehouse.root)
+    assert warehouse.files.names_in(warehouse.path("csv")) == EXPORTS
+    assert copied_loans(warehouse) == 1
+
+
+def test_a_build_whose_exports_were_never_written_is_not_up_to_date(tmp_path, warehouse):
+    run = FullRun(one_bank_dir(tmp_path, []), warehouse)
+    with warehouse.postponing_exports([]):
+        run.run_stages(["clean"])
+    assert run.pending_stages()[0] == "clean"
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_only_the_days_near_a_delivery_are_sorted_again(warehouse, monkeypatch, broadcast_bytes):
+    closes = [10.0 + number % 37 for number in range(900)]
+    alder, birch, cedar = (
+        quotes("close_price", closes, "2019-01-01", bank=bank)
+        for bank in ("Alder", "Birch", "Cedar")
+    )
+    stored = alder + birch + cedar + [quote("2022-06-01", bank="Elm")]
+    late = {"close_price": 99.0, "received_at": instant("2030-01-01")}
+    changes = [
+        quote("2025-01-02", **late),
+        quote(birch[650]["trade_date"], bank="Birch", **late),
+        quote("2020-01-02", bank="Elm", **late),
+        quote("2025-01-02", bank="Fir", **late),
+        quote(bank="Cedar", trade_date=None, **late),
+        quote(bank=None, **late),
+    ]
+    warehouse.write(history_of(stored), "price_history")
+    join = partial(refresh.broadcast_or_salted_join, limit=broadcast_bytes)
+    monkeypatch.setattr(refresh, "broadcast_or_salted_join", join)
+    sorted_days = rows_given_to(monkeypatch, indicators, "around_changes")
+
+    refresh.MERGES["prices"](frame("raw_prices", changes), warehouse)
+    assert_same_rows(warehouse.read(warehouse.path("price_history")), history_of(stored + changes))
+    days = Counter(row.bank for row in sorted_days[0])
+    assert 200 <= days["Alder"] < 230 and days["Birch"] < 500 and days["Cedar"] == 0
