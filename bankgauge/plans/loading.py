@@ -40,7 +40,8 @@ def price_indicators(
 
 def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the usable trading days, with indicators and calendar columns, as stock_prices."""
-    return store_prices(Lineage(spark, data_dir).price_history, Warehouse(spark, output_dir))
+    history = _whole_price_history(Lineage(spark, data_dir))
+    return store_prices(history, Warehouse(spark, output_dir))
 
 
 def clean_financials(
@@ -73,14 +74,16 @@ def load_csv_feeds(
     The feeds are first converted to Parquet under ``landing/``. A wrong header or an unreadable
     record therefore fails the load before any base table is touched, and that folder can serve
     every other job as its ``data_dir``. Turn ``multi_line`` off if no field holds a line break; a
-    large file is then split between tasks.
+    large file is then split between tasks. Files may be plain or gzipped.
     """
     warehouse = Warehouse(spark, output_dir)
     landing = warehouse.replaceable("landing")
 
     def land(feed: str) -> None:
         records = read_csv(spark, f"{feed_dir}/{feed}", INPUT_SCHEMAS[feed], multi_line)
-        records.write.parquet(input_path(landing, feed), mode="overwrite")
+        records.write.parquet(
+            input_path(landing, feed), mode="overwrite", compression=warehouse.parquet_codec
+        )
 
     run_together(spark, *[partial(land, feed) for feed in RAW_FEEDS])
     store_base_tables(Lineage(spark, landing), warehouse)
@@ -129,7 +132,7 @@ def store_base_tables(source: Lineage, warehouse: Warehouse, csv_copies: bool =
     run_together(
         warehouse.spark,
         lambda: store_loans(source, warehouse, csv_copies),
-        lambda: store_prices(source.price_history, warehouse, csv_copies),
+        lambda: store_prices(_whole_price_history(source), warehouse, csv_copies),
         lambda: store_financials(source, warehouse, csv_copies),
     )
 

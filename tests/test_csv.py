@@ -1,5 +1,6 @@
 """CSV in and out. The damaged lines and odd names here are made up for the tests."""
 
+import gzip
 import os
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from bankgauge.plans import deliveries, loading, reporting
 from bankgauge.sources import csv_lines, flat_files
-from bankgauge.sources.csv_files import read_csv, write_csv, write_csv_by_key
+from bankgauge.sources.csv_files import COMPRESSION_SETTING, read_csv, write_csv, write_csv_by_key
 from bankgauge.sources.inputs import InputError, read_input
 from bankgauge.sources.schemas import INPUT_SCHEMAS, RAW_FEEDS
 from tests.compare import assert_same_rows, specified, values
@@ -139,6 +140,34 @@ def test_the_load_reads_feeds_whole_and_a_wrong_header_harms_no_table(
         assert_same_rows(read_csv(spark, warehouse.path("csv", table), stored.schema), stored)
 
 
+def test_the_load_takes_gzipped_feeds_and_compresses_what_it_writes(spark, tmp_path, warehouse):
+    bank = ' Ölbank, "Süd"\n'
+    for feed, row in zip(RAW_FEEDS, (quote(bank=bank), statement(bank=bank), loan(bank=bank))):
+        write_csv(frame(feed, [row]), str(tmp_path / feed), compressed=True)
+    loading.load_csv_feeds(spark, str(tmp_path), warehouse.root)
+
+    for table in ("stock_prices", "quarterly_financials", "loan_portfolio"):
+        stored, folder = warehouse.table(table), tmp_path / "output" / "csv" / table
+        headers = {
+            gzip.decompress(path.read_bytes()).decode().splitlines()[0]
+            for path in folder.glob("part-*")
+        }
+        assert headers == {",".join(stored.columns)}
+        assert values(read_csv(spark, str(folder), stored.schema), "bank") == [bank]
+    codecs = {path.suffixes[-2] for path in (tmp_path / "output").rglob("part-*.parquet")}
+    assert codecs == {".zstd"}
+
+
+def test_copies_are_plain_text_on_request(spark, tmp_path, warehouse):
+    spark.conf.set(COMPRESSION_SETTING, "none")
+    try:
+        warehouse.replace("numbers", spark.range(2, numPartitions=1), csv_copy=True)
+    finally:
+        spark.conf.unset(COMPRESSION_SETTING)
+    (copy,) = (tmp_path / "output" / "csv" / "numbers").glob("part-*.csv")
+    assert copy.read_text() == "id\n0\n1\n"
+
+
 def test_an_export_is_read_by_heading_and_later_records_count_as_newer(spark, tmp_path):
     header = "Bank,Date,Ticker,Open,High,Low,Close,Volume,Daily_Return,MA_50\r\n"
     for name, closes, written_at in [("b.csv", [1, 2], 1_000), ("a.csv", [3], 2_000)]:
