@@ -3,12 +3,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from bankgauge import session
+from bankgauge.operators import cleaning
 from bankgauge.plans import full_run, reporting, validation
 from bankgauge.plans.full_run import STAGE_TABLES, FullRun, ValidationFailed
 from bankgauge.sources.inputs import InputError
 from bankgauge.sources.warehouse import IncompleteTable, Warehouse
 from tests.compare import assert_same_rows, specified, values
-from tests.samples import add_files, arrow_table, day, loan, quote, statement
+from tests.samples import add_files, arrow_table, day, frame, loan, quote, statement
+from tests.spies import plan_of, writes_of
 from tests.stops import stopped_while_writing
 
 # The statement that each stored table must equal.
@@ -107,3 +110,29 @@ def test_a_summary_that_loses_rows_stops_the_run(tiny_dir, warehouse, monkeypatc
     with pytest.raises(ValidationFailed, match="lossy accounts for 0 of 1 rows"):
         FullRun(tiny_dir, warehouse).run()
     assert not warehouse.has_table("kpi_financials")
+
+
+def test_the_clean_stage_exports_a_file_per_ticker_without_a_shuffle(
+    tmp_path, warehouse, monkeypatch
+):
+    for on in ("2024-01-02", "2024-01-03"):
+        prices = [quote(on), quote(on, bank="Birch", ticker="BIR")]
+        data_dir = add_files(tmp_path / "input", raw_prices=prices, raw_financials=[], raw_loans=[])
+    written = writes_of(monkeypatch, "csv")
+    FullRun(data_dir, warehouse).run_stages(["clean"])
+    assert len(written) == 5 and not any("Exchange" in plan_of(rows) for _, rows in written)
+    files = (tmp_path / "output" / "csv" / "ticker_history").rglob("part-*.csv.gz")
+    assert sorted(path.parent.name for path in files) == ["by_ticker=ALD", "by_ticker=BIR"]
+
+
+def test_a_crowded_bank_is_thinned_before_its_rows_meet_in_one_task(monkeypatch):
+    monkeypatch.setattr(session, "MOST_TASK_ROWS", 100)
+    corrections = [quote(close_price=1.0 + number) for number in range(300)]
+    prices = frame("raw_prices", [*corrections, quote(bank="Birch"), quote(bank=None)])
+    gathered = cleaning.quotes_by_bank(prices)
+    assert values(gathered, "bank", "close_price") == [("Alder", 300.0), ("Birch", 10.0)]
+
+    restated = [statement(revenue_bn=1.0 + number) for number in range(300)]
+    filings = frame("raw_financials", [*restated, statement(roe_pct=None), statement(bank="Birch")])
+    gathered = cleaning.statements_by_bank(filings)
+    assert values(gathered, "bank", "revenue_bn") == [("Alder", 300.0), ("Birch", 10.0)]
