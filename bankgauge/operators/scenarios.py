@@ -16,6 +16,7 @@ from bankgauge.operators.cleaning import (
     is_complete,
 )
 from bankgauge.operators.scorecard import rating_step, with_score
+from bankgauge.session import partitions_for
 
 # A shock is added to a market metric and multiplies a statement metric.
 MARKET_METRICS = ("daily_return",)
@@ -89,13 +90,20 @@ def _scenario_book(shocks: DataFrame, metrics: Sequence[str], largest_bytes: int
     return F.from_json(F.lit(f"[{book}]"), ArrayType(scenarios.schema))
 
 
-def reprice(prices: DataFrame, shocks: DataFrame) -> DataFrame:
+def reprice(prices: DataFrame, shocks: DataFrame, price_rows: int | None = None) -> DataFrame:
     """Per scenario, bank and day: the return and the price path, without and with the shocks.
 
     Both paths start from the bank's first close and follow the quoted returns from there.
+
+    The scenarios multiply the rows after the last shuffle, where adaptive execution can't see it,
+    so the tasks are sized here. ``price_rows``, an estimate, saves counting the prices for that.
     """
+    market = shocks.where(F.col("shocked_metric").isin(*MARKET_METRICS))
+    paths = 1 + market.select("scenario").distinct().count()
+    days = prices.count() if price_rows is None else price_rows
+    by_bank = prices.repartition(partitions_for(prices.sparkSession, days * paths), "bank")
     close, base_return = F.col("close_price"), F.col("base_return")
-    quoted = prices.withColumn("base_return", F.coalesce("daily_return", F.lit(0.0)))
+    quoted = by_bank.withColumn("base_return", F.coalesce("daily_return", F.lit(0.0)))
     unshocked = quoted.select(
         "bank",
         "trade_date",
@@ -104,7 +112,9 @@ def reprice(prices: DataFrame, shocks: DataFrame) -> DataFrame:
         base_return,
         returns.price_path(close, base_return, bank_days()).alias("base_price"),
     )
-    path = returns.price_path(close, F.col("stressed_return"), bank_days("scenario"))
+    # The year adds nothing to the order, but lets yearly windows share this sort.
+    scenario_days = bank_days("scenario").orderBy("year", "trade_date")
+    path = returns.price_path(close, F.col("stressed_return"), scenario_days)
     return (
         under_scenarios(unshocked, "trade_date", shocks, MARKET_METRICS)
         .withColumn("stressed_return", base_return + F.coalesce("daily_return_shock", F.lit(0.0)))

@@ -22,9 +22,7 @@ def scenario_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stressed_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every listed bank's whole price history, repriced under each market scenario."""
-    source = Lineage(spark, data_dir)
-    repriced = scenarios.reprice(source.trading_days, _accepted_shocks(source, output_dir))
-    return repriced.select(
+    return _repriced(Lineage(spark, data_dir), output_dir).select(
         "scenario", "bank", "trade_date", "stressed_return", "base_price", "stressed_price"
     )
 
@@ -33,9 +31,7 @@ def stressed_stock_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each bank's yearly return and drawdown under each market scenario, against none."""
-    source = Lineage(spark, data_dir)
-    repriced = scenarios.reprice(source.trading_days, _accepted_shocks(source, output_dir))
-    return scenarios.stressed_performance(repriced)
+    return scenarios.stressed_performance(_repriced(Lineage(spark, data_dir), output_dir))
 
 
 def stressed_financials(
@@ -55,6 +51,12 @@ def stressed_scorecard(
     return scenarios.stressed_scorecard(source.newest_statements, source.loan_kpis, shocks)
 
 
+def _repriced(source: Lineage, output_dir: str | None) -> DataFrame:
+    """The raw quotes are at least as many as the trading days, and far cheaper to count."""
+    shocks = _accepted_shocks(source, output_dir)
+    return scenarios.reprice(source.trading_days, shocks, source.input("raw_prices").count())
+
+
 def _accepted_shocks(source: Lineage, output_dir: str | None) -> DataFrame:
     """The shocks of the sound scenarios. The others are stored with their findings."""
     screened = scenarios.validate_scenarios(source.input("stress_shocks"))

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from bankgauge import session
 from bankgauge.operators import planning, scenarios
 from bankgauge.plans import stress_tests
 from bankgauge.plans.lineage import Lineage
@@ -38,6 +40,23 @@ def test_a_shock_moves_the_price_for_good():
     assert paths["stressed_price"] == pytest.approx([100, 110, 55, 60.5])
 
 
+@pytest.mark.parametrize("count", [2, 8])
+def test_more_scenarios_take_more_tasks_not_larger_ones(monkeypatch, count):
+    monkeypatch.setattr(session, "MOST_TASK_ROWS", 1_000)
+    histories = [quotes("daily_return", [0.01] * 5, bank=f"Bank {number}") for number in range(300)]
+    prices = prices_of(row for history in histories for row in history)
+    dips = [
+        shock(f"dip {number}", "daily_return", "2024-01-04", "2024-01-04", -0.5)
+        for number in range(count)
+    ]
+    repriced = scenarios.reprice(prices, frame("stress_shocks", dips))
+    sizes = values(repriced.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 1_500 * count and max(sizes) < 1_500
+
+    multiplied = plan_of(scenarios.stressed_performance(repriced)).split("Generate")[0]
+    assert multiplied.count("- Sort ") == 1 and "Exchange" not in multiplied
+
+
 def test_a_shocked_ratio_is_clamped_and_assessed_again():
     history = financials_of(statements("npa_ratio_pct", [2.0, 9.0, 2.00049]))
     shocks = frame(
