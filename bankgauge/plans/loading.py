@@ -10,7 +10,7 @@ from bankgauge.operators.financials import HEADLINE_COLUMNS
 from bankgauge.operators.joins import combine
 from bankgauge.operators.quality import table_totals
 from bankgauge.plans.lineage import Lineage
-from bankgauge.session import run_together
+from bankgauge.session import long_partitions_for, run_together
 from bankgauge.sources.csv_files import read_csv, write_csv, write_csv_by_key
 from bankgauge.sources.inputs import input_path
 from bankgauge.sources.schemas import INPUT_SCHEMAS, RAW_FEEDS
@@ -27,6 +27,13 @@ CONTROL_COLUMNS = {
     SUMMARY_VIEW: "revenue_bn",
 }
 
+# Parquet's usual dictionary is full at some 35,000 lenders, and then every loan spells out its
+# bank. Amounts hardly repeat, and would only fill the larger one.
+LOAN_FILE_OPTIONS = {
+    "parquet.dictionary.page.size": str(32 * 2**20),
+    "parquet.enable.dictionary#amount": "false",
+}
+
 
 def price_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -123,8 +130,20 @@ def store_financials(source: Lineage, warehouse: Warehouse, csv_copy: bool = Tru
 
 
 def store_loans(source: Lineage, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
-    """Replace loan_portfolio."""
-    return warehouse.replace("loan_portfolio", source.loans, csv_copy=csv_copy)
+    """Replace loan_portfolio, in long files however finely the input is split.
+
+    A task that totals loans shuffles a row for each bank and product that it meets. Among many
+    banks, short files would make that nearly a row per loan.
+    """
+    files = long_partitions_for(warehouse.spark, source.input("raw_loans").count())
+    return replace_loans(source.loans.coalesce(files), warehouse, csv_copy)
+
+
+def replace_loans(loans: DataFrame, warehouse: Warehouse, csv_copy: bool = True) -> DataFrame:
+    """Replace loan_portfolio with these clean loans, a file for each of their partitions."""
+    return warehouse.replace(
+        "loan_portfolio", loans, csv_copy=csv_copy, parquet_options=LOAN_FILE_OPTIONS
+    )
 
 
 def store_base_tables(source: Lineage, warehouse: Warehouse, csv_copies: bool = True) -> None:

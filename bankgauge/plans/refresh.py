@@ -158,7 +158,7 @@ def _merge_loans(raw_loans: DataFrame, warehouse: Warehouse) -> None:
     """Every line is a new loan. The files carry no loan ids, so these loans have none."""
     added = cleaning.clean_loans(raw_loans).drop("loan_id")
     merged = combine([warehouse.table("loan_portfolio"), added])
-    warehouse.replace("loan_portfolio", merged, csv_copy=True)
+    loading.replace_loans(merged, warehouse)
 
 
 MERGES = {"prices": _merge_prices, "financials": _merge_financials, "loans": _merge_loans}

@@ -19,6 +19,9 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 FEWEST_TASK_ROWS = 10_000
 MOST_TASK_ROWS = 250_000
 
+# The rows to bring together in a task that only writes or aggregates them.
+LONG_TASK_ROWS = 4_000_000
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -66,6 +69,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / MOST_TASK_ROWS), busy_cores, 2)
 
 
+def long_partitions_for(spark: SparkSession, rows: int) -> int:
+    """How few tasks can stream so many rows: one per core, and more as the rows grow."""
+    return max(math.ceil(rows / LONG_TASK_ROWS), spark.sparkContext.defaultParallelism, 2)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -21,7 +21,7 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -102,12 +102,15 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         csv_copy: bool = False,
         csv_order: Sequence[Column | str] = (),
+        parquet_options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Store ``rows`` as a table, and return them as stored.
 
         Until the last row is written, and if that fails, readers keep the earlier table.
         """
-        stored = self.write(rows, "tables", name, partition_by=partition_by)
+        stored = self.write(
+            rows, "tables", name, partition_by=partition_by, parquet_options=parquet_options
+        )
         if self._release is None:
             self.attach(name)
         if csv_copy:
@@ -161,11 +164,17 @@ class Warehouse:
         """An id shared by the tables that were last replaced ``together`` with this one."""
         return self.description(self.current_folder(self.path("tables", name)))["release"]
 
-    def write(self, rows: DataFrame, *parts: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self,
+        rows: DataFrame,
+        *parts: str,
+        partition_by: Sequence[str] = (),
+        parquet_options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """Like ``replace``, for a folder that the catalog needn't know, such as a report's."""
         home = self.replaceable(*parts)
         folder = f"{home}/v{max(self._version_numbers(home), default=0) + 1}"
-        rows.write.parquet(
+        rows.write.options(**(parquet_options or {})).parquet(
             folder, partitionBy=list(partition_by) or None, compression=self.parquet_codec
         )
         self.mark_complete(folder, rows.schema, partition_by=list(partition_by))

@@ -2,7 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
+from bankgauge import session
+from bankgauge.plans import loading
 from bankgauge.plans.full_run import STAGE_TABLES, FullRun
+from tests.compare import values
 from tests.samples import add_files, loan, quote, statement
 from tests.spies import writes_of
 from tests.stops import stopped_while_writing
@@ -22,3 +27,41 @@ def test_both_attempts_together_write_each_large_export_once_and_compressed(
     for name in (*STAGE_TABLES["clean"], "price_history", "ticker_history", "kpi_financials"):
         files = (tmp_path / "output" / "csv" / name).rglob("part-*")
         assert names.count(name) == 1 and {path.suffix for path in files} == {".gz"}
+
+
+def loan_files(output: Path) -> list[pq.FileMetaData]:
+    folder = output / "tables" / "loan_portfolio"
+    return [pq.read_metadata(path) for path in folder.rglob("part-*.parquet")]
+
+
+def test_finely_split_loans_are_stored_in_a_file_per_core(spark, tmp_path, warehouse, settings):
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    for _ in range(4 * cores):
+        data_dir = add_files(tmp_path / "input", raw_loans=[loan(), loan(bank="Birch")])
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    stored = loading.clean_loans(spark, data_dir, warehouse.root)
+    assert len(loan_files(tmp_path / "output")) == cores
+    counts = values(stored.groupBy("bank").count(), "bank", "count")
+    assert counts == [("Alder", 4 * cores), ("Birch", 4 * cores)]
+
+
+def test_more_loans_make_more_files_rather_than_ever_longer_ones(
+    spark, tmp_path, warehouse, settings, monkeypatch
+):
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    for _ in range(4 * cores):
+        data_dir = add_files(tmp_path / "input", raw_loans=[loan()])
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    monkeypatch.setattr(session, "LONG_TASK_ROWS", 2)
+    loading.clean_loans(spark, data_dir, warehouse.root)
+    assert [file.num_rows for file in loan_files(tmp_path / "output")] == [2] * (2 * cores)
+
+
+def test_a_loan_file_names_each_of_very_many_lenders_once(spark, tmp_path, warehouse):
+    banks = [f"Lender {number:0200}" for number in range(8_000)]
+    loans = [loan(bank=bank) for bank in banks for _ in range(4)]
+    loading.clean_loans(spark, add_files(tmp_path / "input", raw_loans=loans), warehouse.root)
+    (file,) = [file for file in loan_files(tmp_path / "output") if file.num_rows]
+    names = file.row_group(0).column(file.schema.names.index("bank"))
+    assert file.num_rows == len(loans)
+    assert names.total_uncompressed_size < 1.1 * sum(map(len, banks))
