@@ -28,7 +28,7 @@ def store_kpi_tables(warehouse: Warehouse) -> None:
     publish = partial(warehouse.replace, csv_copy=True)
 
     def store_loan_kpis() -> DataFrame:
-        subtotals = credit.loan_subtotals(loans)
+        subtotals = warehouse.derived(loans, credit.loan_subtotals)
         return run_together(
             spark,
             lambda: publish("kpi_loan_summary", credit.loan_kpis(subtotals)),

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,14 +63,11 @@ def validation_report(
 def validate(warehouse: Warehouse) -> DataFrame:
     """Write the ``SUMMARIES`` of the stored tables as CSV, and return one check per summary."""
 
-    @cache
-    def source(table: str, first_pass: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-        return first_pass(warehouse.table(table)) if first_pass else warehouse.table(table)
+    def source(summary: Summary) -> DataFrame:
+        table = warehouse.table(summary.table)
+        return warehouse.derived(table, summary.first_pass) if summary.first_pass else table
 
-    deliveries = [
-        partial(_deliver, summary, source(summary.table, summary.first_pass), warehouse)
-        for summary in SUMMARIES
-    ]
+    deliveries = [partial(_deliver, summary, source(summary), warehouse) for summary in SUMMARIES]
     return combine(run_together(warehouse.spark, *deliveries))
 
 

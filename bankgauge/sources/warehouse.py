@@ -76,6 +76,7 @@ class Warehouse:
         self._claiming = threading.Lock()
         self._release: str | None = None
         self._postponed: list[Callable[[], None]] | None = None
+        self._derived: dict[Callable, tuple[DataFrame, DataFrame]] = {}
 
     @property
     def parquet_codec(self) -> str:
@@ -160,6 +161,18 @@ class Warehouse:
         """A stored table. Raises ``IncompleteTable`` rather than return part of one."""
         return self.read(self.path("tables", name))
 
+    def derived(self, table: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``build`` makes of a stored table. Callers share it until the table is replaced."""
+        source, rows = self._derived.get(build, (None, None))
+        if not (
+            source is not None
+            and source.sameSemantics(table)
+            and set(source.inputFiles()) == set(table.inputFiles())
+        ):
+            rows = build(table)
+            self._derived[build] = table, rows
+        return rows
+
     def release_of(self, name: str) -> str | None:
         """An id shared by the tables that were last replaced ``together`` with this one."""
         return self.description(self.current_folder(self.path("tables", name)))["release"]

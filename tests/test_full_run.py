@@ -4,14 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from bankgauge import session
-from bankgauge.operators import cleaning
-from bankgauge.plans import full_run, reporting, validation
+from bankgauge.operators import cleaning, credit
+from bankgauge.plans import full_run, loading, reporting, validation
 from bankgauge.plans.full_run import STAGE_TABLES, FullRun, ValidationFailed
 from bankgauge.sources.inputs import InputError
 from bankgauge.sources.warehouse import IncompleteTable, Warehouse
 from tests.compare import assert_same_rows, specified, values
 from tests.samples import add_files, arrow_table, day, frame, loan, quote, statement
-from tests.spies import plan_of, writes_of
+from tests.spies import plan_of, rows_given_to, writes_of
 from tests.stops import stopped_while_writing
 
 # The statement that each stored table must equal.
@@ -136,3 +136,20 @@ def test_a_crowded_bank_is_thinned_before_its_rows_meet_in_one_task(monkeypatch)
     filings = frame("raw_financials", [*restated, statement(roe_pct=None), statement(bank="Birch")])
     gathered = cleaning.statements_by_bank(filings)
     assert values(gathered, "bank", "revenue_bn") == [("Alder", 300.0), ("Birch", 10.0)]
+
+
+def test_each_version_of_the_loans_is_totalled_once_for_all_stages(
+    spark, tiny_dir, warehouse, monkeypatch
+):
+    passes = rows_given_to(monkeypatch, credit, "checkpointed")
+    run = FullRun(tiny_dir, warehouse)
+    run.run_stages(["clean", "validate", "kpi"])
+    assert [[row.loan_count for row in rows] for rows in passes] == [[1]]
+
+    loading.clean_loans(spark, add_files(Path(tiny_dir), raw_loans=[loan()]), warehouse.root)
+    run.run_stages(["kpi"])
+    assert [[row.loan_count for row in rows] for rows in passes] == [[1], [2]]
+    assert values(warehouse.table("kpi_loan_summary"), "total_loans") == [2]
+
+    none = warehouse.table("loan_portfolio").where("amount < 0")
+    assert warehouse.derived(none, credit.loan_subtotals).isEmpty()
